@@ -53,14 +53,17 @@ class Recommender:
         if not found["pairs"]:
             return cls(empty_table(spark, _TASTES), empty_table(spark, _PROFILES))
         users, items = (found[key] for key in PAIR)
+        blocks = min(found["pairs"] // _PAIRS_PER_BLOCK + 1, shuffle_partitions(spark))
+        # ALS adds up floats in input order, so a fixed order makes the model repeatable.
         ratings = (
             history.join(users.withColumnRenamed("id", "user"), "revendeur_id")
             .join(items.withColumnRenamed("id", "item"), "product_id")
             .select("user", "item", F.log1p("lines").alias("rating"))
+            .repartition(blocks, "user", "item")
+            .sortWithinPartitions("user", "item")
         )
         als = ALS(rank=themes, maxIter=5, regParam=0.1, implicitPrefs=True, nonnegative=True, seed=seed)
-        als.setNumBlocks(min(found["pairs"] // _PAIRS_PER_BLOCK + 1, shuffle_partitions(spark)))
-        fitted = als.fit(ratings)
+        fitted = als.setNumBlocks(blocks).fit(ratings)
         return cls(
             users.join(fitted.userFactors.toDF("id", "taste"), "id").drop("id"),
             items.join(fitted.itemFactors.toDF("id", "profile"), "id").drop("id"),

@@ -7,12 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.functions.text import strip
-from stockflow.schema import Columns
-
-
-def quoted(name: str) -> str:
-    """A column name as an SQL identifier, whatever characters it holds."""
-    return "`" + name.replace("`", "``") + "`"
+from stockflow.schema import Columns, quoted
 
 
 def columns_of_type(rows: DataFrame, *kinds: str) -> list[str]:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.operators.columns import quoted
+from stockflow.schema import quoted
 
 
 def keep_first(

@@ -5,9 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.operators.columns import quoted, stack, summarise
+from stockflow.operators.columns import stack, summarise
 from stockflow.plans import steps
-from stockflow.schema import ORDER_COLUMNS
+from stockflow.schema import ORDER_COLUMNS, quoted
 from stockflow.session import in_parallel
 from stockflow.sources.databases import open_source
 from stockflow.sources.feeds import read_feed

@@ -53,7 +53,8 @@ def run_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_range_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders and their values after reloading the stored warehouse above its protected keys."""
-    return range_refresh.run(spark, _locations(spark, data_dir, "order_feed", first_load=False)).report
+    at = _locations(spark, data_dir, "order_feed", first_load=False)
+    return range_refresh.run(spark, at.source, at.feed, at.warehouse).report
 
 
 def run_mirror(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,14 +29,21 @@ def require_columns(rows: DataFrame, table: str, required: Iterable[str]) -> Non
 
 
 def key_counts(rows: DataFrame, key: str) -> DataFrame:
-    """One row: all rows, those without a key, and the surplus beyond one row per key."""
+    """One row: all rows, those without a key, and the surplus beyond one row per key.
+
+    Integer keys are counted as bits, 64 to a word, so that ids in sequence hardly need a shuffle.
+    """
+    if dict(rows.dtypes)[key] == "bigint":
+        group, distinct = f"shiftright({key}, 6)", f"bit_count(bit_or(shiftleft(1L, int({key} & 63))))"
+    else:
+        group, distinct = key, "1"
     return (
-        rows.groupBy(F.col(key).alias("value"))
-        .agg(F.expr("count(*) AS copies"))
+        rows.groupBy(F.expr(f"{group} AS _group"))
+        .agg(F.expr("count(*) AS copies"), F.expr(f"{distinct} AS keys"))
         .selectExpr(
             "nvl(sum(copies), 0) AS row_count",
-            "nvl(sum(copies) FILTER (WHERE value IS NULL), 0) AS null_keys",
-            "nvl(sum(copies - 1) FILTER (WHERE value IS NOT NULL), 0) AS surplus_rows",
+            "nvl(sum(copies) FILTER (WHERE _group IS NULL), 0) AS null_keys",
+            "nvl(sum(copies - keys) FILTER (WHERE _group IS NOT NULL), 0) AS surplus_rows",
         )
     )
 

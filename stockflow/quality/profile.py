@@ -1,14 +1,15 @@
 """A first look at tables: their structure, how full they are, and a few rows."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.errors import MissingInputError
-from stockflow.operators.columns import empty_table, quoted, stack, summarise
+from stockflow.operators.columns import empty_table, stack, summarise
+from stockflow.schema import quoted
 from stockflow.session import in_parallel
 
 log = logging.getLogger(__name__)
@@ -48,19 +49,17 @@ def profile_table(rows: DataFrame, table: str) -> DataFrame:
     return summarise(rows, list(_PROFILE), facts)
 
 
-def profile_tables(
-    spark: SparkSession, read: Callable[[str], DataFrame], names: Sequence[str]
-) -> DataFrame:
+def profile_tables(spark: SparkSession, readers: Mapping[str, Callable[[], DataFrame]]) -> DataFrame:
     """Profile and preview each table. A missing one is logged and does not stop the others."""
 
     def examine(name: str) -> DataFrame:
         try:
-            rows = read(name)
+            rows = readers[name]()
         except MissingInputError as error:
             log.warning("cannot profile %s: %s", name, error)
             return empty_table(spark, _PROFILE)
         preview(rows, name)
         return profile_table(rows, name)
 
-    profiles = in_parallel(spark, {name: partial(examine, name) for name in names})
+    profiles = in_parallel(spark, {name: partial(examine, name) for name in readers})
     return stack([empty_table(spark, _PROFILE), *profiles.values()])

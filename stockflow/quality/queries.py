@@ -1,5 +1,7 @@
 """The checks and reconciliations as named queries over a dataset."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.dataset import SOURCE_TABLES, STORED_TABLES, TABLE_COLUMNS, Dataset
@@ -31,8 +33,9 @@ def _primary_key(table: str) -> str:
 
 def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns, types and counts of the source, feed and stored tables."""
+    data = Dataset(spark, data_dir)
     names = (*SOURCE_TABLES, "order_feed", *STORED_TABLES)
-    return profile.profile_tables(spark, Dataset(spark, data_dir).as_found, names)
+    return profile.profile_tables(spark, {name: partial(data.as_found, name) for name in names})
 
 
 def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:

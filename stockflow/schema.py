@@ -20,8 +20,13 @@ OUTFLOW = "SORTIE"
 Columns = Mapping[str, str]
 
 
+def quoted(name: str) -> str:
+    """A column name as an SQL identifier, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def ddl(columns: Columns) -> str:
-    return ", ".join(f"{name} {kind}" for name, kind in columns.items())
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())
 
 
 @dataclass(frozen=True)
@@ -84,7 +89,7 @@ class TableSpec:
         present = set(rows.columns)
         return rows.selectExpr(
             *(
-                f"CAST({name if name in present else 'NULL'} AS {kind}) AS {name}"
+                f"CAST({quoted(name) if name in present else 'NULL'} AS {kind}) AS {quoted(name)}"
                 for name, kind in self.columns.items()
             )
         )

@@ -11,11 +11,13 @@ from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow import storage
 from stockflow.errors import MissingInputError
-from stockflow.operators.columns import columns_of_type, quoted
+from stockflow.operators.columns import columns_of_type
+from stockflow.schema import ddl, quoted
 from stockflow.session import in_parallel
 
 log = logging.getLogger(__name__)
@@ -130,10 +132,9 @@ class SqliteDatabase(Database):
                         arrays = [pa.array(values, kind) for values, kind in zip(zip(*rows), carriers)]
                         yield pa.record_batch(arrays, names=list(types))
 
-        schema = ", ".join(f"{quoted(column)} {kind}" for column, kind in zip(types, carriers))
         return (
             self.spark.range(len(queries), numPartitions=len(queries))
-            .mapInArrow(fetch, schema)
+            .mapInArrow(fetch, ddl(dict(zip(types, carriers))))
             .selectExpr(*(f"CAST({quoted(c)} AS {kind}) AS {quoted(c)}" for c, kind in types.items()))
         )
 
@@ -223,7 +224,10 @@ class JdbcDatabase(Database):
         sql = self.spark._jvm.org.apache.spark.sql
         settings = self.spark._jvm.PythonUtils.toScalaMap({**self.options, "dbtable": "unused"})
         options = sql.execution.datasources.jdbc.JDBCOptions(settings)
-        return sql.jdbc.JdbcDialects.get(self.options["url"]).createConnectionFactory(options).apply(-1)
+        try:
+            return sql.jdbc.JdbcDialects.get(self.options["url"]).createConnectionFactory(options).apply(-1)
+        except Py4JJavaError as error:
+            raise MissingInputError(f"cannot open the database: {error.java_exception}") from error
 
 
 def _identifier(name: str, quote: str = '"') -> str:

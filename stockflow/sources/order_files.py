@@ -11,7 +11,7 @@ from stockflow.errors import ValidationError
 from stockflow.functions import parsing
 from stockflow.functions.measures import or_zero
 from stockflow.quality.screening import REASON, REJECTED_RECORDS, quarantine
-from stockflow.schema import AMOUNT, MONEY, ORDER_COLUMNS, Columns
+from stockflow.schema import AMOUNT, MONEY, ORDER_COLUMNS, Columns, quoted
 from stockflow.session import in_parallel
 from stockflow.sources.csv_files import CsvFiles, cell, raw_cell
 from stockflow.storage import checkpoint
@@ -45,12 +45,14 @@ def typed_records(csv: CsvFiles, columns: Columns = ORDER_COLUMNS, strict: bool
     A cell that does not fit its type becomes null and is named in ``bad_columns``; with
     ``strict``, it is an error.
     """
-    unfit = ", ".join(f"if(raw.{name} IS NOT NULL AND {name} IS NULL, '{name}', NULL)" for name in columns)
+    values = {name: parsing.strict(F.col(quoted(name)), kind) for name, kind in columns.items()}
+    unfit = [
+        F.when(F.expr(f"raw.{quoted(name)} IS NOT NULL AND {quoted(name)} IS NULL"), name) for name in columns
+    ]
     records = checkpoint(
         aligned_records(csv, list(columns))
-        .withColumn("raw", F.struct(*columns))
-        .withColumns({name: parsing.strict(F.col(name), kind) for name, kind in columns.items()})
-        .withColumn("bad_columns", F.expr(f"nullif(concat_ws(',', {unfit}), '')"))
+        .withColumns({"raw": F.struct(*map(quoted, columns)), **values})
+        .withColumn("bad_columns", F.nullif(F.concat_ws(",", *unfit), F.lit("")))
     )
     if strict and (bad := records.where("bad_columns IS NOT NULL").first()):
         raise ValidationError(f"{bad.file_path}, record {bad.record_no}: bad {bad.bad_columns}")

@@ -8,9 +8,13 @@ stands for another file, so that statements can share common table expressions.
 import re
 from pathlib import Path
 
+_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 _INCLUDE = re.compile(r"^-- include: (\w+)$", re.MULTILINE)
 
 
+def has_statement(name: str) -> bool:
+    return name in _FILES
+
+
 def statement(name: str) -> str:
-    (path,) = Path(__file__).parent.glob(f"*/sql/{name}.sql")
-    return _INCLUDE.sub(lambda line: statement(line[1]), path.read_text(encoding="utf-8"))
+    return _INCLUDE.sub(lambda line: statement(line[1]), _FILES[name].read_text(encoding="utf-8"))

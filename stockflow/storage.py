@@ -110,7 +110,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them on shared storage, where they outlive any executor."""
     _shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Spark 4.1's optimiser can fail on a union directly over a checkpoint that is used twice.
+    # Dropping a spare column keeps a projection between the two.
+    return rows.selectExpr("*", "false AS _spare").checkpoint().drop("_spare")
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Reading arriving files, and applying each micro-batch to the warehouse exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,7 +70,8 @@ def run_stream(
                 # The state of an aggregation advances only if all its output is read.
                 batch.write.format("noop").mode("append").save()
             else:
-                apply(tables, batch)
+                with _adaptive(batch.sparkSession):
+                    apply(tables, batch)
                 tables.marks[mark] = batch_id
 
     trigger = {"processingTime": watch} if watch else {"availableNow": True}
@@ -86,6 +88,21 @@ def run_stream(
         query.stop()
 
 
+@contextmanager
+def _adaptive(stream_session: SparkSession) -> Iterator[None]:
+    """Spark turns adaptive execution off in a stateful stream's private copy of the session.
+
+    The work on a batch has no state, and needs it back to split hot keys and to size its files.
+    """
+    setting = "spark.sql.adaptive.enabled"
+    before = stream_session.conf.get(setting)
+    stream_session.conf.set(setting, True)
+    try:
+        yield
+    finally:
+        stream_session.conf.set(setting, before)
+
+
 def keep_current(
     changes: DataFrame, warehouse: Warehouse, table: str, key: Sequence[str], watch: str | None = None
 ) -> DataFrame:

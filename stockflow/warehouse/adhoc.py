@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from stockflow.errors import MissingInputError
-from stockflow.operators.columns import quoted
+from stockflow.schema import quoted
 from stockflow.warehouse.store import Tables
 
 

@@ -14,7 +14,7 @@ from stockflow.errors import ValidationError
 from stockflow.operators.columns import filled
 from stockflow.operators.dedupe import keep_first
 from stockflow.operators.joins import flag_known
-from stockflow.quality.constraints import drop_orphans, require_unique_key
+from stockflow.quality.constraints import drop_orphans, key_counts, require_unique_key
 from stockflow.schema import TableSpec
 from stockflow.storage import checkpoint
 from stockflow.warehouse.store import Transaction
@@ -40,7 +40,7 @@ def append_new_keys(tables: Transaction, spec: TableSpec, batch: DataFrame) -> L
     """
     tables.ensure(spec)
     batch = spec.conform(batch)
-    stored_keys = tables.read(spec).select(spec.key).distinct()
+    stored_keys = tables.keys(spec)
     per_key = batch.groupBy(spec.key).agg(F.expr("count(*) AS copies"))
     offered, new, unfit = (
         flag_known(per_key, spec.key, stored_keys, "stored")
@@ -72,13 +72,16 @@ def insert_ignore(
     """
     tables.ensure(spec, *spec.references.values())
     ordered_spec = spec.extended(**{position: "bigint"}) if position else spec
-    rows = filled(ordered_spec.conform(batch), spec.key)
+    rows = ordered_spec.conform(batch)
+    offered, _, surplus = key_counts(rows, spec.key).first()
+    rows = filled(rows, spec.key)
     if check_parents:
         for column, parent in spec.references.items():
             rows = drop_orphans(rows, column, tables.read(parent).select(parent.key))
-    stored_keys = tables.read(spec).select(spec.key).distinct()
-    new = keep_first(rows, [spec.key], position).join(stored_keys, spec.key, "left_anti")
-    return report_load(spec.name, tables.append(spec.name, spec.conform(new)), batch.count())
+    if surplus:
+        rows = keep_first(rows, [spec.key], position)
+    new = spec.conform(rows).join(tables.keys(spec), spec.key, "left_anti")
+    return report_load(spec.name, tables.append(spec.name, new), offered)
 
 
 def recreate(

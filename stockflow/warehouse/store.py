@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from stockflow import storage
 from stockflow.errors import ConcurrentWriteError, MissingInputError, ValidationError
-from stockflow.operators.columns import empty_table, quoted
+from stockflow.operators.columns import empty_table
 from stockflow.operators.joins import join_null_safe
-from stockflow.schema import Columns, TableSpec
+from stockflow.schema import Columns, TableSpec, ddl
 
 
 def folder_name(table: str) -> str:
@@ -63,6 +63,10 @@ class Tables:
             raise MissingInputError(f"the warehouse at {self._root} has no table {name}")
         return self._scan(*self._stored[name])
 
+    def keys(self, spec: TableSpec) -> DataFrame:
+        """The stored primary keys, each once, even if past loads have repeated some."""
+        return self.read(spec).select(spec.key).distinct()
+
     def next_id(self, spec: TableSpec) -> int:
         """The id that follows the highest stored one."""
         highest = self.read(spec).agg(F.max(spec.key)).first()[0] if self.has_files(spec.name) else 0
@@ -72,8 +76,7 @@ class Tables:
         located = [path if ":/" in path else f"{self._root}/{path}" for path in paths]
         if not located:
             return empty_table(self.spark, columns)
-        schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())
-        return self.spark.read.schema(schema).parquet(*located, recursiveFileLookup=True)
+        return self.spark.read.schema(ddl(columns)).parquet(*located, recursiveFileLookup=True)
 
 
 class Transaction(Tables):
@@ -123,13 +126,10 @@ class Transaction(Tables):
 
         Only files that hold such a row are rewritten. ``rows`` is read several times.
         """
-        if self.has_files(name):
-            stored, keys = self.read(name), rows.select(*on).distinct()
-            located = stored.select(F.input_file_name().alias("_file"), *on)
-            matches = join_null_safe(located, keys, on, "left_semi").select("_file").distinct()
-            touched = {self._relative(file) for (file,) in matches.collect()}
-            untouched = {self._relative(file) for file in stored.inputFiles()} - touched
+        keys = rows.select(*on).distinct()
+        if touched := self._files_holding(name, keys):
             columns = self._stored[name].columns
+            untouched = {self._relative(file) for file in self.read(name).inputFiles()} - touched
             neighbours = join_null_safe(self._scan(columns, touched), keys, on, "left_anti")
             rows = rows.unionByName(neighbours, allowMissingColumns=True)
             self._stored[name] = StoredTable(columns, tuple(sorted(untouched)))
@@ -161,6 +161,13 @@ class Transaction(Tables):
         row_count = storage.write_parquet(rows, f"{self._root}/{folder}", subfolder)
         return row_count, (folder,) if row_count else ()
 
+    def _files_holding(self, name: str, keys: DataFrame) -> set[str]:
+        if not self.has_files(name):
+            return set()
+        located = self.read(name).select(F.input_file_name().alias("_file"), *keys.columns)
+        files = join_null_safe(located, keys, keys.columns, "left_semi").select("_file").distinct()
+        return {self._relative(file) for (file,) in files.collect()}
+
     def _relative(self, uri: str) -> str:
         return unquote(uri).replace(":///", ":/", 1).removeprefix(f"{self._root}/")
 

@@ -1,11 +1,14 @@
 """Helpers shared by the tests."""
 
+import csv
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import duckdb
 import pyarrow as pa
@@ -67,10 +70,18 @@ def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     return sorted(listed, key=lambda row: [(value is not None, value) for value in row])
 
 
+def column(rows: DataFrame, name: str) -> list:
+    """One column's values, in the order of the table's first column."""
+    return [value for _, value in tuples(rows.select(rows.columns[0], rows[name].alias("value")))]
+
+
 def assert_same(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Names, types and rows agree: exactly, but for rounding in floating-point columns."""
     found = actual if isinstance(actual, pa.Table) else actual.toArrow()
     assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in expected.schema]
+    order = [(name, "ascending") for name in found.column_names]
+    if found.sort_by(order).columns == expected.sort_by(order).columns:
+        return
     left, right = tuples(found), tuples(expected)
     if len(left) != len(right) or not all(map(_rows_agree, left, right)):
         surplus, lacking = Counter(left) - Counter(right), Counter(right) - Counter(left)
@@ -84,6 +95,23 @@ def _rows_agree(left: tuple, right: tuple) -> bool:
     )
 
 
+def run_all(tasks: Mapping[str, Callable]) -> dict[str, Future]:
+    """Run tasks side by side, which on small data is much faster. Each keeps its own failure."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(task) for name, task in tasks.items()}
+
+
+def csv_rows(path: str) -> list[list[str]]:
+    """The header and records of an export, read by Python's own CSV reader."""
+    target = Path(urlsplit(path).path)
+    header, records = [], []
+    for part in sorted(target.glob("*.csv")) if target.is_dir() else [target]:
+        with part.open(encoding="utf-8", newline="") as file:
+            header, *rest = csv.reader(file)
+        records += rest
+    return [header, *records]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""
