@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.text import character_grams, normalise
-from stockflow.operators.baskets import Baskets, count_meetings
+from stockflow.operators.baskets import Baskets
 from stockflow.session import shuffle_partitions
 from stockflow.storage import checkpoint
 
@@ -31,7 +31,7 @@ def similar_names(products: DataFrame, threshold: float = 0.8, miss_rate: float
         .repartition(shuffle_partitions(products.sparkSession), "name_id")
         .withColumn("grams", character_grams("name", GRAM_SIZE))
     )
-    candidates = count_meetings(Baskets(_band_buckets(names, threshold, miss_rate)).meetings(1), 1)
+    candidates = Baskets(_band_buckets(names, threshold, miss_rate)).pairs().counts
     close = checkpoint(
         candidates.join(names.toDF("name_a", "low", "grams_a"), "low")
         .join(names.toDF("name_b", "high", "grams_b"), "high")
@@ -44,7 +44,7 @@ def similar_names(products: DataFrame, threshold: float = 0.8, miss_rate: float
         .join(named.toDF("other", "name_b"), "name_b")
         .selectExpr("least(one, other) AS product_a", "greatest(one, other) AS product_b", "similarity")
     )
-    equal = Baskets(named.selectExpr("name AS basket", "product_id AS item")).meetings(1)
+    equal = Baskets(named.selectExpr("name AS basket", "product_id AS item")).pairs().meetings
     return different.union(equal.selectExpr("low", "high", "1D"))
 
 

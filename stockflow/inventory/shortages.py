@@ -99,7 +99,7 @@ def fair_share(feed: DataFrame, productions: DataFrame) -> DataFrame:
         .groupBy("product_id", "revendeur_id")
         .agg(F.sum("quantity").alias("demanded"))
     )
-    levelled = join_summary(claims, _water_levels(claims, productions), ["product_id"])
+    levelled = claims.join(checkpoint(_water_levels(claims, productions)), "product_id")
     served = levelled.where("demanded <= level").withColumn("allocated", F.col("demanded"))
     rationed = running_totals(
         levelled.where("demanded > level"), ["product_id"], ["revendeur_id"], turn=running_count()

@@ -60,16 +60,16 @@ def price_elasticity(feed: DataFrame, products: DataFrame, min_lines: int = 30)
     Prices below half or above twice the catalogue price are taken for slips and left out. The
     result is the quantity at catalogue price, and the factor by which a tenth off changes it.
     """
-    fit = "ln(quantity), ln(double(unit_price) / double(cout_unitaire))"
     return (
         feed.where("quantity > 0 AND unit_price > 0")
         .join(products, "product_id")
         .where("2 * unit_price >= cout_unitaire AND unit_price <= 2 * cout_unitaire")
+        .selectExpr("*", "ln(quantity) AS y", "ln(double(unit_price) / double(cout_unitaire)) AS x")
         .groupBy("product_id")
         .agg(
             F.count("*").alias("line_count"),
-            F.expr(f"exp(regr_intercept({fit})) AS base_quantity"),
-            F.expr(f"pow(0.9D, regr_slope({fit})) AS discount_factor"),
+            F.expr("exp(regr_intercept(y, x)) AS base_quantity"),
+            F.expr("pow(0.9D, regr_slope(y, x)) AS discount_factor"),
             F.expr("max(unit_price) >= 1.05 * min(unit_price) AS varied"),
         )
         .where(f"line_count >= {min_lines} AND varied")

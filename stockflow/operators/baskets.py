@@ -5,6 +5,8 @@ rows, and are thinned by a prefix filter (Chaudhuri et al., "A Primitive Operato
 Joins in Data Cleaning", 2006) before anything is paired.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,28 +14,47 @@ from stockflow.operators.columns import stack
 from stockflow.operators.joins import join_summary
 from stockflow.operators.ordering import Span, running_count, running_totals
 from stockflow.session import shuffle_partitions
-from stockflow.storage import checkpoint
+from stockflow.storage import checkpoint, spread
 
 # The most items that are held in one array.
 BLOCK_SIZE_SETTING = "spark.stockflow.basketBlockSize"
 _BLOCK_SIZE = "512"
 
+_PAIRS_PER_TASK = 200_000
+
+
+class Pairs(NamedTuple):
+    """Pairs of items, ``low`` and ``high``, that share enough baskets.
+
+    ``counts`` has each such pair with the number of baskets ``shared``. ``meetings`` has it once
+    for each such ``basket``, and may also hold rarer pairs.
+    """
+
+    counts: DataFrame
+    meetings: DataFrame
+
 
 class Baskets:
     """Sets of items, given as rows of ``basket`` and ``item``. Repeated rows count once."""
 
     def __init__(self, members: DataFrame):
-        self._block_size = int(members.sparkSession.conf.get(BLOCK_SIZE_SETTING, _BLOCK_SIZE))
+        spark = members.sparkSession
+        self._block_size = int(spark.conf.get(BLOCK_SIZE_SETTING, _BLOCK_SIZE))
         sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-        self.count, largest = sizes.selectExpr("count(*)", "nvl(max(size), 0)").first()
+        self.count, largest, pairs = sizes.selectExpr(
+            "count(*)",
+            "nvl(max(size), 0)",
+            f"nvl(sum(if(size <= {self._block_size}, size * (size - 1) DIV 2, 0)), 0)",
+        ).first()
+        # Spark sizes tasks by the baskets' bytes, which says little about the pairs inside them.
+        self._tasks = min(pairs // _PAIRS_PER_TASK + 1, shuffle_partitions(spark))
         self._large = None
         if largest > self._block_size:
             oversized = checkpoint(sizes.where(F.col("size") > self._block_size))
             self._large = checkpoint(members.join(oversized, "basket").distinct())
             members = members.join(oversized, "basket", "left_anti")
-        self._small = checkpoint(
-            members.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items"))
-        )
+        items = F.sort_array(F.collect_set("item")).alias("items")
+        self._small = checkpoint(members.groupBy("basket").agg(items))
 
     def members(self) -> DataFrame:
         """The distinct rows of ``basket`` and ``item``."""
@@ -44,35 +65,52 @@ class Baskets:
         """Each ``item`` with the number of ``baskets`` that hold it."""
         return self.members().groupBy("item").agg(F.count("*").alias("baskets"))
 
-    def meetings(self, min_shared: int) -> DataFrame:
-        """Rows of ``basket``, ``low`` and ``high``: two items that are both in that basket.
+    def pairs(self, min_shared: int = 1) -> Pairs:
+        """The pairs of items that are together in at least ``min_shared`` baskets."""
+        met = (
+            spread(self._small.where("size(items) > 1"), self._tasks)
+            .selectExpr("basket", "items", "posexplode(items) AS (place, low)")
+            .selectExpr("basket", "low", "explode(slice(items, place + 2, size(items))) AS high")
+        )
+        if self._large is not None:
+            if min_shared > 1:
+                return self._with_large_baskets(met, min_shared)
+            met = met.union(self._pair_blocks(self._large))
+        return Pairs(_count(met).where(F.col("shared") >= min_shared), met)
+
+    def _with_large_baskets(self, met: DataFrame, min_shared: int) -> Pairs:
+        """Let each item sit out its ``min_shared - 1`` largest baskets, then look those up.
 
-        A pair that shares at least ``min_shared`` baskets is listed once for each of them. Rarer
-        pairs may be listed for fewer, or not at all.
+        Two items that share ``min_shared`` baskets still meet in the smallest of them, so no pair
+        is lost, and a single giant basket is never paired at all.
         """
-        found = self._small.selectExpr("basket", "items", "posexplode(items) AS (place, low)").selectExpr(
-            "basket", "low", "explode(slice(items, place + 2, size(items))) AS high"
-        )
-        if self._large is None:
-            return found
-        if min_shared == 1:
-            return found.union(self._pair_blocks(self._large))
-        # Each item sits out its min_shared - 1 largest baskets. Two items that share min_shared
-        # baskets still meet in the smallest of them, and one giant basket yields no pair at all.
         ranked = checkpoint(
             running_totals(self._large, ["item"], ["size", "basket"], larger=running_count(Span.AFTER))
         )
         active = ranked.where(F.col("larger") >= min_shared - 1)
         resting = ranked.where(F.col("larger") < min_shared - 1)
-        found = found.union(self._pair_blocks(active))
-        candidates = _within_reach(found, resting, min_shared)
-        return stack(
+        met = met.union(self._pair_blocks(active))
+        missed = checkpoint(resting.groupBy("item").count())
+        candidates = checkpoint(
+            _count(met)
+            .join(missed.toDF("low", "low_missed"), "low", "left")
+            .join(missed.toDF("high", "high_missed"), "high", "left")
+            .where(f"shared + greatest(low_missed, high_missed, 0) >= {min_shared}")
+            .select("low", "high", "shared")
+        )
+        looked_up = stack(
             [
-                found,
                 _look_up(candidates, "low", resting, "high", ranked),
                 _look_up(candidates, "high", resting, "low", active),
             ]
         )
+        counts = (
+            candidates.union(looked_up.selectExpr("low", "high", "1"))
+            .groupBy("low", "high")
+            .agg(F.sum("shared").alias("shared"))
+            .where(F.col("shared") >= min_shared)
+        )
+        return Pairs(counts, met.union(looked_up))
 
     def _pair_blocks(self, members: DataFrame) -> DataFrame:
         """Pair the items of large baskets, two bounded blocks at a time, spread over all tasks."""
@@ -94,25 +132,14 @@ class Baskets:
         )
 
 
-def count_meetings(meetings: DataFrame, min_shared: int) -> DataFrame:
-    """The pairs ``low`` and ``high`` that have ``shared`` at least ``min_shared`` baskets."""
-    counted = meetings.groupBy("low", "high").agg(F.count("*").alias("shared"))
-    return counted.where(F.col("shared") >= min_shared)
-
-
-def _within_reach(found: DataFrame, resting: DataFrame, min_shared: int) -> DataFrame:
-    """The pairs met so far that the baskets which they sat out could lift to ``min_shared``."""
-    missed = checkpoint(resting.groupBy("item").count())
-    return checkpoint(
-        count_meetings(found, 1)
-        .join(missed.toDF("low", "low_missed"), "low", "left")
-        .join(missed.toDF("high", "high_missed"), "high", "left")
-        .where(f"shared + greatest(low_missed, high_missed) >= {min_shared}")
-        .select("low", "high")
-    )
+def _count(meetings: DataFrame) -> DataFrame:
+    return meetings.groupBy("low", "high").agg(F.count("*").alias("shared"))
 
 
 def _look_up(pairs: DataFrame, one: str, resting: DataFrame, other: str, members: DataFrame) -> DataFrame:
     """For each pair, the baskets that its ``one`` item sat out and that hold the ``other``."""
-    sat_out = pairs.join(resting.selectExpr("basket", f"item AS {one}"), one)
-    return sat_out.join(members.selectExpr("basket", f"item AS {other}"), ["basket", other], "left_semi")
+    return (
+        pairs.join(resting.selectExpr("basket", f"item AS {one}"), one)
+        .join(members.selectExpr("basket", f"item AS {other}"), ["basket", other], "left_semi")
+        .select("basket", "low", "high")
+    )

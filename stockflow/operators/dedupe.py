@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.operators.columns import columns_of_type
 from stockflow.schema import quoted
 
 
@@ -23,4 +24,9 @@ def keep_first(
     aggregates += [value.alias(name) for name, value in totals.items()]
     if not aggregates:
         return rows.distinct()
-    return rows.groupBy(*keys).agg(*aggregates).select(*map(quoted, rows.columns), *totals)
+    groups = list(keys)
+    if set(columns_of_type(rows, "string")) - set(keys):
+        # Text values make Spark sort rather than hash. Its sort is quick only if keys differ in
+        # their first bytes, which order numbers do not, so a hash of the key goes first.
+        groups.insert(0, F.xxhash64(*keys))
+    return rows.groupBy(*groups).agg(*aggregates).select(*map(quoted, rows.columns), *totals)

@@ -24,9 +24,10 @@ def label_components(nodes: DataFrame, links: DataFrame, label: str) -> DataFram
 
 def _stars(links: DataFrame) -> DataFrame:
     """Rewire the links as (high, low) until every node points at its component's lowest id."""
-    edges = _store(links.toDF("a", "b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low"))
+    ordered = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+    edges = _store(ordered)
     while not _only_stars(edges):
-        edges = _store(_small_star(_store(_large_star(edges))))
+        edges = _store(_small_star(_large_star(edges).distinct()))
     return edges
 
 
@@ -55,5 +56,5 @@ def _store(edges: DataFrame) -> DataFrame:
     """Write a pass's distinct edges. A checkpoint would compound the joins' size estimates."""
     spark = edges.sparkSession
     folder = scratch_folder(spark, "edges")
-    edges.where("high != low").distinct().write.parquet(folder)
+    edges.distinct().write.parquet(folder)
     return spark.read.schema(edges.schema).parquet(folder)

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.operators.columns import filled
 from stockflow.schema import quoted
-from stockflow.storage import checkpoint
 
 
 def join_null_safe(
@@ -23,10 +23,11 @@ def join_summary(
 ) -> DataFrame:
     """Join rows to an aggregate over the same keys.
 
-    Adaptive execution splits a hot key only if both sides come straight out of a shuffle. An
-    aggregate is already partitioned by its keys and would prevent that, so it is stored first.
+    Adaptive execution splits a hot key only if both sides come straight out of a shuffle, and in a
+    plain join the aggregate would not, being partitioned by its keys already. A null-safe join
+    partitions differently, so the aggregate is shuffled once more. Null keys still match nothing.
     """
-    return rows.join(checkpoint(summary), list(keys), how)
+    return join_null_safe(rows, filled(summary, *keys), keys, how)
 
 
 def flag_known(rows: DataFrame, column: str, parent_keys: DataFrame, flag: str) -> DataFrame:

@@ -4,7 +4,6 @@ import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stockflow.operators.joins import flag_known, join_null_safe
 from stockflow.warehouse.store import Transaction

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.operators.baskets import Baskets, count_meetings
+from stockflow.operators.baskets import Baskets
 from stockflow.operators.columns import filled, stack
 from stockflow.operators.graph import label_components
 from stockflow.operators.joins import join_summary
@@ -20,10 +20,10 @@ def order_baskets(feed: DataFrame) -> Baskets:
 
 def ordered_together(orders: Baskets, min_orders: int = 3) -> DataFrame:
     """The pairs of products that share ``min_orders`` orders, and their lift over chance."""
+    pairs = orders.pairs(min_orders).counts
     popularity = checkpoint(orders.item_counts())
     return (
-        count_meetings(orders.meetings(min_orders), min_orders)
-        .join(popularity.toDF("low", "orders_a"), "low")
+        pairs.join(popularity.toDF("low", "orders_a"), "low")
         .join(popularity.toDF("high", "orders_b"), "high")
         .selectExpr(
             "low AS product_a",
@@ -68,10 +68,10 @@ def frequent_bundles(
     merged = "array_append(low, element_at(high, -1)) AS item"
     bundles = []
     for _ in range(2, max_size + 1):
-        meetings = Baskets(checkpoint(members)).meetings(support)
-        frequent = checkpoint(count_meetings(meetings, support))
+        pairs = Baskets(checkpoint(members)).pairs(support)
+        frequent = checkpoint(pairs.counts)
         bundles.append(frequent.selectExpr(merged, "shared"))
-        members = meetings.join(frequent, ["low", "high"], "left_semi").selectExpr(
+        members = pairs.meetings.join(frequent, ["low", "high"], "left_semi").selectExpr(
             "struct(basket, element_at(low, -1) AS beginning) AS basket", merged
         )
     return stack(bundles).selectExpr(

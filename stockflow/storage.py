@@ -115,10 +115,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", "false AS _spare").checkpoint().drop("_spare")
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has fewer splits than the cluster has cores.
+def spread(rows: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Share a scan among at least ``tasks`` tasks, by default one per core of the cluster.
 
     For use before work that costs much more than reading. A large input is left as it is.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    tasks = tasks or rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(tasks) if rows.rdd.getNumPartitions() < tasks else rows

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.csv_text import split_records
-from stockflow.operators.joins import join_summary
 from stockflow.operators.ordering import number_rows
 from stockflow.schema import TableSpec
 from stockflow.session import in_parallel
@@ -64,7 +63,7 @@ def _stage_batch(tables: Transaction, batch: DataFrame) -> None:
         .when(F.size(F.array_except(F.lit(list(REQUIRED_COLUMNS)), "header")) > 0, "refused")
         .otherwise("staged")
     )
-    judged = join_summary(uploads, firsts, ["digest"], "left").withColumn("outcome", outcome)
+    judged = uploads.join(checkpoint(firsts), "digest", "left").withColumn("outcome", outcome)
     staged = F.col("outcome") == "staged"
     entries = judged.withColumn(
         "staged_records", F.when(staged, F.size(split_records("file_text")) - 1).otherwise(0)

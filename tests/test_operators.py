@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from stockflow.operators import columns
-from stockflow.operators.baskets import BLOCK_SIZE_SETTING, Baskets, count_meetings
+from stockflow.operators.baskets import BLOCK_SIZE_SETTING, Baskets
 from stockflow.operators.dedupe import keep_first
 from stockflow.operators.graph import label_components
 from stockflow.operators.ordering import (
@@ -75,14 +75,14 @@ def test_pair_counts_are_exact_with_large_baskets(spark, min_shared):
     shared = Counter(pair for items in baskets for pair in combinations(sorted(set(items)), 2))
     members = integers(spark, "basket item", [(n, item) for n, items in enumerate(baskets) for item in items])
     with settings(spark, {BLOCK_SIZE_SETTING: 4}):
-        found = tuples(count_meetings(Baskets(members).meetings(min_shared), min_shared))
+        found = tuples(Baskets(members).pairs(min_shared).counts)
     assert found == sorted((*pair, count) for pair, count in shared.items() if count >= min_shared)
 
 
 def test_a_giant_basket_yields_only_the_pairs_that_matter(spark):
     giant = [(0, item) for item in range(20_000)]
     members = integers(spark, "basket item", [*giant, (1, 5), (1, 6), (2, 5), (2, 6), (2, 7)])
-    meetings = Baskets(members).meetings(3)
+    meetings = Baskets(members).pairs(3).meetings
     assert tuples(meetings.where("basket = 0")) == [(0, 5, 6)]
 
 
