@@ -1,14 +1,13 @@
 """Merging catalogue entries whose names differ by a slip of the keyboard."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.measures import total
 from stockflow.functions.text import match_text
 from stockflow.operators.graph import label_components
 from stockflow.operators.joins import join_summary
-from stockflow.session import shuffle_partitions
-from stockflow.storage import checkpoint
+from stockflow.storage import checkpoint, spread
 
 
 def merge_duplicates(products: DataFrame, productions: DataFrame) -> DataFrame:
@@ -39,18 +38,28 @@ def merge_duplicates(products: DataFrame, productions: DataFrame) -> DataFrame:
 
 
 def _one_edit_links(spellings: DataFrame) -> DataFrame:
-    """Links that connect exactly the spellings that are one edit apart.
+    """Links that connect exactly the spellings that are one edit apart, without comparing any.
 
-    Two texts are one edit apart if putting a wildcard into each, in place of a character or
-    between two, gives the same pattern. Grouping by pattern thus finds every link without
-    comparing texts. A pattern fits at most 37 texts: one per letter and digit, and one for none.
+    Each text is listed whole and with each character cut out. Two texts are one edit apart if one
+    is what remains of the other, or if the same cut leaves the same of both. A remainder has at
+    most 36 texts per cut, one for each letter and digit, and stands here as a 128-bit hash.
     """
-    pattern = "left(text, step DIV 2) || '*' || substr(text, (step + 1) DIV 2 + 1)"
+    remainder = Window.partitionBy("hash_a", "hash_b")
     return (
-        spellings.repartition(shuffle_partitions(spellings.sparkSession), "spelling_id")
-        .selectExpr("spelling_id", "text", "explode(sequence(0, 2 * length(text))) AS step")
-        .groupBy(F.expr(f"unhex(md5({pattern}))"))
-        .agg(F.collect_list("spelling_id").alias("fitting"))
-        .where("size(fitting) > 1")
-        .selectExpr("array_min(fitting)", "explode(fitting)")
+        spread(spellings)
+        # The texts are ASCII, and bytes are cut without scanning for character boundaries.
+        .selectExpr("spelling_id", "binary(text) AS bytes", "explode(sequence(0, length(text))) AS cut")
+        .selectExpr("spelling_id", "cut", "substr(bytes, 1, cut - 1) || substr(bytes, cut + 1) AS rest")
+        .selectExpr("spelling_id", "cut", "xxhash64(1, rest) AS hash_a", "xxhash64(2, rest) AS hash_b")
+        .withColumns(
+            {
+                "texts": F.count("*").over(remainder),
+                "whole": F.min(F.expr("if(cut = 0, spelling_id, NULL)")).over(remainder),
+            }
+        )
+        .where("texts > 1")
+        .select(
+            "spelling_id",
+            F.coalesce("whole", F.min("spelling_id").over(Window.partitionBy("hash_a", "hash_b", "cut"))),
+        )
     )

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.text import character_grams, normalise
 from stockflow.operators.baskets import Baskets
+from stockflow.operators.joins import join_summary
 from stockflow.session import shuffle_partitions
-from stockflow.storage import checkpoint
+from stockflow.storage import checkpoint, spread
 
 GRAM_SIZE = 3
 
@@ -23,22 +24,24 @@ def similar_names(products: DataFrame, threshold: float = 0.8, miss_rate: float
     miss a pair right at the threshold with probability ``miss_rate`` and closer pairs more
     rarely. Every candidate is verified, so the similarities are exact.
     """
-    normalised = products.select("product_id", normalise("product_name").alias("name"))
+    normalised = spread(products).select("product_id", normalise("product_name").alias("name"))
     named = checkpoint(normalised).where(F.length("name") >= GRAM_SIZE)
+    # The work on a name or a pair is out of all proportion to its bytes, so tasks are not merged.
+    tasks = shuffle_partitions(products.sparkSession)
     names = checkpoint(
         named.groupBy("name")
         .agg(F.min("product_id").alias("name_id"))
-        .repartition(shuffle_partitions(products.sparkSession), "name_id")
-        .withColumn("grams", character_grams("name", GRAM_SIZE))
+        .repartition(tasks, "name_id")
+        .withColumn("grams", F.transform(character_grams("name", GRAM_SIZE), lambda gram: F.xxhash64(gram)))
     )
-    candidates = Baskets(_band_buckets(names, threshold, miss_rate)).pairs().counts
+    candidates = Baskets(_shared_buckets(names, threshold, miss_rate)).pairs().counts
     close = checkpoint(
-        candidates.join(names.toDF("name_a", "low", "grams_a"), "low")
+        candidates.repartition(tasks, "high", "low")
+        .join(names.toDF("name_a", "low", "grams_a"), "low")
         .join(names.toDF("name_b", "high", "grams_b"), "high")
         .withColumn("shared", F.size(F.array_intersect("grams_a", "grams_b")))
         .selectExpr("name_a", "name_b", "shared / (size(grams_a) + size(grams_b) - shared) AS similarity")
-        .where(F.col("similarity") >= threshold)
-    )
+    ).where(F.col("similarity") >= threshold)
     different = (
         close.join(named.toDF("one", "name_a"), "name_a")
         .join(named.toDF("other", "name_b"), "name_b")
@@ -48,16 +51,18 @@ def similar_names(products: DataFrame, threshold: float = 0.8, miss_rate: float
     return different.union(equal.selectExpr("low", "high", "1D"))
 
 
-def _band_buckets(names: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
-    """Each name's bucket in each band, with as many bands as the miss rate needs."""
+def _shared_buckets(names: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
+    """The buckets that hold several names, in as many bands as the miss rate needs."""
     agreement = min(threshold**_HASHES_PER_BAND, 1 - miss_rate)
     bands = math.ceil(math.log(miss_rate) / math.log1p(-agreement))
-    minima = ", ".join(f"min(xxhash64(salted, {number}))" for number in range(_HASHES_PER_BAND))
-    return checkpoint(
-        names.selectExpr("name_id", "explode(grams) AS gram")
-        .selectExpr("name_id", "gram", f"explode(sequence(1, {bands})) AS band")
+    minima = ", ".join(f"min(xxhash64(salted ^ {number}))" for number in range(_HASHES_PER_BAND))
+    buckets = checkpoint(
+        names.selectExpr("name_id", "grams", f"explode(sequence(1, {bands})) AS band")
+        .selectExpr("name_id", "band", "explode(grams) AS gram")
         .selectExpr("name_id", "band", "xxhash64(band, gram) AS salted")
         .groupBy("name_id", "band")
         .agg(F.expr(f"xxhash64({minima}) AS basket"))
         .selectExpr("basket", "name_id AS item")
     )
+    shared = buckets.groupBy("basket").count().where("count > 1")
+    return join_summary(buckets, shared, ["basket"], "left_semi")

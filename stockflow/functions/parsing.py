@@ -55,22 +55,26 @@ def strict(cell: Column, kind: str) -> Column:
 
 
 def _truncated_decimal(cell: Column) -> Column:
-    """Any decimal literal, cut off after the third decimal.
+    """Any decimal literal, cut off after the third decimal."""
+    parts = F.split(F.regexp_replace(cell, _DECIMAL, "$1,$2,$3,$4"), ",")
+    # The lambda matches the pattern only once, and keeps this rare case out of the generated code.
+    respelled = F.transform(F.array(parts), _in_thousandths)[0]
+    return (
+        F.when(cell.rlike(_SHORT_DECIMAL), cell)
+        .when(is_decimal_literal(cell), respelled)
+        .cast(f"decimal({_PRECISION},{_SCALE})")
+    )
+
 
-    The digits are cut as text. A cast would round, and so turn 0.99...9 into 1.
-    """
-    sign, whole, fraction, exponent = (F.regexp_extract(cell, _DECIMAL, n) for n in range(1, 5))
+def _in_thousandths(parts: Column) -> Column:
+    """Spell a literal as whole thousandths. A cast would round, and so turn 0.99...9 into 1."""
+    sign, whole, fraction, exponent = (parts[group] for group in range(4))
     digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
-    shift = F.coalesce(exponent.try_cast("double"), F.lit(0))
-    kept = F.length(digits) - F.length(fraction) + shift + _SCALE
+    kept = F.length(digits) - F.length(fraction) + F.coalesce(exponent.try_cast("double"), F.lit(0)) + _SCALE
     unscaled = F.when((digits == "") | (kept <= 0), "0").when(
         kept <= _PRECISION, F.rpad(digits, kept.cast("int"), "0")
     )
-    return (
-        F.when(cell.rlike(_SHORT_DECIMAL), cell)
-        .when(is_decimal_literal(cell), F.concat(sign, unscaled, F.lit(f"e-{_SCALE}")))
-        .cast(f"decimal({_PRECISION},{_SCALE})")
-    )
+    return F.concat(sign, unscaled, F.lit(f"e-{_SCALE}"))
 
 
 def lenient_integer(cell: Column) -> Column:

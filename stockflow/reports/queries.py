@@ -69,8 +69,8 @@ def production_details(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     tables, exporter = data.stored(), data.exporter()
     reports = (exports.PRODUCTION_DETAILS, exports.PRODUCTION_LIST)
-    written = in_parallel(spark, {report.name: partial(report.export, tables, exporter) for report in reports})
-    return written[exports.PRODUCTION_DETAILS.name].rows
+    writes = {report.name: partial(report.export, tables, exporter) for report in reports}
+    return in_parallel(spark, writes)[exports.PRODUCTION_DETAILS.name].rows
 
 
 def order_details(spark: SparkSession, data_dir: str) -> DataFrame:

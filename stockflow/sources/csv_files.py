@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from stockflow import storage
 from stockflow.functions.csv_text import first_record, split_cells, split_records
-from stockflow.functions.parsing import null_if_missing
 from stockflow.operators.columns import empty_table
 from stockflow.operators.ordering import OrderedGroups, number_rows, running_max, running_sum
 from stockflow.schema import TIME, UPLOADS, ddl
@@ -43,11 +42,6 @@ def raw_cell(name: str) -> Column:
     return F.get("cells", F.array_position("header", name).cast("int") - 1)
 
 
-def cell(name: str) -> Column:
-    """A record's cell under a header name; null if it is absent or says that it is missing."""
-    return null_if_missing(raw_cell(name))
-
-
 def is_order_file() -> Column:
     """Whether an upload counts: archived, unfinished and foreign files do not."""
     return F.expr("endswith(file_path, '.csv') AND NOT contains(file_path, '/')")

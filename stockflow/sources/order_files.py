@@ -13,7 +13,7 @@ from stockflow.functions.measures import or_zero
 from stockflow.quality.screening import REASON, REJECTED_RECORDS, quarantine
 from stockflow.schema import AMOUNT, MONEY, ORDER_COLUMNS, Columns, quoted
 from stockflow.session import in_parallel
-from stockflow.sources.csv_files import CsvFiles, cell, raw_cell
+from stockflow.sources.csv_files import CsvFiles, raw_cell
 from stockflow.storage import checkpoint
 from stockflow.warehouse.store import Warehouse
 
@@ -30,8 +30,12 @@ _FILES_NAMED_IN_LOG = 10
 
 
 def aligned_records(csv: CsvFiles, names: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
-    """Where each record came from, and its cells under the given header names, as text."""
-    return csv.records.select(*ORIGIN_COLUMNS, *(cell(name).alias(name) for name in names))
+    """Where each record came from, and its cells under the given header names, as text.
+
+    A cell is null if it is absent or says that it is missing.
+    """
+    written = csv.records.select(*ORIGIN_COLUMNS, *(raw_cell(name).alias(name) for name in names))
+    return written.withColumns({name: parsing.null_if_missing(F.col(quoted(name))) for name in names})
 
 
 def text_table(csv: CsvFiles) -> DataFrame:

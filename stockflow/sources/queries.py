@@ -18,8 +18,8 @@ def read_csv_dir(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the order files under the declared schema; list each record and its unreadable cells."""
-    warehouse = Dataset(spark, data_dir).empty_warehouse()
-    return order_files.stage_records(_order_files(spark, data_dir), warehouse).drop("file_path", "received_at")
+    files, warehouse = _order_files(spark, data_dir), Dataset(spark, data_dir).empty_warehouse()
+    return order_files.stage_records(files, warehouse).drop("file_path", "received_at")
 
 
 def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.operators.columns import filled, stack
 from stockflow.operators.dedupe import keep_first
 from stockflow.operators.joins import join_summary
 from stockflow.operators.ordering import number_rows
@@ -49,18 +48,16 @@ def _load_batch(parents: dict[str, DataFrame], tables: Transaction, batch: DataF
     feed = _read_uploads(tables, batch) if "file_text" in batch.columns else batch
     screened = checkpoint(screen(orders.feed_lines(feed), ledger.BOOKING_COLUMNS, parents))
     headers = _new_headers(tables, screened)
-    placed = orders.with_order_id(accepted(screened), headers, _ORDER_IN_FILE)
-    skipped = placed.where("commande_id IS NULL").drop(ORDERS.key)
-    set_aside = stack([rejected(screened), skipped.withColumn(REASON, F.lit("order loaded before"))])
-
+    reason = F.coalesce(REASON, F.when(F.col(ORDERS.key).isNull(), "order loaded before"))
+    placed = checkpoint(orders.with_order_id(screened, headers, _ORDER_IN_FILE).withColumn(REASON, reason))
     first_line = tables.next_id(LINES)
-    lines = orders.number_lines(filled(placed, ORDERS.key), [ORDERS.key, *orders.BY_TIME], first_line)
+    lines = orders.number_lines(accepted(placed), [ORDERS.key, *orders.BY_TIME], first_line)
     movements = ledger.outflows(lines, F.col(LINES.key) + (next_movement_id(tables) - first_line))
     batches = {
         ORDERS.name: _ORDERS.conform(headers),
         LINES.name: LINES.conform(lines),
         MOVEMENTS.name: movements,
-        REJECTED_LINES: set_aside,
+        REJECTED_LINES: rejected(placed).drop(ORDERS.key),
     }
     in_parallel(tables.spark, {name: partial(tables.append, name, rows) for name, rows in batches.items()})
 

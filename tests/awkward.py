@@ -10,22 +10,31 @@ from datetime import date, datetime, timedelta
 HOT_PRODUCT = 7
 HEADER = "numero_commande,commande_date,revendeur_id,region_id,product_id,quantity,unit_price"
 
-_RESELLER_NAMES = ["Société Frères+", "", "\tPadded ", "ΟΔΟΣ Tech", "İz", "Café Net", "x" * 300]
+_RESELLER_NAMES = ["Société Frères+", "", "\tPadded\u00a0", "ΟΔΟΣ Tech", "İz", "Cafe\u0301 Net", "x" * 300]
 _PRODUCT_NAMES = [
-    *("Câble USB", "cable usb", "CABLE  USB2", "cable usb23", "Cable-USB-234", "Câble USB"),
-    *('Écran 15", noir', "back\\slash", "two\nlines", " padded ", "#1", "", "***", "😀", "a", "b"),
+    *("Câble USB", "cable usb", "CABLE  USB2", "cable usb23", "Cable-USB-234", "Ca\u0302ble USB"),
+    *('Écran 15", noir', "back\\slash", "two\nlines", " padded\u2003", "#1", "", "***", "😀", "a", "b"),
     *("long " * 120, "long " * 120 + "x"),
 ]
 _FILES = {
-    "plain.csv": f"{HEADER}\nA,2025-01-02,1,1,7,5,59.9\nA,2025-01-02,1,1,7,5,59.9\nB,2025-01-02T00:00:00,2,1,8,1,1\n",
-    "windows é+.csv": f"﻿{HEADER}\r\n\r\nA,2025-01-02 00:00:00,1,1,7, 5 ,+0.5\r\n a ,2025-02-30,,NA,x,-5.7,1e3",
-    "reordered.csv": 'quantity,"numero_commande",commande_date,quantity,commentaire\n'
-    '3,"C,1",2025-03-04,9,"say ""hi""\r\n\r\nbye"\n4\n""\n \n1,D,2025-03-04,2,,surplus,more\n',
-    "numbers.csv": f"{HEADER}\nE,2025-01-05,9223372036854775808,1,9223372036854775807,1e30,99999999.995\n"
-    'E,2025-01-05,5d,1,7.9,"7,5",-0.005\nE,0000-01-01,inf,1,.5,5.,NaN\nF,2025-01-05 24:00:00,1,1,1,1E-2,1.005\n',
+    "plain.csv": f"{HEADER}\n" + "A,2025-01-02,1,1,7,5,59.9\n" * 2 + "B,2025-01-02T00:00:00,2,1,8,1,1\n",
+    "windows é+.csv": (
+        f"\ufeff{HEADER}\r\n\r\nA,2025-01-02 00:00:00,1,1,7, 5 ,+0.5\r\n a ,2025-02-30,,NA,x,-5.7,1e3"
+    ),
+    "reordered.csv": (
+        'quantity,"numero_commande",commande_date,quantity,commentaire\n'
+        '3,"C,1",2025-03-04,9,"say ""hi""\r\n\r\nbye"\n4\n""\n \n1,D,2025-03-04,2,,surplus,more\n'
+    ),
+    "numbers.csv": (
+        f"{HEADER}\n"
+        "E,2025-01-05,9223372036854775808,1,9223372036854775807,1e30,99999999.995\n"
+        'E,2025-01-05,5d,1,7.9,"7,5",-0.005\n'
+        "E,0000-01-01,inf,1,.5,5.,NaN\n"
+        "F,2025-01-05 24:00:00,1,1,1,1E-2,1.005\n"
+    ),
     "semicolons.csv": HEADER.replace(",", ";") + "\nG;2025-01-02;1;1;7;5;59,9\n",
     "empty.csv": "",
-    "mark only.csv": "﻿",
+    "mark only.csv": "\ufeff",
     "header only.csv": f"\n\n{HEADER}\n",
     "archive/old.csv": f"{HEADER}\nH,2025-01-02,1,1,7,5,1\n",
     "shouting.CSV": f"{HEADER}\nH,2025-01-02,1,1,7,5,1\n",
@@ -58,7 +67,8 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
     def line():
         return maybe(product()), maybe(draw.choice([*range(-1, 12), 900])), maybe(price())
 
-    numbers = [*(f"N-{n}" for n in range(150)), "n-1", " N-1", "N-1 ", "", "￮", "😀", 'a,"b', "9" * 300]
+    numbers = [f"N-{n}" for n in range(150)]
+    numbers += ["n-1", " N-1", "N-1\u00a0", "", "\uffee", "😀", 'a,"b', "9" * 300]
     orders = [
         ((maybe(draw.choice(numbers)), maybe(time(2025)), maybe(reseller())), [line() for _ in range(size)])
         for size in [draw.randint(1, 6) for _ in range(220)]
@@ -73,7 +83,8 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
         feed += [(f"file {number}.csv", arrived, *header, header[2] and 1, *values) for values in lines]
     feed[100:300] = draw.sample(feed[100:300], 200)
 
-    stored = orders[:60] + orders[:3] + [((f"OLD-{n}", time(2024), reseller()), [line()] * 2) for n in range(60)]
+    stored = orders[:60] + orders[:3]
+    stored += [((f"OLD-{n}", time(2024), reseller()), [line()] * 2) for n in range(60)]
     stored_lines = [(n, *values) for n, (_, lines) in enumerate(stored) for values in lines[n % 7 // 5 :]]
     stored_lines += [(maybe(5000), *line()) for _ in range(20)] + [(70, HOT_PRODUCT, 2**33, "1.00")]
 
@@ -90,12 +101,13 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
         "src_revendeur": [(n, name, [1, 2, 3, 77][n % 4]) for n, name in enumerate(_RESELLER_NAMES)],
         "src_produit": [(p, name, "0.00" if p == 3 else "10.00") for p, name in zip(products, names)],
         "src_production": [
-            (n, product(), draw.choice([-5, 0, 3, 20, 61]), time(2025).date()) for n in [*range(20, 90), 2**50]
+            (n, product(), draw.choice([-5, 0, 3, 20, 61]), time(2025).date())
+            for n in [*range(20, 90), 2**50]
         ],
         "order_feed": [(10**10 * (n // 50) + n - 5, *row) for n, row in enumerate(feed)],
         "keyed_feed": [
-            (n, f"portal {n // 20}.csv", maybe(draw.randrange(110, 150)), maybe(reseller()), maybe(time(2025)))
-            + line()
+            (n, f"portal {n // 20}.csv", maybe(draw.randrange(110, 150)))
+            + (maybe(reseller()), maybe(time(2025)), *line())
             for n in range(200)
         ],
         "order_files": [(5 * n, path, time(2025), text) for n, (path, text) in enumerate(_FILES.items())],

@@ -22,7 +22,11 @@ PIECES = ["a", "é", "😀", " ", ",", '"', "\n", "\r\n", "\\", "#", "\t"]
 
 def random_records(count: int) -> list[list[str]]:
     draw = random.Random(0)
-    return [[str(n), *("".join(draw.choices(PIECES, k=draw.randrange(6))) for _ in "ab")] for n in range(count)]
+
+    def cell():
+        return "".join(draw.choices(PIECES, k=draw.randrange(6)))
+
+    return [[str(n), cell(), cell()] for n in range(count)]
 
 
 def test_a_folder_is_read_by_header_name_without_its_subfolders(spark, tmp_path):
@@ -50,7 +54,7 @@ def test_files_give_the_same_records_whole_and_in_splits(spark, tmp_path, whole_
     records = random_records(400)
     content = io.StringIO()
     csv.writer(content).writerows([[], ["n", "a", "b"], *records[:200], [], *records[200:]])
-    (tmp_path / "large.csv").write_text("﻿" + content.getvalue(), newline="")
+    (tmp_path / "large.csv").write_text("\ufeff" + content.getvalue(), newline="")
     (tmp_path / "tiny.csv").write_text("n\n")
     small_tasks = {
         "spark.sql.files.maxPartitionBytes": 1000,

@@ -9,8 +9,8 @@ import pytest
 from pyspark.errors import NumberFormatException
 
 from stockflow.errors import MissingInputError, ValidationError
-from stockflow.schema import ORDER_COLUMNS
-from stockflow.sinks.database import column_types, table_definitions, write_table
+from stockflow.schema import ORDER_COLUMNS, REGIONS
+from stockflow.sinks.database import column_types, table_definitions, write_new_keys, write_table
 from stockflow.sources.databases import JdbcDatabase, SqliteDatabase, open_source
 from tests.support import frame, tuples
 
@@ -74,6 +74,13 @@ def test_jdbc_round_trip_in_parts(spark, tmp_path):
     assert tuples(read_back) == tuples(rows)
 
 
+def test_only_new_keys_reach_the_database(spark, tmp_path):
+    database = JdbcDatabase(spark, f"jdbc:derby:{tmp_path}/target;create=true")
+    for batch in ([(1, "a")], [(1, "b"), (2, "c")]):
+        write_new_keys(frame(spark, REGIONS.columns, batch), database, REGIONS.name, REGIONS.key)
+    assert tuples(database.read(REGIONS.name)) == [(1, "a"), (2, "c")]
+
+
 def test_text_columns_are_sized_from_the_data(spark):
     rows = frame(spark, {"id": "bigint", "short": "string", "long": "string"}, [(1, "a", "é" * 300)])
     assert table_definitions(column_types(rows, "t")) == {

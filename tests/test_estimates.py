@@ -51,11 +51,13 @@ def test_order_value_quantiles(spark, folder):
     for (month, count, *quantiles), (true_month, values) in zip(estimates, truth, strict=True):
         assert (month, count) == (true_month, len(values))
         for share, estimate in zip((0.5, 0.9, 0.99), quantiles):
-            assert estimate in [v for n, v in enumerate(values, 1) if abs(n - share * count) <= count / 200 + 1]
+            near = [v for place, v in enumerate(values, 1) if abs(place - share * count) <= count / 200 + 1]
+            assert estimate in near
 
 
 def test_heavy_products(spark, folder):
-    lines = dict(exact(folder, "SELECT product_id, count(*) FROM order_feed WHERE product_id NOTNULL GROUP BY 1"))
+    counted = "SELECT product_id, count(*) FROM order_feed WHERE product_id IS NOT NULL GROUP BY ALL"
+    lines = dict(exact(folder, counted))
     total = sum(lines.values())
     heavy = tuples(queries.approx_heavy_products(spark, folder))
     assert {row[0] for row in heavy} >= {product for product, n in lines.items() if n >= 0.005 * total}
@@ -67,7 +69,8 @@ def test_heavy_products(spark, folder):
 def test_range_by_region(spark, folder):
     truth = exact(
         folder,
-        """SELECT v.region_id, date_trunc('month', commande_date)::DATE AS m, count(*), count(DISTINCT product_id)
+        """SELECT v.region_id, date_trunc('month', commande_date)::DATE AS m,
+                  count(*), count(DISTINCT product_id)
            FROM order_feed JOIN src_revendeur v USING (revendeur_id)
            WHERE product_id IS NOT NULL AND commande_date IS NOT NULL
            GROUP BY ROLLUP (v.region_id, m) HAVING count(*) > 0""",
@@ -99,7 +102,8 @@ def test_audit_sample_depends_on_the_seed_alone(spark, awkward_dir):
 
 
 def test_the_key_filter_misses_no_stored_order_and_suspects_few_others(spark, folder):
-    offered = exact(folder, f"SELECT numero_commande, commande_date, count(*) FROM order_feed WHERE {DATED} GROUP BY ALL")
+    orders = f"SELECT numero_commande, commande_date, count(*) FROM order_feed WHERE {DATED} GROUP BY ALL"
+    offered = exact(folder, orders)
     stored = set(exact(folder, "SELECT numero_commande, date_commande FROM wh_commandes"))
     screened = tuples(queries.screen_stored_orders(spark, folder))
     assert [row[:3] for row in screened] == offered

@@ -25,7 +25,9 @@ def test_lenient_numbers_agree_with_exact_arithmetic(spark):
         return "".join(draw.choices("0012459999", k=draw.choice([1, 2, 3, 8, 19, 45])))
 
     literals = [
-        draw.choice(["", "+", "-", " "]) + draw.choice([digits(), f".{digits()}", f"{digits()}.{digits()}"]) + power
+        draw.choice(["", "+", "-", " "])
+        + draw.choice([digits(), f".{digits()}", f"{digits()}.{digits()}"])
+        + power
         for power in ["", "e3", "E-2", "e+17", "e-40", "e60"]
         for _ in range(150)
     ]
@@ -42,7 +44,7 @@ def test_lenient_numbers_agree_with_exact_arithmetic(spark):
 
 
 def test_lenient_numbers_refuse_what_is_no_decimal_literal(spark):
-    unreadable = ["abc", "59,9", "5d", "inf", "NaN", "", ".", "-", "1e", "0x1", "5\n", "\t5", "５", None]
+    unreadable = ["abc", "59,9", "5d", "inf", "NaN", "", ".", "-", "1e", "0x1", "5\n", "\t5", "\uff15", None]
     assert set(evaluate(spark, parsing.lenient_integer, unreadable)) == {None}
     huge = "9" * 400
     assert evaluate(spark, parsing.lenient_integer, [f"1e{huge}", f"1e-{huge}", f"0e{huge}"]) == [None, 0, 0]
@@ -51,13 +53,14 @@ def test_lenient_numbers_refuse_what_is_no_decimal_literal(spark):
 def test_strict_readers_round_and_guess_nothing(spark):
     assert evaluate(spark, parsing.strict_integer, [" +5 ", "5.0", "1e3"]) == [5, None, None]
     assert evaluate(spark, parsing.strict_money, ["-0.5", ".5", "1.005"]) == [Decimal("-0.50"), None, None]
-    times = ["2024-02-29T23:59:59", "2025-02-29", "2025", "2025-1-2", "2025-01-02 10:00", "2025-01-02 10:00:60"]
+    unreal = ["2025-02-29", "2025", "2025-1-2", "2025-01-02 10:00", "2025-01-02 10:00:60"]
+    times = ["2024-02-29T23:59:59", *unreal]
     assert evaluate(spark, parsing.strict_time, times) == [datetime(2024, 2, 29, 23, 59, 59), *[None] * 5]
 
 
 def test_strip_removes_all_white_space_but_only_at_the_ends(spark):
     inner = "a" + " " * 200_000 + "b"
-    assert evaluate(spark, text.strip, ["\t a 　\n", " ", inner, None]) == ["a", "", inner, None]
+    assert evaluate(spark, text.strip, ["\t a \u3000\n", " ", inner, None]) == ["a", "", inner, None]
 
 
 def test_match_text_agrees_with_unicode_decomposition(spark):

@@ -77,7 +77,8 @@ def test_recommendations_beat_the_most_popular_products(spark):
     assert len(set(tuples(offers)) & later) > len(baseline & later)
 
     pairs = [(reseller, product) for reseller, bought in history.items() for product in bought]
-    computed = recommendations.most_popular(frame(spark, dict.fromkeys(recommendations.PAIR, "bigint"), pairs))
+    columns = dict.fromkeys(recommendations.PAIR, "bigint")
+    computed = recommendations.most_popular(frame(spark, columns, pairs))
     assert set(tuples(computed.select(recommendations.PAIR))) == baseline
 
 
@@ -107,7 +108,8 @@ def test_stockout_risk_lists_true_outcomes_and_does_not_see_them(spark, awkward_
     assert column(full, "risk") == pytest.approx(column(past, "risk"))
     observed = """WITH closings AS (
                       SELECT produit_id, day, sum(quantite) AS stock
-                      FROM wh_mouvements, range(DATE '2024-08-31', DATE '2024-11-01', INTERVAL 1 DAY) days(day)
+                      FROM wh_mouvements,
+                           range(DATE '2024-08-31', DATE '2024-11-01', INTERVAL 1 DAY) days(day)
                       WHERE date_mouvement::DATE <= day GROUP BY ALL)
                   SELECT produit_id, max(stock) FILTER (day < '2024-09-01') AS opening, min(stock) <= 0
                   FROM closings GROUP BY ALL HAVING opening > 0"""
@@ -115,8 +117,7 @@ def test_stockout_risk_lists_true_outcomes_and_does_not_see_them(spark, awkward_
 
 
 @pytest.mark.parametrize(
-    "query",
-    [queries.demand_forecast, queries.product_segments, queries.product_recommendations, queries.stockout_risk],
+    "name", ["demand_forecast", "product_segments", "product_recommendations", "stockout_risk"]
 )
-def test_no_data_gives_no_rows(spark, empty_dir, query):
-    assert query(spark, empty_dir).collect() == []
+def test_no_data_gives_no_rows(spark, empty_dir, name):
+    assert getattr(queries, name)(spark, empty_dir).collect() == []

@@ -40,7 +40,8 @@ def test_numbering_has_no_gaps_however_rows_are_partitioned(spark, partitions):
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_running_totals_carry_across_the_slices_of_hot_groups(spark, keys):
     draw = random.Random(1)
-    rows = [(n, draw.choice([None, 1, draw.randrange(20)]), draw.choice([None, -3, 1, 2])) for n in range(300)]
+    values = [None, -3, 1, 2]
+    rows = [(n, draw.choice([None, 1, draw.randrange(20)]), draw.choice(values)) for n in range(300)]
     expected = []
     for row in rows:
         group = [other for other in rows if not keys or other[1] == row[1]]

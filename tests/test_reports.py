@@ -41,10 +41,12 @@ def test_fanout_equals_joining_before_summing(spark):
 def test_status_changes_just_above_each_threshold(spark):
     levels = [-1, 0, 1, 10, 11]
     products = frame(spark, PRODUCTS.columns, [(n, "a", 1) for n in levels])
-    movements = frame(spark, MOVEMENTS.columns, [(n, n, "ENTREE", n, "2025-01-01", None, None) for n in levels])
+    bookings = [(n, n, "ENTREE", n, "2025-01-01", None, None) for n in levels]
+    movements = frame(spark, MOVEMENTS.columns, bookings)
     status = stock.stock_status(products, movements)
     assert column(status, "statut_stock") == ["RUPTURE", "RUPTURE", "FAIBLE", "FAIBLE", "OK"]
-    assert tuples(stock.alert_counts(stock.stock_status(products, movements, Thresholds(-1, 0)))) == [(5, 1, 1)]
+    lenient = stock.stock_status(products, movements, Thresholds(-1, 0))
+    assert tuples(stock.alert_counts(lenient)) == [(5, 1, 1)]
 
 
 def test_an_unknown_metric_is_refused(loaded_three_times):

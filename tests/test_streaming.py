@@ -78,8 +78,9 @@ def run_with_a_stop(data: Dataset, folder: Path, job, streamed, static) -> pa.Ta
 @pytest.fixture(scope="module")
 def restarted(spark, awkward_dir, tmp_path_factory):
     run = partial(run_with_a_stop, Dataset(spark, awkward_dir))
+    runs = {name: partial(run, tmp_path_factory.mktemp(name), *job) for name, job in JOBS.items()}
     with settings(spark, {"spark.sql.shuffle.partitions": 2}):
-        return run_all({name: partial(run, tmp_path_factory.mktemp(name), *job) for name, job in JOBS.items()})
+        return run_all(runs)
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -113,7 +114,11 @@ def test_csv_files_are_ingested_as_they_arrive(spark, awkward_dir, tmp_path, war
     folder.mkdir()
     files = {
         "first.csv": ["A,2025-01-02,1,1,7,5,1", "A,2025-01-02,1,1,7,five,1"],
-        "second.csv": ["A,2025-01-02 10:00:00,1,1,7,9,1", "B,2025-01-02,1,1,7,-2,1", "C,2025-01-02,404,1,7,1,1"],
+        "second.csv": [
+            "A,2025-01-02 10:00:00,1,1,7,9,1",
+            "B,2025-01-02,1,1,7,-2,1",
+            "C,2025-01-02,404,1,7,1,1",
+        ],
     }
     for name, records in files.items():
         (folder / name).write_text("\n".join([HEADER, *records]))

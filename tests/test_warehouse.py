@@ -148,7 +148,8 @@ def test_a_demand_batch_rewrites_its_months_only_and_only_once(spark, data):
 
 
 def test_sql_takes_parameters_keeps_its_order_and_cannot_write(spark, data):
-    statement = "WITH p AS (FROM produits) SELECT produit_id, '{x}' FROM p WHERE produit_id < :n ORDER BY 1 DESC;"
+    statement = """WITH p AS (FROM produits)
+                   SELECT produit_id, '{x}' FROM p WHERE produit_id < :n ORDER BY 1 DESC;"""
     rows = run_sql(data.stored(), statement, {"n": 2}).collect()
     assert rows == [(1, "{x}"), (0, "{x}"), (-4, "{x}")]
     assert not spark.catalog.tableExists("Produits")
