@@ -4,7 +4,7 @@ Windows over days or months are plain ones, since the calendar bounds them. Wind
 movements go through :mod:`stockflow.operators.ordering`, which slices a best seller's history.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.measures import Thresholds, line_amount, month_start, total
@@ -56,6 +56,27 @@ def month_end_statement(products: DataFrame, movements: DataFrame) -> DataFrame:
     )
 
 
+def turnover(movements: DataFrame) -> DataFrame:
+    """How often each product's average stock was sold, from its first movement to the ledger's end.
+
+    Each closing stock counts for the days until the next movement, and a negative one as 0.
+    """
+    day_after_end = movements.agg(F.date_add(F.to_date(F.max("date_mouvement")), 1)).scalar()
+    next_day = F.lead("day").over(Window.partitionBy("produit_id").orderBy("day"))
+    return (
+        daily_closing(movements)
+        .withColumn("days", F.datediff(F.coalesce(next_day, day_after_end), "day"))
+        .groupBy("produit_id")
+        .agg(
+            F.sum("days").alias("days_listed"),
+            F.expr("sum(if(closing > 0, days, 0)) AS days_in_stock"),
+            F.expr("-sum(outflow) AS units_out"),
+            F.expr("sum(double(greatest(closing, 0)) * days) / sum(days) AS average_stock"),
+        )
+        .withColumn("turnover", F.try_divide("units_out", "average_stock"))
+    )
+
+
 def stock_at_order(lines: DataFrame, orders: DataFrame, movements: DataFrame) -> DataFrame:
     """The stock and the last restocking that each dated order line faced when it was placed.
 

@@ -17,6 +17,11 @@ def stock_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return balances.month_end_statement(data["wh_produits"], data["wh_mouvements"])
 
 
+def stock_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's time-weighted average stock, its days in stock, and how often it turned over."""
+    return balances.turnover(Dataset(spark, data_dir)["wh_mouvements"])
+
+
 def stock_at_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock that each stored order line faced when it was placed."""
     data = Dataset(spark, data_dir)

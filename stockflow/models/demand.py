@@ -59,21 +59,32 @@ def price_elasticity(feed: DataFrame, products: DataFrame, min_lines: int = 30)
 
     Prices below half or above twice the catalogue price are taken for slips and left out. The
     result is the quantity at catalogue price, and the factor by which a tenth off changes it.
+    Lines are summed per price first, so a best seller is only a few rows when it meets its cost.
     """
     return (
         feed.where("quantity > 0 AND unit_price > 0")
+        .groupBy("product_id", "unit_price")
+        .agg(F.count("*").alias("n"), F.avg(F.ln("quantity")).alias("y"))
         .join(products, "product_id")
         .where("2 * unit_price >= cout_unitaire AND unit_price <= 2 * cout_unitaire")
-        .selectExpr("*", "ln(quantity) AS y", "ln(double(unit_price) / double(cout_unitaire)) AS x")
+        .withColumn("x", F.expr("ln(double(unit_price) / double(cout_unitaire))"))
         .groupBy("product_id")
         .agg(
-            F.count("*").alias("line_count"),
-            F.expr("exp(regr_intercept(y, x)) AS base_quantity"),
-            F.expr("pow(0.9D, regr_slope(y, x)) AS discount_factor"),
+            F.sum("n").alias("line_count"),
+            F.expr("sum(n * x) / sum(n) AS mean_x"),
+            F.expr("sum(n * y) / sum(n) AS mean_y"),
+            F.expr("sum(n * x * x) / sum(n) AS mean_xx"),
+            F.expr("sum(n * x * y) / sum(n) AS mean_xy"),
             F.expr("max(unit_price) >= 1.05 * min(unit_price) AS varied"),
         )
         .where(f"line_count >= {min_lines} AND varied")
-        .drop("varied")
+        .withColumn("slope", F.expr("(mean_xy - mean_x * mean_y) / (mean_xx - mean_x * mean_x)"))
+        .selectExpr(
+            "product_id",
+            "line_count",
+            "exp(mean_y - slope * mean_x) AS base_quantity",
+            "pow(0.9D, slope) AS discount_factor",
+        )
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockflow.dataset import Dataset
 from stockflow.inventory.balances import daily_closing
 from stockflow.models import demand, recommendations, segments, stockout
-from stockflow.session import in_parallel
+from stockflow.session import together
 from stockflow.storage import checkpoint, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -60,7 +60,7 @@ def product_recommendations(
     def baseline_hits() -> int:
         return recommendations.hits(recommendations.most_popular(history), bought_since)
 
-    offers, baseline = in_parallel(spark, {"offers": learn, "baseline": baseline_hits}).values()
+    offers, baseline = together(spark, learn, baseline_hits)
     log.info("%d hits, against %d for popularity", recommendations.hits(offers, bought_since), baseline)
     return offers
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stockflow.operators.columns import empty_table, filled
 from stockflow.operators.ordering import number_rows
 from stockflow.schema import ddl
-from stockflow.session import in_parallel, shuffle_partitions
+from stockflow.session import shuffle_partitions, together
 from stockflow.storage import checkpoint
 
 PAIR = ["revendeur_id", "product_id"]
@@ -19,6 +19,7 @@ PAIR = ["revendeur_id", "product_id"]
 _TASTES = {"revendeur_id": "bigint", "taste": "array<float>"}
 _PROFILES = {"product_id": "bigint", "profile": "array<float>"}
 _PAIRS_PER_BLOCK = 50_000
+_STRETCH = 1024
 
 
 def split_purchases(
@@ -48,12 +49,11 @@ class Recommender:
     def fit(cls, history: DataFrame, themes: int = 12, seed: int = 0) -> "Recommender":
         spark = history.sparkSession
         # ALS takes only 32-bit ids.
-        numbered = {key: partial(number_rows, history.select(key).distinct(), [key], "id") for key in PAIR}
-        found = in_parallel(spark, {**numbered, "pairs": history.count})
-        if not found["pairs"]:
+        numberings = [partial(number_rows, history.select(key).distinct(), [key], "id") for key in PAIR]
+        users, items, pair_count = together(spark, *numberings, history.count)
+        if not pair_count:
             return cls(empty_table(spark, _TASTES), empty_table(spark, _PROFILES))
-        users, items = (found[key] for key in PAIR)
-        blocks = min(found["pairs"] // _PAIRS_PER_BLOCK + 1, shuffle_partitions(spark))
+        blocks = min(pair_count // _PAIRS_PER_BLOCK + 1, shuffle_partitions(spark))
         # ALS adds up floats in input order, so a fixed order makes the model repeatable.
         ratings = (
             history.join(users.withColumnRenamed("id", "user"), "revendeur_id")
@@ -77,9 +77,11 @@ class Recommender:
         )
 
     def save(self, path: str) -> None:
-        parts = {"tastes": self.tastes, "profiles": self.profiles}
-        writes = {name: partial(rows.write.parquet, f"{path}/{name}") for name, rows in parts.items()}
-        in_parallel(self.tastes.sparkSession, writes)
+        together(
+            self.tastes.sparkSession,
+            lambda: self.tastes.write.parquet(f"{path}/tastes"),
+            lambda: self.profiles.write.parquet(f"{path}/profiles"),
+        )
 
     def recommend(self, history: DataFrame, count: int = 10) -> DataFrame:
         """Each reseller's ``count`` best new products.
@@ -126,15 +128,18 @@ def hits(offers: DataFrame, bought_since: DataFrame) -> int:
 def _new_products(history: DataFrame, ranking: DataFrame, starts: DataFrame, count: int) -> DataFrame:
     """Read a ranking from each reseller's ``first_place``, far enough to find ``count`` new products.
 
-    That is at most ``count`` places more than it has bought products, so the work is linear.
+    That is at most ``count`` places more than it has bought products, so the work is linear. The
+    places are dealt out in stretches, so that a reseller that buys everything is no single task.
     """
     return (
         history.groupBy("revendeur_id")
         .agg(F.count("*").alias("bought"))
         .join(starts, "revendeur_id")
-        .selectExpr(
-            "revendeur_id", f"explode(sequence(first_place, first_place + bought + {count - 1})) AS place"
-        )
+        .withColumn("last_place", F.expr(f"first_place + bought + {count - 1}"))
+        .withColumn("stretch", F.expr(f"explode(sequence(first_place, last_place, {_STRETCH}))"))
+        .repartition(shuffle_partitions(history.sparkSession), "revendeur_id", "stretch")
+        .withColumn("stretch_end", F.expr(f"least(stretch + {_STRETCH - 1}, last_place)"))
+        .selectExpr("revendeur_id", "explode(sequence(stretch, stretch_end)) AS place")
         .join(ranking, "place")
         .join(history, PAIR, "left_anti")
         .dropDuplicates(PAIR)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.operators.columns import stack
-from stockflow.operators.joins import join_summary
+from stockflow.operators.joins import broadcast_if_small, join_summary
 from stockflow.operators.ordering import Span, running_count, running_totals
 from stockflow.session import shuffle_partitions
 from stockflow.storage import checkpoint, spread
@@ -41,18 +41,18 @@ class Baskets:
         spark = members.sparkSession
         self._block_size = int(spark.conf.get(BLOCK_SIZE_SETTING, _BLOCK_SIZE))
         sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-        self.count, largest, pairs = sizes.selectExpr(
+        self.count, large_count, pairs = sizes.selectExpr(
             "count(*)",
-            "nvl(max(size), 0)",
+            f"count_if(size > {self._block_size})",
             f"nvl(sum(if(size <= {self._block_size}, size * (size - 1) DIV 2, 0)), 0)",
         ).first()
         # Spark sizes tasks by the baskets' bytes, which says little about the pairs inside them.
         self._tasks = min(pairs // _PAIRS_PER_TASK + 1, shuffle_partitions(spark))
         self._large = None
-        if largest > self._block_size:
-            oversized = checkpoint(sizes.where(F.col("size") > self._block_size))
-            self._large = checkpoint(members.join(oversized, "basket").distinct())
-            members = members.join(oversized, "basket", "left_anti")
+        if large_count:
+            large = broadcast_if_small(checkpoint(sizes.where(f"size > {self._block_size}")), large_count)
+            self._large = checkpoint(join_summary(members, large, ["basket"]).distinct())
+            members = join_summary(members, large, ["basket"], "left_anti")
         items = F.sort_array(F.collect_set("item")).alias("items")
         self._small = checkpoint(members.groupBy("basket").agg(items))
 

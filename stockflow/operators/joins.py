@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 from stockflow.operators.columns import filled
 from stockflow.schema import quoted
 
+MAX_BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
+    """Ask for a broadcast of narrow rows that were counted and are few; more are shuffled as usual."""
+    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -30,6 +37,17 @@ def join_summary(
     return join_null_safe(rows, filled(summary, *keys), keys, how)
 
 
+def within_range(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The stored rows between the lowest and highest of ``keys``, in each of its columns.
+
+    Before a join with a small batch, this lets the scan skip the rest of a large table unread.
+    """
+    bounds = keys.select(*(F.array(F.min(name), F.max(name)).cast("array<string>") for name in keys.columns))
+    for (name, kind), extremes in zip(keys.dtypes, bounds.first()):
+        stored = stored.where(F.col(name).between(*(F.lit(value).cast(kind) for value in extremes)))
+    return stored
+
+
 def flag_known(rows: DataFrame, column: str, parent_keys: DataFrame, flag: str) -> DataFrame:
     """Add a flag, never null, for whether ``column`` is among the unique ``parent_keys``."""
     parents = parent_keys.toDF("_parent")

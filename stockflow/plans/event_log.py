@@ -7,7 +7,7 @@ from stockflow.operators.ordering import number_rows
 from stockflow.plans import steps
 from stockflow.reports.exports import DATED_ORDER_LINES, PRODUCTION_LIST, STOCK_FROM_EVENTS
 from stockflow.schema import CORE_TABLES, EVENTS, KEYED_ORDER_COLUMNS, LINES, ORDERS, PRODUCTIONS
-from stockflow.session import in_parallel
+from stockflow.session import together
 from stockflow.sources.feeds import read_feed
 from stockflow.transforms.ledger import stock_events
 from stockflow.transforms.master_data import conform_master_data
@@ -33,18 +33,16 @@ def run(spark: SparkSession, at: steps.Locations) -> steps.JobResult:
         logged = (tables.read(EVENTS) if EVENTS in tables else events.limit(0)).select(*_EVENT_KEY)
         seen = logged.selectExpr("source_file", "source_id AS source_row")
         unseen = join_null_safe(feed, seen, seen.columns, "left_anti")
-        done = in_parallel(
+        loads, numbered, event_counts = together(
             spark,
-            {
-                "loads": lambda: steps.insert_master_data(tables, master),
-                "lines": lambda: number_rows(unseen, ARRIVAL, LINES.key, tables.next_id(LINES)),
-                EVENTS: lambda: _log_events(tables, events, logged),
-            },
+            lambda: steps.insert_master_data(tables, master),
+            lambda: number_rows(unseen, ARRIVAL, LINES.key, tables.next_id(LINES)),
+            lambda: _log_events(tables, events, logged),
         )
-        lines = done["lines"].withColumnRenamed("prix_unitaire", "prix_unitaire_vente")
-        loads = {**done["loads"], EVENTS: done[EVENTS]}
+        lines = numbered.withColumnRenamed("prix_unitaire", "prix_unitaire_vente")
+        loads[EVENTS] = event_counts
         loads[ORDERS.name] = insert_ignore(tables, ORDERS, lines, "feed_pos")
-        loads[LINES.name] = insert_ignore(tables, LINES, lines, "feed_pos")
+        loads[LINES.name] = insert_ignore(tables, LINES, lines)
     reports = (STOCK_FROM_EVENTS, PRODUCTION_LIST, DATED_ORDER_LINES)
     return steps.back_up_and_report(warehouse, at.exports, loads, *reports)
 

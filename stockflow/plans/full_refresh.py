@@ -11,7 +11,7 @@ from stockflow.plans import steps
 from stockflow.quality.screening import REASON, REJECTED_RECORDS, accepted, quarantine, rejected, screen
 from stockflow.reports.exports import PRODUCTION_TOTALS
 from stockflow.schema import LINES, MASTER_TABLES, ORDERS
-from stockflow.session import in_parallel
+from stockflow.session import together
 from stockflow.sinks.csv_export import CsvExporter
 from stockflow.sources.csv_files import CsvFiles, open_csv_files
 from stockflow.sources.order_files import ORIGIN_COLUMNS, aligned_records, lenient_values
@@ -21,7 +21,8 @@ from stockflow.transforms.orders import BY_TIME, feed_lines, with_order_id
 from stockflow.warehouse.loads import recreate
 from stockflow.warehouse.store import Transaction, Warehouse
 
-# The date counts as it was written, so two spellings of one time make two orders.
+# The date counts as it was written, so two spellings of one time make two orders, and a padded
+# date is not accepted.
 _ORDER_KEY = ("numero_commande", "date_text", "revendeur_id")
 
 
@@ -37,14 +38,10 @@ def run(spark: SparkSession, at: steps.Locations, declared: bool = True) -> step
     warehouse = Warehouse(spark, at.warehouse)
     load = partial(recreate, declared=declared)
     with warehouse.transaction() as tables:
-        loads = in_parallel(
+        master_loads, order_loads = together(
             spark,
-            {
-                "master": lambda: steps.load_each(tables, load, MASTER_TABLES, master),
-                "orders": lambda: steps.load_each(
-                    tables, load, (ORDERS, LINES), _orders_and_lines(tables, order_files)
-                ),
-            },
+            lambda: steps.load_each(tables, load, MASTER_TABLES, master),
+            lambda: steps.load_each(tables, load, (ORDERS, LINES), _orders_and_lines(tables, order_files)),
         )
     stored = warehouse.tables()
     totals = PRODUCTION_TOTALS.export(stored, CsvExporter(at.exports, stamp="none"))
@@ -53,26 +50,26 @@ def run(spark: SparkSession, at: steps.Locations, declared: bool = True) -> step
         .join(stored.read(ORDERS), ORDERS.key, "left")
         .select(LINES.key, *ORDERS.columns, "produit_id", "quantite", "prix_unitaire_vente")
     )
-    return steps.JobResult(
-        report, loads["master"] | loads["orders"], outputs={PRODUCTION_TOTALS.name: totals.path}
-    )
+    return steps.JobResult(report, master_loads | order_loads, outputs={PRODUCTION_TOTALS.name: totals.path})
 
 
 def _orders_and_lines(tables: Transaction, order_files: CsvFiles) -> dict[str, DataFrame]:
-    records = checkpoint(screen(feed_lines(lenient_values(aligned_records(order_files))), BY_TIME))
-    refused = rejected(records).select(*ORIGIN_COLUMNS, "raw.*", REASON)
-    lines = accepted(records).withColumn("date_text", F.col("raw.commande_date")).drop("raw")
-    headers = lines.select(*_ORDER_KEY, "date_commande").distinct()
-    numbered = in_parallel(
-        tables.spark,
+    records = feed_lines(lenient_values(aligned_records(order_files))).withColumns(
         {
-            "orders": partial(number_rows, headers, _ORDER_KEY, ORDERS.key),
-            "lines": partial(number_rows, lines, ["file_id", "record_no"], LINES.key),
-            "rejects": partial(quarantine, tables, REJECTED_RECORDS, refused),
-        },
+            "date_text": F.col("raw.commande_date"),
+            "date_commande": F.expr("if(raw.commande_date = trim(raw.commande_date), date_commande, NULL)"),
+        }
+    )
+    screened = checkpoint(screen(records, BY_TIME))
+    refused = rejected(screened).select(*ORIGIN_COLUMNS, "raw.*", REASON)
+    lines = accepted(screened).drop("raw")
+    orders, numbered, _ = together(
+        tables.spark,
+        lambda: number_rows(lines.select(*_ORDER_KEY, "date_commande").distinct(), _ORDER_KEY, ORDERS.key),
+        lambda: number_rows(lines, ["file_id", "record_no"], LINES.key),
+        lambda: quarantine(tables, REJECTED_RECORDS, refused),
     )
-    keyed_lines = with_order_id(numbered["lines"], numbered["orders"], _ORDER_KEY)
     return {
-        ORDERS.name: numbered["orders"].select(*ORDERS.columns),
-        LINES.name: keyed_lines.select(*LINES.columns),
+        ORDERS.name: orders.select(*ORDERS.columns),
+        LINES.name: with_order_id(numbered, orders, _ORDER_KEY).select(*LINES.columns),
     }

@@ -1,7 +1,5 @@
 """The daily load: add new master data and orders, back up, and export the stock state."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,12 +9,12 @@ from stockflow.plans import steps
 from stockflow.quality.screening import REASON, REJECTED_LINES, accepted, quarantine, rejected, screen
 from stockflow.reports.exports import STOCK_STATE
 from stockflow.schema import CORE_TABLES, MASTER_TABLES
-from stockflow.session import in_parallel
+from stockflow.session import together
 from stockflow.sources.feeds import read_feed
 from stockflow.storage import checkpoint
 from stockflow.transforms.master_data import conform_master_data
 from stockflow.transforms.orders import BY_TIME, feed_lines
-from stockflow.warehouse.loads import LoadCounts, append_new_keys
+from stockflow.warehouse.loads import append_new_keys
 from stockflow.warehouse.store import Warehouse
 
 
@@ -32,13 +30,12 @@ def run(spark: SparkSession, at: steps.Locations) -> steps.JobResult:
         tables.ensure(*CORE_TABLES)
         loads = steps.load_each(tables, append_new_keys, MASTER_TABLES, master)
         screened = checkpoint(_reject_shared_orders(screen(lines, BY_TIME, steps.line_parents(tables))))
-
-        def load_orders() -> dict[str, LoadCounts]:
-            new = steps.new_orders(tables, accepted(screened), BY_TIME, order_by=BY_TIME)
-            return steps.append_orders(tables, new)
-
-        set_aside = partial(quarantine, tables, REJECTED_LINES, rejected(screened))
-        loads |= in_parallel(spark, {"orders": load_orders, "rejects": set_aside})["orders"]
+        new, _ = together(
+            spark,
+            lambda: steps.new_orders(tables, accepted(screened), BY_TIME, order_by=BY_TIME),
+            lambda: quarantine(tables, REJECTED_LINES, rejected(screened)),
+        )
+        loads |= steps.append_orders(tables, new)
     return steps.back_up_and_report(warehouse, at.exports, loads, STOCK_STATE)
 
 

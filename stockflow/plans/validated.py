@@ -1,7 +1,6 @@
 """The validated load: check everything, keep the stock ledger, and export the stock status."""
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from stockflow.functions.emails import email_dotted
 from stockflow.operators.ordering import number_rows
 from stockflow.plans import steps
-from stockflow.quality.constraints import validate
+from stockflow.quality.constraints import Validated, validate
 from stockflow.quality.screening import (
     REJECTED_LINES,
     REJECTED_PRODUCTIONS,
@@ -31,7 +30,7 @@ from stockflow.schema import (
     RESELLERS,
     TableSpec,
 )
-from stockflow.session import in_parallel
+from stockflow.session import together
 from stockflow.sources.feeds import read_feed
 from stockflow.storage import checkpoint
 from stockflow.transforms import ledger
@@ -43,9 +42,6 @@ from stockflow.warehouse.upkeep import next_movement_id
 
 log = logging.getLogger(__name__)
 
-# These must stay as they arrived, or the next run would not recognise its orders.
-_VERBATIM = ("numero_commande", "type_mouvement", "reference")
-
 
 def run(spark: SparkSession, at: steps.Locations) -> steps.JobResult:
     """Load the seven tables, parents first, and book each new line and restocking once.
@@ -65,42 +61,50 @@ def run(spark: SparkSession, at: steps.Locations) -> steps.JobResult:
     return result
 
 
+def _check(spec: TableSpec, batch: DataFrame) -> Validated:
+    return validate(batch, spec.name, spec.columns, spec.key)
+
+
 def _check_and_load(tables: Transaction, spec: TableSpec, batch: DataFrame) -> LoadCounts:
-    checked = validate(batch, spec.name, spec.columns, spec.key, verbatim=_VERBATIM)
-    new = spec.conform(checked.rows).join(tables.read(spec), spec.key, "left_anti")
-    inserted = tables.append(spec.name, new)
-    return report_load(spec.name, inserted, checked.row_count + checked.surplus_rows)
+    checked = _check(spec, batch)
+    new = spec.conform(checked.rows).join(tables.keys(spec), spec.key, "left_anti")
+    return report_load(spec.name, tables.append(spec.name, new), checked.row_count + checked.surplus_rows)
+
+
+def _load_productions(tables: Transaction, batch: DataFrame) -> tuple[DataFrame, LoadCounts]:
+    """Store the sound, new restockings. They are returned with their rank as ``lot``."""
+    checked = _check(PRODUCTIONS, batch)
+    catalogue = tables.read(PRODUCTS).select(PRODUCTS.key)
+    screened = screen(checked.rows, list(PRODUCTIONS.columns), {"product_id": catalogue})
+    quarantine(tables, REJECTED_PRODUCTIONS, rejected(screened))
+    unstored = accepted(screened).join(tables.keys(PRODUCTIONS), PRODUCTIONS.key, "left_anti")
+    lots = number_rows(unstored, [PRODUCTIONS.key], "lot", start=0)
+    inserted = tables.append(PRODUCTIONS.name, PRODUCTIONS.conform(lots))
+    return lots, report_load(PRODUCTIONS.name, inserted, checked.row_count + checked.surplus_rows)
 
 
 def _load_facts(tables: Transaction, productions: DataFrame, lines: DataFrame) -> dict[str, LoadCounts]:
-    parents = steps.line_parents(tables)
-    checked = in_parallel(
+    screened = checkpoint(screen(lines, ledger.BOOKING_COLUMNS, steps.line_parents(tables)))
+    new, (lots, lot_counts), _ = together(
         tables.spark,
-        {
-            "lots": lambda: validate(productions, PRODUCTIONS.name, PRODUCTIONS.columns, PRODUCTIONS.key),
-            "lines": lambda: checkpoint(screen(lines, ledger.BOOKING_COLUMNS, parents)),
-        },
+        lambda: steps.new_orders(tables, accepted(screened), BY_DAY, keep=BY_TIME),
+        lambda: _load_productions(tables, productions),
+        lambda: quarantine(tables, REJECTED_LINES, rejected(screened)),
     )
-    lots = screen(checked["lots"].rows, PRODUCTIONS.columns, {"product_id": parents[PRODUCTS.key]})
-    unstored_lots = accepted(lots).join(tables.read(PRODUCTIONS), PRODUCTIONS.key, "left_anti")
-    numbered = in_parallel(
+    # Order numbers are checked but not cleaned, or the next run would not recognise its orders.
+    _, checked_lines, first = together(
         tables.spark,
-        {
-            "orders": lambda: steps.new_orders(tables, accepted(checked["lines"]), BY_DAY, keep=BY_TIME),
-            "lots": lambda: number_rows(unstored_lots, [PRODUCTIONS.key], "lot", 0),
-            "first_movement": partial(next_movement_id, tables),
-            REJECTED_LINES: partial(quarantine, tables, REJECTED_LINES, rejected(checked["lines"])),
-            REJECTED_PRODUCTIONS: partial(quarantine, tables, REJECTED_PRODUCTIONS, rejected(lots)),
-        },
+        lambda: _check(ORDERS, new.headers),
+        lambda: _check(LINES, new.lines),
+        lambda: next_movement_id(tables),
     )
-    new, first = numbered["orders"], numbered["first_movement"]
-    # The lines are numbered without gaps already, so their movements need no second sort.
+    # Lines and lots are numbered without gaps already, so their movements need no second sort.
     outflows = ledger.outflows(new.lines, F.col(LINES.key) + (first - new.first_line_id))
-    inflows = ledger.inflows(numbered["lots"], F.col("lot") + (first + new.lines.count()))
-    batches = {
-        PRODUCTIONS.name: accepted(lots),
-        ORDERS.name: new.headers,
-        LINES.name: new.lines,
-        MOVEMENTS.name: outflows.unionByName(inflows),
-    }
-    return steps.load_each(tables, _check_and_load, (PRODUCTIONS, ORDERS, LINES, MOVEMENTS), batches)
+    movements = outflows.union(ledger.inflows(lots, F.col("lot") + (first + checked_lines.row_count)))
+
+    def book() -> LoadCounts:
+        offered = _check(MOVEMENTS, movements).row_count
+        return report_load(MOVEMENTS.name, tables.append(MOVEMENTS.name, movements), offered)
+
+    order_counts, movement_counts = together(tables.spark, lambda: steps.append_orders(tables, new), book)
+    return {PRODUCTIONS.name: lot_counts, **order_counts, MOVEMENTS.name: movement_counts}

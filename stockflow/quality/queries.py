@@ -111,3 +111,9 @@ def reconcile_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the warehouse lacks each order of the feed, holds it, or holds another version."""
     data = Dataset(spark, data_dir)
     return reconcile.reconcile_feed(data["order_feed"], data["wh_commandes"], data["wh_lignes"])
+
+
+def reconcile_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the stock status and the theoretical stock of a product disagree."""
+    data = Dataset(spark, data_dir)
+    return reconcile.reconcile_stock(data["wh_productions"], data["wh_lignes"], data["wh_mouvements"])

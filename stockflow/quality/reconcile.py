@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.measures import total
 from stockflow.operators.columns import filled, stack
-from stockflow.schema import OUTFLOW
+from stockflow.schema import INFLOW, OUTFLOW
 from stockflow.storage import checkpoint
 
 
@@ -69,3 +69,34 @@ def reconcile_feed(feed: DataFrame, orders: DataFrame, lines: DataFrame) -> Data
     known = offered.join(compared, "commande_id").selectExpr(*order, "stored_lines", finding)
     # New orders share the null id, which would be a hot key in an outer join.
     return known.union(offered.where("commande_id IS NULL").selectExpr(*order, "0", "'new'"))
+
+
+def reconcile_stock(productions: DataFrame, lines: DataFrame, movements: DataFrame) -> DataFrame:
+    """The products whose stock in the ledger is not their restocked minus their ordered units.
+
+    The gap has three parts that add up to it: restockings and lines that are booked too often or
+    too rarely, and negative quantities, which the ledger books without their sign.
+    """
+    parts = stack(
+        [
+            productions.selectExpr(
+                "product_id AS produit_id",
+                "quantite_produite AS theoretical",
+                "-abs(quantite_produite) AS inflow_gap",
+            ),
+            lines.selectExpr("produit_id", "-quantite AS theoretical", "abs(quantite) AS outflow_gap"),
+            movements.where(F.col("type_mouvement").isin(INFLOW, OUTFLOW)).selectExpr(
+                "produit_id",
+                "quantite AS booked",
+                f"if(type_mouvement = '{INFLOW}', quantite, 0) AS inflow_gap",
+                f"if(type_mouvement = '{OUTFLOW}', quantite, 0) AS outflow_gap",
+            ),
+        ]
+    )
+    return (
+        filled(parts, "produit_id")
+        .groupBy("produit_id")
+        .agg(*(total(name).alias(name) for name in ("theoretical", "booked", "inflow_gap", "outflow_gap")))
+        .where("booked != theoretical")
+        .withColumn("sign_gap", F.expr("booked - theoretical - inflow_gap - outflow_gap"))
+    )

@@ -46,7 +46,7 @@ def rejected(screened: DataFrame) -> DataFrame:
 
 def quarantine(tables: Transaction, name: str, rows: DataFrame) -> int:
     """Keep rejected rows for inspection, leaving out those that an earlier run kept already."""
-    if tables.has_files(name):
+    if tables.paths(name):
         kept = tables.read(name)
         shared = sorted((set(rows.columns) & set(kept.columns)) - _ARRIVAL_COLUMNS)
         rows = join_null_safe(rows, kept.select(*shared), shared, "left_anti")

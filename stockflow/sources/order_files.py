@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from stockflow.functions import parsing
 from stockflow.functions.measures import or_zero
 from stockflow.quality.screening import REASON, REJECTED_RECORDS, quarantine
 from stockflow.schema import AMOUNT, MONEY, ORDER_COLUMNS, Columns, quoted
-from stockflow.session import in_parallel
+from stockflow.session import together
 from stockflow.sources.csv_files import CsvFiles, raw_cell
 from stockflow.storage import checkpoint
 from stockflow.warehouse.store import Warehouse
@@ -79,12 +78,10 @@ def stage_records(csv: CsvFiles, warehouse: Warehouse, strict: bool = False) ->
     """Make the sound records the typed staging table, and quarantine the others with their cells."""
     records = typed_records(csv, strict=strict)
     with warehouse.transaction() as tables:
-        in_parallel(
+        together(
             tables.spark,
-            {
-                TYPED_RECORDS: partial(tables.replace, TYPED_RECORDS, sound_records(records)),
-                REJECTED_RECORDS: partial(quarantine, tables, REJECTED_RECORDS, unreadable_records(records)),
-            },
+            lambda: tables.replace(TYPED_RECORDS, sound_records(records)),
+            lambda: quarantine(tables, REJECTED_RECORDS, unreadable_records(records)),
         )
     return records.drop("raw")
 

@@ -3,12 +3,13 @@
 import json
 import tempfile
 import uuid
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.errors import MissingInputError, StockflowError
+from stockflow.schema import quoted
 
 
 def _path(spark: SparkSession, path: str):
@@ -80,11 +81,19 @@ def publish_json(spark: SparkSession, path: str, content: Any) -> None:
     move(spark, draft, path)
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> int:
-    """Write a new Parquet folder and return its row count, taken during the write."""
-    written = Observation()
-    rows.observe(written, F.expr("count(*) AS rows")).write.parquet(path, partitionBy=partition_by)
-    return written.get["rows"]
+class Written(NamedTuple):
+    row_count: int
+    highest_id: int | None
+
+
+def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> Written:
+    """Write a new Parquet folder, measuring it on the way. An integer first column counts as the id."""
+    first, kind = rows.dtypes[0]
+    highest_id = f"max({quoted(first) if kind == 'bigint' else 'bigint(NULL)'}) AS highest_id"
+    measures = Observation()
+    observed = rows.observe(measures, F.expr("count(*) AS row_count"), F.expr(highest_id))
+    observed.write.parquet(path, partitionBy=partition_by)
+    return Written(**measures.get)
 
 
 def unique_name() -> str:

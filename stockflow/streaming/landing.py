@@ -1,14 +1,12 @@
 """Watching a folder of raw uploads: stage the usable order files, and log the fate of each file."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.csv_text import split_records
 from stockflow.operators.ordering import number_rows
 from stockflow.schema import TableSpec
-from stockflow.session import in_parallel
+from stockflow.session import together
 from stockflow.sources.csv_files import is_order_file, parse_uploads, with_header
 from stockflow.sources.order_files import REQUIRED_COLUMNS, aligned_records
 from stockflow.storage import checkpoint
@@ -68,12 +66,8 @@ def _stage_batch(tables: Transaction, batch: DataFrame) -> None:
     entries = judged.withColumn(
         "staged_records", F.when(staged, F.size(split_records("file_text")) - 1).otherwise(0)
     )
-    in_parallel(
+    together(
         tables.spark,
-        {
-            FILE_LOG.name: partial(tables.append, FILE_LOG.name, FILE_LOG.conform(entries)),
-            STAGED_RECORDS: lambda: tables.append(
-                STAGED_RECORDS, aligned_records(parse_uploads(judged.where(staged)))
-            ),
-        },
+        lambda: tables.append(FILE_LOG.name, FILE_LOG.conform(entries)),
+        lambda: tables.append(STAGED_RECORDS, aligned_records(parse_uploads(judged.where(staged)))),
     )

@@ -62,17 +62,16 @@ def run_stream(
     is published with its changes, so a repeat is recognised and adds nothing. Spark's own
     progress is kept inside the warehouse, so that the two records cannot be separated.
     """
-    mark = f"stream/{name}"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with warehouse.transaction() as tables:
-            if batch_id <= tables.marks.get(mark, -1):
+            if batch_id <= tables.last_batches.get(name, -1):
                 # The state of an aggregation advances only if all its output is read.
                 batch.write.format("noop").mode("append").save()
             else:
                 with _adaptive(batch.sparkSession):
                     apply(tables, batch)
-                tables.marks[mark] = batch_id
+                tables.last_batches[name] = batch_id
 
     trigger = {"processingTime": watch} if watch else {"availableNow": True}
     query = (

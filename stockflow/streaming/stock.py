@@ -10,7 +10,7 @@ from stockflow.operators.columns import filled, stack
 from stockflow.operators.joins import join_summary
 from stockflow.operators.ordering import running_sum, running_totals
 from stockflow.schema import TIME, TableSpec
-from stockflow.session import in_parallel
+from stockflow.session import together
 from stockflow.storage import checkpoint
 from stockflow.streaming.runner import declare, run_stream
 from stockflow.warehouse.store import Transaction, Warehouse
@@ -38,7 +38,7 @@ RESTOCK_DEMAND = TableSpec(
     },
 )
 
-_BALANCES = TableSpec("StockAlertBalances", {"produit_id": "bigint", "balance": "bigint"})
+_BALANCES = TableSpec("AlertBalances", {"produit_id": "bigint", "balance": "bigint", "last_id": "bigint"})
 _DAILY_ORDERS = "RestockDemandDays"
 
 
@@ -85,8 +85,8 @@ def stock_alerts(
 ) -> DataFrame:
     """Append an alert for every movement that changes its product's status.
 
-    Files must arrive in booking order. The balances between batches are kept in a table rather
-    than in per-key state, whose update would put a best seller's whole batch into one task.
+    Files must arrive in booking order, or the job fails. The balances between batches are kept in
+    a table: updating per-key state would put a best seller's whole batch into one task.
     """
     declare(warehouse, STOCK_ALERTS.name, STOCK_ALERTS.columns)
     run_stream(movements, warehouse, STOCK_ALERTS.name, partial(_raise_alerts, thresholds), watch)
@@ -95,26 +95,36 @@ def stock_alerts(
 
 def _raise_alerts(thresholds: Thresholds, tables: Transaction, batch: DataFrame) -> None:
     tables.ensure(_BALANCES)
-    opened = batch.select("mouvement_id", "produit_id", "date_mouvement", "quantite").join(
-        tables.read(_BALANCES), "produit_id", "left"
-    )
+    balances = tables.read(_BALANCES)
+    movements = batch.select("mouvement_id", "produit_id", "date_mouvement", "quantite")
     after = F.expr("nvl(balance, 0) + moved")
 
     def append_alerts() -> None:
-        steps = running_totals(opened, ["produit_id"], ["mouvement_id"], moved=running_sum("quantite"))
+        steps = running_totals(movements, ["produit_id"], ["mouvement_id"], moved=running_sum("quantite"))
         statuses = {
             "old_status": thresholds.status(after - F.col("quantite")),
             "new_status": thresholds.status(after),
             "stock_after": after,
         }
-        alerts = steps.withColumns(statuses).where("old_status != new_status")
-        tables.append(STOCK_ALERTS.name, STOCK_ALERTS.conform(alerts))
+        judged = steps.join(balances, "produit_id", "left").withColumns(statuses)
+        tables.append(STOCK_ALERTS.name, STOCK_ALERTS.conform(judged.where("old_status != new_status")))
 
     def carry_balances() -> None:
-        closed = opened.groupBy("produit_id").agg(F.expr("nvl(max(balance), 0) + sum(quantite) AS balance"))
+        last_id = """if(first_new <= last_id, raise_error('movement ' || first_new || ' came out of order'),
+                        last_new) AS last_id"""
+        closed = (
+            movements.groupBy("produit_id")
+            .agg(
+                F.sum("quantite").alias("moved"),
+                F.min("mouvement_id").alias("first_new"),
+                F.max("mouvement_id").alias("last_new"),
+            )
+            .join(balances, "produit_id", "left")
+            .select("produit_id", after.alias("balance"), F.expr(last_id))
+        )
         tables.replace_matching(_BALANCES.name, checkpoint(closed), ["produit_id"])
 
-    in_parallel(tables.spark, {"alerts": append_alerts, "balances": carry_balances})
+    together(tables.spark, append_alerts, carry_balances)
 
 
 def demand_after_restock(

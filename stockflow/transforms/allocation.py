@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.measures import seeded_integer, total
 from stockflow.operators.columns import stack
-from stockflow.operators.joins import join_summary
+from stockflow.operators.joins import broadcast_if_small, join_summary
 from stockflow.operators.ordering import number_rows
 from stockflow.schema import STOCKS
-from stockflow.session import in_parallel, shuffle_partitions
+from stockflow.session import shuffle_partitions, together
 
 DEFAULT_SEED = 42
 
@@ -33,31 +33,25 @@ def allocate_stock(
     one block. Ids follow from the two ranks, so the large result needs no sort; they have gaps.
     """
     spark = productions.sparkSession
-    ranked = in_parallel(
+    lots, seated = together(
         spark,
-        {
-            "lots": lambda: number_rows(productions, ["production_id"], "lot", 0),
-            "seats": lambda: number_rows(resellers.select("revendeur_id"), ["revendeur_id"], "seat", 0),
-        },
+        lambda: number_rows(productions, ["production_id"], "lot", start=0),
+        lambda: number_rows(resellers.select("revendeur_id"), ["revendeur_id"], "seat", start=0),
     )
-    seats = max(ranked["seats"].count(), 1)
-    blocks = ranked["seats"].groupBy(F.expr(f"seat DIV {block_size} AS block")).agg(
+    seats = max(seated.count(), 1)
+    blocks = seated.groupBy(F.expr(f"seat DIV {block_size} AS block")).agg(
         F.collect_list(F.struct("seat", "revendeur_id")).alias("members")
     )
-    work = (
-        ranked["lots"]
-        .selectExpr(
-            "lot",
-            "production_id",
-            "product_id AS produit_id",
-            f"greatest(1, quantite_produite DIV {seats}) + {_HEADROOM} AS highest",
-            f"explode(sequence(0L, {(seats - 1) // block_size}L)) AS block",
-        )
-        .repartition(shuffle_partitions(spark), "lot", "block")
-    )
+    work = lots.selectExpr(
+        "lot",
+        "production_id",
+        "product_id AS produit_id",
+        f"greatest(1, quantite_produite DIV {seats}) + {_HEADROOM} AS highest",
+        f"explode(sequence(0L, {(seats - 1) // block_size}L)) AS block",
+    ).repartition(shuffle_partitions(spark), "lot", "block")
     draw = seeded_integer(seed, ["production_id", "revendeur_id"], F.col("highest"))
     return STOCKS.conform(
-        join_summary(work, blocks, ["block"])
+        join_summary(work, broadcast_if_small(blocks, seats), ["block"])
         .select("lot", "production_id", "produit_id", "highest", F.inline("members"))
         # Behind a generator, the filter below cannot make Spark compute the digest twice.
         .withColumn("quantite", F.explode(F.array(draw)))

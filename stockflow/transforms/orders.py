@@ -15,7 +15,7 @@ from stockflow.operators.dedupe import keep_first
 from stockflow.operators.joins import join_null_safe
 from stockflow.operators.ordering import number_rows
 from stockflow.schema import LINES, ORDERS
-from stockflow.session import in_parallel
+from stockflow.session import together
 from stockflow.storage import checkpoint
 from stockflow.transforms.master_data import MAPPINGS
 
@@ -69,14 +69,12 @@ def order_lines(
     lines: DataFrame, key: Sequence[str] = BY_DAY, first_line: int = 1, first_order: int = 1
 ) -> DataFrame:
     """Every line with its own id in order of arrival, and its order's id by first appearance."""
-    numbered = in_parallel(
+    orders, numbered = together(
         lines.sparkSession,
-        {
-            "orders": lambda: order_ids(lines, key, first_order),
-            "lines": lambda: number_lines(lines, key, first_line),
-        },
+        lambda: order_ids(lines, key, first_order),
+        lambda: number_lines(lines, key, first_line),
     )
-    return LINES.conform(with_order_id(numbered["lines"], numbered["orders"], key))
+    return LINES.conform(with_order_id(numbered, orders, key))
 
 
 def number_lines(lines: DataFrame, keep: Sequence[str], start: int = 1) -> DataFrame:

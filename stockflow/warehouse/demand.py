@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.measures import month_start, total
-from stockflow.operators.columns import filled
+from stockflow.operators.columns import empty_table, filled
 from stockflow.operators.joins import join_summary
 from stockflow.schema import LINES, ORDERS
 from stockflow.storage import checkpoint
@@ -16,6 +16,7 @@ from stockflow.warehouse.store import Warehouse
 log = logging.getLogger(__name__)
 
 DAILY_DEMAND = "DailyDemand"
+MERGED_BATCHES = "DailyDemandBatches"
 _MONTH = "order_month"
 
 
@@ -33,8 +34,7 @@ def build_daily_demand(warehouse: Warehouse) -> None:
     with warehouse.transaction() as tables:
         lines = tables.read(LINES).join(tables.read(ORDERS), "commande_id")
         tables.replace(DAILY_DEMAND, _per_day(lines), partition_by=_MONTH)
-        for mark in [name for name in tables.marks if name.startswith(f"{DAILY_DEMAND}/")]:
-            del tables.marks[mark]
+        tables.replace(MERGED_BATCHES, empty_table(tables.spark, {"batch_name": "string"}))
 
 
 def merge_daily_demand(warehouse: Warehouse, feed: DataFrame, batch_name: str) -> None:
@@ -42,25 +42,22 @@ def merge_daily_demand(warehouse: Warehouse, feed: DataFrame, batch_name: str) -
 
     The batch's name is published with the new months, so a replay adds nothing.
     """
-    mark = f"{DAILY_DEMAND}/{batch_name}"
     with warehouse.transaction() as tables:
-        if mark in tables.marks:
+        if not tables.read(MERGED_BATCHES).where(F.col("batch_name") == batch_name).isEmpty():
             log.info("batch %s is merged already", batch_name)
             return
         stored_orders = tables.read(ORDERS).select(*BY_TIME).distinct()
-        new_lines = join_summary(feed_lines(feed), stored_orders, BY_TIME, "left_anti")
-        added = checkpoint(_per_day(new_lines))
-        # One row per calendar month.
-        months = F.broadcast(added.select(_MONTH).distinct())
+        added = checkpoint(_per_day(join_summary(feed_lines(feed), stored_orders, BY_TIME, "left_anti")))
+        (months,) = added.agg(F.collect_set(_MONTH)).first()
         merged = checkpoint(
             tables.read(DAILY_DEMAND)
-            .join(months, _MONTH, "left_semi")
+            .where(F.col(_MONTH).isin(months))
             .unionByName(added)
             .groupBy("produit_id", "order_day", _MONTH)
             .agg(F.sum("line_count").alias("line_count"), F.sum("units").alias("units"))
         )
         tables.replace_matching(DAILY_DEMAND, merged, [_MONTH], partition_by=_MONTH)
-        tables.marks[mark] = 1
+        tables.append(MERGED_BATCHES, tables.spark.sql("SELECT ? AS batch_name", [batch_name]))
 
 
 def daily_demand(warehouse: Warehouse) -> DataFrame:

@@ -90,6 +90,11 @@ def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.resume_stopped_load(Dataset(spark, data_dir).warehouse_copy())
 
 
+def correct_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corrections that make each dated order's booked outflow equal its lines."""
+    return upkeep.correct_ledger(Dataset(spark, data_dir).warehouse_copy())
+
+
 def close_ledger_period(
     spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 7, 1)
 ) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from stockflow import storage
 from stockflow.errors import ConcurrentWriteError, MissingInputError, ValidationError
 from stockflow.operators.columns import empty_table
-from stockflow.operators.joins import join_null_safe
+from stockflow.operators.joins import join_summary, within_range
 from stockflow.schema import Columns, TableSpec, ddl
 
 
@@ -33,10 +33,14 @@ def folder_name(table: str) -> str:
 
 
 class StoredTable(NamedTuple):
-    """A table's column types, and its Parquet paths: relative to the warehouse, or URIs."""
+    """A table's column types, and its Parquet paths: relative to the warehouse, or URIs.
+
+    ``highest_id`` spares each load a scan of the table. It is None where it is not known.
+    """
 
     columns: dict[str, str]
-    paths: tuple[str, ...] = ()
+    paths: Sequence[str] = ()
+    highest_id: int | None = None
 
 
 class Tables:
@@ -53,15 +57,15 @@ class Tables:
     def __contains__(self, name: str) -> bool:
         return name in self._stored
 
-    def has_files(self, name: str) -> bool:
-        """Whether anything was ever stored in the table. This runs no Spark job."""
-        return name in self._stored and bool(self._stored[name].paths)
+    def paths(self, name: str) -> list[str]:
+        """The Parquet folders and files that make up a table; none if nothing is stored in it."""
+        return self._locate(self._stored[name].paths) if name in self._stored else []
 
     def read(self, table: TableSpec | str) -> DataFrame:
         name = table if isinstance(table, str) else table.name
         if name not in self._stored:
             raise MissingInputError(f"the warehouse at {self._root} has no table {name}")
-        return self._scan(*self._stored[name])
+        return self._scan(self._stored[name].columns, self.paths(name))
 
     def keys(self, spec: TableSpec) -> DataFrame:
         """The stored primary keys, each once, even if past loads have repeated some."""
@@ -69,32 +73,40 @@ class Tables:
 
     def next_id(self, spec: TableSpec) -> int:
         """The id that follows the highest stored one."""
-        highest = self.read(spec).agg(F.max(spec.key)).first()[0] if self.has_files(spec.name) else 0
-        return (highest or 0) + 1
+        highest = self._stored[spec.name].highest_id if self.paths(spec.name) else 0
+        if highest is None:
+            highest = self.read(spec).agg(F.max(spec.key)).first()[0] or 0
+        return highest + 1
+
+    def _locate(self, paths: Iterable[str]) -> list[str]:
+        return [path if ":/" in path else f"{self._root}/{path}" for path in paths]
 
-    def _scan(self, columns: Columns, paths: Iterable[str]) -> DataFrame:
-        located = [path if ":/" in path else f"{self._root}/{path}" for path in paths]
-        if not located:
+    def _scan(self, columns: Columns, paths: Sequence[str]) -> DataFrame:
+        if not paths:
             return empty_table(self.spark, columns)
-        return self.spark.read.schema(ddl(columns)).parquet(*located, recursiveFileLookup=True)
+        return self.spark.read.schema(ddl(columns)).parquet(*paths, recursiveFileLookup=True)
 
 
 class Transaction(Tables):
     """Changes that only this job sees until they are published together.
 
-    Different tables may be written from different threads. ``marks`` is published with the
-    tables; jobs note there which batches they have applied.
+    Different tables may be written from different threads. ``last_batches`` is published with the
+    tables; each stream notes there how far it has come.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, stored: dict[str, StoredTable], marks: dict[str, int]
+        self, spark: SparkSession, root: str, stored: dict[str, StoredTable], last_batches: dict[str, int]
     ):
         super().__init__(spark, root, stored)
-        self.marks = marks
+        self.last_batches = last_batches
 
     def declare(self, name: str, columns: Columns) -> None:
         """Create a table if it is absent, or add the columns that it lacks. Its rows stay."""
-        self._extend(name, columns, ())
+        table = self._stored.get(name, StoredTable({}))
+        for column, kind in columns.items():
+            if table.columns.get(column, kind) != kind:
+                raise ValidationError(f"{name}.{column} is {table.columns[column]}, not {kind}")
+        self._stored[name] = table._replace(columns={**table.columns, **columns})
 
     def ensure(self, *specs: TableSpec) -> None:
         for spec in specs:
@@ -103,69 +115,59 @@ class Transaction(Tables):
     def attach(self, name: str, columns: Columns, path: str) -> None:
         """Make existing Parquet data the content of a table, without copying or changing it."""
         storage.require(self.spark, path)
-        self._stored[name] = StoredTable(dict(columns), (storage.qualified(self.spark, path),))
+        self._stored[name] = StoredTable(dict(columns), [storage.qualified(self.spark, path)])
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> int:
         """Add rows, creating the table if needed. Returns their number."""
-        columns = dict(rows.dtypes)
-        self.declare(name, columns)
-        row_count, paths = self._write(name, rows, partition_by)
-        self._extend(name, columns, paths)
+        self.declare(name, dict(rows.dtypes))
+        old = self._stored[name]
+        row_count, new = self._write(name, TableSpec(name, old.columns).conform(rows), partition_by)
+        if row_count:
+            highest = [part.highest_id for part in (old, new) if part.paths]
+            known = None if None in highest else max(highest)
+            self._stored[name] = StoredTable(old.columns, [*old.paths, *new.paths], known)
         return row_count
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> int:
         """Replace a table's rows and schema. ``rows`` may be computed from the table itself."""
-        row_count, paths = self._write(name, rows, partition_by)
-        self._stored[name] = StoredTable(dict(rows.dtypes), paths)
+        row_count, self._stored[name] = self._write(name, rows, partition_by)
         return row_count
 
     def replace_matching(
         self, name: str, rows: DataFrame, on: Sequence[str], partition_by: str | None = None
     ) -> None:
-        """Put ``rows`` in place of the stored rows that share their ``on`` values.
+        """Put ``rows`` in place of the stored rows that share their ``on`` values, which are not null.
 
         Only files that hold such a row are rewritten. ``rows`` is read several times.
         """
         keys = rows.select(*on).distinct()
         if touched := self._files_holding(name, keys):
-            columns = self._stored[name].columns
+            table = self._stored[name]
             untouched = {self._relative(file) for file in self.read(name).inputFiles()} - touched
-            neighbours = join_null_safe(self._scan(columns, touched), keys, on, "left_anti")
+            neighbours = join_summary(self._scan(table.columns, self._locate(touched)), keys, on, "left_anti")
             rows = rows.unionByName(neighbours, allowMissingColumns=True)
-            self._stored[name] = StoredTable(columns, tuple(sorted(untouched)))
+            self._stored[name] = table._replace(paths=sorted(untouched))
         self.append(name, rows, partition_by)
 
     def manifest(self) -> dict:
-        tables = {
-            name: {"columns": table.columns, "paths": list(table.paths)}
-            for name, table in self._stored.items()
-        }
-        return {"tables": tables, "marks": dict(self.marks)}
-
-    def _extend(self, name: str, columns: Columns, paths: tuple[str, ...]) -> None:
-        old = self._stored.get(name, StoredTable({}))
-        for column, kind in columns.items():
-            if old.columns.get(column, kind) != kind:
-                raise ValidationError(f"{name}.{column} is {old.columns[column]}, not {kind}")
-        self._stored[name] = StoredTable({**old.columns, **columns}, old.paths + paths)
-
-    def _write(
-        self, name: str, rows: DataFrame, partition_by: str | None
-    ) -> tuple[int, tuple[str, ...]]:
-        folder = f"{folder_name(name)}/{storage.unique_name()}"
+        tables = {name: table._asdict() for name, table in self._stored.items()}
+        return {"tables": tables, "last_batches": dict(self.last_batches)}
+
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> tuple[int, StoredTable]:
+        columns, folder = dict(rows.dtypes), f"{folder_name(name)}/{storage.unique_name()}"
         subfolder = None
         if partition_by:
             # The subfolders are named by a copy of the column, so each file stays complete.
             subfolder = f"by_{partition_by}"
             rows = rows.withColumn(subfolder, F.col(partition_by)).hint("rebalance", subfolder)
-        row_count = storage.write_parquet(rows, f"{self._root}/{folder}", subfolder)
-        return row_count, (folder,) if row_count else ()
+        row_count, highest_id = storage.write_parquet(rows, f"{self._root}/{folder}", subfolder)
+        return row_count, StoredTable(columns, [folder] if row_count else [], highest_id)
 
     def _files_holding(self, name: str, keys: DataFrame) -> set[str]:
-        if not self.has_files(name):
+        if not self.paths(name):
             return set()
-        located = self.read(name).select(F.input_file_name().alias("_file"), *keys.columns)
-        files = join_null_safe(located, keys, keys.columns, "left_semi").select("_file").distinct()
+        nearby = within_range(self.read(name), keys).select(F.input_file_name().alias("_file"), *keys.columns)
+        files = join_summary(nearby, keys, keys.columns, "left_semi").select("_file").distinct()
         return {self._relative(file) for (file,) in files.collect()}
 
     def _relative(self, uri: str) -> str:
@@ -215,8 +217,5 @@ class Warehouse:
         if version == 0:
             return {}, {}
         manifest = storage.read_json(self.spark, self._manifest_path(version))
-        stored = {
-            name: StoredTable(table["columns"], tuple(table["paths"]))
-            for name, table in manifest["tables"].items()
-        }
-        return stored, manifest["marks"]
+        stored = {name: StoredTable(**table) for name, table in manifest["tables"].items()}
+        return stored, manifest["last_batches"]

@@ -1,23 +1,31 @@
 """Jobs that mend or shrink stored tables."""
 
 import logging
+from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.operators.columns import filled
+from stockflow.operators.columns import filled, stack
 from stockflow.operators.joins import join_summary
+from stockflow.operators.ordering import number_rows
+from stockflow.quality.reconcile import reconcile_ledger
+from stockflow.quality.screening import REASON, accepted, quarantine, rejected, screen
 from stockflow.schema import INFLOW, LINES, MOVEMENTS, ORDERS, OUTFLOW, PRODUCTIONS, TIME
-from stockflow.session import in_parallel
+from stockflow.session import in_parallel, together
 from stockflow.storage import checkpoint
 from stockflow.transforms import ledger
 from stockflow.warehouse.store import Tables, Warehouse
 
 log = logging.getLogger(__name__)
 
-LEDGER_ARCHIVE = "MouvementsArchives"
+LEDGER_ARCHIVE = replace(MOVEMENTS, name="MouvementsArchives")
+UNBOOKABLE_ROWS = "UnbookableRows"
+
 OPENING_REFERENCE = "OUVERTURE"
+CORRECTION_REFERENCE = "CORRECTION"
 
 
 def repair_productions(warehouse: Warehouse, source: DataFrame) -> DataFrame:
@@ -61,7 +69,7 @@ def close_ledger_period(warehouse: Warehouse, cutoff: datetime) -> int:
     is_old = F.col("date_mouvement") < opening_time
     with warehouse.transaction() as tables:
         movements = tables.read(MOVEMENTS)
-        archived = tables.append(LEDGER_ARCHIVE, movements.where(is_old))
+        archived = tables.append(LEDGER_ARCHIVE.name, movements.where(is_old))
         if archived:
             openings = (
                 movements.where(is_old)
@@ -84,51 +92,73 @@ def close_ledger_period(warehouse: Warehouse, cutoff: datetime) -> int:
 
 def ever_booked(tables: Tables) -> DataFrame:
     """The ledger with its archive: what a closed period holds must not be booked again."""
-    movements = tables.read(MOVEMENTS)
-    if LEDGER_ARCHIVE in tables:
-        return movements.unionByName(tables.read(LEDGER_ARCHIVE))
-    return movements
+    return stack(tables.read(spec) for spec in (MOVEMENTS, LEDGER_ARCHIVE) if spec.name in tables)
 
 
 def next_movement_id(tables: Tables) -> int:
-    return (ever_booked(tables).agg(F.max(MOVEMENTS.key)).first()[0] or 0) + 1
+    return max(tables.next_id(spec) for spec in (MOVEMENTS, LEDGER_ARCHIVE) if spec.name in tables)
 
 
 def resume_stopped_load(warehouse: Warehouse) -> DataFrame:
     """Book the stored orders and restockings that have no movement yet; return the new movements.
 
-    Rows that lack a value needed for booking are left out and counted in the log.
+    Rows that lack a value needed for booking are listed, with the reason, in a table of their own.
     """
     with warehouse.transaction() as tables:
         tables.ensure(MOVEMENTS)
-        found = in_parallel(
+        lines, productions, start = together(
             tables.spark,
-            {
-                "lines": lambda: checkpoint(_unbooked_lines(tables)),
-                "productions": lambda: checkpoint(_unbooked_productions(tables)),
-                "start": lambda: next_movement_id(tables),
-            },
+            lambda: checkpoint(screen(_unbooked_lines(tables), ["produit_id", "quantite", "date_commande"])),
+            lambda: checkpoint(screen(_unbooked_productions(tables), ["complete_version"])),
+            lambda: next_movement_id(tables),
         )
-        lines, productions = found["lines"], found["productions"]
-        movements = ledger.stock_movements(
-            filled(lines, "produit_id", "quantite", "date_commande"),
-            filled(productions, "date_production"),
-            position="ligne_id",
-            start=found["start"],
+        lots = accepted(productions).select("production_id", "complete_version.*")
+        movements = ledger.stock_movements(accepted(lines), lots, position="ligne_id", start=start)
+        unbookable = stack(
+            rejected(rows).selectExpr(f"'{spec.name}' AS table_name", f"{spec.key} AS row_id", REASON)
+            for spec, rows in ((LINES, lines), (PRODUCTIONS, productions))
         )
-        counts = in_parallel(
+        booked, _ = together(
             tables.spark,
-            {
-                "booked": lambda: tables.append(MOVEMENTS.name, movements),
-                "open": lambda: lines.select().union(productions.select()).count(),
-            },
+            lambda: tables.append(MOVEMENTS.name, movements),
+            lambda: quarantine(tables, UNBOOKABLE_ROWS, unbookable),
         )
-    log.info("booked %d movements", counts["booked"])
-    if unbookable := counts["open"] - counts["booked"]:
-        log.warning("%d stored rows lack a product, quantity or date and stay unbooked", unbookable)
+    log.info("booked %d movements", booked)
     return movements
 
 
+def correct_ledger(warehouse: Warehouse) -> DataFrame:
+    """Book a correction wherever an order's outflow differs from its lines; return the corrections.
+
+    This mends single lines that were booked twice or not at all, without changing any movement.
+    A correction has its order's date, so orders that are not stored or undated stay as they are.
+    """
+    with warehouse.transaction() as tables:
+        tables.ensure(MOVEMENTS)
+        differences = reconcile_ledger(tables.read(LINES), ever_booked(tables))
+        dated = differences.join(filled(tables.read(ORDERS), "date_commande"), "commande_id").selectExpr(
+            "produit_id",
+            f"'{OUTFLOW}' AS type_mouvement",
+            "-difference AS quantite",
+            "date_commande AS date_mouvement",
+            f"'{CORRECTION_REFERENCE}' AS reference",
+            "commande_id",
+        )
+        order = ["commande_id", "produit_id"]
+        corrections = MOVEMENTS.conform(number_rows(dated, order, MOVEMENTS.key, next_movement_id(tables)))
+        log.info("booked %d corrections", tables.append(MOVEMENTS.name, corrections))
+    return corrections
+
+
+def compact(warehouse: Warehouse, max_paths: int = 64) -> list[str]:
+    """Rewrite the tables that many small loads have scattered, and return their names."""
+    with warehouse.transaction() as tables:
+        scattered = [name for name in tables.names() if len(tables.paths(name)) > max_paths]
+        rewrites = {name: partial(tables.replace, name, tables.read(name)) for name in scattered}
+        log.info("compacted %s", in_parallel(tables.spark, rewrites))
+    return scattered
+
+
 def _unbooked_lines(tables: Tables) -> DataFrame:
     booked = filled(ever_booked(tables), "commande_id").select("commande_id").distinct()
     lines = join_summary(tables.read(LINES), booked, ["commande_id"], "left_anti")
@@ -136,7 +166,7 @@ def _unbooked_lines(tables: Tables) -> DataFrame:
 
 
 def _unbooked_productions(tables: Tables) -> DataFrame:
-    """One row per unbooked id: its smallest complete version, or nulls if it has none."""
+    """One row per unbooked id: its smallest complete version, which is null if it has none."""
     booked = (
         ever_booked(tables)
         .where(F.col("reference").startswith(ledger.PRODUCTION_PREFIX))
@@ -145,11 +175,10 @@ def _unbooked_productions(tables: Tables) -> DataFrame:
     )
     version = """min(struct(date_production, product_id, quantite_produite)) FILTER (
         WHERE date_production IS NOT NULL AND product_id IS NOT NULL
-          AND quantite_produite IS NOT NULL) AS version"""
+          AND quantite_produite IS NOT NULL) AS complete_version"""
     return (
         tables.read(PRODUCTIONS)
         .groupBy("production_id")
         .agg(F.expr(version))
         .join(booked, ledger.production_reference() == F.col("reference"), "left_anti")
-        .select("production_id", "version.*")
     )

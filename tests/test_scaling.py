@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockflow.dataset import Dataset
 from stockflow.inventory.balances import running_balance
-from stockflow.operators.joins import join_summary
+from stockflow.operators.joins import join_summary, within_range
 from stockflow.reports import stock
 from stockflow.sales.queries import top_products_by_region
 from stockflow.schema import MOVEMENTS
@@ -67,6 +67,12 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, skewed_ledge
         assert "skew=true" in final_plan(join_summary(skewed_ledger, sizes, ["produit_id"]))
 
 
+def test_a_batchs_key_range_reaches_the_scan_of_the_stored_table(spark, awkward_dir, final_plan):
+    stored = Dataset(spark, awkward_dir)["wh_lignes"]
+    plan = final_plan(within_range(stored, spark.range(5, 8).toDF("ligne_id")))
+    assert "GreaterThanOrEqual(ligne_id,5), LessThanOrEqual(ligne_id,7)" in plan
+
+
 @pytest.mark.parametrize("aggregated", [False, True])
 def test_micro_batches_are_processed_adaptively(spark, awkward_dir, warehouse, final_plan, aggregated):
     stream = read_stream(spark, Dataset(spark, awkward_dir).path("wh_mouvements"), MOVEMENTS.columns)

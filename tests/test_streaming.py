@@ -45,9 +45,9 @@ class StopsAfterPublishing(Warehouse):
     @contextmanager
     def transaction(self):
         with super().transaction() as tables:
-            marks = dict(tables.marks)
+            before = dict(tables.last_batches)
             yield tables
-        if tables.marks != marks:
+        if tables.last_batches != before:
             raise Stopped
 
 
@@ -92,6 +92,16 @@ def test_batches_stops_and_replays_do_not_change_the_result(restarted, awkward_d
     assert_same(result, expected)
 
 
+def test_movements_out_of_booking_order_stop_the_alerts(spark, awkward_dir, tmp_path, warehouse):
+    ledger, folder = pq.read_table(Dataset(spark, awkward_dir).path("wh_mouvements")), tmp_path / "ledger"
+    deliver(ledger, folder, 1)
+    alerts = tuples(stock.stock_alerts(read_stream(spark, str(folder), MOVEMENTS.columns), warehouse))
+    deliver(ledger, folder, 0)
+    with pytest.raises(Exception, match="out of order"):
+        stock.stock_alerts(read_stream(spark, str(folder), MOVEMENTS.columns), warehouse)
+    assert tuples(warehouse.read(stock.STOCK_ALERTS)) == alerts
+
+
 def test_a_real_landing_folder_is_logged_and_staged(spark, tmp_path, warehouse):
     folder = tmp_path / "landing zone"
     (folder / "archive").mkdir(parents=True)

@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 
 from stockflow.dataset import Dataset
 from stockflow.errors import ConcurrentWriteError, SnapshotError, ValidationError
+from stockflow.quality.reconcile import reconcile_ledger
 from stockflow.schema import MOVEMENTS, ORDER_FEED, PRODUCTIONS, PRODUCTS, REGIONS
 from stockflow.sinks import snapshot
 from stockflow.warehouse import demand, loads, upkeep
@@ -124,6 +125,7 @@ def test_nothing_is_booked_again_after_resuming_or_closing_a_period(data):
     booked = tuples(upkeep.resume_stopped_load(warehouse))
     ledger = tuples(warehouse.read(MOVEMENTS))
     assert booked and ledger == tuples(data["wh_mouvements"]) + booked
+    assert "missing quantite" in {row[2] for row in tuples(warehouse.read(upkeep.UNBOOKABLE_ROWS))}
 
     cutoff = datetime(2024, 10, 1)
     upkeep.close_ledger_period(warehouse, cutoff)
@@ -134,6 +136,26 @@ def test_nothing_is_booked_again_after_resuming_or_closing_a_period(data):
     assert warehouse.version() == version
 
 
+def test_corrections_settle_every_dated_order_once(data):
+    warehouse = data.warehouse_copy()
+    assert not upkeep.correct_ledger(warehouse).isEmpty()
+    remaining = reconcile_ledger(data["wh_lignes"], warehouse.read(MOVEMENTS))
+    assert remaining.join(data["wh_commandes"], "commande_id").where("date_commande IS NOT NULL").isEmpty()
+    assert upkeep.correct_ledger(warehouse).isEmpty()
+
+
+def test_the_next_id_follows_appends_replacements_and_compaction(load, warehouse):
+    for key in (2, 9, 4):
+        load(loads.append_new_keys, [(key, "a")])
+    assert upkeep.compact(warehouse, max_paths=3) == []
+    assert warehouse.tables().next_id(REGIONS) == 10
+    assert upkeep.compact(warehouse, max_paths=2) == [REGIONS.name]
+    assert len(warehouse.tables().paths(REGIONS.name)) == 1
+    assert tuples(warehouse.read(REGIONS)) == [(2, "a"), (4, "a"), (9, "a")]
+    load(loads.refresh_above, [], limit=5)
+    assert warehouse.tables().next_id(REGIONS) == 5
+
+
 def test_a_demand_batch_rewrites_its_months_only_and_only_once(spark, data):
     warehouse = data.warehouse_copy()
     demand.build_daily_demand(warehouse)
