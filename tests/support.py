@@ -13,6 +13,7 @@ from urllib.parse import urlsplit
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.dataset import TABLE_COLUMNS
@@ -101,6 +102,13 @@ def run_all(tasks: Mapping[str, Callable]) -> dict[str, Future]:
         return {name: pool.submit(task) for name, task in tasks.items()}
 
 
+def selected(request: pytest.FixtureRequest, parameter: str) -> list:
+    """The values of a parameter among those of the module's tests that this run will execute."""
+    own = [item for item in request.session.items if item.module is request.module]
+    calls = [item.callspec.params for item in own if hasattr(item, "callspec")]
+    return list(dict.fromkeys(call[parameter] for call in calls if parameter in call))
+
+
 def csv_rows(path: str) -> list[list[str]]:
     """The header and records of an export, read by Python's own CSV reader."""
     target = Path(urlsplit(path).path)

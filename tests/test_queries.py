@@ -32,7 +32,7 @@ def outcome(request, spark, awkward_dir, empty_dir):
         return query(spark, folder).toArrow()
 
     with settings(spark, AS_IF_LARGE if request.param == "awkward" else {}):
-        return folder, run_all({name: partial(run, query) for name, query in STATED.items()})
+        return folder, run_all({name: partial(run, STATED[name]) for name in selected(request, "name")})
 
 
 @pytest.mark.parametrize("name", STATED)

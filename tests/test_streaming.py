@@ -76,9 +76,10 @@ def run_with_a_stop(data: Dataset, folder: Path, job, streamed, static) -> pa.Ta
 
 
 @pytest.fixture(scope="module")
-def restarted(spark, awkward_dir, tmp_path_factory):
+def restarted(request, spark, awkward_dir, tmp_path_factory):
     run = partial(run_with_a_stop, Dataset(spark, awkward_dir))
-    runs = {name: partial(run, tmp_path_factory.mktemp(name), *job) for name, job in JOBS.items()}
+    names = selected(request, "name")
+    runs = {name: partial(run, tmp_path_factory.mktemp(name), *JOBS[name]) for name in names}
     with settings(spark, {"spark.sql.shuffle.partitions": 2}):
         return run_all(runs)
 
