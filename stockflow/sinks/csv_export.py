@@ -31,7 +31,7 @@ _RFC_4180 = {
 
 
 class Export(NamedTuple):
-    """Where a report was written, and its rows, which need not be computed again."""
+    """Where a report was written, and its rows."""
 
     path: str
     rows: DataFrame
@@ -59,7 +59,8 @@ class CsvExporter:
         """
         spark = report.sparkSession
         name += datetime.now().strftime(STAMPS[self.stamp])
-        rows = storage.checkpoint(report)
+        # A sort reads its input twice, first for a sample.
+        rows = storage.checkpoint(report) if order_by else report
         ordered = rows.orderBy(*order_by) if order_by else rows
         if self.single_file:
             ordered = ordered.coalesce(1)

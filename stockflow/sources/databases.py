@@ -22,7 +22,8 @@ from stockflow.session import in_parallel
 
 log = logging.getLogger(__name__)
 
-ROWS_PER_TASK = 500_000
+# Fewer rows are not worth a task and a connection of their own.
+ROWS_PER_TASK = 10_000
 
 
 class Source(ABC):
@@ -140,12 +141,13 @@ class SqliteDatabase(Database):
 
     def _parts(self, name: str) -> list[str]:
         """Clauses that cut a table into equal parts, however its ids are spread."""
-        table, step = _identifier(name), self._rows_per_task
+        table = _identifier(name)
+        ((row_count,),) = self._ask(f"SELECT count(*) FROM {table}")
+        step = max(self._rows_per_task, math.ceil(row_count / self.spark.sparkContext.defaultParallelism))
         if self._ask("SELECT wr FROM pragma_table_list(?)", name) == [(1,)]:
             # Without row ids, a table is stored in the order of its primary key.
             key = self._ask("SELECT name FROM pragma_table_info(?) WHERE pk ORDER BY pk", name)
             order = ", ".join(_identifier(column) for (column,) in key)
-            ((row_count,),) = self._ask(f"SELECT count(*) FROM {table}")
             return [f"ORDER BY {order} LIMIT {step} OFFSET {n}" for n in range(0, row_count + 1, step)]
         following = f"SELECT _rowid_ FROM {table} WHERE _rowid_ >= ? ORDER BY 1 LIMIT 1 OFFSET ?"
         starts = [-(2**63)]

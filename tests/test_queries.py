@@ -8,7 +8,7 @@ from stockflow.operators.baskets import BLOCK_SIZE_SETTING
 from stockflow.operators.ordering import MIN_SPLIT_ROWS_SETTING
 from stockflow.queries import named_queries
 from stockflow.statements import has_statement, statement
-from tests.support import assert_same, data_dir, run_all, run_duckdb, settings
+from tests.support import assert_same, data_dir, run_all, run_duckdb, selected, settings
 
 STATED = {name: query for name, query in named_queries().items() if has_statement(name)}
 

@@ -18,7 +18,7 @@ from stockflow.streaming import ingest, landing, orders, stock
 from stockflow.streaming.runner import read_stream, read_uploads
 from stockflow.warehouse.store import Warehouse
 from tests.awkward import HEADER
-from tests.support import assert_same, column, run_all, run_duckdb, settings, tuples
+from tests.support import assert_same, column, run_all, run_duckdb, selected, settings, tuples
 
 # For each statement: the job, the tables that it takes as streams, and its static tables.
 JOBS = {
