@@ -7,7 +7,8 @@ from stockflow.functions.measures import total
 from stockflow.functions.text import match_text
 from stockflow.operators.graph import label_components
 from stockflow.operators.joins import join_summary
-from stockflow.storage import checkpoint, spread
+from stockflow.session import spread
+from stockflow.storage import checkpoint
 
 
 def merge_duplicates(products: DataFrame, productions: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from stockflow.functions.text import character_grams, normalise
 from stockflow.operators.baskets import Baskets
 from stockflow.operators.joins import join_summary
-from stockflow.session import shuffle_partitions
-from stockflow.storage import checkpoint, spread
+from stockflow.session import shuffle_partitions, spread
+from stockflow.storage import checkpoint
 
 GRAM_SIZE = 3
 

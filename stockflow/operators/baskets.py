@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from stockflow.operators.columns import stack
 from stockflow.operators.joins import broadcast_if_small, join_summary
 from stockflow.operators.ordering import Span, running_count, running_totals
-from stockflow.session import shuffle_partitions
-from stockflow.storage import checkpoint, spread
+from stockflow.session import shuffle_partitions, spread
+from stockflow.storage import checkpoint
 
 # The most items that are held in one array.
 BLOCK_SIZE_SETTING = "spark.stockflow.basketBlockSize"

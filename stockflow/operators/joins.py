@@ -38,13 +38,14 @@ def join_summary(
 
 
 def within_range(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """The stored rows between the lowest and highest of ``keys``, in each of its columns.
+    """The stored rows that in each column of ``keys`` are null or within its lowest and highest.
 
     Before a join with a small batch, this lets the scan skip the rest of a large table unread.
     """
     bounds = keys.select(*(F.array(F.min(name), F.max(name)).cast("array<string>") for name in keys.columns))
     for (name, kind), extremes in zip(keys.dtypes, bounds.first()):
-        stored = stored.where(F.col(name).between(*(F.lit(value).cast(kind) for value in extremes)))
+        lowest, highest = (F.lit(value).cast(kind) for value in extremes)
+        stored = stored.where(F.col(name).between(lowest, highest) | F.isnull(name))
     return stored
 
 

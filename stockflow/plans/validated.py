@@ -91,20 +91,23 @@ def _load_facts(tables: Transaction, productions: DataFrame, lines: DataFrame) -
         lambda: _load_productions(tables, productions),
         lambda: quarantine(tables, REJECTED_LINES, rejected(screened)),
     )
-    # Order numbers are checked but not cleaned, or the next run would not recognise its orders.
-    _, checked_lines, first = together(
-        tables.spark,
-        lambda: _check(ORDERS, new.headers),
-        lambda: _check(LINES, new.lines),
-        lambda: next_movement_id(tables),
+    order_counts, movement_counts = together(
+        tables.spark, lambda: _load_orders(tables, new), lambda: _book(tables, new, lots)
     )
-    # Lines and lots are numbered without gaps already, so their movements need no second sort.
-    outflows = ledger.outflows(new.lines, F.col(LINES.key) + (first - new.first_line_id))
-    movements = outflows.union(ledger.inflows(lots, F.col("lot") + (first + checked_lines.row_count)))
+    return {PRODUCTIONS.name: lot_counts, **order_counts, MOVEMENTS.name: movement_counts}
 
-    def book() -> LoadCounts:
-        offered = _check(MOVEMENTS, movements).row_count
-        return report_load(MOVEMENTS.name, tables.append(MOVEMENTS.name, movements), offered)
 
-    order_counts, movement_counts = together(tables.spark, lambda: steps.append_orders(tables, new), book)
-    return {PRODUCTIONS.name: lot_counts, **order_counts, MOVEMENTS.name: movement_counts}
+def _load_orders(tables: Transaction, new: steps.NewOrders) -> dict[str, LoadCounts]:
+    """Order numbers are checked but not cleaned, or the next run would not recognise its orders."""
+    together(tables.spark, lambda: _check(ORDERS, new.headers), lambda: _check(LINES, new.lines))
+    return steps.append_orders(tables, new)
+
+
+def _book(tables: Transaction, new: steps.NewOrders, lots: DataFrame) -> LoadCounts:
+    """Lines and lots are numbered without gaps already, so their movements need no second sort."""
+    first = next_movement_id(tables)
+    outflows = ledger.outflows(new.lines, F.col(LINES.key) + (first - new.first_line_id))
+    inflows = ledger.inflows(lots, F.col("lot") + (first + new.lines.count()))
+    movements = outflows.unionByName(inflows)
+    offered = _check(MOVEMENTS, movements).row_count
+    return report_load(MOVEMENTS.name, tables.append(MOVEMENTS.name, movements), offered)

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from stockflow.inventory import balances, lots, shortages
+from stockflow.quality import reconcile
 from stockflow.reports import listings, stock
 from stockflow.schema import (
     EVENTS,
@@ -75,5 +77,16 @@ REPORTS = {
         DATED_ORDER_LINES,
         LINE_LISTING,
         ORDER_DETAILS,
+        Report(balances.running_balance, (MOVEMENTS,), ("produit_id", "date_mouvement", "mouvement_id")),
+        Report(balances.month_end_statement, (PRODUCTS, MOVEMENTS), ("produit_id", "month_start")),
+        Report(balances.turnover, (MOVEMENTS,), _BY_PRODUCT),
+        Report(balances.stock_at_order, (LINES, ORDERS, MOVEMENTS), ("ligne_id",)),
+        Report(lots.match_lots, (MOVEMENTS,), ("sortie_id", "entree_id")),
+        Report(lots.stock_ageing, (PRODUCTS, MOVEMENTS), _BY_PRODUCT),
+        Report(shortages.stockout_periods, (MOVEMENTS,), ("produit_id", "start_day")),
+        Report(shortages.unfilled_demand, (MOVEMENTS,), _BY_PRODUCT),
+        Report(shortages.reorder_proposal, (PRODUCTS, MOVEMENTS), _BY_PRODUCT),
+        Report(reconcile.reconcile_ledger, (LINES, MOVEMENTS), ("commande_id", "produit_id")),
+        Report(reconcile.reconcile_stock, (PRODUCTIONS, LINES, MOVEMENTS), _BY_PRODUCT),
     )
 }

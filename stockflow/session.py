@@ -1,11 +1,11 @@
-"""Session settings, and running independent Spark actions side by side."""
+"""Session settings, and keeping all of the cluster busy."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
 from pyspark import SparkConf, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -44,6 +44,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(rows: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Share a scan among at least ``tasks`` tasks, by default one per core of the cluster.
+
+    For use before work that costs much more than reading. A large input is left as it is.
+    """
+    tasks = tasks or rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(tasks) if rows.rdd.getNumPartitions() < tasks else rows
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that small tables do not leave the cluster idle.
 

@@ -16,6 +16,7 @@ from stockflow.functions.csv_text import first_record, split_cells, split_record
 from stockflow.operators.columns import empty_table
 from stockflow.operators.ordering import OrderedGroups, number_rows, running_max, running_sum
 from stockflow.schema import TIME, UPLOADS, ddl
+from stockflow.session import spread
 
 OnMissing = Literal["error", "empty"]
 
@@ -65,7 +66,7 @@ def open_csv_files(spark: SparkSession, location: str, on_missing: OnMissing = "
 def parse_uploads(uploads: DataFrame) -> CsvFiles:
     """The order files among uploads that are stored as rows, with their text in ``file_text``."""
     files = with_header(uploads.where(is_order_file()).select(*UPLOADS))
-    return CsvFiles(files.drop("file_text"), _with_cells(storage.spread(_explode_records(files))))
+    return CsvFiles(files.drop("file_text"), _with_cells(spread(_explode_records(files))))
 
 
 def read_folder(spark: SparkSession, location: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> CsvFiles:

@@ -122,12 +122,3 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     # Spark 4.1's optimiser can fail on a union directly over a checkpoint that is used twice.
     # Dropping a spare column keeps a projection between the two.
     return rows.selectExpr("*", "false AS _spare").checkpoint().drop("_spare")
-
-
-def spread(rows: DataFrame, tasks: int | None = None) -> DataFrame:
-    """Share a scan among at least ``tasks`` tasks, by default one per core of the cluster.
-
-    For use before work that costs much more than reading. A large input is left as it is.
-    """
-    tasks = tasks or rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(tasks) if rows.rdd.getNumPartitions() < tasks else rows

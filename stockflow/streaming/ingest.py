@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.operators.dedupe import keep_first
-from stockflow.operators.joins import join_summary
+from stockflow.operators.joins import join_summary, within_range
 from stockflow.operators.ordering import number_rows
 from stockflow.quality.screening import REASON, REJECTED_LINES, REJECTED_RECORDS, accepted, rejected, screen
 from stockflow.schema import LINES, MOVEMENTS, ORDER_FEED, ORDERS
@@ -72,8 +72,10 @@ def _new_headers(tables: Tables, screened: DataFrame) -> DataFrame:
     """The unstored orders, numbered, each as the earliest file with accepted lines for it has it."""
     files = screened.groupBy("source_file").agg(F.min("feed_pos").alias("file_pos"))
     versions = join_summary(orders.first_headers(accepted(screened), _ORDER_IN_FILE), files, ["source_file"])
-    stored = orders.with_order_day(tables.read(ORDERS)).select(*orders.BY_DAY).distinct()
-    new = keep_first(versions, orders.BY_DAY, "file_pos").join(stored, list(orders.BY_DAY), "left_anti")
+    new = keep_first(versions, orders.BY_DAY, "file_pos")
+    if tables.paths(ORDERS.name):
+        stored = within_range(orders.with_order_day(tables.read(ORDERS)), screened.select("order_day"))
+        new = new.join(stored.select(*orders.BY_DAY).distinct(), list(orders.BY_DAY), "left_anti")
     return number_rows(new, orders.ARRIVAL, ORDERS.key, tables.next_id(ORDERS))
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.csv_text import split_records
+from stockflow.operators.joins import broadcast_if_small
 from stockflow.operators.ordering import number_rows
 from stockflow.schema import TableSpec
 from stockflow.session import together
@@ -50,7 +51,7 @@ def _stage_batch(tables: Transaction, batch: DataFrame) -> None:
             "digest", F.when(is_order_file(), F.sha2("file_text", 256))
         )
     )
-    firsts = (
+    firsts = checkpoint(
         uploads.groupBy("digest")
         .agg(F.min("file_id").alias("first_id"))
         .join(tables.read(FILE_LOG).select("digest").distinct(), "digest", "left_anti")
@@ -61,7 +62,8 @@ def _stage_batch(tables: Transaction, batch: DataFrame) -> None:
         .when(F.size(F.array_except(F.lit(list(REQUIRED_COLUMNS)), "header")) > 0, "refused")
         .otherwise("staged")
     )
-    judged = uploads.join(checkpoint(firsts), "digest", "left").withColumn("outcome", outcome)
+    compared = uploads.join(broadcast_if_small(firsts, firsts.count()), "digest", "left")
+    judged = compared.withColumn("outcome", outcome)
     staged = F.col("outcome") == "staged"
     entries = judged.withColumn(
         "staged_records", F.when(staged, F.size(split_records("file_text")) - 1).otherwise(0)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from stockflow import storage
 from stockflow.errors import ConcurrentWriteError, MissingInputError, ValidationError
 from stockflow.operators.columns import empty_table
-from stockflow.operators.joins import join_summary, within_range
+from stockflow.operators.joins import join_null_safe, within_range
 from stockflow.schema import Columns, TableSpec, ddl
 
 
@@ -35,7 +35,7 @@ def folder_name(table: str) -> str:
 class StoredTable(NamedTuple):
     """A table's column types, and its Parquet paths: relative to the warehouse, or URIs.
 
-    ``highest_id`` spares each load a scan of the table. It is None where it is not known.
+    ``highest_id``, the maximum of the first column if known, spares each load a scan of the table.
     """
 
     columns: dict[str, str]
@@ -73,8 +73,10 @@ class Tables:
 
     def next_id(self, spec: TableSpec) -> int:
         """The id that follows the highest stored one."""
-        highest = self._stored[spec.name].highest_id if self.paths(spec.name) else 0
-        if highest is None:
+        if not self.paths(spec.name):
+            return 1
+        columns, _, highest = self._stored[spec.name]
+        if highest is None or next(iter(columns)) != spec.key:
             highest = self.read(spec).agg(F.max(spec.key)).first()[0] or 0
         return highest + 1
 
@@ -136,7 +138,7 @@ class Transaction(Tables):
     def replace_matching(
         self, name: str, rows: DataFrame, on: Sequence[str], partition_by: str | None = None
     ) -> None:
-        """Put ``rows`` in place of the stored rows that share their ``on`` values, which are not null.
+        """Put ``rows`` in place of the stored rows that share their ``on`` values; null equals null.
 
         Only files that hold such a row are rewritten. ``rows`` is read several times.
         """
@@ -144,7 +146,8 @@ class Transaction(Tables):
         if touched := self._files_holding(name, keys):
             table = self._stored[name]
             untouched = {self._relative(file) for file in self.read(name).inputFiles()} - touched
-            neighbours = join_summary(self._scan(table.columns, self._locate(touched)), keys, on, "left_anti")
+            rewritten = self._scan(table.columns, self._locate(touched))
+            neighbours = join_null_safe(rewritten, keys, on, "left_anti")
             rows = rows.unionByName(neighbours, allowMissingColumns=True)
             self._stored[name] = table._replace(paths=sorted(untouched))
         self.append(name, rows, partition_by)
@@ -167,7 +170,7 @@ class Transaction(Tables):
         if not self.paths(name):
             return set()
         nearby = within_range(self.read(name), keys).select(F.input_file_name().alias("_file"), *keys.columns)
-        files = join_summary(nearby, keys, keys.columns, "left_semi").select("_file").distinct()
+        files = join_null_safe(nearby, keys, keys.columns, "left_semi").select("_file").distinct()
         return {self._relative(file) for (file,) in files.collect()}
 
     def _relative(self, uri: str) -> str:

@@ -1,13 +1,19 @@
 """The stock reports on rows whose results are known."""
 
+from functools import partial
+
 import pytest
 
+from stockflow.dataset import Dataset
 from stockflow.functions.measures import Thresholds
 from stockflow.reports import stock
-from stockflow.schema import LINES, MOVEMENTS, PRODUCTIONS, PRODUCTS
+from stockflow.reports.exports import REPORTS
+from stockflow.schema import EVENTS, LINES, MOVEMENTS, PRODUCTIONS, PRODUCTS, REGIONS, RESELLERS
+from stockflow.sinks.csv_export import CsvExporter
 from stockflow.transforms.allocation import allocate_stock
+from stockflow.transforms.ledger import stock_events
 from tests import shop
-from tests.support import column, frame, tuples
+from tests.support import column, csv_rows, frame, run_all, tuples
 
 
 @pytest.fixture
@@ -54,6 +60,18 @@ def test_an_unknown_metric_is_refused(loaded_three_times):
         stock.stock_metric(stock.stock_state(*loaded_three_times), "produit_id")
 
 
+def test_every_report_can_be_exported_from_a_warehouse(spark, awkward_dir, tmp_path):
+    data = Dataset(spark, awkward_dir)
+    with data.warehouse_copy().transaction() as tables:
+        tables.ensure(REGIONS, RESELLERS)
+        tables.append(EVENTS, stock_events(data["keyed_feed"], data.master(PRODUCTIONS)))
+    exporter = CsvExporter(str(tmp_path))
+    written = run_all({name: partial(report.export, tables, exporter) for name, report in REPORTS.items()})
+    for export in (future.result() for future in written.values()):
+        header, *records = csv_rows(export.path)
+        assert header == export.rows.columns and records
+
+
 def test_allocation_depends_on_the_seed_but_not_on_the_block_size(spark):
     productions = frame(spark, PRODUCTIONS.columns, [(n, 1, 40 * n, None) for n in range(-1, 6)])
     resellers = frame(spark, {"revendeur_id": "bigint"}, [(n * n,) for n in range(11)])

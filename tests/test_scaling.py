@@ -70,7 +70,7 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, skewed_ledge
 def test_a_batchs_key_range_reaches_the_scan_of_the_stored_table(spark, awkward_dir, final_plan):
     stored = Dataset(spark, awkward_dir)["wh_lignes"]
     plan = final_plan(within_range(stored, spark.range(5, 8).toDF("ligne_id")))
-    assert "GreaterThanOrEqual(ligne_id,5), LessThanOrEqual(ligne_id,7)" in plan
+    assert "[Or(And(GreaterThanOrEqual(ligne_id,5),LessThanOrEqual(ligne_id,7)),IsNull(ligne_id))]" in plan
 
 
 @pytest.mark.parametrize("aggregated", [False, True])

@@ -63,6 +63,13 @@ def test_an_append_may_add_columns_but_not_change_types(spark, warehouse):
             tables.append("a", spark.sql("SELECT 'one' AS id"))
 
 
+def test_a_null_key_is_replaced_like_any_other(spark, warehouse):
+    with warehouse.transaction() as tables:
+        for rows in ([(None, "old"), (1, "old")], [(None, "new")]):
+            tables.replace_matching(REGIONS.name, frame(spark, REGIONS.columns, rows), [REGIONS.key])
+    assert tuples(warehouse.read(REGIONS)) == [(None, "new"), (1, "old")]
+
+
 def test_new_keys_are_appended_and_repeats_fail_before_writing(load, warehouse):
     assert load(loads.append_new_keys, [(1, "a")]) == (1, 0)
     for unfit in ([(1, "b"), (2, "c"), (2, "d")], [(None, "b")]):
