@@ -9,6 +9,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockflow.llm.extraction import extract_main_text
+from stockflow.llm.licenses import fit_license_model, scan_licenses
 from stockflow.llm.minmax import Likeness
 from stockflow.llm.mixing import Recipe, allot_repeats, cyclic_weights
 from stockflow.llm.near_duplicates import find_near_duplicates
@@ -16,12 +18,16 @@ from stockflow.llm.packing import pack_pieces
 from stockflow.llm.quality import judge_quality
 from stockflow.llm.secret_scan import PLAIN_KINDS, scan_secrets
 from stockflow.llm.tokens import Vocabulary, cut_pieces
+from stockflow.llm.toxicity import fit_toxicity, score_toxicity
+from stockflow.llm.warc import read_archives, write_archives
+from stockflow.storage import scratch_folder
 
 WINDOW = 2048
 END_ID = 1
 TOKENIZER_FILE = "byte_bpe_50k.json"
 RECIPE = Recipe(cyclic_weights((1, 2, 3)), share=1.0, max_epochs=3.0)
 CLOSE_COPIES = Likeness(shingle_words=3, percent=85)
+TOXIC_SCORE = 0.7
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -73,3 +79,37 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every piece of every document in the training sequences, with a checksum of its ids."""
     pieces = cut_pieces(read_table(spark, folder, "documents"), standard_vocabulary(), WINDOW, END_ID)
     return pack_pieces(pieces.drop("ids"), WINDOW)
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence that each document declares, if any."""
+    docs = read_table(spark, folder, "documents")
+    return scan_licenses(docs, fit_license_model(docs))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic each document is. A third of the labels is held out, to measure the model by."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = fit_toxicity(docs, read_table(spark, folder, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+        F.size("sentences").cast("long").alias("n_offending"),
+    )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the pages on shared storage, and list the records as they are read back."""
+    archives = scratch_folder(spark, "archives")
+    write_archives(read_table(spark, folder, "pages"), archives)
+    records = read_archives(spark, archives, with_payloads=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page."""
+    texts = extract_main_text(read_table(spark, folder, "pages"))
+    return texts.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "by_template")
