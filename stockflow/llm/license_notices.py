@@ -55,6 +55,7 @@ PHRASINGS = (
     "This work is licensed under the {}, version 3.",
     "You can redistribute it and/or modify it under the terms of the {}.",
     "Copyright the authors. Distributed and made available under a {}.",
+    "Content is shared under a {} 4.0 International License.",
 )
 
 # Licences outside the families, which teach and calibrate the unknown class.
