@@ -1,8 +1,11 @@
 """A folder that holds one Parquet table per input, which is what the named queries read."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow import schema
+from stockflow.session import adopt
 from stockflow.sinks.csv_export import CsvExporter
 from stockflow.storage import require, scratch_folder
 from stockflow.transforms.master_data import SOURCE_OF, to_warehouse
@@ -18,12 +21,17 @@ STORED_TABLES = {
     "wh_mouvements": schema.MOVEMENTS,
 }
 
+ALL_STORED_TABLES = {"wh_regions": schema.REGIONS, "wh_revendeurs": schema.RESELLERS, **STORED_TABLES}
+
+# Orders and lines that repeated loads stored again under new ids.
+RELOADED_TABLES = {"reload_commandes": schema.ORDERS, "reload_lignes": schema.LINES}
+
 TABLE_COLUMNS = {
     **SOURCE_TABLES,
     "order_feed": schema.ORDER_FEED,
     "keyed_feed": schema.KEYED_FEED,
     "order_files": schema.UPLOADS,
-    **{name: spec.columns for name, spec in STORED_TABLES.items()},
+    **{name: spec.columns for name, spec in (ALL_STORED_TABLES | RELOADED_TABLES).items()},
 }
 
 
@@ -34,7 +42,7 @@ class Dataset:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
+        self.spark = adopt(spark)
         self.folder = str(folder).rstrip("/")
 
     def path(self, name: str) -> str:
@@ -52,11 +60,11 @@ class Dataset:
         """The source's rows for a master table, under the warehouse's column names."""
         return to_warehouse(self[f"src_{SOURCE_OF[spec.name]}"], spec.name)
 
-    def stored(self) -> Tables:
+    def stored(self, tables: Mapping[str, schema.TableSpec] = STORED_TABLES) -> Tables:
         """The warehouse extract under the warehouse's own table names."""
         extract = {
             spec.name: StoredTable(dict(spec.columns), (f"{name}.parquet",))
-            for name, spec in STORED_TABLES.items()
+            for name, spec in tables.items()
         }
         return Tables(self.spark, self.folder, extract)
 

@@ -9,6 +9,12 @@ from pyspark.sql import functions as F
 
 _CELL = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
 _RECORD = rf"(?:\A\x{{FEFF}})?+((?=[^\r\n]){_CELL}(?:,{_CELL})*+)"
+_CLOSED_CELL = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,\r\n]*+'
+
+
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether text that starts a record ends in a quoted part that is still open."""
+    return text.contains('"') & ~text.rlike(rf"\A\x{{FEFF}}?+{_CLOSED_CELL}(?:[,\r\n]{_CLOSED_CELL})*+\z")
 
 
 def split_records(text: Column | str) -> Column:

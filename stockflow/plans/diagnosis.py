@@ -11,7 +11,7 @@ from stockflow.quality.profile import profile_tables
 from stockflow.schema import CORE_TABLES, SOURCE_TABLES
 from stockflow.sources.csv_files import is_table, open_csv_files
 from stockflow.sources.databases import open_source
-from stockflow.sources.order_files import text_table
+from stockflow.sources.order_files import inferred_table
 from stockflow.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
@@ -41,4 +41,6 @@ def run(
 
 def _feed_as_found(spark: SparkSession, location: str) -> DataFrame:
     storage.require(spark, location)
-    return spark.read.parquet(location) if is_table(location) else text_table(open_csv_files(spark, location))
+    if is_table(location):
+        return spark.read.parquet(location)
+    return inferred_table(open_csv_files(spark, location))

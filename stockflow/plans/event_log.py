@@ -1,6 +1,7 @@
 """The event-log load, for the channel whose feed brings its own order ids."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockflow.operators.joins import join_null_safe
 from stockflow.operators.ordering import number_rows
@@ -8,30 +9,34 @@ from stockflow.plans import steps
 from stockflow.reports.exports import DATED_ORDER_LINES, PRODUCTION_LIST, STOCK_FROM_EVENTS
 from stockflow.schema import CORE_TABLES, EVENTS, KEYED_ORDER_COLUMNS, LINES, ORDERS, PRODUCTIONS
 from stockflow.session import together
-from stockflow.sources.feeds import read_feed
 from stockflow.transforms.ledger import stock_events
 from stockflow.transforms.master_data import conform_master_data
 from stockflow.transforms.orders import ARRIVAL
 from stockflow.warehouse.loads import LoadCounts, insert_ignore, report_load
 from stockflow.warehouse.store import Transaction, Warehouse
 
-_EVENT_KEY = ("event_type", "source_file", "source_id")
+_EVENT_KEY = ("event_type", "source_file", "source_id", "source_digest")
 
 
-def run(spark: SparkSession, at: steps.Locations) -> steps.JobResult:
+def run(
+    spark: SparkSession, at: steps.Locations, strictness: steps.Strictness = steps.Strictness()
+) -> steps.JobResult:
     """Load orders under the feed's ids, log every row as a stock event, and report from the log.
 
     A row is logged even if its order or line is skipped as an orphan. The log also tells which
-    rows an earlier run has seen, so none becomes a line twice. A missing feed counts as empty.
+    rows an earlier run has seen, so none becomes a line twice. A row is known by its file, its place
+    there and its content, so a file name can be used again. A missing feed counts as empty.
     """
     master = conform_master_data(steps.read_source(spark, at.source))
-    feed = read_feed(spark, at.feed, KEYED_ORDER_COLUMNS, on_missing="empty")
-    events = stock_events(feed, master[PRODUCTIONS.name], row_id="source_row")
     warehouse = Warehouse(spark, at.warehouse)
-    with warehouse.transaction() as tables:
+    with strictness.transaction(warehouse) as tables:
+        feed = strictness.feed(tables, at.feed, columns=KEYED_ORDER_COLUMNS, on_missing="empty")
+        content = F.to_json(F.array(*(F.col(name).cast("string") for name in KEYED_ORDER_COLUMNS)))
+        feed = feed.withColumn("source_digest", F.xxhash64(content))
+        events = stock_events(feed, master[PRODUCTIONS.name], row_id="source_row", keep=["source_digest"])
         tables.ensure(*CORE_TABLES)
         logged = (tables.read(EVENTS) if EVENTS in tables else events.limit(0)).select(*_EVENT_KEY)
-        seen = logged.selectExpr("source_file", "source_id AS source_row")
+        seen = logged.selectExpr("source_file", "source_id AS source_row", "source_digest")
         unseen = join_null_safe(feed, seen, seen.columns, "left_anti")
         loads, numbered, event_counts = together(
             spark,

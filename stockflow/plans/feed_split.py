@@ -10,17 +10,18 @@ from stockflow.plans import steps
 from stockflow.quality.profile import preview
 from stockflow.schema import ORDER_COLUMNS
 from stockflow.session import in_parallel
-from stockflow.sources.feeds import read_feed
 from stockflow.transforms.orders import split_feed
 from stockflow.warehouse.loads import report_load
 from stockflow.warehouse.store import Warehouse
 
 
-def run(spark: SparkSession, feed: str, target: str) -> steps.JobResult:
+def run(
+    spark: SparkSession, feed: str, target: str, strictness: steps.Strictness = steps.Strictness()
+) -> steps.JobResult:
     """Replace the reseller, product, order and item tables; the report stacks their rows."""
-    parts = split_feed(read_feed(spark, feed))
     model = Warehouse(spark, target)
     with model.transaction() as tables:
+        parts = split_feed(strictness.feed(tables, feed))
         written = in_parallel(
             spark, {name: partial(tables.replace, name, rows) for name, rows in parts.items()}
         )

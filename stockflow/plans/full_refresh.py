@@ -26,7 +26,12 @@ from stockflow.warehouse.store import Transaction, Warehouse
 _ORDER_KEY = ("numero_commande", "date_text", "revendeur_id")
 
 
-def run(spark: SparkSession, at: steps.Locations, declared: bool = True) -> steps.JobResult:
+def run(
+    spark: SparkSession,
+    at: steps.Locations,
+    declared: bool = True,
+    strictness: steps.Strictness = steps.Strictness(),
+) -> steps.JobResult:
     """Replace the six tables and export the production totals; the report lists the loaded lines.
 
     ``at.feed`` holds raw order files. Numbers are read leniently and no reference is checked; only
@@ -37,7 +42,7 @@ def run(spark: SparkSession, at: steps.Locations, declared: bool = True) -> step
     order_files = open_csv_files(spark, at.feed)
     warehouse = Warehouse(spark, at.warehouse)
     load = partial(recreate, declared=declared)
-    with warehouse.transaction() as tables:
+    with strictness.transaction(warehouse) as tables:
         master_loads, order_loads = together(
             spark,
             lambda: steps.load_each(tables, load, MASTER_TABLES, master),

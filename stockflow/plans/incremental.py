@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.functions.emails import email_compact
-from stockflow.operators.joins import join_summary
+from stockflow.operators.joins import broadcast_if_small, join_summary
 from stockflow.plans import steps
 from stockflow.quality.screening import REASON, REJECTED_LINES, accepted, quarantine, rejected, screen
 from stockflow.reports.exports import STOCK_STATE
 from stockflow.schema import CORE_TABLES, MASTER_TABLES
 from stockflow.session import together
-from stockflow.sources.feeds import read_feed
 from stockflow.storage import checkpoint
 from stockflow.transforms.master_data import conform_master_data
 from stockflow.transforms.orders import BY_TIME, feed_lines
@@ -18,18 +17,20 @@ from stockflow.warehouse.loads import append_new_keys
 from stockflow.warehouse.store import Warehouse
 
 
-def run(spark: SparkSession, at: steps.Locations) -> steps.JobResult:
+def run(
+    spark: SparkSession, at: steps.Locations, strictness: steps.Strictness = steps.Strictness()
+) -> steps.JobResult:
     """Append what the warehouse lacks; stored rows never change.
 
     An order is a number at an exact time, and new orders are numbered in that order.
     """
     master = conform_master_data(steps.read_source(spark, at.source), email_compact)
-    lines = feed_lines(read_feed(spark, at.feed))
     warehouse = Warehouse(spark, at.warehouse)
-    with warehouse.transaction() as tables:
+    with strictness.transaction(warehouse) as tables:
+        lines = feed_lines(strictness.feed(tables, at.feed))
         tables.ensure(*CORE_TABLES)
         loads = steps.load_each(tables, append_new_keys, MASTER_TABLES, master)
-        screened = checkpoint(_reject_shared_orders(screen(lines, BY_TIME, steps.line_parents(tables))))
+        screened = _reject_shared_orders(checkpoint(screen(lines, BY_TIME, steps.line_parents(tables))))
         new, _ = together(
             spark,
             lambda: steps.new_orders(tables, accepted(screened), BY_TIME, order_by=BY_TIME),
@@ -43,8 +44,9 @@ def _reject_shared_orders(screened: DataFrame) -> DataFrame:
     """Reject every order whose accepted lines name several resellers, null being one."""
     differs = "min(revendeur_id) < max(revendeur_id) OR count(revendeur_id) NOT IN (0, count(*))"
     shared = accepted(screened).groupBy(*BY_TIME).agg(F.expr(differs).alias("shared")).where("shared")
+    shared = checkpoint(shared)
     return (
-        join_summary(screened, shared, BY_TIME, "left")
+        join_summary(screened, broadcast_if_small(shared, shared.count()), BY_TIME, "left")
         .withColumn(REASON, F.coalesce(REASON, F.when(F.col("shared"), "several resellers")))
         .drop("shared")
     )

@@ -9,23 +9,35 @@ from stockflow.operators.columns import stack, summarise
 from stockflow.plans import steps
 from stockflow.schema import ORDER_COLUMNS, quoted
 from stockflow.session import in_parallel
+from stockflow.sources.csv_files import open_csv_files
 from stockflow.sources.databases import open_source
-from stockflow.sources.feeds import read_feed
+from stockflow.sources.order_files import inferred_table
 from stockflow.warehouse.loads import report_load
 from stockflow.warehouse.store import Warehouse
 
 FEED_TABLE = "csv_data"
 
 
-def run(spark: SparkSession, source: str, feed: str, target: str) -> steps.JobResult:
+def run(
+    spark: SparkSession,
+    source: str,
+    feed: str,
+    target: str,
+    declared: bool = True,
+    strictness: steps.Strictness = steps.Strictness(),
+) -> steps.JobResult:
     """Append whatever tables the source has, and the feed, unchanged. Each run adds a full copy.
 
+    With ``declared`` off, a CSV feed is copied under its own columns, in their inferred types.
     The report measures the target's tables: their rows, distinct rows and null cells.
     """
     batches = open_source(spark, source).read_tables()
-    batches[FEED_TABLE] = read_feed(spark, feed).select(*ORDER_COLUMNS)
     mirror = Warehouse(spark, target)
     with mirror.transaction() as tables:
+        if declared:
+            batches[FEED_TABLE] = strictness.feed(tables, feed).select(*ORDER_COLUMNS)
+        else:
+            batches[FEED_TABLE] = inferred_table(open_csv_files(spark, feed))
         copied = in_parallel(
             spark, {name: partial(tables.append, name, rows) for name, rows in batches.items()}
         )

@@ -31,7 +31,6 @@ from stockflow.schema import (
     TableSpec,
 )
 from stockflow.session import together
-from stockflow.sources.feeds import read_feed
 from stockflow.storage import checkpoint
 from stockflow.transforms import ledger
 from stockflow.transforms.master_data import conform_master_data
@@ -43,16 +42,18 @@ from stockflow.warehouse.upkeep import next_movement_id
 log = logging.getLogger(__name__)
 
 
-def run(spark: SparkSession, at: steps.Locations) -> steps.JobResult:
+def run(
+    spark: SparkSession, at: steps.Locations, strictness: steps.Strictness = steps.Strictness()
+) -> steps.JobResult:
     """Load the seven tables, parents first, and book each new line and restocking once.
 
     An order is a number on a calendar day. Orders are numbered by first appearance, and take
     their header from their first line.
     """
     master = conform_master_data(steps.read_source(spark, at.source), email_dotted)
-    lines = feed_lines(read_feed(spark, at.feed))
     warehouse = Warehouse(spark, at.warehouse)
-    with warehouse.transaction() as tables:
+    with strictness.transaction(warehouse) as tables:
+        lines = feed_lines(strictness.feed(tables, at.feed))
         tables.ensure(*CORE_TABLES, MOVEMENTS)
         loads = steps.load_each(tables, _check_and_load, (REGIONS, RESELLERS, PRODUCTS), master)
         loads |= _load_facts(tables, master[PRODUCTIONS.name], lines)
@@ -91,23 +92,21 @@ def _load_facts(tables: Transaction, productions: DataFrame, lines: DataFrame) -
         lambda: _load_productions(tables, productions),
         lambda: quarantine(tables, REJECTED_LINES, rejected(screened)),
     )
+    # Order numbers are checked but not cleaned, or the next run would not recognise its orders.
+    _, checked = together(tables.spark, lambda: _check(ORDERS, new.headers), lambda: _check(LINES, new.lines))
     order_counts, movement_counts = together(
-        tables.spark, lambda: _load_orders(tables, new), lambda: _book(tables, new, lots)
+        tables.spark,
+        lambda: steps.append_orders(tables, new),
+        lambda: _book(tables, new, checked.row_count, lots),
     )
     return {PRODUCTIONS.name: lot_counts, **order_counts, MOVEMENTS.name: movement_counts}
 
 
-def _load_orders(tables: Transaction, new: steps.NewOrders) -> dict[str, LoadCounts]:
-    """Order numbers are checked but not cleaned, or the next run would not recognise its orders."""
-    together(tables.spark, lambda: _check(ORDERS, new.headers), lambda: _check(LINES, new.lines))
-    return steps.append_orders(tables, new)
-
-
-def _book(tables: Transaction, new: steps.NewOrders, lots: DataFrame) -> LoadCounts:
+def _book(tables: Transaction, new: steps.NewOrders, line_count: int, lots: DataFrame) -> LoadCounts:
     """Lines and lots are numbered without gaps already, so their movements need no second sort."""
     first = next_movement_id(tables)
     outflows = ledger.outflows(new.lines, F.col(LINES.key) + (first - new.first_line_id))
-    inflows = ledger.inflows(lots, F.col("lot") + (first + new.lines.count()))
+    inflows = ledger.inflows(lots, F.col("lot") + (first + line_count))
     movements = outflows.unionByName(inflows)
     offered = _check(MOVEMENTS, movements).row_count
     return report_load(MOVEMENTS.name, tables.append(MOVEMENTS.name, movements), offered)

@@ -20,24 +20,32 @@ from stockflow.schema import (
     TableSpec,
 )
 from stockflow.sinks.csv_export import CsvExporter, Export
+from stockflow.transforms.ledger import net_of_reversals
 from stockflow.warehouse.store import Tables
 
 
 @dataclass(frozen=True)
 class Report:
-    """A report function with the tables that it takes as arguments. It goes by the function's name."""
+    """A report function with the tables that it takes as arguments. It goes by the function's name.
+
+    A ``netted`` report tells restockings by their sign, and so takes the ledger net of reversals.
+    """
 
     compute: Callable[..., DataFrame]
     inputs: tuple[TableSpec | str, ...]
     order_by: tuple[str, ...] = ()
     hidden: tuple[str, ...] = ()
+    netted: bool = False
 
     @property
     def name(self) -> str:
         return self.compute.__name__
 
     def rows(self, tables: Tables, **options) -> DataFrame:
-        return self.compute(*map(tables.read, self.inputs), **options)
+        def read(table: TableSpec | str) -> DataFrame:
+            return net_of_reversals(tables.read(table)) if self.netted and table is MOVEMENTS else tables.read(table)
+
+        return self.compute(*map(read, self.inputs), **options)
 
     def write(self, rows: DataFrame, exporter: CsvExporter) -> Export:
         return exporter.write(rows, self.name, self.order_by, self.hidden)
@@ -78,14 +86,14 @@ REPORTS = {
         LINE_LISTING,
         ORDER_DETAILS,
         Report(balances.running_balance, (MOVEMENTS,), ("produit_id", "date_mouvement", "mouvement_id")),
-        Report(balances.month_end_statement, (PRODUCTS, MOVEMENTS), ("produit_id", "month_start")),
-        Report(balances.turnover, (MOVEMENTS,), _BY_PRODUCT),
-        Report(balances.stock_at_order, (LINES, ORDERS, MOVEMENTS), ("ligne_id",)),
-        Report(lots.match_lots, (MOVEMENTS,), ("sortie_id", "entree_id")),
-        Report(lots.stock_ageing, (PRODUCTS, MOVEMENTS), _BY_PRODUCT),
+        Report(balances.month_end_statement, (PRODUCTS, MOVEMENTS), ("produit_id", "month_start"), netted=True),
+        Report(balances.turnover, (MOVEMENTS,), _BY_PRODUCT, netted=True),
+        Report(balances.stock_at_order, (LINES, ORDERS, MOVEMENTS), ("ligne_id",), netted=True),
+        Report(lots.match_lots, (MOVEMENTS,), ("sortie_id", "entree_id"), netted=True),
+        Report(lots.stock_ageing, (PRODUCTS, MOVEMENTS), _BY_PRODUCT, netted=True),
         Report(shortages.stockout_periods, (MOVEMENTS,), ("produit_id", "start_day")),
-        Report(shortages.unfilled_demand, (MOVEMENTS,), _BY_PRODUCT),
-        Report(shortages.reorder_proposal, (PRODUCTS, MOVEMENTS), _BY_PRODUCT),
+        Report(shortages.unfilled_demand, (MOVEMENTS,), _BY_PRODUCT, netted=True),
+        Report(shortages.reorder_proposal, (PRODUCTS, MOVEMENTS), _BY_PRODUCT, netted=True),
         Report(reconcile.reconcile_ledger, (LINES, MOVEMENTS), ("commande_id", "produit_id")),
         Report(reconcile.reconcile_stock, (PRODUCTIONS, LINES, MOVEMENTS), _BY_PRODUCT),
     )

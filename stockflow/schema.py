@@ -5,7 +5,7 @@ product, commande an order, ligne an order line, production a restocking and mou
 movement.
 """
 
-from collections.abc import Mapping
+from collections.abc import Container, Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
@@ -70,12 +70,16 @@ def decimal_range(column: str, kind: str = MONEY) -> Rule:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A warehouse table. Its first column is the primary key."""
+    """A warehouse table. Its first column is the primary key.
+
+    It is stored in one folder per month of its ``by_month`` column, if it has one.
+    """
 
     name: str
     columns: Columns
     references: Mapping[str, "TableSpec"] = field(default_factory=dict)
     rules: tuple[Rule, ...] = ()
+    by_month: str | None = None
 
     @property
     def key(self) -> str:
@@ -84,6 +88,10 @@ class TableSpec:
     def extended(self, **columns: str) -> "TableSpec":
         return replace(self, columns={**self.columns, **columns})
 
+    def with_parents(self, names: Container[str]) -> "TableSpec":
+        """The table with only those of its references that lead to the named tables."""
+        return replace(self, references={c: parent for c, parent in self.references.items() if parent.name in names})
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Cast to the declared columns, dropping others and leaving absent ones null."""
         present = set(rows.columns)
@@ -143,6 +151,7 @@ ORDERS = TableSpec(
         *not_null("numero_commande", "date_commande", "revendeur_id"),
         max_length("numero_commande"),
     ),
+    by_month="date_commande",
 )
 LINES = TableSpec(
     "LignesCommande",
@@ -189,6 +198,7 @@ EVENTS = "StockEvenement"
 
 MASTER_TABLES = (REGIONS, RESELLERS, PRODUCTS, PRODUCTIONS)
 CORE_TABLES = (*MASTER_TABLES, ORDERS, LINES)
+WAREHOUSE_TABLES = (*CORE_TABLES, MOVEMENTS)
 
 # What a reseller writes in an order file.
 ORDER_COLUMNS = {

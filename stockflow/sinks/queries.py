@@ -4,12 +4,15 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockflow.dataset import SOURCE_TABLES, STORED_TABLES, Dataset
+from stockflow.dataset import ALL_STORED_TABLES, SOURCE_TABLES, STORED_TABLES, Dataset
+from stockflow.functions.emails import email_compact
 from stockflow.operators.columns import stack
 from stockflow.reports.exports import LINE_LISTING
-from stockflow.sinks import database, snapshot
+from stockflow.sinks import database, publish, snapshot
 from stockflow.sinks.csv_export import exported_records
-from stockflow.storage import checkpoint, scratch_folder
+from stockflow.sources.databases import open_source, open_target
+from stockflow.storage import checkpoint, mounted_folder, scratch_folder
+from stockflow.transforms.master_data import conform_master_data
 
 log = logging.getLogger(__name__)
 
@@ -38,3 +41,18 @@ def sql_column_types(spark: SparkSession, data_dir: str, fixed_width: bool = Fal
     for definition in database.table_definitions(types).values():
         log.info("%s", definition)
     return types
+
+
+def publish_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of a new SQLite database after publishing the stored tables and then the source's."""
+    data = Dataset(spark, data_dir)
+    target, warehouse = open_target(spark, f"{mounted_folder(spark, 'database')}/shop.sqlite"), data.empty_warehouse()
+    publish.publish({spec.name: data[name] for name, spec in ALL_STORED_TABLES.items()}, target, warehouse)
+    source = open_source(spark, data.folder).read_tables()
+    publish.publish(conform_master_data(source, email_compact), target, warehouse)
+    published = publish.read_published(target)
+    publish.export_stock_state(published, data.exporter())
+    return stack(
+        rows.selectExpr(f"'{name}' AS table_name", f"{rows.columns[0]} AS row_id", "*")
+        for name, rows in published.items()
+    )

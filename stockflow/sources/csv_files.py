@@ -8,30 +8,31 @@ breaks inside cells. Here every record is read together with its file's header a
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockflow import storage
-from stockflow.functions.csv_text import first_record, split_cells, split_records
+from stockflow.errors import ValidationError
+from stockflow.functions.csv_text import ends_inside_quotes, first_record, split_cells, split_records
 from stockflow.operators.columns import empty_table
-from stockflow.operators.ordering import OrderedGroups, number_rows, running_max, running_sum
-from stockflow.schema import TIME, UPLOADS, ddl
+from stockflow.operators.ordering import number_rows
+from stockflow.schema import UPLOADS, ddl
 from stockflow.session import spread
+from stockflow.sources.folders import CHUNK_BYTES, list_files, read_chunks
 
 OnMissing = Literal["error", "empty"]
 
-# A larger file is read in splits, by many tasks.
-WHOLE_FILE_BYTES = 32 * 2**20
-# A longer record is taken for the work of a quote that was never closed.
-MAX_RECORD_CHARS = 32 * 2**20
+_CHUNK = ["file_id", "chunk_no"]
 
 
 @dataclass(frozen=True)
 class CsvFiles:
     """A set of CSV files.
 
-    ``files`` has ``file_id``, ``file_path``, ``received_at`` and the ``header`` cells. ``records``
-    has the same for each data record, with its ``record_no``, ``record_text`` and ``cells``.
+    Both tables have ``file_id``, ``file_path``, ``received_at`` and the ``header`` cells. ``files``
+    adds the ``record_count``, a ``digest`` of the text, and whether a quote stays ``unclosed``, in
+    which case a real file gives neither header nor records. ``records`` has one row per data record,
+    with its ``record_no``, ``record_text`` and ``cells``.
     """
 
     files: DataFrame
@@ -65,114 +66,102 @@ def open_csv_files(spark: SparkSession, location: str, on_missing: OnMissing = "
 
 def parse_uploads(uploads: DataFrame) -> CsvFiles:
     """The order files among uploads that are stored as rows, with their text in ``file_text``."""
-    files = with_header(uploads.where(is_order_file()).select(*UPLOADS))
-    return CsvFiles(files.drop("file_text"), _with_cells(spread(_explode_records(files))))
+    texts = _with_header(uploads.where(is_order_file()).select(*UPLOADS).withColumnRenamed("file_text", "text"))
+    facts = {
+        "record_count": F.greatest(F.size(split_records("text")) - 1, F.lit(0)).cast("long"),
+        "digest": F.sha2("text", 256),
+        "unclosed": F.lit(False),
+    }
+    records = spread(_explode_records(texts.withColumn("records_before", F.lit(0))))
+    return CsvFiles(texts.withColumns(facts).drop("text"), _with_cells(records))
 
 
-def read_folder(spark: SparkSession, location: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> CsvFiles:
-    """One file, or the ``*.csv`` files directly in a folder, numbered by age and then by name.
+def read_folder(spark: SparkSession, location: str, chunk_bytes: int = CHUNK_BYTES) -> CsvFiles:
+    """One file, or all the ``*.csv`` files directly in a folder, numbered by age and then by name.
 
-    Like every Spark source, this skips files of zero bytes and names that start with ``_`` or ``.``.
+    A file that ends inside a quoted cell is an error.
     """
-    found = _scan_files(spark, location, "binaryFile")
-    listing = number_rows(
-        found.select("file_path", F.col("modificationTime").cast(TIME).alias("received_at"), "length"),
-        ["received_at", "file_path"],
-        "file_id",
-    )
-    is_small = F.col("length") <= whole_file_bytes
-    texts = with_header(found.where(is_small).selectExpr("file_path", "string(content) AS file_text"))
-    headers, records = texts.drop("file_text"), _explode_records(texts)
-    if not listing.where(~is_small).isEmpty():
-        lines = _scan_files(spark, location, "text").where(f"_metadata.file_size > {whole_file_bytes}")
-        joined = storage.checkpoint(_join_lines(lines))
-        first = joined.where("record_no = 0").select(
-            "file_path", split_cells(F.col("record_text")).alias("header")
-        )
-        headers = headers.unionByName(first)
-        records = records.unionByName(joined.where("record_no > 0").join(first, "file_path"))
-    ids = listing.drop("length")
-    return CsvFiles(headers.join(ids, "file_path"), _with_cells(records.join(ids, "file_path")))
+    listing = list_files(spark, location)
+    if storage.is_folder(spark, location):
+        listing = listing.where(is_order_file())
+    csv = read_listed(number_rows(listing, ["received_at", "file_path"], "file_id"), location, chunk_bytes)
+    if broken := csv.files.where("unclosed").first():
+        raise ValidationError(f"unclosed quote in {broken.file_path}")
+    return csv
 
 
-def with_header(texts: DataFrame) -> DataFrame:
-    """Add the ``header`` cells of each ``file_text``."""
-    first = texts.withColumn("header", first_record("file_text"))
-    return first.withColumn("header", split_cells(F.col("header")))
+def read_listed(listing: DataFrame, location: str, chunk_bytes: int = CHUNK_BYTES) -> CsvFiles:
+    """The listed and numbered files of a location.
+
+    Files of every size are read in chunks, by many tasks. Chunks are joined wherever the cut fell
+    inside a quoted cell, and then split by the one grammar, so the cuts never change a record.
+    """
+    passages = storage.checkpoint(_rejoin_cells(storage.checkpoint(read_chunks(listing, location, chunk_bytes))))
+    summaries = _with_header(passages).groupBy("file_id").agg(
+        F.expr("nvl(min_by(header, chunk_no) FILTER (WHERE records > 0), array()) AS header"),
+        F.expr("greatest(sum(records) - 1, 0) AS record_count"),
+        F.min("digest").alias("digest"),
+        F.bool_or("unclosed").alias("unclosed"),
+    )
+    files = storage.checkpoint(listing.drop("file_bytes").join(summaries, "file_id"))
+    before = F.sum("records").over(Window.partitionBy("file_id").orderBy("chunk_no")) - F.col("records")
+    places = passages.select(*_CHUNK, before.alias("records_before")).join(
+        files.select("file_id", "file_path", "received_at", "header"), "file_id"
+    )
+    return CsvFiles(files, _with_cells(_explode_records(passages.select(*_CHUNK, "text").join(places, _CHUNK))))
 
 
-def _scan_files(spark: SparkSession, location: str, file_format: str) -> DataFrame:
-    """A scan of the CSV files at a location, with each file's name as ``file_path``."""
-    # Listing recursively keeps a subfolder named like "year=2025" from being taken for the data.
-    reader = spark.read.format(file_format).options(recursiveFileLookup=True, lineSep="\n")
-    if storage.is_folder(spark, location):
-        reader = reader.option("pathGlobFilter", "*.csv")
-    depth = storage.qualified(spark, location).count("/") + 1
+def _rejoin_cells(chunks: DataFrame) -> DataFrame:
+    """Glue each chunk that starts inside a quoted cell to the one before it.
+
+    Whether it does follows from a window over a few flags per chunk: a chunk either ends in one
+    state however it began, or keeps the state, or flips it.
+    """
+    # The leading line break keeps a later chunk's first character from passing for a byte order mark.
+    as_start = F.concat(F.expr("if(chunk_no = 0, '', '\\n')"), "text")
+    so_far = "OVER (PARTITION BY file_id ORDER BY chunk_no)"
+    whole_file = f"{so_far[:-1]} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    settled = f"nvl(last(if(opens = stays_open, int(opens) + flips, NULL), true) {so_far}, 0)"
+    states = (
+        chunks.select(
+            *_CHUNK,
+            F.sha2("text", 256).alias("digest"),
+            ends_inside_quotes(as_start).alias("opens"),
+            ends_inside_quotes(F.concat(F.lit('"'), "text")).alias("stays_open"),
+        )
+        .withColumn("flips", F.expr(f"count_if(opens AND NOT stays_open) {so_far}"))
+        .withColumn("ends_open", F.expr(f"({settled} + flips) % 2 = 1"))
+        .withColumn("start", F.expr(f"if(lag(ends_open, 1, false) {so_far}, NULL, chunk_no)"))
+        .withColumn("start", F.expr(f"max(start) {so_far}"))
+        .withColumn("unclosed", F.expr(f"last(ends_open) {whole_file}"))
+    )
+    ordered_digests = F.sort_array(F.collect_list(F.struct("chunk_no", "digest")))["digest"]
+    digests = states.groupBy("file_id").agg(F.sha2(F.array_join(ordered_digests, ""), 256).alias("digest"))
+    parts = F.sort_array(F.collect_list(F.struct("chunk_no", "text")))["text"]
     return (
-        reader.load(location)
-        .where(f"regexp_count(_metadata.file_path, '/') <= {depth}")
-        .withColumn("file_path", F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))"))
+        chunks.join(states.drop("digest").join(digests, "file_id"), _CHUNK)
+        .withColumn("text", F.expr("if(unclosed, '', text)"))
+        .groupBy("file_id", "start", "digest", "unclosed")
+        .agg(F.array_join(parts, "").alias("text"))
+        .withColumnRenamed("start", "chunk_no")
+        .withColumn("text", as_start)
+        .withColumn("records", F.size(split_records("text")))
     )
 
 
+def _with_header(texts: DataFrame) -> DataFrame:
+    first = texts.withColumn("header", first_record("text"))
+    return first.withColumn("header", split_cells(F.col("header")))
+
+
 def _explode_records(texts: DataFrame) -> DataFrame:
     return (
-        texts.select("*", F.posexplode(split_records("file_text")).alias("record_no", "record_text"))
+        texts.select("*", F.posexplode(split_records("text")).alias("record_no", "record_text"))
+        .withColumn("record_no", F.expr("bigint(records_before) + record_no"))
         .where("record_no > 0")
-        .withColumn("record_no", F.expr("bigint(record_no)"))
-        .drop("file_text")
+        .drop("text", "records_before", "chunk_no")
     )
 
 
 def _with_cells(records: DataFrame) -> DataFrame:
     return records.withColumn("cells", split_cells(F.col("record_text")))
-
-
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """Turn the lines of files that were read in splits into records, numbered from 0.
-
-    A line starts a record if an even number of quotes precedes it in its file. So these files
-    must be quoted properly: every quote inside a cell is doubled.
-    """
-    placed = storage.checkpoint(
-        lines.selectExpr(
-            "file_path",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS line_no",
-            "value",
-            """regexp_count(value, '"') AS quotes""",
-        )
-    )
-    continues = F.expr("(quotes_so_far - quotes) % 2 = 1")
-    starts = ~continues & ~F.col("value").isin("", "\r")
-    parts = (
-        OrderedGroups(placed, ["file_path"], ["split_start", "line_no"])
-        .accumulate(quotes_so_far=running_sum("quotes"), offset=running_sum(F.length("value") + 1))
-        .accumulate(
-            records_so_far=running_sum(starts.cast("int")),
-            record_offset=running_max(F.when(starts, F.col("offset"))),
-        )
-        .rows()
-        .where(starts | continues)
-        .select(
-            "file_path",
-            F.expr("records_so_far - 1 AS record_no"),
-            "offset",
-            F.expr(
-                f"""if(offset - record_offset <= {MAX_RECORD_CHARS}, value,
-                       raise_error('unclosed quote in ' || file_path)) AS value"""
-            ),
-            (starts & F.expr("quotes % 2 = 0")).alias("whole"),
-        )
-    )
-    glued = (
-        parts.where("NOT whole")
-        .groupBy("file_path", "record_no")
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("offset", "value")))["value"], "\n"))
-    )
-    return (
-        parts.where("whole")
-        .select("file_path", "record_no", "value")
-        .union(glued)
-        .select("file_path", "record_no", F.regexp_replace("value", r"\r\z", "").alias("record_text"))
-    )

@@ -7,7 +7,8 @@ import sqlite3
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import closing
-from functools import partial
+from functools import cached_property, partial
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockflow import storage
 from stockflow.errors import MissingInputError
 from stockflow.operators.columns import columns_of_type
-from stockflow.schema import ddl, quoted
+from stockflow.schema import TIME, ddl, quoted
 from stockflow.session import in_parallel
 
 log = logging.getLogger(__name__)
@@ -25,6 +26,12 @@ log = logging.getLogger(__name__)
 # Fewer rows are not worth a task and a connection of their own.
 ROWS_PER_TASK = 10_000
 
+# Where a database product needs other types than TEXT and TIMESTAMP to lose nothing.
+_PRODUCT_TYPES = {
+    "derby": {"string": "CLOB"},
+    **dict.fromkeys(("mysql", "mariadb"), {"string": "LONGTEXT", TIME: "DATETIME(6)"}),
+}
+
 
 class Source(ABC):
     """A set of named tables."""
@@ -78,6 +85,25 @@ class Database(Source):
     def scan(self, name: str) -> DataFrame:
         """A lazy read of the table by several tasks."""
 
+    @abstractmethod
+    def execute(self, statement: str) -> None:
+        """Run a statement that returns no rows."""
+
+    @abstractmethod
+    def insert(self, rows: DataFrame, name: str) -> None:
+        """Append rows to an existing table, from the tasks that hold them."""
+
+    def identifier(self, name: str) -> str:
+        return _identifier(name)
+
+    def column_type(self, kind: str) -> str:
+        """The SQL type that holds every value of a Spark type."""
+        return {"string": "TEXT", TIME: "TIMESTAMP"}.get(kind, kind.upper())
+
+    def spelled(self, name: str) -> str:
+        """A table's name in the database's own case."""
+        return next(found for found in self.table_names() if found.lower() == name.lower())
+
     def _extract(self, name: str) -> DataFrame:
         rows = storage.checkpoint(self.scan(name))
         log.info("%s: %d rows read", name, rows.count())
@@ -102,11 +128,14 @@ class SqliteDatabase(Database):
         "BLOB": "binary",
     }
 
-    def __init__(self, spark: SparkSession, path: str, rows_per_task: int = ROWS_PER_TASK):
+    def __init__(self, spark: SparkSession, path: str, rows_per_task: int = ROWS_PER_TASK, create: bool = False):
         super().__init__(spark)
+        if create:
+            Path(path).touch()
         if not Path(path).is_file():
             raise MissingInputError(f"{path} does not exist")
-        self._uri = f"{Path(path).resolve().as_uri()}?mode=ro"
+        self._path = Path(path).resolve()
+        self._uri = f"{self._path.as_uri()}?mode=ro"
         self._rows_per_task = rows_per_task
 
     def table_names(self) -> list[str]:
@@ -139,6 +168,26 @@ class SqliteDatabase(Database):
             .selectExpr(*(f"CAST({quoted(c)} AS {kind}) AS {quoted(c)}" for c, kind in types.items()))
         )
 
+    def execute(self, statement: str) -> None:
+        with closing(sqlite3.connect(self._path)) as connection, connection:
+            connection.execute(statement)
+
+    def insert(self, rows: DataFrame, name: str) -> None:
+        """SQLite takes one writer at a time. A task that is run again skips the keys that it wrote."""
+        path, columns, slots = self._path, ", ".join(map(_identifier, rows.columns)), ", ".join("?" * len(rows.columns))
+        statement = f"INSERT INTO {_identifier(name)} ({columns}) VALUES ({slots}) ON CONFLICT DO NOTHING"
+
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            with closing(sqlite3.connect(path, timeout=3600)) as connection:
+                connection.execute("PRAGMA foreign_keys = ON")
+                for batch in batches:
+                    with connection:
+                        connection.executemany(statement, zip(*batch.to_pydict().values()))
+            yield from ()
+
+        texts = rows.selectExpr(*(f"string({quoted(column)}) AS {quoted(column)}" for column in rows.columns))
+        texts.mapInArrow(write, texts.schema).write.format("noop").mode("append").save()
+
     def _parts(self, name: str) -> list[str]:
         """Clauses that cut a table into equal parts, however its ids are spread."""
         table = _identifier(name)
@@ -171,7 +220,8 @@ class JdbcDatabase(Database):
     """Any database whose JDBC jar is on Spark's class path.
 
     ``options`` are Spark's JDBC options, such as ``user`` and ``password``. A table is read in
-    ranges of its first integer column, over at most ``max_connections`` connections.
+    ranges of its first integer column, over at most ``max_connections`` connections. A table
+    without one, like a statement, is streamed over a single connection.
     """
 
     def __init__(
@@ -203,23 +253,61 @@ class JdbcDatabase(Database):
         return self.spark.read.format("jdbc").options(**self.options, query=statement).load()
 
     def scan(self, name: str) -> DataFrame:
-        with closing(self._connect()) as connection:
-            quote = connection.getMetaData().getIdentifierQuoteString()
-        table = _identifier(name, quote)
-        reader = self.spark.read.format("jdbc").options(**self.options, dbtable=table)
-        whole = reader.load()
+        table = self.identifier(name)
+        whole = self.spark.read.format("jdbc").options(**self.options, dbtable=table).load()
         integers = columns_of_type(whole, "smallint", "int", "bigint")
         if not integers:
             return whole
-        key = _identifier(integers[0], quote)
-        extent = f"SELECT MIN({key}) AS lowest, MAX({key}) AS highest, COUNT(*) AS n FROM {table}"
-        lowest, highest, row_count = self.query(extent).first()
-        if lowest is None:
+        key = self.identifier(integers[0])
+        if not (cuts := self._cuts(table, key)):
             return whole
-        tasks = min(math.ceil(row_count / self._rows_per_task), self.max_connections)
-        return reader.options(
-            partitionColumn=integers[0], lowerBound=lowest, upperBound=highest, numPartitions=tasks
-        ).load()
+        between = (f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts))
+        ranges = [f"{key} < {cuts[0]} OR {key} IS NULL", *between, f"{key} >= {cuts[-1]}"]
+        return self.spark.read.jdbc(self.options["url"], table, predicates=ranges, properties=self.options)
+
+    def execute(self, statement: str) -> None:
+        with closing(self._connect()) as connection:
+            connection.createStatement().executeUpdate(statement)
+
+    def insert(self, rows: DataFrame, name: str) -> None:
+        options = {"dbtable": self.identifier(name), "numPartitions": self.max_connections, "batchsize": 10_000}
+        rows.write.format("jdbc").options(**{**options, **self.options}).save(mode="append")
+
+    def identifier(self, name: str) -> str:
+        return _identifier(name, self._quote)
+
+    def column_type(self, kind: str) -> str:
+        product = self.options["url"].split(":")[1]
+        return _PRODUCT_TYPES.get(product, {}).get(kind) or super().column_type(kind)
+
+    @cached_property
+    def _quote(self) -> str:
+        with closing(self._connect()) as connection:
+            return connection.getMetaData().getIdentifierQuoteString()
+
+    def _cuts(self, table: str, key: str) -> list[int]:
+        """Where ranges of similar size start. The fullest is halved in turn, so far-out ids do no harm."""
+        with closing(self._connect()) as connection:
+
+            def extent(condition: str) -> tuple[int, int, int]:
+                query = f"SELECT COUNT(*), MIN({key}), MAX({key}) FROM {table} WHERE {key} {condition}"
+                found = connection.createStatement().executeQuery(query)
+                found.next()
+                return found.getLong(1), found.getLong(2), found.getLong(3)
+
+            ranges = [extent("IS NOT NULL")]
+            share = max(self._rows_per_task, math.ceil(2 * ranges[0][0] / self.max_connections))
+            while full := [(rows, low, high) for rows, low, high in ranges if rows > share and low < high]:
+                _, low, high = fullest = max(full)
+                ranges.remove(fullest)
+                middle = (low + high) // 2
+                ranges += [extent(f"BETWEEN {low} AND {middle}"), extent(f"BETWEEN {middle + 1} AND {high}")]
+        cuts, filled = [], 0
+        for low, rows in sorted((low, rows) for rows, low, _ in ranges):
+            if filled and filled + rows > share:
+                cuts, filled = [*cuts, low], 0
+            filled += rows
+        return cuts
 
     def _connect(self):
         """A connection for catalogue lookups, opened as Spark's JDBC source would open it."""
@@ -236,6 +324,13 @@ def _identifier(name: str, quote: str = '"') -> str:
     return quote + name.replace(quote, quote * 2) + quote
 
 
+def open_target(spark: SparkSession, location: str) -> Database:
+    """A ``jdbc:`` URL, or a SQLite file, which is created if it is absent."""
+    if location.startswith("jdbc:"):
+        return JdbcDatabase(spark, location)
+    return SqliteDatabase(spark, location, create=True)
+
+
 def open_source(spark: SparkSession, location: str) -> Source:
     """A ``jdbc:`` URL, a SQLite file, or a folder of ``src_<table>.parquet`` tables."""
     if location.startswith("jdbc:"):

@@ -1,9 +1,9 @@
 """From the records of order files to checked, typed values."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.errors import ValidationError
@@ -27,6 +27,9 @@ TYPED_RECORDS = "OrderRecords"
 
 _FILES_NAMED_IN_LOG = 10
 
+# The inferred types. Wider ones come later, so a column's type is the maximum over its cells.
+_TYPES = ["empty", "integer", "float", "text"]
+
 
 def aligned_records(csv: CsvFiles, names: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
     """Where each record came from, and its cells under the given header names, as text.
@@ -112,14 +115,12 @@ def check_headers(csv: CsvFiles, required: Sequence[str] = REQUIRED_COLUMNS) ->
 
 def infer_types(csv: CsvFiles) -> DataFrame:
     """For each column of each file, the narrowest type that holds all its cells, and its nulls."""
-    # Wider types come later, so a column's type is the maximum over its cells.
-    types = ["empty", "integer", "float", "text"]
     value = F.col("value")
     width = (
-        F.when(value.isin(*parsing.MISSING_TOKENS), types.index("empty"))
-        .when(parsing.strict_integer(value).isNotNull(), types.index("integer"))
-        .when(parsing.is_decimal_literal(value), types.index("float"))
-        .otherwise(types.index("text"))
+        F.when(value.isin(*parsing.MISSING_TOKENS), _TYPES.index("empty"))
+        .when(parsing.strict_integer(value).isNotNull(), _TYPES.index("integer"))
+        .when(parsing.is_decimal_literal(value), _TYPES.index("float"))
+        .otherwise(_TYPES.index("text"))
     )
     seen = (
         csv.records.selectExpr("file_id", "size(header) AS columns", "posexplode(cells) AS (place, value)")
@@ -141,13 +142,58 @@ def infer_types(csv: CsvFiles) -> DataFrame:
             "file_id",
             F.expr("place + 1 AS column_no"),
             "column_name",
-            F.get(F.lit(types), or_zero("width")).alias("inferred_type"),
+            F.get(F.lit(_TYPES), or_zero("width")).alias("inferred_type"),
             row_count.alias("row_count"),
             (row_count - or_zero("filled")).alias("null_count"),
         )
     )
 
 
+def _readings(cell: Column) -> Mapping[str, Column]:
+    """A cell as each of the types that its column may turn out to have."""
+    text = parsing.null_if_missing(cell)
+    return {"integer": text.try_cast("bigint"), "float": text.try_cast("double"), "text": text}
+
+
+def inferred_cells(csv: CsvFiles) -> DataFrame:
+    """One row per record and column of its own file, with the value in that column's inferred type."""
+    cells = csv.records.selectExpr("file_id", "record_no", "cells", "posexplode(header) AS (place, name)").selectExpr(
+        "file_id", "record_no", "place + 1 AS column_no", "get(cells, place) AS cell"
+    )
+    values = [
+        F.when(F.col("inferred_type") == kind, value).alias(f"{kind}_value")
+        for kind, value in _readings(F.col("cell")).items()
+    ]
+    typed = cells.join(infer_types(csv), ["file_id", "column_no"])
+    return typed.select("file_id", "record_no", "column_no", "column_name", "inferred_type", *values)
+
+
+def inferred_table(csv: CsvFiles) -> DataFrame:
+    """The files as one table of their own columns, each in the narrowest type that holds its cells.
+
+    Files are aligned by name, and a column without values is text. A name that is blank, or that
+    repeats an earlier one but for case, gets underscores appended.
+    """
+    same_name = Window.partitionBy("file_id", "column_name").orderBy("column_no")
+    found = (
+        infer_types(csv)
+        .withColumn("repeat", F.row_number().over(same_name) - 1)
+        .groupBy("column_name", "repeat")
+        .agg(
+            F.max_by("inferred_type", F.array_position(F.lit(_TYPES), F.col("inferred_type"))),
+            F.min(F.struct("file_id", "column_no")).alias("first_seen"),
+        )
+    )
+    columns = {}
+    for name, repeat, kind, _ in found.orderBy("first_seen").collect():
+        places = F.array_compact(F.transform("header", lambda own, place: F.when(own == name, place)))
+        readings = _readings(F.get("cells", F.get(places, repeat)))
+        while not name or name.lower() in columns:
+            name += "_"
+        columns[name.lower()] = readings.get(kind, readings["text"]).alias(name)
+    return csv.records.select(*columns.values())
+
+
 def lenient_values(texts: DataFrame) -> DataFrame:
     """Read aligned records as generously as possible, keeping the ``raw`` cells.
 

@@ -32,6 +32,11 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_files.infer_types(_order_files(spark, data_dir))
 
 
+def read_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell of every order file under its own column, converted to that column's inferred type."""
+    return order_files.inferred_cells(_order_files(spark, data_dir))
+
+
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """What lenient reading makes of each spelling in the numeric columns of the order files."""
     return order_files.number_spellings(_order_files(spark, data_dir))

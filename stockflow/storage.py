@@ -1,9 +1,12 @@
 """Small file operations on any Hadoop file system, and the shared scratch folder."""
 
 import json
+import re
 import tempfile
 import uuid
+from pathlib import Path
 from typing import Any, NamedTuple
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +30,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(located).toString()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """A path as Arrow's file systems spell it, for tasks that open files from Python."""
+    return quote(re.sub("^s3[an]:", "s3:", qualified(spark, path)), ":/@")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, located = _locate(spark, path)
     return file_system.exists(located)
@@ -116,6 +124,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/{purpose}-{unique_name()}"
 
 
+def mounted_folder(spark: SparkSession, purpose: str) -> Path:
+    """A new folder on shared storage, for files that only the operating system can open."""
+    scheme, _, path = scratch_folder(spark, purpose).partition(":")
+    if scheme != "file":
+        raise StockflowError(f"{purpose} needs a spark.checkpoint.dir that is mounted, not one on {scheme}")
+    Path(path).mkdir(parents=True)
+    return Path(path)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them on shared storage, where they outlive any executor."""
     _shared_folder(rows.sparkSession)

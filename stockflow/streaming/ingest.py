@@ -5,20 +5,21 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.operators.columns import stack
 from stockflow.operators.dedupe import keep_first
-from stockflow.operators.joins import join_summary, within_range
+from stockflow.operators.joins import join_summary
 from stockflow.operators.ordering import number_rows
 from stockflow.quality.screening import REASON, REJECTED_LINES, REJECTED_RECORDS, accepted, rejected, screen
 from stockflow.schema import LINES, MOVEMENTS, ORDER_FEED, ORDERS
 from stockflow.session import in_parallel
-from stockflow.sources.csv_files import parse_uploads
+from stockflow.sources.csv_files import CsvFiles
 from stockflow.sources.feeds import as_feed
 from stockflow.sources.order_files import sound_records, typed_records, unreadable_records
 from stockflow.storage import checkpoint
-from stockflow.streaming.landing import with_file_ids
 from stockflow.streaming.runner import run_stream
+from stockflow.streaming.uploads import LandingFolder, Uploads, run_on_uploads
 from stockflow.transforms import ledger, orders
-from stockflow.warehouse.store import Tables, Transaction, Warehouse
+from stockflow.warehouse.store import Tables, Transaction, Warehouse, months_of
 from stockflow.warehouse.upkeep import next_movement_id
 
 _ORDERS = ORDERS.extended(source_file="string")
@@ -26,7 +27,7 @@ _ORDER_IN_FILE = (*orders.BY_DAY, "source_file")
 
 
 def ingest_orders(
-    arrivals: DataFrame,
+    arrivals: Uploads,
     resellers: DataFrame,
     products: DataFrame,
     warehouse: Warehouse,
@@ -34,18 +35,20 @@ def ingest_orders(
 ) -> DataFrame:
     """Load each order once, from the first file that has sound lines for it; list the stored orders.
 
-    ``arrivals`` is a stream of feed rows in which files come whole, or a stream of raw uploads. An
+    ``arrivals`` is a stream of feed rows in which files come whole, or the raw uploads. An
     order is a number on a calendar day. Rejected and skipped rows are kept with their reasons.
     """
     parents = {"revendeur_id": resellers.select("revendeur_id"), "produit_id": products.select("product_id")}
     with warehouse.transaction() as tables:
         tables.ensure(_ORDERS, LINES, MOVEMENTS)
-    run_stream(arrivals, warehouse, "ingest", partial(_load_batch, parents), watch)
+    if isinstance(arrivals, LandingFolder) or "file_text" in arrivals.columns:
+        run_on_uploads(arrivals, warehouse, "ingest", partial(_load_uploads, parents), watch)
+    else:
+        run_stream(arrivals, warehouse, "ingest", partial(_load_batch, parents), watch)
     return _booked_orders(warehouse.tables())
 
 
-def _load_batch(parents: dict[str, DataFrame], tables: Transaction, batch: DataFrame) -> None:
-    feed = _read_uploads(tables, batch) if "file_text" in batch.columns else batch
+def _load_batch(parents: dict[str, DataFrame], tables: Transaction, feed: DataFrame) -> None:
     screened = checkpoint(screen(orders.feed_lines(feed), ledger.BOOKING_COLUMNS, parents))
     headers = _new_headers(tables, screened)
     reason = F.coalesce(REASON, F.when(F.col(ORDERS.key).isNull(), "order loaded before"))
@@ -62,10 +65,11 @@ def _load_batch(parents: dict[str, DataFrame], tables: Transaction, batch: DataF
     in_parallel(tables.spark, {name: partial(tables.append, name, rows) for name, rows in batches.items()})
 
 
-def _read_uploads(tables: Transaction, uploads: DataFrame) -> DataFrame:
-    records = typed_records(parse_uploads(with_file_ids(uploads)))
-    tables.append(REJECTED_RECORDS, unreadable_records(records))
-    return as_feed(sound_records(records)).select(*ORDER_FEED)
+def _load_uploads(parents: dict[str, DataFrame], tables: Transaction, _: DataFrame, csv: CsvFiles) -> None:
+    records = typed_records(csv)
+    unclosed = csv.files.where("unclosed").selectExpr("file_id", "file_path", f"'unclosed quote' AS {REASON}")
+    tables.append(REJECTED_RECORDS, stack([unreadable_records(records), unclosed]))
+    _load_batch(parents, tables, as_feed(sound_records(records)).select(*ORDER_FEED))
 
 
 def _new_headers(tables: Tables, screened: DataFrame) -> DataFrame:
@@ -74,7 +78,7 @@ def _new_headers(tables: Tables, screened: DataFrame) -> DataFrame:
     versions = join_summary(orders.first_headers(accepted(screened), _ORDER_IN_FILE), files, ["source_file"])
     new = keep_first(versions, orders.BY_DAY, "file_pos")
     if tables.paths(ORDERS.name):
-        stored = within_range(orders.with_order_day(tables.read(ORDERS)), screened.select("order_day"))
+        stored = orders.with_order_day(tables.read(ORDERS, months_of(screened, "order_day")))
         new = new.join(stored.select(*orders.BY_DAY).distinct(), list(orders.BY_DAY), "left_anti")
     return number_rows(new, orders.ARRIVAL, ORDERS.key, tables.next_id(ORDERS))
 

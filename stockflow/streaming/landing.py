@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.functions.csv_text import split_records
-from stockflow.operators.joins import broadcast_if_small
-from stockflow.operators.ordering import number_rows
+from stockflow.operators.joins import join_summary
 from stockflow.schema import TableSpec
 from stockflow.session import together
-from stockflow.sources.csv_files import is_order_file, parse_uploads, with_header
+from stockflow.sources.csv_files import CsvFiles
 from stockflow.sources.order_files import REQUIRED_COLUMNS, aligned_records
 from stockflow.storage import checkpoint
-from stockflow.streaming.runner import declare, run_stream
+from stockflow.streaming.runner import declare
+from stockflow.streaming.uploads import Uploads, run_on_uploads
 from stockflow.warehouse.store import Transaction, Warehouse
 
 STAGED_RECORDS = "StagedRecords"
@@ -27,49 +26,38 @@ FILE_LOG = TableSpec(
 )
 
 
-def watch_landing_folder(uploads: DataFrame, warehouse: Warehouse, watch: str | None = None) -> DataFrame:
+def watch_landing_folder(uploads: Uploads, warehouse: Warehouse, watch: str | None = None) -> DataFrame:
     """Stage the records of each new order file, and return the log of all files.
 
     A file is ``ignored`` if it is no order file, a ``duplicate`` if an earlier order file had the
-    same text, ``refused`` if it lacks a required column, and otherwise ``staged``.
+    same text, ``refused`` if it lacks a required column or cannot be read, and otherwise ``staged``.
     """
     declare(warehouse, FILE_LOG.name, FILE_LOG.columns)
-    run_stream(uploads, warehouse, FILE_LOG.name, _stage_batch, watch)
+    run_on_uploads(uploads, warehouse, FILE_LOG.name, _stage_batch, watch)
     return warehouse.read(FILE_LOG).drop("digest")
 
 
-def with_file_ids(uploads: DataFrame, start: int = 1) -> DataFrame:
-    """Number the uploads of a real folder by age and name; those of a table have ids already."""
-    if "file_id" in uploads.columns:
-        return uploads
-    return number_rows(uploads, ["received_at", "file_path"], "file_id", start)
-
-
-def _stage_batch(tables: Transaction, batch: DataFrame) -> None:
-    uploads = checkpoint(
-        with_header(with_file_ids(batch, tables.next_id(FILE_LOG))).withColumn(
-            "digest", F.when(is_order_file(), F.sha2("file_text", 256))
-        )
-    )
-    firsts = checkpoint(
-        uploads.groupBy("digest")
+def _stage_batch(tables: Transaction, uploads: DataFrame, csv: CsvFiles) -> None:
+    files = checkpoint(csv.files.select("file_id", "header", "digest", "record_count"))
+    firsts = (
+        files.groupBy("digest")
         .agg(F.min("file_id").alias("first_id"))
         .join(tables.read(FILE_LOG).select("digest").distinct(), "digest", "left_anti")
     )
     outcome = (
-        F.when(~is_order_file(), "ignored")
-        .when(F.expr("NOT (first_id <=> file_id)"), "duplicate")
+        F.when(F.expr("NOT (first_id <=> file_id)"), "duplicate")
         .when(F.size(F.array_except(F.lit(list(REQUIRED_COLUMNS)), "header")) > 0, "refused")
         .otherwise("staged")
     )
-    compared = uploads.join(broadcast_if_small(firsts, firsts.count()), "digest", "left")
-    judged = compared.withColumn("outcome", outcome)
-    staged = F.col("outcome") == "staged"
-    entries = judged.withColumn(
-        "staged_records", F.when(staged, F.size(split_records("file_text")) - 1).otherwise(0)
+    judged = checkpoint(join_summary(files, firsts, ["digest"], "left").withColumn("outcome", outcome))
+    entries = (
+        uploads.join(judged, "file_id", "left")
+        .fillna({"outcome": "ignored"})
+        .withColumn("staged_records", F.expr("if(outcome = 'staged', record_count, 0)"))
     )
+    staged = aligned_records(csv).join(judged.where("outcome = 'staged'"), "file_id", "left_semi")
     together(
         tables.spark,
         lambda: tables.append(FILE_LOG.name, FILE_LOG.conform(entries)),
-        lambda: tables.append(STAGED_RECORDS, aligned_records(parse_uploads(judged.where(staged)))),
+        lambda: tables.append(STAGED_RECORDS, staged),
     )

@@ -1,7 +1,7 @@
 """Live figures from the stream of order lines.
 
-All are streaming aggregations, so each task reduces its share of a hot key to one row before the
-shuffle, and a batch writes only the rows that it changed.
+All are aggregations, so each task reduces its share of a hot key to one row before the
+shuffle, and a batch writes only the rows, or the months, that it changed.
 """
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,8 @@ from stockflow.operators.columns import filled
 from stockflow.sales.revenue import with_home_region
 from stockflow.schema import ORDER_COLUMNS
 from stockflow.streaming.runner import declare, keep_current, run_stream
-from stockflow.warehouse.store import Warehouse
+from stockflow.warehouse.demand import add_to_days
+from stockflow.warehouse.store import Transaction, Warehouse
 
 DISTINCT_LINES = "DistinctLines"
 DAILY_REVENUE = "DailyRevenue"
@@ -44,17 +45,27 @@ def dedupe_lines(feed: DataFrame, warehouse: Warehouse, watch: str | None = None
 def daily_revenue(
     feed: DataFrame, resellers: DataFrame, warehouse: Warehouse, watch: str | None = None
 ) -> DataFrame:
-    """Keep the revenue of each region and order day current; late files correct past days."""
-    days = (
-        with_home_region(filled(feed, "commande_date"), resellers)
-        .groupBy("region_id", F.to_date("commande_date").alias("order_day"))
-        .agg(
-            F.count("*").alias("line_count"),
-            total(line_amount()).alias("revenue"),
-            F.count_if(is_late()).alias("late_lines"),
+    """Keep the revenue of each region and order day current; late files correct past days.
+
+    A batch is summed per reseller before it meets the regions, so a large reseller is a few rows.
+    """
+
+    def per_day(lines: DataFrame) -> DataFrame:
+        measures = {"line_count": F.count("*"), "revenue": total(line_amount()), "late_lines": F.count_if(is_late())}
+        own = (
+            filled(lines, "commande_date")
+            .groupBy("revendeur_id", F.to_date("commande_date").alias("order_day"))
+            .agg(*(value.alias(name) for name, value in measures.items()))
         )
-    )
-    return keep_current(days, warehouse, DAILY_REVENUE, ["region_id", "order_day"], watch)
+        regional = with_home_region(own, resellers).groupBy("region_id", "order_day")
+        return regional.agg(*(F.sum(name).alias(name) for name in measures))
+
+    def add(tables: Transaction, batch: DataFrame) -> None:
+        add_to_days(tables, DAILY_REVENUE, per_day(batch), "region_id")
+
+    declare(warehouse, DAILY_REVENUE, dict(per_day(feed).dtypes), by_month="order_day")
+    run_stream(feed, warehouse, DAILY_REVENUE, add, watch)
+    return warehouse.read(DAILY_REVENUE)
 
 
 def sliding_demand(

@@ -4,13 +4,14 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stockflow import storage
-from stockflow.schema import TIME, UPLOADS, Columns, ddl
-from stockflow.sources.csv_files import is_table
+from stockflow.schema import Columns, ddl
 from stockflow.warehouse.store import Transaction, Warehouse
 
+# A table of upserts is compacted once its readers have this many batches to look through.
+_MAX_UPSERT_BATCHES = 100
+
 
 def read_stream(
     spark: SparkSession, location: str, columns: Columns, files_per_batch: int | None = None
@@ -21,32 +22,8 @@ def read_stream(
         # A stream needs a folder or a pattern, so give it a pattern that matches this file alone.
         folder, _, name = storage.qualified(spark, location).rpartition("/")
         location = f"{folder}/{{{name}}}"
-    return spark.readStream.schema(ddl(columns)).options(**_pace(files_per_batch)).parquet(location)
-
-
-def read_uploads(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
-    """One row per upload, from a ``.parquet`` table of uploads or from a real landing folder.
-
-    The files of a real folder have no ``file_id`` yet.
-    """
-    if is_table(location):
-        return read_stream(spark, location, UPLOADS, files_per_batch)
-    storage.require(spark, location)
-    return (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(recursiveFileLookup=True, **_pace(files_per_batch))
-        .load(location)
-        .select(
-            F.substr("path", F.lit(len(storage.qualified(spark, location)) + 2)).alias("file_path"),
-            F.col("modificationTime").cast(TIME).alias("received_at"),
-            F.col("content").cast("string").alias("file_text"),
-        )
-    )
-
-
-def _pace(files_per_batch: int | None) -> dict[str, int]:
-    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(ddl(columns)).options(**pace).parquet(location)
 
 
 def run_stream(
@@ -107,15 +84,18 @@ def keep_current(
 ) -> DataFrame:
     """Upsert the changed rows of a streaming aggregation into a table, and return that table."""
     declare(warehouse, table, dict(changes.dtypes))
+    run_stream(changes, warehouse, table, lambda tables, batch: upsert(tables, table, batch, key), watch)
+    return warehouse.read(table)
 
-    def upsert(tables: Transaction, batch: DataFrame) -> None:
-        tables.replace_matching(table, storage.checkpoint(batch), key)
 
-    run_stream(changes, warehouse, table, upsert, watch)
-    return warehouse.read(table)
+def upsert(tables: Transaction, table: str, changed: DataFrame, key: Sequence[str]) -> None:
+    """Write a batch's changed rows, and now and then compact the table."""
+    tables.upsert(table, changed, key)
+    if len(tables.paths(table)) > _MAX_UPSERT_BATCHES:
+        tables.replace(table, tables.read(table))
 
 
-def declare(warehouse: Warehouse, table: str, columns: Columns) -> None:
+def declare(warehouse: Warehouse, table: str, columns: Columns, by_month: str | None = None) -> None:
     """Create a stream's table, so that it can be read even before anything has arrived."""
     with warehouse.transaction() as tables:
-        tables.declare(table, columns)
+        tables.declare(table, columns, by_month)

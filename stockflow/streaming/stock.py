@@ -12,8 +12,8 @@ from stockflow.operators.ordering import running_sum, running_totals
 from stockflow.schema import TIME, TableSpec
 from stockflow.session import together
 from stockflow.storage import checkpoint
-from stockflow.streaming.runner import declare, run_stream
-from stockflow.warehouse.store import Transaction, Warehouse
+from stockflow.streaming.runner import declare, run_stream, upsert
+from stockflow.warehouse.store import Transaction, Warehouse, months_of
 
 STOCK_LEVELS = "StockLevels"
 STOCK_ALERTS = TableSpec(
@@ -68,12 +68,11 @@ def stock_levels(
     catalogue = products.selectExpr("product_id AS produit_id")
 
     # The catalogue is joined after aggregating, when a best seller is a single row.
-    def upsert(tables: Transaction, batch: DataFrame) -> None:
-        known = checkpoint(batch).join(catalogue, "produit_id", "left_semi")
-        tables.replace_matching(STOCK_LEVELS, known, ["produit_id"])
+    def store(tables: Transaction, batch: DataFrame) -> None:
+        upsert(tables, STOCK_LEVELS, checkpoint(batch).join(catalogue, "produit_id", "left_semi"), ["produit_id"])
 
     declare(warehouse, STOCK_LEVELS, dict(levels.dtypes))
-    run_stream(levels, warehouse, STOCK_LEVELS, upsert, watch)
+    run_stream(levels, warehouse, STOCK_LEVELS, store, watch)
     return warehouse.read(STOCK_LEVELS)
 
 
@@ -122,7 +121,7 @@ def _raise_alerts(thresholds: Thresholds, tables: Transaction, batch: DataFrame)
             .join(balances, "produit_id", "left")
             .select("produit_id", after.alias("balance"), F.expr(last_id))
         )
-        tables.replace_matching(_BALANCES.name, checkpoint(closed), ["produit_id"])
+        upsert(tables, _BALANCES.name, closed, ["produit_id"])
 
     together(tables.spark, append_alerts, carry_balances)
 
@@ -133,7 +132,8 @@ def demand_after_restock(
     """Keep, for each restocking, what was ordered of its product on that day and the next six.
 
     Without a watermark, a join of the two streams would keep every line for ever. Here lines are
-    kept only as sums per product and day, and a restocking looks up its ``days`` days.
+    kept only as sums per product and day, and a restocking looks up its ``days`` days. Both
+    tables are divided by month, and a batch reads only the months around its own days.
     """
     arrivals = stack(
         [
@@ -143,7 +143,7 @@ def demand_after_restock(
             .selectExpr("product_id", "to_date(commande_date) AS day", "quantity"),
         ]
     )
-    declare(warehouse, RESTOCK_DEMAND.name, RESTOCK_DEMAND.columns)
+    declare(warehouse, RESTOCK_DEMAND.name, RESTOCK_DEMAND.columns, by_month="date_production")
     run_stream(arrivals, warehouse, RESTOCK_DEMAND.name, partial(_match_demand, days), watch)
     return warehouse.read(RESTOCK_DEMAND)
 
@@ -157,14 +157,17 @@ def _match_demand(days: int, tables: Transaction, batch: DataFrame) -> None:
         )
     )
     new_demand = filled(arrived, "day").select("product_id", "day", "line_count", "units_ordered")
+    tables.declare(_DAILY_ORDERS, dict(new_demand.dtypes), by_month="day")
     tables.append(_DAILY_ORDERS, new_demand)
 
     def by_day(lots: DataFrame) -> DataFrame:
         last_day = f"date_add(date_production, {days - 1})"
         return lots.selectExpr(*lot, f"explode_outer(sequence(date_production, {last_day})) AS day")
 
-    reopened = by_day(tables.read(RESTOCK_DEMAND)).join(new_demand, ["product_id", "day"], "left_semi")
-    changed = filled(arrived, "production_id").select(*lot).union(reopened.select(*lot)).distinct()
-    demand = tables.read(_DAILY_ORDERS).groupBy("product_id", "day").agg(*sums)
-    matched = join_summary(by_day(changed), demand, ["product_id", "day"], "left").groupBy(*lot).agg(*sums)
-    tables.replace_matching(RESTOCK_DEMAND.name, checkpoint(matched), [RESTOCK_DEMAND.key])
+    reach = new_demand.select("day").distinct().selectExpr(f"explode(sequence(day - {days - 1}, day)) AS day")
+    nearby = tables.read(RESTOCK_DEMAND, months_of(reach, "day"))
+    reopened = join_summary(by_day(nearby), new_demand, ["product_id", "day"], "left_semi")
+    changed = by_day(checkpoint(filled(arrived, "production_id").select(*lot).union(reopened.select(*lot)).distinct()))
+    demand = tables.read(_DAILY_ORDERS, months_of(changed, "day")).groupBy("product_id", "day").agg(*sums)
+    matched = join_summary(changed, demand, ["product_id", "day"], "left").groupBy(*lot).agg(*sums)
+    upsert(tables, RESTOCK_DEMAND.name, matched, [RESTOCK_DEMAND.key])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.measures import seeded_integer, total
 from stockflow.operators.columns import stack
-from stockflow.operators.joins import broadcast_if_small, join_summary
+from stockflow.operators.joins import broadcast_if_small
 from stockflow.operators.ordering import number_rows
 from stockflow.schema import STOCKS
 from stockflow.session import shuffle_partitions, together
@@ -17,20 +17,15 @@ _HEADROOM = 2
 
 
 def allocate_stock(
-    productions: DataFrame,
-    resellers: DataFrame,
-    seed: int = DEFAULT_SEED,
-    first_id: int = 1,
-    block_size: int = 128,
+    productions: DataFrame, resellers: DataFrame, seed: int = DEFAULT_SEED, first_id: int = 1
 ) -> DataFrame:
     """Give every reseller a repeatable draw from every restocking, dropping the draws of zero.
 
     A draw is at most an even share, of at least 1, plus 2. The draws are independent, so they do
     not add up to the restocked quantity.
 
-    The result has up to one row per restocking and reseller. To spread that work evenly, the
-    resellers are packed into blocks of bounded size, and the unit of work is one restocking with
-    one block. Ids follow from the two ranks, so the large result needs no sort; they have gaps.
+    This is an all-pairs job: the result grows with restockings times resellers, so the range refresh
+    runs it only when asked. Ids follow from the two ranks, so it needs no sort; they have gaps.
     """
     spark = productions.sparkSession
     lots, seated = together(
@@ -39,20 +34,15 @@ def allocate_stock(
         lambda: number_rows(resellers.select("revendeur_id"), ["revendeur_id"], "seat", start=0),
     )
     seats = max(seated.count(), 1)
-    blocks = seated.groupBy(F.expr(f"seat DIV {block_size} AS block")).agg(
-        F.collect_list(F.struct("seat", "revendeur_id")).alias("members")
-    )
     work = lots.selectExpr(
         "lot",
         "production_id",
         "product_id AS produit_id",
         f"greatest(1, quantite_produite DIV {seats}) + {_HEADROOM} AS highest",
-        f"explode(sequence(0L, {(seats - 1) // block_size}L)) AS block",
-    ).repartition(shuffle_partitions(spark), "lot", "block")
+    ).repartition(shuffle_partitions(spark), "lot")
     draw = seeded_integer(seed, ["production_id", "revendeur_id"], F.col("highest"))
     return STOCKS.conform(
-        join_summary(work, broadcast_if_small(blocks, seats), ["block"])
-        .select("lot", "production_id", "produit_id", "highest", F.inline("members"))
+        work.crossJoin(broadcast_if_small(seated, seats))
         # Behind a generator, the filter below cannot make Spark compute the digest twice.
         .withColumn("quantite", F.explode(F.array(draw)))
         .where("quantite > 0")

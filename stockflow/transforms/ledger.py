@@ -1,14 +1,20 @@
 """The two records of stock changes: the signed ledger and the unsigned event log."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.operators.columns import stack
+from stockflow.operators.joins import join_summary
 from stockflow.operators.ordering import number_rows
 from stockflow.schema import INFLOW, MOVEMENTS, OUTFLOW, TIME
+from stockflow.session import together
+from stockflow.transforms.orders import BY_DAY, BY_TIME, number_lines, order_ids, with_order_id
 
 ORDER_PREFIX = "CMD-"
 PRODUCTION_PREFIX = "PROD-"
+CORRECTION_REFERENCE = "CORRECTION"
 
 # What an order line needs in order to be stored and booked under the strict schema.
 BOOKING_COLUMNS = ("numero_commande", "date_commande", "quantite", "revendeur_id", "produit_id")
@@ -63,11 +69,49 @@ def stock_movements(
     return MOVEMENTS.conform(number_rows(ordered, ["side", "position"], "mouvement_id", start))
 
 
-def stock_events(keyed_feed: DataFrame, productions: DataFrame, row_id: str = "feed_pos") -> DataFrame:
+def feed_movements(lines: DataFrame, productions: DataFrame, key: Sequence[str] = BY_DAY) -> DataFrame:
+    """:func:`stock_movements` for lines without order ids, which are given by first appearance.
+
+    Numbering samples its input and so reads it twice; the order ids are therefore joined afterwards.
+    """
+    orders, numbered, lots, line_count = together(
+        lines.sparkSession,
+        lambda: order_ids(lines, key),
+        lambda: number_lines(lines, list(dict.fromkeys([*key, *BY_TIME]))),
+        lambda: number_rows(productions, ["production_id"], "lot"),
+        lines.count,
+    )
+    sold = outflows(with_order_id(numbered, orders, key), F.col("ligne_id"))
+    return MOVEMENTS.conform(stack([sold, inflows(lots, F.col("lot") + line_count)]))
+
+
+def net_of_reversals(movements: DataFrame) -> DataFrame:
+    """The ledger as if outflows that corrections took back had never been booked.
+
+    Analyses that tell restockings by their sign need this. An order's outflows of a product and
+    their reversal become one movement, with the first id and date. A reversal whose outflow has been
+    archived stays, since those units do come back into the open period.
+    """
+    line = ["commande_id", "produit_id"]
+    reversals = movements.where((F.col("reference") == CORRECTION_REFERENCE) & (F.col("quantite") > 0))
+    reversed_lines = reversals.select(*line).distinct()
+    firsts = [F.min(name).alias(name) for name in movements.columns if name not in (*line, "quantite")]
+    netted = join_summary(movements, reversed_lines, line, "left_semi").groupBy(*line)
+    return stack(
+        [
+            join_summary(movements, reversed_lines, line, "left_anti"),
+            netted.agg(F.sum("quantite").alias("quantite"), *firsts),
+        ]
+    )
+
+
+def stock_events(
+    keyed_feed: DataFrame, productions: DataFrame, row_id: str = "feed_pos", keep: Sequence[str] = ()
+) -> DataFrame:
     """Receptions and orders with their quantities as given.
 
     An event is identified by its type, its ``source_file`` (null for a reception) and
-    ``source_id``, which for an order is the feed's ``row_id`` column.
+    ``source_id``, which for an order is the feed's ``row_id`` column. Orders retain ``keep``.
     """
     receptions = productions.selectExpr(
         f"'{RECEPTION_EVENT}' AS event_type",
@@ -83,5 +127,6 @@ def stock_events(keyed_feed: DataFrame, productions: DataFrame, row_id: str = "f
         "produit_id",
         "quantite",
         "source_file",
+        *keep,
     )
     return stack([receptions, orders])

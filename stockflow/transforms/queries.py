@@ -71,9 +71,7 @@ def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signed ledger of all order lines and restockings."""
     data = Dataset(spark, data_dir)
-    lines = orders.feed_lines(data["order_feed"])
-    keyed = orders.with_order_id(lines, orders.order_ids(lines, orders.BY_DAY), orders.BY_DAY)
-    return ledger.stock_movements(keyed, data.master(PRODUCTIONS))
+    return ledger.feed_movements(orders.feed_lines(data["order_feed"]), data.master(PRODUCTIONS))
 
 
 def stock_events(spark: SparkSession, data_dir: str) -> DataFrame:

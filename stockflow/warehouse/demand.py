@@ -5,19 +5,18 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.functions.measures import month_start, total
+from stockflow.functions.measures import total
 from stockflow.operators.columns import empty_table, filled
 from stockflow.operators.joins import join_summary
 from stockflow.schema import LINES, ORDERS
 from stockflow.storage import checkpoint
 from stockflow.transforms.orders import BY_TIME, feed_lines
-from stockflow.warehouse.store import Warehouse
+from stockflow.warehouse.store import Transaction, Warehouse, months_of
 
 log = logging.getLogger(__name__)
 
 DAILY_DEMAND = "DailyDemand"
 MERGED_BATCHES = "DailyDemandBatches"
-_MONTH = "order_month"
 
 
 def _per_day(lines: DataFrame) -> DataFrame:
@@ -25,7 +24,6 @@ def _per_day(lines: DataFrame) -> DataFrame:
         filled(lines, "produit_id", "date_commande")
         .groupBy("produit_id", F.to_date("date_commande").alias("order_day"))
         .agg(F.count("*").alias("line_count"), total("quantite").alias("units"))
-        .withColumn(_MONTH, month_start("order_day"))
     )
 
 
@@ -33,7 +31,7 @@ def build_daily_demand(warehouse: Warehouse) -> None:
     """Start the table afresh from the stored order lines, with one folder per month."""
     with warehouse.transaction() as tables:
         lines = tables.read(LINES).join(tables.read(ORDERS), "commande_id")
-        tables.replace(DAILY_DEMAND, _per_day(lines), partition_by=_MONTH)
+        tables.replace(DAILY_DEMAND, _per_day(lines), by_month="order_day")
         tables.replace(MERGED_BATCHES, empty_table(tables.spark, {"batch_name": "string"}))
 
 
@@ -46,19 +44,20 @@ def merge_daily_demand(warehouse: Warehouse, feed: DataFrame, batch_name: str) -
         if not tables.read(MERGED_BATCHES).where(F.col("batch_name") == batch_name).isEmpty():
             log.info("batch %s is merged already", batch_name)
             return
-        stored_orders = tables.read(ORDERS).select(*BY_TIME).distinct()
-        added = checkpoint(_per_day(join_summary(feed_lines(feed), stored_orders, BY_TIME, "left_anti")))
-        (months,) = added.agg(F.collect_set(_MONTH)).first()
-        merged = checkpoint(
-            tables.read(DAILY_DEMAND)
-            .where(F.col(_MONTH).isin(months))
-            .unionByName(added)
-            .groupBy("produit_id", "order_day", _MONTH)
-            .agg(F.sum("line_count").alias("line_count"), F.sum("units").alias("units"))
-        )
-        tables.replace_matching(DAILY_DEMAND, merged, [_MONTH], partition_by=_MONTH)
+        stored_orders = tables.read(ORDERS, months_of(feed, "commande_date")).select(*BY_TIME).distinct()
+        added = _per_day(join_summary(feed_lines(feed), stored_orders, BY_TIME, "left_anti"))
+        add_to_days(tables, DAILY_DEMAND, added, "produit_id")
         tables.append(MERGED_BATCHES, tables.spark.sql("SELECT ? AS batch_name", [batch_name]))
 
 
+def add_to_days(tables: Transaction, table: str, added: DataFrame, key: str) -> None:
+    """Add sums per ``key`` and ``order_day`` to a table of such sums, rewriting only their months."""
+    added = checkpoint(added)
+    months = months_of(added, "order_day")
+    sums = [F.sum(name).cast(kind).alias(name) for name, kind in added.drop(key, "order_day").dtypes]
+    merged = tables.read(table, months).unionByName(added).groupBy(key, "order_day").agg(*sums)
+    tables.replace_months(table, merged, months)
+
+
 def daily_demand(warehouse: Warehouse) -> DataFrame:
-    return warehouse.read(DAILY_DEMAND).drop(_MONTH)
+    return warehouse.read(DAILY_DEMAND)

@@ -95,7 +95,7 @@ def recreate(
     rows = spec.conform(batch) if declared else batch
     row_count = require_unique_key(rows, spec.name, spec.key)
     if row_count or spec.name not in tables:
-        tables.replace(spec.name, rows)
+        tables.replace(spec.name, rows, spec.by_month)
     return report_load(spec.name, row_count, row_count)
 
 
@@ -117,7 +117,7 @@ def upsert(tables: Transaction, spec: TableSpec, batch: DataFrame) -> DataFrame:
     """Insert new keys, update changed rows and keep the rows that the batch lacks.
 
     Returns the merged rows with their ``outcome`` (inserted, updated, unchanged or kept) and, for
-    updated rows, the ``previous`` values. Only files that hold an updated row are rewritten.
+    updated rows, the ``previous`` values. The table is written again only if anything changed.
     """
     tables.ensure(spec)
     batch = spec.conform(batch)
@@ -142,7 +142,8 @@ def upsert(tables: Transaction, spec: TableSpec, batch: DataFrame) -> DataFrame:
             "if(outcome = 'updated', old, NULL) AS previous",
         )
     )
-    changed = merged.where("outcome IN ('inserted', 'updated')").drop("outcome", "previous")
-    tables.replace_matching(spec.name, changed, [spec.key])
-    log.info("%s: %s", spec.name, dict(merged.groupBy("outcome").count().collect()))
+    counts = dict(merged.groupBy("outcome").count().collect())
+    if counts.keys() & {"inserted", "updated"}:
+        tables.replace(spec.name, merged.drop("outcome", "previous"))
+    log.info("%s: %s", spec.name, counts)
     return merged

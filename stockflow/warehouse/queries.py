@@ -4,11 +4,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockflow.dataset import Dataset
-from stockflow.operators.joins import flag_known
+from stockflow.dataset import ALL_STORED_TABLES, RELOADED_TABLES, Dataset
+from stockflow.operators.joins import join_summary
 from stockflow.quality.constraints import drop_orphans
 from stockflow.schema import MOVEMENTS, ORDERS, PRODUCTIONS, PRODUCTS
-from stockflow.warehouse import demand, loads, upkeep
+from stockflow.warehouse import demand, duplicates, loads, strict, upkeep
 from stockflow.warehouse.adhoc import run_sql
 
 MONTHLY_SALES = """
@@ -22,7 +22,7 @@ MONTHLY_SALES = """
 
 
 def _with_origin(loaded: DataFrame, kept: DataFrame, key: str) -> DataFrame:
-    flagged = flag_known(loaded, key, kept.select(key).distinct(), "was_stored")
+    flagged = join_summary(loaded, kept.selectExpr(key, "true AS was_stored").distinct(), [key], "left")
     return flagged.selectExpr(*loaded.columns, "if(was_stored, 'stored', 'new') AS origin")
 
 
@@ -111,3 +111,20 @@ def merge_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     demand.build_daily_demand(warehouse)
     demand.merge_daily_demand(warehouse, data["order_feed"], batch_name="order_feed")
     return demand.daily_demand(warehouse)
+
+
+def run_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of every stored row when the warehouse is loaded into the strict schema."""
+    data = Dataset(spark, data_dir)
+    outcomes = strict.load_strictly(data.stored(ALL_STORED_TABLES), data.empty_warehouse())
+    return outcomes.replace({spec.name: name for name, spec in ALL_STORED_TABLES.items()}, subset="table_name")
+
+
+def merge_duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that remain after merging the orders that repeated loads stored under several ids."""
+    data = Dataset(spark, data_dir)
+    warehouse = data.warehouse_copy()
+    with warehouse.transaction() as tables:
+        for name, spec in RELOADED_TABLES.items():
+            loads.append_new_keys(tables, spec, data[name])
+    return duplicates.merge_duplicate_orders(warehouse)

@@ -4,7 +4,8 @@ Plain Parquet has no transactions: a job that stops between two appends leaves o
 lines, and a failed overwrite loses the table. So every write goes to a new folder, and a job ends
 by publishing one small JSON file that lists the current folders of each table::
 
-    warehouse/Commandes/<write>/part-*.parquet
+    warehouse/Produits/<write>/part-*.parquet
+    warehouse/Commandes/<write>/by_month=2025-07-01/part-*.parquet
     warehouse/_versions/00000042.json
 
 Published files are never changed or removed, so a reader is not disturbed by a running load. One
@@ -14,17 +15,23 @@ job writes at a time; a job that finds its version number taken fails without ef
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import date
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow import storage
 from stockflow.errors import ConcurrentWriteError, MissingInputError, ValidationError
+from stockflow.functions.measures import month_start
 from stockflow.operators.columns import empty_table
-from stockflow.operators.joins import join_null_safe, within_range
+from stockflow.operators.dedupe import keep_first
+from stockflow.operators.joins import join_null_safe
 from stockflow.schema import Columns, TableSpec, ddl
+from stockflow.session import adopt
+
+_MONTH = "by_month"
+_AGE = "_age"
 
 
 def folder_name(table: str) -> str:
@@ -36,11 +43,15 @@ class StoredTable(NamedTuple):
     """A table's column types, and its Parquet paths: relative to the warehouse, or URIs.
 
     ``highest_id``, the maximum of the first column if known, spares each load a scan of the table.
+    Writes are divided by the month of the column ``by_month``. If there is an ``upsert_key``, the
+    paths after the first hold changed rows, and the latest row of each key counts.
     """
 
     columns: dict[str, str]
     paths: Sequence[str] = ()
     highest_id: int | None = None
+    by_month: str | None = None
+    upsert_key: Sequence[str] = ()
 
 
 class Tables:
@@ -58,14 +69,23 @@ class Tables:
         return name in self._stored
 
     def paths(self, name: str) -> list[str]:
-        """The Parquet folders and files that make up a table; none if nothing is stored in it."""
+        """The Parquet folders that make up a table; none if nothing is stored in it."""
         return self._locate(self._stored[name].paths) if name in self._stored else []
 
-    def read(self, table: TableSpec | str) -> DataFrame:
+    def read(self, table: TableSpec | str, months: Iterable[date | None] | None = None) -> DataFrame:
+        """A table's rows. With ``months``, folders that are known to hold none of them stay unread."""
         name = table if isinstance(table, str) else table.name
         if name not in self._stored:
             raise MissingInputError(f"the warehouse at {self._root} has no table {name}")
-        return self._scan(self._stored[name].columns, self.paths(name))
+        columns, paths, _, _, key = self._stored[name]
+        settled, changes = (paths[:1], paths[1:]) if key else (paths, ())
+        if months is not None:
+            wanted = {None, *map(str, months)}
+            settled, changes = ([p for p, month in self._divide(own) if month in wanted] for own in (settled, changes))
+        if not changes:
+            return self._scan(columns, settled)
+        latest = keep_first(self._scan({**columns, _AGE: "int"}, changes), key, _AGE).drop(_AGE)
+        return join_null_safe(self._scan(columns, settled), latest.select(*key), key, "left_anti").union(latest)
 
     def keys(self, spec: TableSpec) -> DataFrame:
         """The stored primary keys, each once, even if past loads have repeated some."""
@@ -75,7 +95,7 @@ class Tables:
         """The id that follows the highest stored one."""
         if not self.paths(spec.name):
             return 1
-        columns, _, highest = self._stored[spec.name]
+        columns, _, highest, *_ = self._stored[spec.name]
         if highest is None or next(iter(columns)) != spec.key:
             highest = self.read(spec).agg(F.max(spec.key)).first()[0] or 0
         return highest + 1
@@ -83,10 +103,17 @@ class Tables:
     def _locate(self, paths: Iterable[str]) -> list[str]:
         return [path if ":/" in path else f"{self._root}/{path}" for path in paths]
 
+    def _divide(self, paths: Sequence[str]) -> Iterator[tuple[str, str | None]]:
+        """The paths' folders with the month that each holds, which is None for an undivided one."""
+        for path, located in zip(paths, self._locate(paths)):
+            folders = [path, *(f"{path}/{name}" for name in storage.list_names(self.spark, located))]
+            months = [(folder, folder.rpartition("=")[2]) for folder in folders if f"/{_MONTH}=" in folder]
+            yield from months[:1] if f"/{_MONTH}=" in path else months or [(path, None)]
+
     def _scan(self, columns: Columns, paths: Sequence[str]) -> DataFrame:
         if not paths:
             return empty_table(self.spark, columns)
-        return self.spark.read.schema(ddl(columns)).parquet(*paths, recursiveFileLookup=True)
+        return self.spark.read.schema(ddl(columns)).parquet(*self._locate(paths), recursiveFileLookup=True)
 
 
 class Transaction(Tables):
@@ -102,86 +129,82 @@ class Transaction(Tables):
         super().__init__(spark, root, stored)
         self.last_batches = last_batches
 
-    def declare(self, name: str, columns: Columns) -> None:
+    def declare(self, name: str, columns: Columns, by_month: str | None = None) -> None:
         """Create a table if it is absent, or add the columns that it lacks. Its rows stay."""
         table = self._stored.get(name, StoredTable({}))
         for column, kind in columns.items():
             if table.columns.get(column, kind) != kind:
                 raise ValidationError(f"{name}.{column} is {table.columns[column]}, not {kind}")
-        self._stored[name] = table._replace(columns={**table.columns, **columns})
+        self._stored[name] = table._replace(columns={**table.columns, **columns}, by_month=by_month or table.by_month)
 
     def ensure(self, *specs: TableSpec) -> None:
         for spec in specs:
-            self.declare(spec.name, spec.columns)
+            self.declare(spec.name, spec.columns, spec.by_month)
 
     def attach(self, name: str, columns: Columns, path: str) -> None:
         """Make existing Parquet data the content of a table, without copying or changing it."""
         storage.require(self.spark, path)
         self._stored[name] = StoredTable(dict(columns), [storage.qualified(self.spark, path)])
 
-    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> int:
+    def append(self, name: str, rows: DataFrame) -> int:
         """Add rows, creating the table if needed. Returns their number."""
         self.declare(name, dict(rows.dtypes))
         old = self._stored[name]
-        row_count, new = self._write(name, TableSpec(name, old.columns).conform(rows), partition_by)
+        rows = TableSpec(name, old.columns).conform(rows)
+        if old.upsert_key:
+            rows = rows.withColumn(_AGE, F.lit(-len(old.paths)))
+        row_count, new = self._write(name, rows, old.by_month)
         if row_count:
             highest = [part.highest_id for part in (old, new) if part.paths]
             known = None if None in highest else max(highest)
-            self._stored[name] = StoredTable(old.columns, [*old.paths, *new.paths], known)
+            self._stored[name] = old._replace(paths=[*old.paths, *new.paths], highest_id=known)
         return row_count
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> int:
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> int:
+        """Append changed rows, one per key, that take the place of earlier ones; null equals null.
+
+        Nothing stored is read or rewritten. Compacting the table drops the rows that were replaced.
+        """
+        self.declare(name, dict(rows.dtypes))
+        self._stored[name] = self._stored[name]._replace(upsert_key=list(key))
+        return self.append(name, rows)
+
+    def replace(self, name: str, rows: DataFrame, by_month: str | None = None) -> int:
         """Replace a table's rows and schema. ``rows`` may be computed from the table itself."""
-        row_count, self._stored[name] = self._write(name, rows, partition_by)
+        by_month = by_month or self._stored.get(name, StoredTable({})).by_month
+        row_count, self._stored[name] = self._write(name, rows, by_month if by_month in rows.columns else None)
         return row_count
 
-    def replace_matching(
-        self, name: str, rows: DataFrame, on: Sequence[str], partition_by: str | None = None
-    ) -> None:
-        """Put ``rows`` in place of the stored rows that share their ``on`` values; null equals null.
-
-        Only files that hold such a row are rewritten. ``rows`` is read several times.
-        """
-        keys = rows.select(*on).distinct()
-        if touched := self._files_holding(name, keys):
-            table = self._stored[name]
-            untouched = {self._relative(file) for file in self.read(name).inputFiles()} - touched
-            rewritten = self._scan(table.columns, self._locate(touched))
-            neighbours = join_null_safe(rewritten, keys, on, "left_anti")
-            rows = rows.unionByName(neighbours, allowMissingColumns=True)
-            self._stored[name] = table._replace(paths=sorted(untouched))
-        self.append(name, rows, partition_by)
+    def replace_months(self, name: str, rows: DataFrame, months: Iterable[date | None]) -> int:
+        """Put ``rows`` in place of all that ``read(name, months)`` gives. Other months stay as they are."""
+        table, replaced = self._stored[name], {None, *map(str, months)}
+        kept = [path for path, month in self._divide(table.paths) if month not in replaced]
+        self._stored[name] = table._replace(paths=kept, highest_id=None)
+        return self.append(name, rows)
 
     def manifest(self) -> dict:
         tables = {name: table._asdict() for name, table in self._stored.items()}
         return {"tables": tables, "last_batches": dict(self.last_batches)}
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> tuple[int, StoredTable]:
+    def _write(self, name: str, rows: DataFrame, by_month: str | None) -> tuple[int, StoredTable]:
         columns, folder = dict(rows.dtypes), f"{folder_name(name)}/{storage.unique_name()}"
-        subfolder = None
-        if partition_by:
-            # The subfolders are named by a copy of the column, so each file stays complete.
-            subfolder = f"by_{partition_by}"
-            rows = rows.withColumn(subfolder, F.col(partition_by)).hint("rebalance", subfolder)
-        row_count, highest_id = storage.write_parquet(rows, f"{self._root}/{folder}", subfolder)
-        return row_count, StoredTable(columns, [folder] if row_count else [], highest_id)
+        if by_month:
+            month = F.coalesce(month_start(by_month).cast("string"), F.lit(str(None)))
+            rows = rows.withColumn(_MONTH, month).hint("rebalance", _MONTH)
+        row_count, highest_id = storage.write_parquet(rows, f"{self._root}/{folder}", by_month and _MONTH)
+        return row_count, StoredTable(columns, [folder] if row_count else [], highest_id, by_month)
 
-    def _files_holding(self, name: str, keys: DataFrame) -> set[str]:
-        if not self.paths(name):
-            return set()
-        nearby = within_range(self.read(name), keys).select(F.input_file_name().alias("_file"), *keys.columns)
-        files = join_null_safe(nearby, keys, keys.columns, "left_semi").select("_file").distinct()
-        return {self._relative(file) for (file,) in files.collect()}
 
-    def _relative(self, uri: str) -> str:
-        return unquote(uri).replace(":///", ":/", 1).removeprefix(f"{self._root}/")
+def months_of(rows: DataFrame, column: str) -> list[date | None]:
+    """The first days of the months that a column touches, of which the calendar allows only so many."""
+    return [month for (month,) in rows.select(month_start(column)).distinct().collect()]
 
 
 class Warehouse:
     """The warehouse in a folder, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+        self.spark = adopt(spark)
         self.root = storage.qualified(spark, str(root))
         published = storage.list_names(spark, f"{self.root}/_versions")
         numbers = [int(name.removesuffix(".json")) for name in published if name.endswith(".json")]

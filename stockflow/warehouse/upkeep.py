@@ -22,10 +22,11 @@ from stockflow.warehouse.store import Tables, Warehouse
 log = logging.getLogger(__name__)
 
 LEDGER_ARCHIVE = replace(MOVEMENTS, name="MouvementsArchives")
+PAST_OPENINGS = "OuverturesArchives"
+CLOSED_PERIODS = "ClosedPeriods"
 UNBOOKABLE_ROWS = "UnbookableRows"
 
 OPENING_REFERENCE = "OUVERTURE"
-CORRECTION_REFERENCE = "CORRECTION"
 
 
 def repair_productions(warehouse: Warehouse, source: DataFrame) -> DataFrame:
@@ -62,15 +63,19 @@ def repair_productions(warehouse: Warehouse, source: DataFrame) -> DataFrame:
 def close_ledger_period(warehouse: Warehouse, cutoff: datetime) -> int:
     """Archive the movements before ``cutoff`` and carry each product's balance forward.
 
-    The opening movement reuses the product's highest archived id, so ids stay unique. Archive and
-    new ledger are published together. Returns the number of archived movements.
+    The opening movement reuses the product's highest archived id, so ids stay unique. The openings
+    of an earlier closing are no real movements and are kept apart from the archive. All tables are
+    published together. Returns the number of rows that left the ledger.
     """
     opening_time = F.lit(cutoff.isoformat()).cast(TIME)
     is_old = F.col("date_mouvement") < opening_time
     with warehouse.transaction() as tables:
         movements = tables.read(MOVEMENTS)
-        archived = tables.append(LEDGER_ARCHIVE.name, movements.where(is_old))
+        carried = F.col("reference").eqNullSafe(OPENING_REFERENCE) & F.lit(CLOSED_PERIODS in tables)
+        archived = tables.append(LEDGER_ARCHIVE.name, movements.where(is_old & ~carried))
+        archived += tables.append(PAST_OPENINGS, movements.where(is_old & carried))
         if archived:
+            tables.append(CLOSED_PERIODS, tables.spark.range(1).select(opening_time.alias("cutoff")))
             openings = (
                 movements.where(is_old)
                 .groupBy("produit_id")
@@ -131,19 +136,25 @@ def correct_ledger(warehouse: Warehouse) -> DataFrame:
     """Book a correction wherever an order's outflow differs from its lines; return the corrections.
 
     This mends single lines that were booked twice or not at all, without changing any movement.
-    A correction has its order's date, so orders that are not stored or undated stay as they are.
+    A correction has its order's date, or the start of the open period if that is later. Orders that
+    are not stored or undated stay as they are. A correction that gives units back is no restocking;
+    see :func:`~stockflow.transforms.ledger.net_of_reversals`.
     """
     with warehouse.transaction() as tables:
         tables.ensure(MOVEMENTS)
+        open_since = F.lit(None)
+        if CLOSED_PERIODS in tables:
+            open_since = tables.read(CLOSED_PERIODS).agg(F.max("cutoff")).scalar()
         differences = reconcile_ledger(tables.read(LINES), ever_booked(tables))
         dated = differences.join(filled(tables.read(ORDERS), "date_commande"), "commande_id").selectExpr(
             "produit_id",
             f"'{OUTFLOW}' AS type_mouvement",
             "-difference AS quantite",
             "date_commande AS date_mouvement",
-            f"'{CORRECTION_REFERENCE}' AS reference",
+            f"'{ledger.CORRECTION_REFERENCE}' AS reference",
             "commande_id",
         )
+        dated = dated.withColumn("date_mouvement", F.greatest("date_mouvement", open_since))
         order = ["commande_id", "produit_id"]
         corrections = MOVEMENTS.conform(number_rows(dated, order, MOVEMENTS.key, next_movement_id(tables)))
         log.info("booked %d corrections", tables.append(MOVEMENTS.name, corrections))

@@ -119,4 +119,15 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
         "wh_commandes": [(n, *header) for n, (header, _) in enumerate(stored)],
         "wh_lignes": [(n, *row) for n, row in enumerate(stored_lines)],
         "wh_mouvements": movements,
+        "wh_regions": [(1, "Nord"), (2, None), (4, ""), (5, "x" * 256)],
+        "wh_revendeurs": [
+            (n, maybe(f" Stored é{n}"), [1, 1, 2, 3, None, 77][n % 6], [None, "", "a@b", "x" * 300][n % 4])
+            for n in (1, 2, 3, 4, 5, 8, 9)
+        ],
+        "reload_commandes": [(118 + n, *stored[n % 25][0]) for n in range(60)],
+        "reload_lignes": [
+            (300 + 8 * n + place, maybe(118 + n), *values)
+            for n in range(55)
+            for place, values in enumerate((stored[n % 25][1] * 2)[n % 3 : 6] + [line()])
+        ],
     }

@@ -11,7 +11,7 @@ import pytest
 from stockflow.errors import MissingInputError, ValidationError
 from stockflow.quality.screening import REJECTED_RECORDS
 from stockflow.sinks.csv_export import CsvExporter
-from stockflow.sources import csv_files, order_files
+from stockflow.sources import order_files
 from stockflow.sources.csv_files import open_csv_files, read_folder
 from stockflow.sources.feeds import read_feed
 from tests.awkward import HEADER
@@ -49,34 +49,59 @@ def test_a_folder_is_read_by_header_name_without_its_subfolders(spark, tmp_path)
     assert open_csv_files(spark, str(tmp_path / "notes.txt")).records.count() == 1
 
 
-@pytest.mark.parametrize("whole_file_bytes", [10**6, 10])
-def test_files_give_the_same_records_whole_and_in_splits(spark, tmp_path, whole_file_bytes):
+CHUNK_SIZES = [10**6, 100, 7]
+
+
+@pytest.mark.parametrize("chunk_bytes", CHUNK_SIZES)
+def test_files_give_the_same_records_wherever_they_are_cut(spark, tmp_path, chunk_bytes):
     records = random_records(400)
     content = io.StringIO()
     csv.writer(content).writerows([[], ["n", "a", "b"], *records[:200], [], *records[200:]])
-    (tmp_path / "large.csv").write_text("\ufeff" + content.getvalue(), newline="")
-    (tmp_path / "tiny.csv").write_text("n\n")
-    small_tasks = {
-        "spark.sql.files.maxPartitionBytes": 1000,
-        "spark.stockflow.minSplitRows": 1,
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    loose = [[str(n), '15" screen' if n % 7 == 0 else "plain"] for n in range(40)] + [["\ufeff", "end"]]
+    files = {
+        "quoted.csv": "\ufeff" + content.getvalue(),
+        "inches.csv": "\n" * 20 + "\n".join(map(",".join, [["n", "a"], *loose])),
+        "returns.csv": "\r".join(map(",".join, [["n", "a"], *loose])) + '\r1,"x\ry"\r',
+        "tiny.csv": "n\n",
     }
-    with settings(spark, small_tasks):
-        found = read_folder(spark, str(tmp_path), whole_file_bytes)
-        assert tuples(found.records.select("record_no", "cells")) == list(enumerate(records, start=1))
-        assert tuples(found.files.select("header")) == [(["n"],), (["n", "a", "b"],)]
+    for name, text in files.items():
+        (tmp_path / name).write_text(text, newline="")
+    found = read_folder(spark, str(tmp_path), chunk_bytes)
+    expected = {"inches.csv": loose, "quoted.csv": records, "returns.csv": [*loose, ["1", "x\ry"]]}
+    assert tuples(found.records.select("file_path", "record_no", "cells")) == [
+        (name, number, cells) for name, own in expected.items() for number, cells in enumerate(own, start=1)
+    ]
+    sizes = [(["n"], 0), (["n", "a"], 41), (["n", "a"], 42), (["n", "a", "b"], 400)]
+    assert tuples(found.files.select("header", "record_count")) == sizes
+
+
+@pytest.mark.parametrize("chunk_bytes", CHUNK_SIZES)
+def test_an_unclosed_quote_is_an_error_at_any_size(spark, tmp_path, chunk_bytes):
+    (tmp_path / "broken.csv").write_text('a\n"open\n' + 'line ""\n' * 50)
+    with pytest.raises(ValidationError, match="unclosed quote in broken.csv"):
+        read_folder(spark, str(tmp_path), chunk_bytes)
+
+
+def test_hidden_and_empty_files_are_accounted_for(spark, tmp_path):
+    for name in ("a.csv", "_b.csv", ".c.csv"):
+        (tmp_path / name).write_text(f"{HEADER}\n{name}\n")
+    (tmp_path / "empty.csv").touch()
+    files = open_csv_files(spark, str(tmp_path))
+    assert column(order_files.text_table(files), "numero_commande") == [".c.csv", "_b.csv", "a.csv"]
+    refused = order_files.check_headers(files).where("NOT accepted").select("file_path", "missing_columns")
+    assert tuples(refused) == [("empty.csv", ",".join(order_files.REQUIRED_COLUMNS))]
 
 
-def test_an_unclosed_quote_in_a_large_file_is_an_error(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "MAX_RECORD_CHARS", 50)
-    (tmp_path / "broken.csv").write_text('a\n"open\n' + "line\n" * 50)
-    with pytest.raises(Exception, match="unclosed quote in broken.csv"):
-        read_folder(spark, str(tmp_path), whole_file_bytes=10)
+def test_a_file_is_read_under_its_own_columns_and_inferred_types(spark, tmp_path):
+    (tmp_path / "any.csv").write_text("n,prix.ht,n,,N\n 007 ,007,007,NA,1\n-1,1e3,inf\n")
+    table = order_files.inferred_table(open_csv_files(spark, str(tmp_path / "any.csv")))
+    assert dict(table.dtypes) == {"n": "bigint", "prix.ht": "double", "n_": "string", "_": "string", "N__": "bigint"}
+    assert tuples(table) == [(-1, 1000.0, "inf", None, None), (7, 7.0, "007", None, 1)]
 
 
 def test_a_very_long_cell_is_read_whole(spark, tmp_path):
     (tmp_path / "long.csv").write_text('a,b\n"' + 'x"",\n' * 100_000 + '",end\n')
-    assert read_folder(spark, str(tmp_path)).records.first().cells == ['x",\n' * 100_000, "end"]
+    assert read_folder(spark, str(tmp_path), 4096).records.first().cells == ['x",\n' * 100_000, "end"]
 
 
 def test_a_missing_location_is_an_error_or_empty(spark, tmp_path):

@@ -9,9 +9,10 @@ import pytest
 from pyspark.errors import NumberFormatException
 
 from stockflow.errors import MissingInputError, ValidationError
-from stockflow.schema import ORDER_COLUMNS, REGIONS
-from stockflow.sinks.database import column_types, table_definitions, write_new_keys, write_table
-from stockflow.sources.databases import JdbcDatabase, SqliteDatabase, open_source
+from stockflow.schema import ORDER_COLUMNS, REGIONS, RESELLERS
+from stockflow.sinks import publish
+from stockflow.sinks.database import column_types, table_definitions, write_table
+from stockflow.sources.databases import JdbcDatabase, SqliteDatabase, open_source, open_target
 from tests.support import frame, tuples
 
 
@@ -70,15 +71,31 @@ def test_jdbc_round_trip_in_parts(spark, tmp_path):
     assert database.query("SELECT COUNT(*) AS n FROM feed").first()[0] == 18
     write_table(rows, database, "feed", mode="overwrite")
     (name, read_back), *others = database.read_tables().items()
-    assert (name, others, read_back.rdd.getNumPartitions()) == ("feed", [], 3)
+    assert (name, others, read_back.rdd.getNumPartitions()) == ("feed", [], 4)
     assert tuples(read_back) == tuples(rows)
 
 
-def test_only_new_keys_reach_the_database(spark, tmp_path):
-    database = JdbcDatabase(spark, f"jdbc:derby:{tmp_path}/target;create=true")
-    for batch in ([(1, "a")], [(1, "b"), (2, "c")]):
-        write_new_keys(frame(spark, REGIONS.columns, batch), database, REGIONS.name, REGIONS.key)
+@pytest.mark.parametrize("location", ["jdbc:derby:{}/target;create=true", "{}/target.sqlite"])
+def test_only_new_keys_with_parents_reach_a_database_that_enforces_both(spark, tmp_path, warehouse, location):
+    database = open_target(spark, location.format(tmp_path))
+    resellers = frame(spark, RESELLERS.columns, [(2**40, " é" * 400, 2, None), (5, "", None, "")])
+    for regions in ([(1, "a")], [(1, "b"), (2, "c")], [(2, "d")]):
+        batch = {REGIONS.name: frame(spark, REGIONS.columns, regions), RESELLERS.name: resellers}
+        counts = publish.publish(batch, database, warehouse)
+    assert counts == {REGIONS.name: (0, 1), RESELLERS.name: (0, 2)}
     assert tuples(database.read(REGIONS.name)) == [(1, "a"), (2, "c")]
+    assert tuples(database.read(RESELLERS.name)) == tuples(resellers)
+    assert [row[-1] for row in tuples(warehouse.read(publish.unpublished_of(RESELLERS)))] == ["foreign_key"]
+    with pytest.raises(Exception, match="(?i)foreign key"):
+        database.insert(frame(spark, RESELLERS.columns, [(6, "x", 99, None)]), RESELLERS.name)
+
+
+def test_a_far_out_id_does_not_put_a_jdbc_table_into_one_task(spark, tmp_path):
+    database = JdbcDatabase(spark, f"jdbc:derby:{tmp_path}/target;create=true", rows_per_task=30)
+    write_table(frame(spark, {"id": "bigint"}, [(n,) for n in [*range(100), 2**60, None]]), database, "t")
+    tasks = database.scan("T").selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    sizes = [size for _, size in tuples(tasks)]
+    assert sum(sizes) == 102 and max(sizes) <= 31
 
 
 def test_text_columns_are_sized_from_the_data(spark):

@@ -72,10 +72,10 @@ def test_every_report_can_be_exported_from_a_warehouse(spark, awkward_dir, tmp_p
         assert header == export.rows.columns and records
 
 
-def test_allocation_depends_on_the_seed_but_not_on_the_block_size(spark):
+def test_allocation_depends_on_the_seed_but_not_on_the_partitioning(spark):
     productions = frame(spark, PRODUCTIONS.columns, [(n, 1, 40 * n, None) for n in range(-1, 6)])
     resellers = frame(spark, {"revendeur_id": "bigint"}, [(n * n,) for n in range(11)])
     stocks = tuples(allocate_stock(productions, resellers))
     assert len({row[0] for row in stocks}) == len(stocks)
-    assert tuples(allocate_stock(productions, resellers, block_size=3)) == stocks
+    assert tuples(allocate_stock(productions.repartition(3), resellers.repartition(2))) == stocks
     assert tuples(allocate_stock(productions, resellers, seed=1)) != stocks

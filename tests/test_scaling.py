@@ -8,12 +8,22 @@ from pyspark.sql import functions as F
 from stockflow.dataset import Dataset
 from stockflow.inventory.balances import running_balance
 from stockflow.operators.joins import join_summary, within_range
+from stockflow.plans.steps import new_orders
 from stockflow.reports import stock
 from stockflow.sales.queries import top_products_by_region
-from stockflow.schema import MOVEMENTS
+from stockflow.schema import LINES, MOVEMENTS, ORDER_FEED, ORDERS
 from stockflow.storage import checkpoint, scratch_folder
 from stockflow.streaming.runner import read_stream, run_stream
-from tests.support import settings
+from stockflow.transforms.orders import BY_TIME, feed_lines
+from stockflow.warehouse.queries import load_new_keys
+from tests.support import column, frame, settings, write_dataset
+
+SMALL_SKEW_LIMITS = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
 
 
 @pytest.fixture
@@ -56,17 +66,33 @@ def test_a_best_sellers_balance_is_computed_by_several_tasks(spark, skewed_ledge
 
 
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, skewed_ledger, final_plan):
-    small_limits = {
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
     sizes = skewed_ledger.groupBy("produit_id").count()
-    with settings(spark, small_limits):
+    with settings(spark, SMALL_SKEW_LIMITS):
         assert "skew=true" in final_plan(join_summary(skewed_ledger, sizes, ["produit_id"]))
 
 
+def test_a_much_repeated_production_id_is_split_when_new_keys_are_told_apart(spark, tmp_path, final_plan):
+    folder = write_dataset(tmp_path / "data", {})
+    stored = spark.range(90_000).selectExpr("if(id % 3 = 0, 7, id) AS production_id", "xxhash64(id) AS product_id")
+    stored.write.mode("overwrite").parquet(f"{folder}/wh_productions.parquet")
+    with settings(spark, SMALL_SKEW_LIMITS):
+        assert "skew=true" in final_plan(load_new_keys(spark, folder))
+
+
+def test_a_batch_reads_only_its_own_months_of_stored_orders_despite_a_mistyped_year(spark, warehouse, tmp_path):
+    with warehouse.transaction() as tables:
+        tables.ensure(ORDERS, LINES)
+        tables.append(ORDERS.name, frame(spark, ORDERS.columns, [(n, "A", f"2024-0{n}-05", 1) for n in range(1, 7)]))
+    # Reading any of the months in between would now fail.
+    for file in tmp_path.glob("*/Commandes/*/by_month=2024-0[1-5]-01/*.parquet"):
+        file.write_text("damaged for the test")
+    batch = [(n, "f", "2024-07-01", "A", day, 1, 1, 1, 1, 1) for n, day in enumerate(["2024-06-05", "2014-06-05"])]
+    new = new_orders(warehouse.tables(), feed_lines(frame(spark, ORDER_FEED, batch)), BY_TIME)
+    assert column(new.lines, "commande_id") == [6, 7]
+    with pytest.raises(Exception, match="by_month=2024-0[1-5]"):
+        warehouse.read(ORDERS).collect()
+
+
 def test_a_batchs_key_range_reaches_the_scan_of_the_stored_table(spark, awkward_dir, final_plan):
     stored = Dataset(spark, awkward_dir)["wh_lignes"]
     plan = final_plan(within_range(stored, spark.range(5, 8).toDF("ligne_id")))

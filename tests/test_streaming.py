@@ -12,13 +12,14 @@ import pytest
 
 from stockflow.dataset import TABLE_COLUMNS, Dataset
 from stockflow.quality.screening import REJECTED_LINES, REJECTED_RECORDS
-from stockflow.schema import LINES, MOVEMENTS
+from stockflow.schema import KEYED_FEED, LINES, MOVEMENTS
 from stockflow.statements import statement
-from stockflow.streaming import ingest, landing, orders, stock
-from stockflow.streaming.runner import read_stream, read_uploads
+from stockflow.streaming import ingest, landing, orders, runner, stock
+from stockflow.streaming.runner import read_stream
+from stockflow.streaming.uploads import read_uploads
 from stockflow.warehouse.store import Warehouse
 from tests.awkward import HEADER
-from tests.support import assert_same, column, run_all, run_duckdb, selected, settings, tuples
+from tests.support import arrow_table, assert_same, column, run_all, run_duckdb, selected, settings, tuples
 
 # For each statement: the job, the tables that it takes as streams, and its static tables.
 JOBS = {
@@ -108,16 +109,45 @@ def test_a_real_landing_folder_is_logged_and_staged(spark, tmp_path, warehouse):
     (folder / "archive").mkdir(parents=True)
     assert landing.watch_landing_folder(read_uploads(spark, str(folder)), warehouse).isEmpty()
     order = f"{HEADER}\nA,2025-01-02,1,1,7,5,1\n"
-    for name, content in {"a.csv": order, "archive/b.csv": order, "c.csv": order, "d.csv": "x\n1\n"}.items():
+    files = {"a.csv": order, "archive/b.csv": order, "c.csv": order, "d.csv": "x\n1\n", "empty.csv": ""}
+    files |= {"_f.csv": order + "B\n", ".g.csv": order + "C\n", "open.csv": order + '"D\n'}
+    for number, (name, content) in enumerate(files.items()):
         (folder / name).write_text(content)
-    file_log = landing.watch_landing_folder(read_uploads(spark, str(folder)), warehouse)
+        os.utime(folder / name, (1e9 + number, 1e9 + number))
+    for _ in range(2):
+        file_log = landing.watch_landing_folder(read_uploads(spark, str(folder), files_per_batch=5), warehouse)
     assert tuples(file_log) == [
         (1, "a.csv", "staged", 1),
         (2, "archive/b.csv", "ignored", 0),
         (3, "c.csv", "duplicate", 0),
         (4, "d.csv", "refused", 0),
+        (5, "empty.csv", "refused", 0),
+        (6, "_f.csv", "staged", 2),
+        (7, ".g.csv", "staged", 2),
+        (8, "open.csv", "refused", 0),
     ]
-    assert tuples(warehouse.read(landing.STAGED_RECORDS).select("file_path", "quantity")) == [("a.csv", "5")]
+    staged = warehouse.read(landing.STAGED_RECORDS).select("file_id", "quantity")
+    assert tuples(staged) == [(1, "5"), (6, None), (6, "5"), (7, None), (7, "5")]
+
+
+def test_the_rows_written_follow_the_batch_and_not_the_table(spark, tmp_path, warehouse, monkeypatch):
+    folder = tmp_path / "feed"
+    folder.mkdir()
+
+    def arrive(part, order_ids):
+        rows = [(10_000 * part + n, "f", n, 1, None, 1, 1, "1.00") for n in order_ids]
+        pq.write_table(arrow_table(KEYED_FEED, rows), folder / f"{part}.parquet")
+        totals = orders.order_totals(read_stream(spark, str(folder), KEYED_FEED), warehouse)
+        sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("*/OrderTotals/*/*.parquet")]
+        return tuples(totals.groupBy("line_count").count()), sizes
+
+    with settings(spark, {"spark.sql.shuffle.partitions": 4}):
+        assert len(arrive(0, range(2000))[1]) == 4
+        counts, sizes = arrive(1, range(0, 2000, 100))
+        assert counts == [(1, 1980), (2, 20)] and sum(sizes) == 2020
+        monkeypatch.setattr(runner, "_MAX_UPSERT_BATCHES", 2)
+        assert arrive(2, [0])[0] == [(1, 1980), (2, 19), (3, 1)]
+    assert len(warehouse.tables().paths(orders.ORDER_TOTALS)) == 1
 
 
 def test_csv_files_are_ingested_as_they_arrive(spark, awkward_dir, tmp_path, warehouse):

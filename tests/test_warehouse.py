@@ -6,15 +6,16 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from stockflow.dataset import Dataset
+from stockflow.dataset import ALL_STORED_TABLES, Dataset
 from stockflow.errors import ConcurrentWriteError, SnapshotError, ValidationError
 from stockflow.quality.reconcile import reconcile_ledger
-from stockflow.schema import MOVEMENTS, ORDER_FEED, PRODUCTIONS, PRODUCTS, REGIONS
+from stockflow.reports.exports import REPORTS
+from stockflow.schema import LINES, MOVEMENTS, ORDER_FEED, ORDERS, PRODUCTIONS, PRODUCTS, REGIONS
 from stockflow.sinks import snapshot
-from stockflow.warehouse import demand, loads, upkeep
+from stockflow.warehouse import demand, duplicates, loads, strict, upkeep
 from stockflow.warehouse.adhoc import run_sql
 from stockflow.warehouse.store import Warehouse
-from tests.support import frame, tuples
+from tests.support import column, frame, tuples
 
 
 @pytest.fixture
@@ -66,7 +67,7 @@ def test_an_append_may_add_columns_but_not_change_types(spark, warehouse):
 def test_a_null_key_is_replaced_like_any_other(spark, warehouse):
     with warehouse.transaction() as tables:
         for rows in ([(None, "old"), (1, "old")], [(None, "new")]):
-            tables.replace_matching(REGIONS.name, frame(spark, REGIONS.columns, rows), [REGIONS.key])
+            tables.upsert(REGIONS.name, frame(spark, REGIONS.columns, rows), [REGIONS.key])
     assert tuples(warehouse.read(REGIONS)) == [(None, "new"), (1, "old")]
 
 
@@ -102,14 +103,12 @@ def test_refresh_keeps_the_protected_rows(load, warehouse):
     assert tuples(warehouse.read(REGIONS)) == [(1, "old"), (2, "old"), (3, "old"), (4, "new")]
 
 
-def test_an_upsert_rewrites_only_the_files_that_change(load, warehouse):
+def test_an_upsert_writes_only_if_something_changes(load, warehouse):
     load(loads.upsert, [(1, "a")])
-    first_files = set(warehouse.read(REGIONS).inputFiles())
     load(loads.upsert, [(2, None), (3, "c")])
     for _ in range(2):
         load(loads.upsert, [(1, "a"), (2, "b")])
     assert tuples(warehouse.read(REGIONS)) == [(1, "a"), (2, "b"), (3, "c")]
-    assert first_files < set(warehouse.read(REGIONS).inputFiles())
     assert warehouse.version() == 3
 
 
@@ -151,6 +150,70 @@ def test_corrections_settle_every_dated_order_once(data):
     assert upkeep.correct_ledger(warehouse).isEmpty()
 
 
+def test_two_closings_archive_each_real_movement_once(data):
+    warehouse, ledger = data.warehouse_copy(), tuples(data["wh_mouvements"])
+    for month in (4, 7):
+        upkeep.close_ledger_period(warehouse, datetime(2024, month, 1))
+    assert tuples(warehouse.read(upkeep.LEDGER_ARCHIVE)) == [row for row in ledger if row[4].month < 7]
+    assert set(column(warehouse.read(upkeep.PAST_OPENINGS), "date_mouvement")) == {datetime(2024, 4, 1)}
+    assert sum(column(warehouse.read(MOVEMENTS), "quantite")) == sum(row[3] for row in ledger)
+
+
+@pytest.fixture
+def booked_twice(spark, warehouse):
+    """Ten units came in January, and an order for three was booked twice in March."""
+    outflow = (1, "SORTIE", -3, "2024-03-01", "CMD-A", 1)
+    stored = {
+        PRODUCTS.name: (PRODUCTS, [(1, "Cable", 1)]),
+        ORDERS.name: (ORDERS, [(1, "A", "2024-03-01", 1)]),
+        LINES.name: (LINES, [(1, 1, 1, 3, 1)]),
+        MOVEMENTS.name: (MOVEMENTS, [(1, 1, "ENTREE", 10, "2024-01-01", None, None), (2, *outflow), (3, *outflow)]),
+    }
+    with warehouse.transaction() as tables:
+        for name, (spec, rows) in stored.items():
+            tables.append(name, frame(spark, spec.columns, rows))
+    return warehouse
+
+
+def test_a_reversed_outflow_is_not_taken_for_a_restocking(booked_twice):
+    assert column(upkeep.correct_ledger(booked_twice), "quantite") == [3]
+    assert tuples(REPORTS["match_lots"].rows(booked_twice.tables())) == [(2, 1, 1, 3, 60)]
+    assert tuples(REPORTS["stock_ageing"].rows(booked_twice.tables())) == [(1, 7, 0, 7, 0, 0, 7)]
+
+
+def test_a_correction_is_not_dated_inside_a_closed_period(booked_twice):
+    upkeep.close_ledger_period(booked_twice, datetime(2024, 7, 1))
+    corrections = upkeep.correct_ledger(booked_twice).select("mouvement_id", "quantite", "date_mouvement")
+    assert tuples(corrections) == [(4, 3, datetime(2024, 7, 1))]
+    assert upkeep.correct_ledger(booked_twice).isEmpty()
+
+
+def test_a_strict_load_can_refuse_to_write_and_its_result_passes_whole(spark, data, warehouse, tmp_path):
+    stored = data.stored(ALL_STORED_TABLES)
+    with pytest.raises(ValidationError):
+        strict.load_strictly(stored, warehouse, fail_on_rejects=True)
+    assert warehouse.version() == 0
+    strict.load_strictly(stored, warehouse)
+    for spec in ALL_STORED_TABLES.values():
+        accounted = warehouse.read(spec).union(warehouse.read(strict.rejects_of(spec)).drop("reason"))
+        assert tuples(accounted) == tuples(stored.read(spec))
+    strict.load_strictly(warehouse.tables(), Warehouse(spark, str(tmp_path / "again")), fail_on_rejects=True)
+
+
+def test_merged_orders_keep_the_fullest_set_of_each_item_and_their_movements(spark, booked_twice):
+    with booked_twice.transaction() as tables:
+        tables.append(ORDERS.name, frame(spark, ORDERS.columns, [(0, "A", "2024-03-01", 1)]))
+        tables.append(LINES.name, frame(spark, LINES.columns, [(2, 1, 1, 3, 1), (3, 0, 1, 3, 1), (4, 0, 2, 1, 1)]))
+    merged = duplicates.merge_duplicate_orders(booked_twice)
+    assert tuples(merged.select("commande_id", "group_size", "ligne_id")) == [(0, 2, 1), (0, 2, 2), (0, 2, 4)]
+    assert column(booked_twice.read(duplicates.DROPPED_LINES), "ligne_id") == [3]
+    assert tuples(booked_twice.read(duplicates.MERGED_ORDERS)) == [(1, 0)]
+    assert column(booked_twice.read(MOVEMENTS), "commande_id") == [None, 0, 0]
+    version = booked_twice.version()
+    duplicates.merge_duplicate_orders(booked_twice)
+    assert booked_twice.version() == version
+
+
 def test_the_next_id_follows_appends_replacements_and_compaction(load, warehouse):
     for key in (2, 9, 4):
         load(loads.append_new_keys, [(key, "a")])
