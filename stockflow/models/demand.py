@@ -11,8 +11,6 @@ from stockflow.models.saved import SavedAsJson
 from stockflow.operators.columns import filled
 from stockflow.storage import checkpoint
 
-_HISTORY_MONTHS = 8
-_BACKTEST_MONTHS = 3
 _CANDIDATES = {
     "decay": [0.5, 0.7, 0.85],
     "shrink": [0.0, 0.3, 0.6],
@@ -99,7 +97,7 @@ def monthly_demand(feed: DataFrame, products: DataFrame, month: date) -> DataFra
             F.count("*").alias("lines"),
             F.sum(F.ln("quantity")).alias("log_units"),
         )
-        .where(F.col("month").between(-_HISTORY_MONTHS - _BACKTEST_MONTHS, 0))
+        .where("month <= 0")
         .join(products, "product_id", "left_semi")
     )
 
@@ -118,9 +116,12 @@ class DemandModel(SavedAsJson):
     scale: float = 1.0
 
     @classmethod
-    def fit(cls, monthly: DataFrame) -> "DemandModel":
-        """The candidate with the least absolute error over the last months before month 0."""
-        trials = _rates(monthly, range(-_BACKTEST_MONTHS, 0), _CANDIDATES["decay"])
+    def fit(cls, monthly: DataFrame, backtest_months: int = 3) -> "DemandModel":
+        """The candidate with the least absolute error over the last ``backtest_months`` before month 0.
+
+        Each of these months is forecast from the whole history before it.
+        """
+        trials = _rates(monthly, range(-backtest_months, 0), _CANDIDATES["decay"])
         best = (
             trials.withColumn("shrink", F.explode(F.lit(_CANDIDATES["shrink"])))
             .withColumn("scale", F.explode(F.lit(_CANDIDATES["scale"])))
@@ -146,7 +147,7 @@ def _rates(monthly: DataFrame, targets: Iterable[int], decays: list[float]) -> D
     return (
         monthly.where("month < 0")
         .withColumn("target", F.explode(F.lit(list(targets))))
-        .where(f"month BETWEEN target - {_HISTORY_MONTHS} AND target")
+        .where("month <= target")
         .withColumn("decay", F.explode(F.lit(decays)))
         .groupBy("product_id", "target", "decay")
         .agg(
@@ -154,7 +155,7 @@ def _rates(monthly: DataFrame, targets: Iterable[int], decays: list[float]) -> D
             F.expr(f"nvl(exp(sum(log_units) {earlier} / sum(lines) {earlier}), 0) AS line_size"),
             F.expr("sum(if(month = target, units, 0)) AS actual"),
         )
-        .withColumn("line_rate", F.expr(f"nvl(weighted, 0) / (1 - pow(decay, {_HISTORY_MONTHS}))"))
+        .withColumn("line_rate", F.expr("nvl(weighted, 0)"))
     )
 
 

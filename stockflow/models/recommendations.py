@@ -21,6 +21,9 @@ _PROFILES = {"product_id": "bigint", "profile": "array<float>"}
 _PAIRS_PER_BLOCK = 50_000
 _STRETCH = 1024
 
+# The lengths of profiles are compared in steps of this many per factor of e.
+_LENGTH_STEPS = 50
+
 
 def split_purchases(
     feed: DataFrame, resellers: DataFrame, products: DataFrame, cutoff: date
@@ -86,9 +89,26 @@ class Recommender:
     def recommend(self, history: DataFrame, count: int = 10) -> DataFrame:
         """Each reseller's ``count`` best new products.
 
-        Scoring every product for every reseller would be a cross join. A reseller is offered only
-        the leading products of its strongest theme, which are then scored with all factors.
+        No product can score more than the length of its profile times that of the reseller's taste
+        (Teflioudi et al., 2015). The leading products of a reseller's strongest theme show what score
+        it takes to get in. All products long enough to reach that are then scored, so the result is
+        exact without scoring the long tail.
         """
+        products = self.profiles.count()
+        entry = self._entry_scores(history, count, products)
+        lengths = self.profiles.selectExpr("product_id", f"{_step(_length('profile'))} AS step")
+        ranking = number_rows(lengths, ["step", "product_id"], "place", start=0)
+        # Single-precision factors span a few thousand steps at most.
+        depths = ranking.groupBy("step").agg((F.max("place") + 1).alias("depth"))
+        known = depths.agg(F.collect_list(F.struct("step", "depth"))).scalar()
+        needed = F.expr(_step(f"try_divide(entry_score, {_length('taste')})")) + 1
+        depth = F.array_max(F.filter(known, lambda own: own.step <= F.col("needed"))["depth"])
+        reach = self.tastes.join(entry, "revendeur_id", "left").withColumn("needed", needed)
+        stretches = reach.select("revendeur_id", F.lit(0).alias("first_place"), depth.alias("depth"))
+        return _best(self._scored(_new_products(history, ranking, stretches)), count)
+
+    def _entry_scores(self, history: DataFrame, count: int, products: int) -> DataFrame:
+        """A score that at least ``count`` new products reach, for the resellers that have so many."""
         weights = self.profiles.selectExpr("product_id", "posexplode(profile) AS (theme, weight)")
         ranking = number_rows(
             weights.selectExpr("theme", "-weight AS best_first", "product_id"),
@@ -98,25 +118,36 @@ class Recommender:
         )
         # Every theme ranks all products, so the themes' lists follow each other at equal distances.
         starts = self.tastes.selectExpr(
-            "revendeur_id",
-            f"(array_position(taste, array_max(taste)) - 1) * {self.profiles.count()} AS first_place",
-        )
-        scored = (
-            _new_products(history, ranking, starts, count)
-            .join(self.tastes, "revendeur_id")
-            .join(self.profiles, "product_id")
-            .withColumn("terms", F.zip_with("taste", "profile", lambda left, right: left * right))
-            .withColumn("score", F.aggregate("terms", F.lit(0.0), lambda so_far, term: so_far + term))
+            "revendeur_id", f"(array_position(taste, array_max(taste)) - 1) * {products} AS first_place"
         )
-        return _best(scored, count)
+        stretches = _past_purchases(history, count).join(starts, "revendeur_id")
+        within_theme = stretches.withColumn("depth", F.least("depth", F.lit(products)))
+        leaders = _best(self._scored(_new_products(history, ranking, within_theme)), count)
+        return leaders.where(F.col("rank_no") == count).selectExpr("revendeur_id", "score AS entry_score")
+
+    def _scored(self, pairs: DataFrame) -> DataFrame:
+        factors = pairs.join(self.tastes, "revendeur_id").join(self.profiles, "product_id")
+        return factors.withColumn("score", F.expr(_dot("taste", "profile")))
+
+
+def _dot(left: str, right: str) -> str:
+    return f"aggregate(zip_with({left}, {right}, (a, b) -> double(a) * b), 0D, (so_far, term) -> so_far + term)"
+
+
+def _length(vector: str) -> str:
+    return f"sqrt({_dot(vector, vector)})"
+
+
+def _step(length: str) -> str:
+    """A whole number that rises as a length falls, and is highest for no length at all."""
+    return f"nvl(ceil(-ln({length}) * {_LENGTH_STEPS}), {2**40})"
 
 
 def most_popular(history: DataFrame, count: int = 10) -> DataFrame:
     """The baseline: each reseller's new products that the most other resellers have bought."""
     buyers = history.groupBy("product_id").agg(F.expr("-count(*) AS best_first"))
     ranking = number_rows(buyers, ["best_first", "product_id"], "place", start=0)
-    starts = history.select("revendeur_id").distinct().withColumn("first_place", F.lit(0))
-    offers = _new_products(history, ranking, starts, count)
+    offers = _new_products(history, ranking, _past_purchases(history, count).withColumn("first_place", F.lit(0)))
     return _best(offers.withColumn("score", F.expr("double(-best_first)")), count)
 
 
@@ -125,24 +156,25 @@ def hits(offers: DataFrame, bought_since: DataFrame) -> int:
     return offers.join(bought_since, PAIR, "left_semi").count()
 
 
-def _new_products(history: DataFrame, ranking: DataFrame, starts: DataFrame, count: int) -> DataFrame:
-    """Read a ranking from each reseller's ``first_place``, far enough to find ``count`` new products.
+def _past_purchases(history: DataFrame, count: int) -> DataFrame:
+    """The ``depth`` to which any ranking must be read to find ``count`` products new to a reseller."""
+    return history.groupBy("revendeur_id").agg((F.count("*") + count).alias("depth"))
+
+
+def _new_products(history: DataFrame, ranking: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The unbought products among ``depth`` places of a ranking, from each reseller's ``first_place``.
 
-    That is at most ``count`` places more than it has bought products, so the work is linear. The
-    places are dealt out in stretches, so that a reseller that buys everything is no single task.
+    The places are dealt out in short runs, so that a reseller that buys everything is no single task.
     """
     return (
-        history.groupBy("revendeur_id")
-        .agg(F.count("*").alias("bought"))
-        .join(starts, "revendeur_id")
-        .withColumn("last_place", F.expr(f"first_place + bought + {count - 1}"))
+        stretches.where("depth > 0")
+        .withColumn("last_place", F.expr("first_place + depth - 1"))
         .withColumn("stretch", F.expr(f"explode(sequence(first_place, last_place, {_STRETCH}))"))
         .repartition(shuffle_partitions(history.sparkSession), "revendeur_id", "stretch")
         .withColumn("stretch_end", F.expr(f"least(stretch + {_STRETCH - 1}, last_place)"))
         .selectExpr("revendeur_id", "explode(sequence(stretch, stretch_end)) AS place")
         .join(ranking, "place")
         .join(history, PAIR, "left_anti")
-        .dropDuplicates(PAIR)
     )
 
 

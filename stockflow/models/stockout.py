@@ -4,6 +4,7 @@ import math
 from dataclasses import dataclass
 from datetime import date, timedelta
 
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
@@ -13,13 +14,11 @@ from stockflow.models.saved import SavedAsJson
 from stockflow.storage import checkpoint
 
 HORIZON_DAYS = 61
+LOOKBACK_DAYS = 120
 
-_LOOKBACK_DAYS = 120
 _RECENT_DAYS = 30
-_TRAINING_CUTOFFS = 3
-_RISK_STEPS = 1000
 
-_PAST = f"age BETWEEN 1 AND {_LOOKBACK_DAYS}"
+_PAST = "age BETWEEN 1 AND lookback"
 
 # What a product's days before the cut-off show.
 _FACTS = {
@@ -31,9 +30,9 @@ _FACTS = {
     "selling_days": f"count_if({_PAST} AND outflow < 0)",
     "restock_days": f"count_if({_PAST} AND inflow > 0)",
     "empty_days": f"count_if({_PAST} AND closing <= 0)",
-    "since_restock": f"min(if({_PAST} AND inflow > 0, age, {_LOOKBACK_DAYS}))",
+    "since_restock": f"min(if({_PAST} AND inflow > 0, age, lookback))",
 }
-# The horizon is half the look-back, so the stock is set against half of what was sold.
+# The horizon is half the usual look-back, so the stock is set against half of what was sold.
 _FEATURES = {
     "stock": "ln(stock)",
     "received": "log1p(received)",
@@ -44,11 +43,11 @@ _FEATURES = {
     "peak_pressure": "busiest_day / (busiest_day + stock)",
     "net_pressure": "greatest(sold - received, 0) / (greatest(sold - received, 0) + 2D * stock)",
     "was_empty": "double(empty_days > 0)",
-    "since_restock": f"since_restock / {_LOOKBACK_DAYS}",
+    "since_restock": "since_restock / lookback",
 }
 
 
-def situations(daily: DataFrame, *cutoffs: date) -> DataFrame:
+def situations(daily: DataFrame, *cutoffs: date, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """The products in stock at the start of each cut-off day: their past, and whether they ``ran_out``.
 
     ``daily`` is the ledger's :func:`~stockflow.inventory.balances.daily_closing`.
@@ -57,7 +56,8 @@ def situations(daily: DataFrame, *cutoffs: date) -> DataFrame:
         daily.withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
         .withColumn("age", F.datediff("cutoff", "day"))
         .where(F.col("age") > -HORIZON_DAYS)
-        .groupBy("produit_id", "cutoff")
+        .withColumn("lookback", F.lit(lookback_days))
+        .groupBy("produit_id", "cutoff", "lookback")
         .agg(
             *(F.expr(f"{fact} AS {name}") for name, fact in _FACTS.items()),
             F.expr("bool_or(age <= 0 AND closing <= 0) AS ran_out"),
@@ -68,17 +68,28 @@ def situations(daily: DataFrame, *cutoffs: date) -> DataFrame:
 
 @dataclass(frozen=True)
 class StockoutModel(SavedAsJson):
-    """A logistic regression on how a product's stock compares with its recent flows."""
+    """A logistic regression on how a product's stock compares with its recent flows.
+
+    The stock counts the whole ledger, and the flows its last ``lookback_days``.
+    """
 
     intercept: float
     weights: dict[str, float]
+    lookback_days: int = LOOKBACK_DAYS
 
     @classmethod
-    def fit(cls, daily: DataFrame, cutoff: date) -> "StockoutModel":
-        """Learn from earlier cut-offs, a month apart, whose outcome was known by ``cutoff``."""
-        earlier = [cutoff - timedelta(HORIZON_DAYS + _RECENT_DAYS * n) for n in range(_TRAINING_CUTOFFS)]
+    def fit(
+        cls, daily: DataFrame, cutoff: date, max_cutoffs: int = 24, lookback_days: int = LOOKBACK_DAYS
+    ) -> "StockoutModel":
+        """Learn from earlier cut-offs, a month apart, whose outcome was known by ``cutoff``.
+
+        ``max_cutoffs`` bounds the labelled rows to that many per product, the latest ones.
+        """
+        earlier = [cutoff - timedelta(HORIZON_DAYS + _RECENT_DAYS * n) for n in range(max_cutoffs)]
+        first_day = daily.agg(F.min("day")).first()[0] or cutoff
+        earlier = [day for day in earlier if day > first_day] or earlier[:1]
         examples = checkpoint(
-            situations(daily.where(F.col("day") < cutoff), *earlier).select(
+            situations(daily.where(F.col("day") < cutoff), *earlier, lookback_days=lookback_days).select(
                 array_to_vector(F.expr(f"array({', '.join(_FEATURES.values())})")).alias("features"),
                 F.expr("double(ran_out) AS label"),
             )
@@ -86,32 +97,22 @@ class StockoutModel(SavedAsJson):
         ran_out, lasted = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
         if not ran_out or not lasted:
             # With one outcome there is nothing to tell apart; all that is known is its frequency.
-            return cls(math.log((ran_out + 1) / (lasted + 1)), {})
+            return cls(math.log((ran_out + 1) / (lasted + 1)), {}, lookback_days)
         fitted = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=0.01).fit(examples)
-        return cls(fitted.intercept, dict(zip(_FEATURES, fitted.coefficients.toArray().tolist())))
+        return cls(fitted.intercept, dict(zip(_FEATURES, fitted.coefficients.toArray().tolist())), lookback_days)
 
     def score(self, daily: DataFrame, cutoff: date) -> DataFrame:
         """The ``risk`` of each product in stock at ``cutoff``, beside what the ledger shows happened."""
         terms = [f"{weight}D * ({_FEATURES[name]})" for name, weight in self.weights.items()]
         log_odds = " + ".join([f"{self.intercept}D", *terms])
-        return situations(daily, cutoff).selectExpr(
+        return situations(daily, cutoff, lookback_days=self.lookback_days).selectExpr(
             "produit_id", "stock AS stock_at_cutoff", "ran_out", f"1 / (1 + exp(-({log_odds}))) AS risk"
         )
 
 
 def area_under_curve(scored: DataFrame) -> float | None:
-    """The chance that a product that ran out has a higher risk than one that did not.
-
-    Risks are compared in thousandths, so only that many counts leave the cluster.
-    """
-    steps = (
-        scored.groupBy(F.floor(F.col("risk") * _RISK_STEPS))
-        .agg(F.expr("count_if(ran_out)"), F.expr("count_if(NOT ran_out)"))
-        .collect()
-    )
-    wins = all_ran_out = all_lasted = 0
-    for _, ran_out, lasted in sorted(steps):
-        wins += ran_out * (all_lasted + lasted / 2)
-        all_ran_out += ran_out
-        all_lasted += lasted
-    return wins / (all_ran_out * all_lasted) if all_ran_out and all_lasted else None
+    """The chance that a product that ran out has a higher risk than one that did not, if there are both."""
+    if scored.select("ran_out").distinct().count() < 2:
+        return None
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", numBins=0)
+    return evaluator.evaluate(scored.selectExpr("risk", "double(ran_out) AS label"))

@@ -7,8 +7,10 @@ from datetime import date
 import numpy as np
 import pytest
 
-from stockflow.models import queries, recommendations, stockout
+from stockflow.dataset import Dataset
+from stockflow.models import demand, queries, recommendations, stockout
 from stockflow.models.segments import SegmentModel
+from stockflow.schema import ORDER_COLUMNS
 from tests import awkward
 from tests.support import column, data_dir, frame, run_duckdb, tuples, write_dataset
 
@@ -38,6 +40,15 @@ def test_the_forecast_lists_true_demand_and_does_not_see_its_month(spark, awkwar
     assert tuples(full.drop("forecast_units")) == tuples(run_duckdb(awkward_dir, observed))
 
 
+def test_demand_of_more_than_a_year_ago_still_counts(spark):
+    def forecast(old_quantity):
+        lines = [("A", "2024-06-01", 1, 1, 0, old_quantity, 1), ("B", "2025-11-01", 1, 1, 0, 5, 1)]
+        feed, products = frame(spark, ORDER_COLUMNS, lines), spark.range(1).toDF("product_id")
+        return demand.DemandModel().forecast(demand.monthly_demand(feed, products, date(2025, 12, 1))).first()[1]
+
+    assert forecast(50) > forecast(5)
+
+
 def test_segments_are_compact_and_settled(spark):
     result = queries.product_segments(spark, data_dir("sf0.01")).toArrow().to_pandas()
     points = np.log(result[["line_count", "mean_quantity", "mean_price"]].to_numpy(float))
@@ -82,6 +93,21 @@ def test_recommendations_beat_the_most_popular_products(spark):
     assert set(tuples(computed.select(recommendations.PAIR))) == baseline
 
 
+def test_offers_are_the_true_top_ten_of_the_saved_model(spark, tmp_path):
+    data, (bought, _) = Dataset(spark, data_dir("sf0.01")), purchases(data_dir("sf0.01"))
+    sources = (data[name] for name in ("order_feed", "src_revendeur", "src_produit"))
+    history, _ = recommendations.split_purchases(*sources, date(2025, 11, 1))
+    recommendations.Recommender.fit(history).save(str(tmp_path / "model"))
+    model = recommendations.Recommender.load(spark, str(tmp_path / "model"))
+    products, profiles = zip(*tuples(model.profiles))
+    expected = []
+    for reseller, taste in tuples(model.tastes):
+        ranked = sorted(zip(-(np.array(profiles) * taste).cumsum(axis=1)[:, -1], products))
+        new = [product for _, product in ranked if product not in bought[reseller]]
+        expected += [(reseller, rank, product) for rank, product in enumerate(new[:10], start=1)]
+    assert tuples(model.recommend(history).drop("score")) == expected
+
+
 def test_recommendations_are_new_ranked_and_blind_to_the_future(spark, awkward_dir, past_dir):
     history, _ = purchases(awkward_dir)
     offers, past = (tuples(queries.product_recommendations(spark, d)) for d in (awkward_dir, past_dir))
@@ -100,7 +126,7 @@ def test_stockout_risk_ranks_the_products_that_ran_out_higher(spark):
     ran_out, lasted = (result.risk[result.ran_out == outcome].to_numpy() for outcome in (True, False))
     area = (np.sign(ran_out[:, None] - lasted).mean() + 1) / 2
     assert area >= 0.7 and result.risk.between(0, 1).all()
-    assert stockout.area_under_curve(scored) == pytest.approx(area, abs=0.005)
+    assert stockout.area_under_curve(scored) == pytest.approx(area)
 
 
 def test_stockout_risk_lists_true_outcomes_and_does_not_see_them(spark, awkward_dir, past_dir):
