@@ -3,8 +3,8 @@
 The budget of words is poured over the sources in proportion to their weights. A source that would
 exceed its maximum epochs is clamped there, and the excess goes to the others, until none is above.
 Every document is then repeated once per whole epoch of its source. For the fractional epoch, the
-source's documents are put in a seeded order and taken until the target is met, so a source misses
-its target by at most half a document.
+source's documents are put in a seeded order and taken as far as they fit; of the others, the one that
+best closes the gap is added. A source misses its target by at most half a document.
 
 The plan has one row per source and stays in Spark. A large source is summed in slices.
 """
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from stockflow.llm.tables import join_groups, stored
 from stockflow.llm.words import words
 from stockflow.operators.joins import join_null_safe
-from stockflow.operators.ordering import Span, number_rows, running_sum, running_totals
+from stockflow.operators.ordering import number_rows, running_sum, running_totals
 
 # Adds a column `weight` to a table that has one row per `source`.
 Weights = Callable[[DataFrame], DataFrame]
@@ -88,7 +88,7 @@ def _draw(recipe: Recipe) -> Column:
 
 
 def _copies() -> Column:
-    return F.expr("whole_epochs + if(draw <= last_draw, 1, 0)")
+    return F.expr("whole_epochs + if(draw <= last_draw OR draw = closing_draw, 1, 0)")
 
 
 def _sizes(docs: DataFrame, recipe: Recipe) -> DataFrame:
@@ -97,7 +97,7 @@ def _sizes(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _plan(sizes: DataFrame, recipe: Recipe) -> DataFrame:
-    """Each source's target, its whole epochs, and the last draw that its fractional epoch takes."""
+    """Each source's target, its whole epochs, and the draws that its fractional epoch takes."""
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("members"))
     sources = stored(recipe.weights(totals), "sources")
     limit = F.col("source_size") * float(recipe.max_epochs)
@@ -105,15 +105,24 @@ def _plan(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     targets = sources.withColumn(
         "target", F.when(F.col("weight") > 0, F.least(limit, level * F.col("weight"))).otherwise(0.0)
     ).withColumn("whole_epochs", F.expr("nvl(floor(try_divide(target, source_size)), 0)"))
+    targets = targets.withColumn("wanted", F.expr("target - whole_epochs * source_size"))
 
-    queued = running_totals(sizes.drop("doc_id"), ["source"], ["draw"], ahead=running_sum("size", Span.BEFORE))
-    cutoffs = (
+    queued = running_totals(sizes.drop("doc_id"), ["source"], ["draw"], so_far=running_sum("size"))
+    fitting = (
         join_groups(queued, targets, ["source"], "draw")
-        .where("ahead + size / 2 < target - whole_epochs * source_size")
+        .where("so_far <= wanted AND wanted > 0")
         .groupBy("source")
-        .agg(F.max("draw").alias("last_draw"))
+        .agg(F.max("draw").alias("last_draw"), F.max("so_far").alias("fitted"))
     )
-    return stored(join_null_safe(targets, cutoffs, ["source"], "left"), "mix-plan")
+    plan = stored(join_null_safe(targets, fitting, ["source"], "left"), "mix-plan")
+    closing = (
+        join_groups(sizes, plan, ["source"], "draw")
+        .withColumn("gap", F.expr("wanted - nvl(fitted, 0)"))
+        .where("(draw <= last_draw) IS NOT TRUE AND size < 2 * gap")
+        .groupBy("source")
+        .agg(F.expr("min_by(draw, (abs(size - gap), draw)) AS closing_draw"))
+    )
+    return stored(join_null_safe(plan, closing, ["source"], "left"), "mix-plan")
 
 
 def _water_level(sources: DataFrame, limit: Column, share: float) -> float:
