@@ -20,10 +20,11 @@ from itertools import chain, islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.llm.tables import broadcast_if_few, drawn, map_rows, stored
+from stockflow.llm.words import once, or_empty, words
 
 _SENTENCE = re.compile(r"(?=\S)(?:[^.!?\n]++|[.!?](?=\S))*+[.!?]?")
 _WORD = re.compile(r"\w+")
@@ -77,24 +78,38 @@ def _features(word: str) -> list[str]:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 30_000, max_features: int = 5_000, penalty: float = 0.15
+    docs: DataFrame, labels: DataFrame, max_rows: int = 30_000, max_features: int = 20_000, penalty: float = 0.15
 ) -> ToxicityModel:
     """Fit on a repeatable sample of at most ``max_rows`` of the ``labels`` (doc_id, toxic as 0 or 1).
 
     Only the text is an input. The ``max_features`` words and stems that lean most towards toxic
     documents may get a weight, each unit of which costs ``penalty``. Labels with a null id or value,
-    or without a document, are ignored; a repeated row counts again. Without labels, nothing is toxic.
+    or without a document, are ignored, and copies count once. Without labels, nothing is toxic.
     """
     usable = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
     sample = stored(usable.where(drawn(F.col("doc_id"), max_rows, usable.count())), "sampled-labels")
     sample = sample.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_rows)
     labelled = docs.select("doc_id", "text").join(broadcast_if_few(sample), "doc_id")
-    examples = stored(labelled.selectExpr("nvl(text, '') AS text", "toxic"), "examples")
+    examples = stored(_without_copies(labelled), "examples")
     features = _screen(examples, max_features)
     weights, bias, dilution = _fit_noisy_or(_bags(examples, features), len(features), penalty)
     return ToxicityModel({name: value for name, value in zip(features, weights.tolist()) if value}, bias, dilution)
 
 
+def _without_copies(labelled: DataFrame) -> DataFrame:
+    """One text of those that agree in their two lowest word pairs, as most near copies do.
+
+    Otherwise every word of a much-copied toxic text would look more telling than the real insults.
+    """
+
+    def lowest_pairs(own: Column) -> Column:
+        pairs = F.zip_with(own, F.slice(own, 2, F.size(own)), lambda first, second: F.xxhash64(first, second))
+        return F.slice(F.sort_array(F.array_distinct(pairs)), 1, 2)
+
+    groups = labelled.groupBy(F.xxhash64(once(words("text"), lowest_pairs)), "toxic")
+    return groups.agg(F.min(or_empty("text")).alias("text")).select("text", "toxic")
+
+
 def _screen(examples: DataFrame, max_features: int) -> list[str]:
     """The features that are far more common in toxic documents than in others, most telling first."""
 
