@@ -9,7 +9,13 @@ NAMES = {
     "apache": ("Apache License, Version 2.0", "Apache 2.0", "Apache License"),
     "bsd": ("BSD License", "BSD 2-Clause", "BSD 3-Clause"),
     "cc-by": ("CC BY 3.0", "CC BY 4.0", "Creative Commons Attribution 4.0", "Creative Commons Attribution License"),
-    "cc-by-nc": ("CC BY-NC 4.0", "CC BY-NC", "CC BY-NC-SA", "CC BY-NC-ND", "Creative Commons Attribution-NonCommercial"),
+    "cc-by-nc": (
+        "CC BY-NC 4.0",
+        "CC BY-NC",
+        "CC BY-NC-SA",
+        "CC BY-NC-ND",
+        "Creative Commons Attribution-NonCommercial",
+    ),
     "cc-by-nd": ("CC BY-ND 4.0", "CC BY-ND", "Creative Commons Attribution-NoDerivatives"),
     "cc-by-sa": ("CC BY-SA 4.0", "CC BY-SA", "Creative Commons Attribution-ShareAlike"),
     "gpl": ("GNU General Public License", "GNU GPL", "GPL 2.0", "GPL 3.0"),

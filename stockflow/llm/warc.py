@@ -8,7 +8,6 @@ Each task streams its pages into one file and gives it its name only when it is
 that is run again replaces its own file, so a lost executor neither loses nor doubles a record.
 """
 
-import re
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
@@ -64,7 +63,7 @@ def write_archives(
         raise FileExistsError(folder)
     folder, date = storage.qualified(spark, folder), _timestamp(captured_at)
     dictionary = dictionary or train_dictionary(pages, captured_at)
-    file_system, directory = _locate(folder)
+    file_system, directory = _locate(spark, folder)
     file_system.create_dir(directory)
 
     def write(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -114,11 +113,11 @@ def read_archives(spark: SparkSession, folder: str, with_payloads: bool = True)
     ``payload_bytes`` and ``payload_digest`` (base32 SHA-1) of the full payload, and ``payload``,
     which is null for a revisit. A response that does not match its digest raises.
     """
+    file_system, directory = _locate(spark, folder)
 
-    def read(paths: Iterator[tuple]) -> Iterator[tuple]:
-        for (path,) in paths:
-            file_system, file = _locate(path)
-            with file_system.open_input_file(file) as archive:
+    def read(names: Iterator[tuple]) -> Iterator[tuple]:
+        for (name,) in names:
+            with file_system.open_input_file(f"{directory}/{name}") as archive:
                 for record in read_records(archive):
                     if record.fields["warc-type"] in ("response", "revisit"):
                         *columns, payload = _page_row(record)
@@ -126,16 +125,16 @@ def read_archives(spark: SparkSession, folder: str, with_payloads: bool = True)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(folder)
     return map_rows(
-        files.select("path"),
+        files.select(F.substring_index("path", "/", -1)),
         read,
         "page_id long, url string, record_type string, refers_to long,"
         " payload_bytes long, payload_digest string, payload binary",
     )
 
 
-def fetch_record(path: str, offset: int) -> Record:
+def fetch_record(spark: SparkSession, path: str, offset: int) -> Record:
     """The record at a place that :func:`write_archives` returned, without reading those before it."""
-    file_system, file = _locate(path)
+    file_system, file = _locate(spark, path)
     with file_system.open_input_file(file) as archive:
         return next(read_records(archive, offset))
 
@@ -212,6 +211,5 @@ def _timestamp(moment: datetime | None) -> str:
     return (moment or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
 
-def _locate(path: str) -> tuple[FileSystem, str]:
-    """The Arrow file system and path for a qualified Hadoop path."""
-    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), ":/@"))
+def _locate(spark: SparkSession, path: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(storage.arrow_uri(spark, path))

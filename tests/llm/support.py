@@ -2,12 +2,16 @@
 
 import random
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockflow.statements import statement
+from tests.support import assert_same
+
 _DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()})
 _PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
 
@@ -58,6 +62,14 @@ def _table(spark: SparkSession, schema: pa.Schema, rows: Iterable[tuple]) -> Dat
     return table.coalesce(3).select("*", *extras)
 
 
+def assert_job_matches_its_sql(job: Callable, name: str, rows: DataFrame, folder: str) -> None:
+    """Run a job on a dataset whose table ``name`` holds the rows, and its statement on DuckDB."""
+    rows.write.parquet(f"{folder}/{name}.parquet")
+    with duckdb.connect() as connection:
+        connection.register(name, rows.toArrow())
+        assert_same(job(rows.sparkSession, folder), connection.sql(statement(job.__name__)).to_arrow_table())
+
+
 def by_id(rows: DataFrame) -> dict:
     return {row[0]: row for row in rows.collect()}
 

@@ -9,7 +9,7 @@ import pytest
 from stockflow.llm import jobs, near_duplicates
 from stockflow.llm.minmax import Likeness
 from stockflow.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
-from tests.llm.support import ODD_DOCUMENTS, documents, prose
+from tests.llm.support import ODD_DOCUMENTS, assert_job_matches_its_sql, documents, prose
 from tests.support import column, data_dir, tuples
 
 
@@ -54,9 +54,9 @@ def test_groups_equal_brute_force_however_small_the_blocks(spark, block_shingles
     assert tuples(found.drop("text_hash")) == brute_force(rows, jobs.CLOSE_COPIES)
 
 
-def test_the_job_equals_brute_force(spark):
-    rows = tuples(jobs.read_table(spark, data_dir("sf0.001"), "documents").select("doc_id", "text"))
-    assert tuples(jobs.near_duplicate_groups(spark, data_dir("sf0.001"))) == brute_force(rows, jobs.CLOSE_COPIES)
+def test_the_job_equals_its_sql(spark, tmp_path):
+    given = jobs.read_table(spark, data_dir("sf0.01"), "documents")
+    assert_job_matches_its_sql(jobs.near_duplicate_groups, "documents", given, str(tmp_path))
 
 
 def test_a_pair_exactly_at_the_threshold_is_linked():

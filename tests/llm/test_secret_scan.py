@@ -17,7 +17,8 @@ from tests.support import data_dir, tuples
 
 def der(tag, *parts):
     content = b"".join(parts)
-    return bytes([tag]) + (bytes([len(content)]) if len(content) < 128 else b"\x82" + len(content).to_bytes(2)) + content
+    length = bytes([len(content)]) if len(content) < 128 else b"\x82" + len(content).to_bytes(2)
+    return bytes([tag]) + length + content
 
 
 def integers(*values):

@@ -10,7 +10,7 @@ import zstandard
 
 from stockflow.llm import jobs, tables
 from stockflow.llm.warc import fetch_record, read_archives, write_archives
-from tests.llm.support import by_id, pages, prose
+from tests.llm.support import assert_job_matches_its_sql, by_id, pages, prose
 from tests.support import data_dir
 
 LONG = prose(0, 100_000)
@@ -64,7 +64,7 @@ def test_a_file_is_a_dictionary_frame_and_then_one_frame_per_record(spark, tmp_p
     record = zstandard.ZstdDecompressor(dictionary).decompress(data[entry.offset :][: entry.length])
     assert record.startswith(b"WARC/1.1\r\n") and record.endswith(rows[77][2].encode() + b"\r\n\r\n")
     assert entry.length < len(zstandard.compress(record)) / 3
-    assert fetch_record(entry.path, entry.offset).fields["page-id"] == "77"
+    assert fetch_record(spark, entry.path, entry.offset).fields["page-id"] == "77"
 
     file.write_bytes(data[:-3])
     with pytest.raises(Exception, match="ends inside a record"):
@@ -78,7 +78,7 @@ def test_no_pages_give_no_records_and_a_used_folder_is_refused(spark, tmp_path):
         write_archives(pages(spark, []), str(tmp_path / "out"))
 
 
-def test_the_job_reads_back_every_page(spark):
-    given = jobs.read_table(spark, data_dir("sf0.001"), "pages").collect()
-    found = by_id(jobs.archived_pages(spark, data_dir("sf0.001")))
-    assert {n: row[1:3] for n, row in found.items()} == {p.page_id: (len(p.html.encode()), digest(p.html)) for p in given}
+def test_the_job_reads_back_every_page(spark, tmp_path):
+    given = jobs.read_table(spark, data_dir("sf0.001"), "pages").where("page_id > 5")
+    odd = pages(spark, [page for page in ODD_PAGES if page[0]]).select(given.columns)
+    assert_job_matches_its_sql(jobs.archived_pages, "pages", given.union(odd), str(tmp_path))
