@@ -102,8 +102,8 @@ class Recommender:
         depths = ranking.groupBy("step").agg((F.max("place") + 1).alias("depth"))
         known = depths.agg(F.collect_list(F.struct("step", "depth"))).scalar()
         needed = F.expr(_step(f"try_divide(entry_score, {_length('taste')})")) + 1
-        depth = F.array_max(F.filter(known, lambda own: own.step <= F.col("needed"))["depth"])
-        reach = self.tastes.join(entry, "revendeur_id", "left").withColumn("needed", needed)
+        depth = F.array_max(F.filter("known", lambda own: own.step <= F.col("needed"))["depth"])
+        reach = self.tastes.join(entry, "revendeur_id", "left").withColumns({"needed": needed, "known": known})
         stretches = reach.select("revendeur_id", F.lit(0).alias("first_place"), depth.alias("depth"))
         return _best(self._scored(_new_products(history, ranking, stretches)), count)
 
