@@ -31,12 +31,18 @@ class Evidence:
     """What it takes to believe in a part of a template.
 
     A class must be on two pages and on ``host_share`` of its host's. Text is the template's only if
-    it is on ``text_pages`` pages. The article's slot has ``article_share`` of the varying text.
+    it is on ``text_pages`` pages. The article's slot has ``article_share`` of the varying text,
+    or ``declared_share`` if its tag says that it is the main content.
     """
 
     host_share: float = 0.1
     text_pages: int = 4
     article_share: float = 0.7
+    declared_share: float = 0.2
+
+    def is_article(self, kind: str, chars: float, page_chars: float) -> bool:
+        shares = {"container": self.article_share, "declared": self.declared_share}
+        return kind in shares and chars > 0 and chars >= shares[kind] * page_chars
 
 
 def extract_main_text(pages: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
@@ -53,9 +59,8 @@ def extract_main_text(pages: DataFrame, evidence: Evidence = Evidence()) -> Data
             tokens, slots = tokenize(html or ""), set(slots or ())
             elements = [token.element for token in tokens if token.kind == "start"]
             placed = [element for element in elements if element.role in slots]
-            least = evidence.article_share * elements[0].chars
-            holders = placed or [e for e in elements if e.may_hold_article and e.chars >= least > 0] or elements[:1]
-            yield page_id, url, _article(tokens, holders[-1], set(fixed or ())), bool(placed)
+            slot = max(placed or _own_slots(elements, evidence), key=lambda element: element.chars)
+            yield page_id, url, _article(tokens, slot, set(fixed or ())), bool(placed)
 
     hosted = pages.select("page_id", "url", "html", _host())
     templates = deduce_templates(pages, evidence)
@@ -96,7 +101,7 @@ def _outlines(pages: DataFrame) -> DataFrame:
                 element = token.element
                 if token.kind == "start":
                     parent = element.parent and element.parent.role
-                    facts[token.code] = "slot" if element.may_hold_article else "tag", parent
+                    facts[token.code] = element.kind, parent
                 # Text that shares its role with other text, like a paragraph's, cannot be the template's.
                 elif times[token.code] == times[element.role] and (token.kind, element.tag) != ("text", "h1"):
                     facts[token.code] = token.kind, element.role
@@ -190,10 +195,25 @@ def _nest(tokens: Sequence[dict], evidence: Evidence) -> tuple[list[int], list[i
     def holds_article(slot: dict) -> bool:
         fixed_nearby = sum(text["chars"] * min(slot["pages"] / text["pages"], 1) for text in fixed)
         varying = slot["chars"] - fixed_within[slot["code"]]
-        return varying > 0 and varying >= evidence.article_share * (slot["page_chars"] - fixed_nearby)
+        return evidence.is_article(slot["kind"], varying, slot["page_chars"] - fixed_nearby)
+
+    slots = [token for token in tokens if token["times"] == token["pages"] and holds_article(token)]
+    innermost = {slot["code"] for slot in slots}
+    for holder in slots:
+        while holder := by_code.get(holder["owner"]):
+            innermost.discard(holder["code"])
+    return sorted(innermost), [text["code"] for text in fixed]
 
-    single = (token for token in tokens if token["kind"] == "slot" and token["times"] == token["pages"])
-    return [slot["code"] for slot in single if holds_article(slot)], [text["code"] for text in fixed]
+
+def _own_slots(elements: Sequence[Element], evidence: Evidence) -> list[Element]:
+    """The slots that a template would have if this page were its host's only one."""
+    root, times = elements[0], Counter(element.role for element in elements)
+    slots = [e for e in elements if times[e.role] == 1 and evidence.is_article(e.kind, e.chars, root.chars)]
+    outer = set()
+    for holder in slots:
+        while (holder := holder.parent) and holder not in outer:
+            outer.add(holder)
+    return [slot for slot in slots if slot not in outer] or [root]
 
 
 def _article(tokens: Sequence[Token], slot: Element, fixed: set[int]) -> str:
@@ -201,9 +221,15 @@ def _article(tokens: Sequence[Token], slot: Element, fixed: set[int]) -> str:
     start, end = (n for n, token in enumerate(tokens) if token.element is slot and token.kind != "text")
 
     def content(part: Sequence[Token]) -> list[Token]:
-        return [token for token in part if token.text and not token.furniture and token.code not in fixed]
+        return [token for token in part if token.text and not _is_furniture(token) and token.code not in fixed]
 
     blocks = content(tokens[start:end])
     if blocks and all(block.element.tag != "h1" for block in blocks):
         blocks[:0] = [block for block in content(tokens[:start]) if block.element.tag == "h1" and block.chars][-1:]
     return "\n\n".join(block.text for block in blocks)
+
+
+def _is_furniture(block: Token) -> bool:
+    """Declared as such, or a cell or list item of nothing but links outside an article: a menu."""
+    element = block.element
+    return block.furniture or (not block.chars and not element.in_article and element.tag in ("div", "li", "td"))

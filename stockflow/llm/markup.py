@@ -63,8 +63,11 @@ class Element:
     chars: int = 0
 
     @property
-    def may_hold_article(self) -> bool:
-        return self.tag in _CONTAINERS and not self.in_article
+    def kind(self) -> str:
+        """``declared`` as the main content, a ``container`` that could hold it, or another ``tag``."""
+        if self.in_article or self.tag not in _CONTAINERS:
+            return "tag"
+        return "declared" if self.tag in ("article", "main") else "container"
 
 
 @dataclass(slots=True)
@@ -98,7 +101,7 @@ def tokenize(html: str) -> list[Token]:
         tag = match[2].lower()
         if match[1]:
             page.end(tag)
-        elif tag in _RAW_ENDS and not match[3].endswith("/"):
+        elif tag in _RAW_ENDS and not _closes_itself(match[3]):
             position = _RAW_ENDS[tag].search(html, position).start()
         else:
             page.start(tag, match[3])
@@ -126,7 +129,7 @@ class _Page:
             self._end_block()
             while (nearest := self._stack[-1].element.tag) == "p" or nearest in _IMPLIED_ENDS.get(tag, ()):
                 self.end(nearest)
-        if tag in _VOID or (attributes.endswith("/") and tag not in _BLOCKS):
+        if tag in _VOID or (_closes_itself(attributes) and tag not in _BLOCKS):
             self.add_text(" " if tag == "br" else "")
             return
         outer, (names, declared) = self._stack[-1], _read_attributes(attributes)
@@ -183,6 +186,11 @@ def _code(content: str, role: int) -> int:
     return xxhash.xxh3_64_intdigest(content.encode(), role) >> 1
 
 
+def _closes_itself(attributes: str) -> bool:
+    """Whether a tag ends in a slash that is no part of an unquoted value, as it is in ``href=/``."""
+    return attributes.endswith("/") and attributes[-2:-1] in " \t\r\n\"'"
+
+
 def _read_attributes(attributes: str) -> tuple[str, bool]:
     """The words that name an element, and whether they declare it furniture or it is hidden."""
     if not attributes:

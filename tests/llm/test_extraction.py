@@ -54,6 +54,8 @@ LONE_PAGES = {
        <p hidden>no<section id=comments><article><p>A very long reader comment, longer than all the rest.</p>
        </article></section></article><aside>More</aside>""": "Head\n\nBody link.",
     f"<div><h1>Head</h1><div class=text><p>{prose(1)}</div></div>": f"Head\n\n{prose(1)}",
+    f"<div class=x>{prose(3)}</div><article><p>{prose(4, 30)}</article>": prose(4, 30),
+    f"<ul><li><a href=/>Home</a></ul><section>{prose(5)}</section><section>End</section>": f"{prose(5)}\n\nEnd",
     "<div>" * 5000 + "<b>" * 5000 + "deep" + "</i>" * 5000: "deep",
     f"<article>{'<p>again</p>' * 20_000}<p>{prose(2, 50_000)}<a href='": "again\n\n" * 20_000 + prose(2, 50_000),
 }
