@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.llm.extraction import extract_main_text
+from stockflow.llm.fingerprints import fingerprint_texts
 from stockflow.llm.licenses import fit_license_model, scan_licenses
 from stockflow.llm.minmax import Likeness
 from stockflow.llm.mixing import Recipe, allot_repeats, cyclic_weights
@@ -113,3 +114,22 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each page."""
     texts = extract_main_text(read_table(spark, folder, "pages"))
     return texts.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "by_template")
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """A fingerprint of each document, by which later versions of it can be recognised."""
+    return fingerprint_texts(read_table(spark, folder, "documents"))
+
+
+JOBS = (
+    archived_pages,
+    page_texts,
+    quality_verdicts,
+    toxicity_scores,
+    document_licenses,
+    secret_findings,
+    document_fingerprints,
+    near_duplicate_groups,
+    source_mix,
+    packed_pieces,
+)
