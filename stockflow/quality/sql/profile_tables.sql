@@ -16,5 +16,5 @@ SELECT table_name, ordinal_position AS column_no, column_name,
        count(record) AS row_count, count(record) - count(record ->> column_name) AS null_count,
        count(DISTINCT record ->> column_name) AS distinct_count
 FROM information_schema.columns c LEFT JOIN records USING (table_name)
-WHERE regexp_matches(table_name, '^(src_|wh_|order_feed$)')
+WHERE regexp_matches(table_name, '^(src_|wh_|order_feed$)') AND table_name NOT IN ('wh_regions', 'wh_revendeurs')
 GROUP BY table_name, ordinal_position, column_name, c.data_type

@@ -26,5 +26,5 @@ SELECT c.table_name, c.column_name, count(t.table_name) AS row_count, count(term
        coalesce(sum(term), 0)::DECIMAL(38,2) AS control_total
 FROM information_schema.columns c
 LEFT JOIN terms t ON t.table_name = c.table_name AND t.column_name = c.column_name
-WHERE starts_with(c.table_name, 'wh_')
+WHERE starts_with(c.table_name, 'wh_') AND c.table_name NOT IN ('wh_regions', 'wh_revendeurs')
 GROUP BY ALL
