@@ -106,9 +106,9 @@ class Tables:
     def _divide(self, paths: Sequence[str]) -> Iterator[tuple[str, str | None]]:
         """The paths' folders with the month that each holds, which is None for an undivided one."""
         for path, located in zip(paths, self._locate(paths)):
-            folders = [path, *(f"{path}/{name}" for name in storage.list_names(self.spark, located))]
-            months = [(folder, folder.rpartition("=")[2]) for folder in folders if f"/{_MONTH}=" in folder]
-            yield from months[:1] if f"/{_MONTH}=" in path else months or [(path, None)]
+            inside = [name for name in storage.list_names(self.spark, located) if name.startswith(f"{_MONTH}=")]
+            for folder in [f"{path}/{name}" for name in inside] or [path]:
+                yield folder, folder.partition(f"/{_MONTH}=")[2] or None
 
     def _scan(self, columns: Columns, paths: Sequence[str]) -> DataFrame:
         if not paths:

@@ -12,6 +12,7 @@ from stockflow.plans.steps import new_orders
 from stockflow.reports import stock
 from stockflow.sales.queries import top_products_by_region
 from stockflow.schema import LINES, MOVEMENTS, ORDER_FEED, ORDERS
+from stockflow.session import adopt
 from stockflow.storage import checkpoint, scratch_folder
 from stockflow.streaming.runner import read_stream, run_stream
 from stockflow.transforms.orders import BY_TIME, feed_lines
@@ -111,5 +112,13 @@ def test_micro_batches_are_processed_adaptively(spark, awkward_dir, warehouse, f
     assert "AdaptiveSparkPlan" in plans[0]
 
 
+def test_a_session_made_elsewhere_splits_hot_keys_unless_it_chose_not_to(spark):
+    other, setting = spark.newSession(), "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    other.conf.unset(setting)
+    assert adopt(other).conf.get(setting) == "true"
+    other.conf.set(setting, "false")
+    assert adopt(other).conf.get(setting) == "false"
+
+
 def test_scratch_data_goes_to_the_configured_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch_folder(spark, "anything")
