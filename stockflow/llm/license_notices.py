@@ -85,16 +85,16 @@ OTHER_NAMES = (
 
 # Prose that uses the words of notices without being one.
 LOOKALIKES = (
-    "She renewed her driving license at the public office.",
+    "They renewed a driving license at the public office.",
     "The general public may use the park free of charge.",
-    "He studied at MIT and now works on free software.",
+    "They studied at MIT and now work on free software.",
     "The Apache helicopter was released from the hangar.",
     "All seats are reserved under the name of the authors.",
     "Version 2.0 was released with the source code and a list of changes.",
     "Human rights were granted to any person under the terms of the treaty.",
     "Send a copy of this file by mail, with the team in CC.",
     "The commons are a creative place to work.",
-    "The licensed driver asked for permission to modify the route.",
+    "The licensed pilot asked for permission to modify the route.",
     "GNU and BSD tools are distributed with the system.",
     "This work is made available in the public library.",
 )

@@ -140,15 +140,14 @@ def measure_texts(docs: DataFrame) -> DataFrame:
         "n_non_letters": characters(r"[^\p{L}\s\p{M}]"),
         "n_letterless_words": F.regexp_count(F.concat(F.lit(" "), text), F.lit(r"\s[^\p{L}\s]++(?!\S)")),
     }
-    return docs.select(
+    split = docs.select(
         "doc_id",
         F.xxhash64(text).alias("text_hash"),
         or_empty(text).alias("text"),
         words(text).alias("words"),
         F.filter(F.split(or_empty(text), "\n"), lambda line: line.rlike(r"\S")).alias("lines"),
-    ).withColumn("codes", hashes(F.col("words"))).select(
-        "doc_id", "text_hash", *(count.cast("long").alias(name) for name, count in counts.items())
-    )
+    ).withColumn("codes", hashes(F.col("words")))
+    return split.select("doc_id", "text_hash", *(count.cast("long").alias(name) for name, count in counts.items()))
 
 
 def _repeated_words(codes: Column) -> Column:
