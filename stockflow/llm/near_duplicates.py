@@ -80,7 +80,7 @@ def _sketch(docs: DataFrame, likeness: Likeness) -> DataFrame:
 def _mark_copies(sketches: DataFrame) -> DataFrame:
     """Add ``original``, the lowest id that has the same set of shingles."""
     groups = sketches.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("members"))
-    marked = join_salted(sketches, stored(groups.where("members > 1"), "copies"), ["digest"], "doc_id")
+    marked = join_groups(sketches, stored(groups.where("members > 1"), "copies"), ["digest"], "doc_id")
     return marked.withColumn("original", F.coalesce("original", "doc_id"))
 
 
@@ -90,7 +90,7 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
     entries = sketches.select(F.explode("buckets").alias("bucket"), "doc_id", weight.alias("weight"))
     buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("anchor"), F.count("*").alias("members"))
     shared = stored(buckets.where("members > 1"), "buckets")
-    return stored(join_salted(entries, shared, ["bucket"], "doc_id", "inner"), "bucket-members")
+    return stored(join_groups(entries, shared, ["bucket"], "doc_id").where("anchor IS NOT NULL"), "members")
 
 
 class _Candidates:

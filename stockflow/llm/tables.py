@@ -55,7 +55,7 @@ def join_salted(
 def join_groups(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], spread_by: str, cells: Column | None = None
 ) -> DataFrame:
-    """A left :func:`join_salted` for rows that hold texts: they stay put if the groups are few.
+    """A left :func:`join_salted` for rows that are wide or many: they stay put if the groups are few.
 
     ``cells`` is the number of array elements in a row of ``groups``, if it has any.
     """
