@@ -36,6 +36,12 @@ _COUNTED_AT_ONCE = 2000
 _STEPS = 800
 _STEP_SIZE = 0.2
 
+# Each step hides this share of a toxic document's sentences from the weights. Otherwise one known
+# insult would explain the label, and the others beside it would never be learned.
+_DROPOUT = 0.6
+# Hidden insults keep up to this much hazard, so that the harmless words left are not blamed instead.
+_HIDDEN_HAZARD = 0.3
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -159,19 +165,27 @@ def _fit_noisy_or(bags: pa.Table, feature_count: int, penalty: float) -> tuple[n
     holder, feature = pc.list_parent_indices(marked.flatten()).to_numpy(), marked.flatten().flatten().to_numpy()
     # The unmarked sentences of a document all score alike, so one instance stands for them.
     doc = np.concatenate([marked_doc, np.arange(len(bags))])
-    copies = np.concatenate([np.ones(len(marked_doc)), sentences - np.bincount(marked_doc, minlength=len(bags))])
+    counts = np.concatenate([np.ones(len(marked_doc)), sentences - np.bincount(marked_doc, minlength=len(bags))])
     log_size = np.log(sentences)[doc]
 
+    def slopes(odds: np.ndarray, copies: np.ndarray) -> np.ndarray:
+        """How the loss changes with each instance's log-odds, when so many copies of it are shown."""
+        each = np.logaddexp(0, odds)
+        hidden = np.minimum(np.bincount(doc, (counts - copies) * each, len(bags)), 1)
+        hazard = np.bincount(doc, copies * each, len(bags)) + _HIDDEN_HAZARD * hidden
+        by_hazard = np.where(toxic, -1 / np.expm1(np.clip(hazard, 1e-12, 50)), 1.0)
+        return by_hazard[doc] * copies * _sigmoid(odds)
+
     values = np.append(np.zeros(feature_count), [-4.0, -1.0])
     lowest = np.append(np.zeros(feature_count), [-np.inf, -1.0])
     highest = np.append(np.full(feature_count, np.inf), [0.0, 0.0])
     mean, spread = np.zeros_like(values), np.zeros_like(values)
+    dice = np.random.default_rng(0)
     for step in range(1, _STEPS + 1):
         odds = values[-2] + values[-1] * log_size + np.bincount(holder, values[feature], len(doc))
-        hazard = np.bincount(doc, copies * np.logaddexp(0, odds), len(bags))
-        by_hazard = np.where(toxic, -1 / np.expm1(np.clip(hazard, 1e-12, 50)), 1.0)
-        by_odds = by_hazard[doc] * copies * _sigmoid(odds)
-        by_weight = np.bincount(feature, by_odds[holder], feature_count) + penalty
+        shown = np.where(toxic[doc] & (dice.random(len(doc)) < _DROPOUT), 0, counts)
+        by_weight = np.bincount(feature, slopes(odds, shown)[holder], feature_count) + penalty
+        by_odds = slopes(odds, counts)
         gradient = np.append(by_weight, [by_odds.sum(), (by_odds * log_size).sum()])
         mean += 0.1 * (gradient - mean)
         spread += 0.05 * (gradient**2 - spread)
@@ -181,7 +195,7 @@ def _fit_noisy_or(bags: pa.Table, feature_count: int, penalty: float) -> tuple[n
 
 
 def _sigmoid(odds: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -odds))
+    return 1 / (1 + np.exp(-np.maximum(odds, -700)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, sentence_threshold: float = 0.5) -> DataFrame:
