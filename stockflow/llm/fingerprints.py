@@ -1,8 +1,8 @@
 """Document fingerprints by consistent weighted sampling (Ioffe, 2010).
 
 A text is a bag of lower-cased words, each weighted by its count. For every sample, each word draws
-two gamma variates and a uniform one from its hash. They round its weight down to a random level
-and give it a random cost; the cheapest word and its level are the sample. Two texts agree on a
+two gamma variates from its hash. One rounds its weight down to a random level, and both give it a
+cost; the cheapest word and its level, known by that cost, are the sample. Two texts agree on a
 sample with a probability equal to their generalised Jaccard similarity: the sum over all words of
 the smaller count, divided by the sum of the larger.
 
@@ -24,6 +24,9 @@ _SAMPLE_MASK = 16**_SAMPLE_DIGITS - 1
 # once in a billion samples. Words that are sure to cost more need no logarithms.
 _HIGHEST_COST = 21.0
 
+# How the bits of one hash are shared among four uniform variates, as (offset, width).
+_DRAWS = ((0, 22), (22, 16), (38, 13), (51, 13))
+
 
 def fingerprint_texts(
     docs: DataFrame, keys: Sequence[str] = ("doc_id",), samples: int = 64, seed: int = 0
@@ -42,13 +45,18 @@ def fingerprint_texts(
     terms = bags.withColumn("total", F.size("codes")).select(
         *names, "text_hash", "total", F.inline_outer(once(F.col("codes"), _counted))
     )
-    cheapest = [F.min(_bid(sample, seed)).alias(f"bid_{sample}") for sample in range(samples)]
-    sampled = terms.withColumn("reach", _HIGHEST_COST * F.try_divide("weight", "total"))
-    sampled = sampled.groupBy(*names, "text_hash").agg(*cheapest)
-    digits = F.transform(
-        F.array(*(f"bid_{sample}" for sample in range(samples))),
-        lambda bid: F.lpad(F.hex(F.coalesce(bid, F.lit(0)).bitwiseAND(_SAMPLE_MASK)), _SAMPLE_DIGITS, "0"),
+    costs = {f"cost_{sample}": _cost((seed << 32) + sample) for sample in range(samples)}
+    sampled = (
+        terms.withColumn("reach", F.try_divide(F.lit(_HIGHEST_COST), "total"))
+        .groupBy(*names, "text_hash")
+        .agg(*(F.min(cost).alias(name) for name, cost in costs.items()))
     )
+
+    def spelled(cost: Column) -> Column:
+        code = F.when(cost.isNull(), 0).otherwise(F.xxhash64(cost).bitwiseAND(_SAMPLE_MASK))
+        return F.lpad(F.hex(code), _SAMPLE_DIGITS, "0")
+
+    digits = F.transform(F.array(*costs), spelled)
     return sampled.select(
         *(F.col(name).alias(key) for key, name in zip(keys, names)),
         F.lower(F.array_join(digits, "")).alias("fingerprint"),
@@ -75,18 +83,22 @@ def _counted(codes: Column) -> Column:
     return once(F.filter(places, lambda n: ~F.get(codes, n).eqNullSafe(F.get(codes, n - 1))), runs)
 
 
-def _bid(sample: int, seed: int) -> Column:
-    """A term's cost in the high bits, so that the least bid wins, and its term and level below them."""
-
-    def uniform(draw: int) -> str:
-        bits = f"xxhash64(term, {(seed << 32) + 2 * sample + draw // 4}L)"
-        return f"(((shiftright({bits}, {16 * (draw % 4)}) & 65535) + 0.5D) * {2**-16}D)"
+def _cost(salt: int) -> Column:
+    """A term's cost in one sample, or null if that is sure to be out of ``reach``.
 
-    # The negative logarithm of a product of two uniform variates is Gamma(2, 1).
-    step_draw, price_draw = f"({uniform(0)} * {uniform(1)})", f"({uniform(2)} * {uniform(3)})"
-    step, price, phase = f"(-ln({step_draw}))", f"(-ln({price_draw}))", uniform(4)
-    level = f"if(weight = 1, 0L, floor(ln(weight) / {step} + {phase}))"
-    log_cost = f"(ln({price}) - {step} * ({level} - {phase} + 1))"
-    bid = f"shiftleft(floor({log_cost} * {2**30}D), {4 * _SAMPLE_DIGITS}) | ((term ^ {level}) & {_SAMPLE_MASK})"
-    # The cost times the weight is at least this product.
-    return F.expr(f"if((1 - {price_draw}) * {step_draw} <= reach, {bid}, NULL)")
+    The negative logarithm of a product of two uniform variates is Gamma(2, 1), and either one's
+    share of it is uniform. So ``above`` and ``below`` give both the gamma step between the levels of
+    the logarithm of the weight, and their phase. The cost is a gamma price over the next level.
+    """
+    bits = f"xxhash64(term, {salt}L)"
+    above, below, *priced = (
+        f"(((shiftright({bits}, {offset}) & {2**width - 1}) + 0.5D) * {2**-width}D)" for offset, width in _DRAWS
+    )
+    step, price = f"({above} * {below})", f"({' * '.join(priced)})"
+    level = f"floor(log({step}, {below} / weight))"
+    # The conditions are lower bounds of the cost. Most words occur once, and so are on level 0.
+    return F.expr(
+        f"""if(weight * {above} < 1,
+               if((1 - {price}) * {above} <= reach, -ln({price}) * {above}, NULL),
+               if((1 - {price}) * {step} <= reach * weight, -ln({price}) * {above} * pow({step}, {level}), NULL))"""
+    )
