@@ -1,9 +1,11 @@
 """Turning documents into pieces of token ids that fit a training window."""
 
 import json
+import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +16,10 @@ from tokenizers import Tokenizer
 from stockflow.llm.tables import map_rows
 
 # How a byte-level tokenizer cuts a text before it merges bytes.
-_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
+
+# It also cuts before the last character of a gap. Doing that first spares the pattern a slow look-ahead.
+_GAP = re.compile(r"[^\S\x1c-\x1f][^\S\x1c-\x1f]+")
 
 # The bytes that a byte-level vocabulary spells as themselves; the others follow from U+0100 on.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -52,9 +57,11 @@ class Vocabulary:
         )
 
         def encode(text: str) -> np.ndarray:
-            if by_rank and not _has_long_run(text):
-                return by_rank.encode_to_numpy(text, disallowed_special=())
-            return np.array(tokenizer().encode(text, add_special_tokens=False).ids, np.uint32)
+            if not by_rank or _has_long_run(text):
+                return np.array(tokenizer().encode(text, add_special_tokens=False).ids, np.uint32)
+            cuts = [gap.end() - 1 for gap in _GAP.finditer(text) if gap.end() < len(text)]
+            parts = (text[start:end] for start, end in pairwise([0, *cuts, len(text)]))
+            return np.concatenate([by_rank.encode_to_numpy(part, disallowed_special=()) for part in parts])
 
         return encode
 
