@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.operators.joins import join_summary
+from stockflow.operators.joins import broadcast_if_small, join_summary
 from stockflow.schema import TableSpec
 from stockflow.session import together
 from stockflow.sources.csv_files import CsvFiles
@@ -39,11 +39,10 @@ def watch_landing_folder(uploads: Uploads, warehouse: Warehouse, watch: str | No
 
 def _stage_batch(tables: Transaction, uploads: DataFrame, csv: CsvFiles) -> None:
     files = checkpoint(csv.files.select("file_id", "header", "digest", "record_count"))
-    firsts = (
-        files.groupBy("digest")
-        .agg(F.min("file_id").alias("first_id"))
-        .join(tables.read(FILE_LOG).select("digest").distinct(), "digest", "left_anti")
-    )
+    firsts = files.groupBy("digest").agg(F.min("file_id").alias("first_id"))
+    # The log is not shuffled: its digests are scanned for those of the batch.
+    logged = tables.read(FILE_LOG).join(broadcast_if_small(firsts, files.count()), "digest", "left_semi")
+    firsts = firsts.join(logged.select("digest").distinct(), "digest", "left_anti")
     outcome = (
         F.when(F.expr("NOT (first_id <=> file_id)"), "duplicate")
         .when(F.size(F.array_except(F.lit(list(REQUIRED_COLUMNS)), "header")) > 0, "refused")
