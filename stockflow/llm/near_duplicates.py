@@ -9,6 +9,9 @@
 4. A crowd of near copies would need a tile for every two of its blocks. So crowds are first linked
    within two independent dealings, which is linear work. Blocks of one large component, a *core*,
    need not meet again. All other candidates still do, so no link is lost.
+5. A crowd that does not merge, such as pages around one long notice, shares its buckets through
+   common shingles alone. Those buckets are divided by their members' rarest shingles, of which
+   linked texts provably share one (prefix filtering; Xiao et al., 2008).
 """
 
 from collections.abc import Iterator
@@ -16,7 +19,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.llm.minmax import Likeness
@@ -29,6 +32,9 @@ BLOCK_SHINGLES = 1_000_000
 # A document weighs at least this many shingles, which also bounds the documents in a block.
 _LEAST_WEIGHT = 4_000
 
+# Up to this many blocks outside a crowd's largest component, tiles cost less than counting shingles.
+_TILED_BLOCKS = 8
+
 
 def find_near_duplicates(
     docs: DataFrame, likeness: Likeness = Likeness(), block_shingles: int = BLOCK_SHINGLES
@@ -42,7 +48,7 @@ def find_near_duplicates(
     """
     sketches = stored(_sketch(docs, likeness), "sketches")
     marked = _mark_copies(sketches.where("n_shingles > 0 AND doc_id IS NOT NULL"))
-    members = _shared_buckets(marked.where("doc_id = original"))
+    members = _shared_buckets(marked.where("doc_id = original").withColumn("bucket", F.explode("buckets")))
     near_links = _Candidates(docs, members, likeness, block_shingles).links()
     links = marked.where("doc_id != original").select("doc_id", "original").union(near_links)
     labelled = label_components(sketches.select("doc_id", "text_hash", "n_shingles"), links, "component_id")
@@ -84,13 +90,46 @@ def _mark_copies(sketches: DataFrame) -> DataFrame:
     return marked.withColumn("original", F.coalesce("original", "doc_id"))
 
 
-def _shared_buckets(sketches: DataFrame) -> DataFrame:
-    """The members of every bucket that has several, each with the bucket's lowest id as ``anchor``."""
-    weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))
-    entries = sketches.select(F.explode("buckets").alias("bucket"), "doc_id", weight.alias("weight"))
-    buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("anchor"), F.count("*").alias("members"))
-    shared = stored(buckets.where("members > 1"), "buckets")
-    return stored(join_groups(entries, shared, ["bucket"], "doc_id").where("anchor IS NOT NULL"), "members")
+def _shared_buckets(entries: DataFrame, required: str = "true") -> DataFrame:
+    """The members of every bucket that has several, each with the bucket's lowest id as ``anchor``.
+
+    ``required`` is a condition that at least one of a bucket's entries must meet.
+    """
+    buckets = entries.groupBy("bucket").agg(
+        F.min("doc_id").alias("anchor"), F.count("*").alias("members"), F.bool_or(F.expr(required)).alias("met")
+    )
+    shared = stored(buckets.where("members > 1 AND met").drop("met"), "buckets")
+    weighed = entries.select("bucket", "doc_id", F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight"))
+    return stored(join_groups(weighed, shared, ["bucket"], "doc_id").where("anchor IS NOT NULL"), "members")
+
+
+def rare_shingle_buckets(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Buckets of ``texts`` (doc_id, text as bytes) such that any two linked texts share one.
+
+    If a shingle is the rarest that two texts share, they share at most its ``reach``: the number of
+    either text's shingles from the commonest down to that one. So only a shingle with a long reach
+    is a bucket, and in the smaller text it must suffice for a link between two texts of that size.
+    """
+
+    def shingle(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for doc_id, text_hash, text in rows:
+            yield doc_id, text_hash, likeness.shingles(text).view("int64")
+
+    versions = texts.distinct().selectExpr("doc_id", "xxhash64(text)", "text")
+    sets = stored(map_rows(versions, shingle, "doc_id long, text_hash long, shingles array<long>"), "shingles")
+    entries = sets.selectExpr("doc_id", "text_hash", "bigint(size(shingles)) AS n_shingles", "shingles")
+    entries = entries.withColumn("bucket", F.explode("shingles")).drop("shingles")
+    counts = entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+    counts = stored(counts.withColumn("holders", F.col("members")), "shingle-counts")
+    commonest_first = Window.partitionBy("doc_id", "text_hash").orderBy(F.desc("holders"), "bucket")
+    rare = (
+        join_groups(entries, counts, ["bucket"], "doc_id")
+        .where("holders IS NOT NULL")
+        .withColumn("reach", F.row_number().over(commonest_first).cast("long"))
+        .where(f"100 * reach >= {likeness.percent} * n_shingles")
+    )
+    suits_smaller = f"100 * reach >= {likeness.percent} * (2 * n_shingles - reach)"
+    return _shared_buckets(stored(rare, "rare-shingles"), suits_smaller)
 
 
 class _Candidates:
@@ -110,7 +149,12 @@ class _Candidates:
             return self._confirm(self._seats(nodes))
         dealings = F.explode(F.array(_block(dealing=1), _block(dealing=2)))
         early = self._confirm(crowds.select("doc_id", dealings.alias("tile")))
-        return early.union(self._confirm(self._seats(self._set_cores_apart(early))))
+        labelled = stored(label_components(self._nodes, early, "core"), "cores")
+        unmerged = self._unmerged_crowds(labelled)
+        if not unmerged.isEmpty():
+            self._members = self._divide_buckets(join_groups(labelled, unmerged, ["home"], "doc_id"))
+            labelled = stored(self._homes(self._members).join(labelled.select("doc_id", "core"), "doc_id"), "cores")
+        return early.union(self._confirm(self._seats(self._set_cores_apart(labelled))))
 
     @staticmethod
     def _homes(members: DataFrame) -> DataFrame:
@@ -131,9 +175,24 @@ class _Candidates:
         large = stored(sizes.where("blocks > 1"), "crowds")
         return join_groups(nodes, large, [group], "doc_id").fillna({"blocks": 1})
 
-    def _set_cores_apart(self, links: DataFrame) -> DataFrame:
+    def _unmerged_crowds(self, labelled: DataFrame) -> DataFrame:
+        """The homes that have many blocks outside their largest component, marked as ``unmerged``."""
+        parts = labelled.groupBy("home", "core").agg(F.sum("weight").alias("weight"), F.count("*").alias("members"))
+        unmerged = F.sum("weight") - F.max("weight") > _TILED_BLOCKS * self._block_shingles
+        homes = parts.groupBy("home").agg(unmerged.alias("unmerged"), F.sum("members").alias("members"))
+        return stored(homes.where("unmerged"), "unmerged-crowds")
+
+    def _divide_buckets(self, nodes: DataFrame) -> DataFrame:
+        """The members, after replacing each bucket that has an ``unmerged`` node by finer ones."""
+        flagged = self._members.join(nodes.select("doc_id", "unmerged"), "doc_id")
+        buckets = flagged.groupBy("bucket").agg(F.bool_or("unmerged").alias("divided"), F.count("*").alias("members"))
+        members = join_groups(self._members, stored(buckets.where("divided"), "buckets"), ["bucket"], "doc_id")
+        texts = self._texts.join(members.where("divided").select("doc_id").distinct(), "doc_id", "left_semi")
+        finer = rare_shingle_buckets(texts, self._likeness)
+        return stored(members.where("divided IS NULL").drop("divided").unionByName(finer), "members")
+
+    def _set_cores_apart(self, labelled: DataFrame) -> DataFrame:
         """Give each component that outgrows a block its own blocks, and deal the other nodes anew."""
-        labelled = stored(label_components(self._nodes, links, "core"), "cores")
         sized = self._count_blocks(labelled, "core")
         cores = sized.where("blocks > 1").withColumn("home", F.col("core"))
         others = self._count_blocks(sized.where("blocks = 1").drop("blocks", "core"), "home")

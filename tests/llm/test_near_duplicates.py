@@ -1,27 +1,34 @@
 """Near-duplicate groups equal those that comparing every pair gives."""
 
 import random
+from collections import defaultdict
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from stockflow.llm import jobs, near_duplicates
 from stockflow.llm.minmax import Likeness
-from stockflow.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from stockflow.llm.near_duplicates import drop_near_duplicates, find_near_duplicates, rare_shingle_buckets
 from tests.llm.support import ODD_DOCUMENTS, assert_job_matches_its_sql, documents, prose
 from tests.support import column, data_dir, tuples
 
 
-def brute_force(rows, likeness):
-    def shingles(text):
-        words, width = (text or "").encode().lower().split(), likeness.shingle_words
-        return {tuple(words[n : n + width]) for n in range(max(len(words) - width + 1, 1)) if words}
+def shingles(text, likeness):
+    words, width = (text or "").encode().lower().split(), likeness.shingle_words
+    return {tuple(words[n : n + width]) for n in range(max(len(words) - width + 1, 1)) if words}
+
+
+def linked(own, other, likeness):
+    return 100 * len(own & other) >= likeness.percent * len(own | other) > 0
 
-    sets = {doc_id: shingles(text) for doc_id, text in rows}
+
+def brute_force(rows, likeness):
+    sets = {doc_id: shingles(text, likeness) for doc_id, text in rows}
     lowest = {doc_id: doc_id for doc_id in sets}
     for a, b in combinations(sets, 2):
-        if lowest[a] != lowest[b] and 100 * len(sets[a] & sets[b]) >= likeness.percent * len(sets[a] | sets[b]) > 0:
+        if lowest[a] != lowest[b] and linked(sets[a], sets[b], likeness):
             low, high = sorted((lowest[a], lowest[b]))
             lowest = {doc_id: low if label == high else label for doc_id, label in lowest.items()}
     return [(doc_id, len(sets[doc_id]), lowest[doc_id], lowest[doc_id] == doc_id) for doc_id in sorted(sets)]
@@ -54,6 +61,34 @@ def test_groups_equal_brute_force_however_small_the_blocks(spark, block_shingles
     assert tuples(found.drop("text_hash")) == brute_force(rows, jobs.CLOSE_COPIES)
 
 
+def test_a_crowd_around_one_notice_is_divided_and_loses_no_link(spark, monkeypatch):
+    dice, notice = random.Random(2), prose(4, 120)
+    texts = [f"{notice} {prose(n, 25)}" for n in range(100, 300)]
+    texts += [edited(text, dice.randint(2, 6), dice) for text in texts[:60]]
+    texts += [edited(texts[0], 1, dice) for _ in range(40)]
+    texts += [notice, f"{notice} {prose(5, 20)}", prose(6), prose(6, 59)]
+    dice.shuffle(texts)
+    rows, divide = list(enumerate(texts)), Mock(wraps=rare_shingle_buckets)
+    monkeypatch.setattr(near_duplicates, "rare_shingle_buckets", divide)
+    found = find_near_duplicates(documents(spark, rows), jobs.CLOSE_COPIES, block_shingles=60_000)
+    assert tuples(found.drop("text_hash")) == brute_force(rows, jobs.CLOSE_COPIES)
+    assert divide.called
+
+
+def test_linked_texts_share_a_rare_shingle_and_texts_with_only_a_notice_in_common_do_not(spark):
+    dice, likeness = random.Random(3), Likeness(shingle_words=1, percent=75)
+    rows = [(n, " ".join(dice.sample("abcdefghijklmn", dice.randint(1, 12)))) for n in range(300)]
+    rows += [rows[0], rows[0], (1, "p q r"), (300, "p q r s"), (301, "t u v w x y 1"), (302, "t u v w x y 2")]
+    rows += [(n, f"{prose(7, 14)} a{n} b{n} c{n}") for n in range(400, 420)]
+    buckets = defaultdict(set)
+    for row in rare_shingle_buckets(documents(spark, rows).selectExpr("doc_id", "binary(text)"), likeness).collect():
+        buckets[row.doc_id].add(row.bucket)
+    sets = [(doc_id, shingles(text, likeness)) for doc_id, text in rows]
+    links = {(a, b) for (a, own), (b, other) in combinations(sets, 2) if a != b and linked(own, other, likeness)}
+    assert {(1, 300), (301, 302)} < links and all(buckets[a] & buckets[b] for a, b in links)
+    assert max(buckets) < 400
+
+
 def test_the_job_equals_its_sql(spark, tmp_path):
     given = jobs.read_table(spark, data_dir("sf0.01"), "documents")
     assert_job_matches_its_sql(jobs.near_duplicate_groups, "documents", given, str(tmp_path))
