@@ -36,6 +36,7 @@ TABLES = {
     "src_production": [(1, 1, 12, "2025-01-01"), (2, 1, -2, "2025-01-02"), (3, 2, 7, "2025-01-01")],
     "order_feed": [(n, *row) for n, row in enumerate(FEED, 1)],
     "wh_produits": [(1, "Cable", "2.50"), (2, "Plug", None)],
+    "wh_productions": [(1, 1, 30, "2024-01-01"), (2, 1, -1, "2024-01-25"), (3, 2, 5, "2024-02-01")],
     "wh_commandes": [
         (1, "A", "2025-01-05", 1),
         (2, "B", "2025-03-01", 1),
@@ -56,6 +57,7 @@ EXPECTED = {
         | 5 2 2024-05-31 -2 -2 RUPTURE""",
     "stock_month_end": """1 2024-01-01 0 11 -13 -2 -5.00 | 1 2024-05-01 -2 20 0 18 45.00
         | 2 2024-01-01 0 0 0 0 - | 2 2024-05-01 0 0 -2 -2 -""",
+    "stock_turnover": "1 152 51 13 4.724 2.752 | 2 1 0 2 0.0 -",
     "stockout_periods": "1 2024-01-21 2024-05-01 101 -3 | 2 2024-05-31 - - -2",
     "stock_at_order": """1 1 2025-01-05 18 2024-05-01 True | 2 2 2025-01-05 -2 - False
         | 3 1 2025-03-01 18 2024-05-01 True | 4 1 2024-01-25 -3 2024-01-01 -""",
@@ -84,6 +86,7 @@ EXPECTED = {
         | 3 2 0 -2 -2 no_line""",
     "reconcile_feed": """A 2025-01-05 1 2 2 same | B 2025-03-01 2 2 1 changed | C 2025-03-02 3 2 0 no_lines
         | D 2025-01-20 - 1 0 new | D 2025-01-20 09:00:00 - 1 0 new""",
+    "reconcile_stock": "1 16 18 0 0 2 | 2 3 -2 -5 0 0",
 }
 
 # Ten orders of product 1, at and just beyond the limits of the usual; three also hold product 2.
@@ -96,6 +99,16 @@ EXPECTED_OF_BASKETS = {
     "products_ordered_together": "1 2 3 10 3 1.0",
 }
 
+# How many orders hold which products. 11 and 12 share just a fifth of theirs, 20 and 21 a little less.
+_ORDERS = {(2, 9, 10): 5, (10, 11, 11): 4, (11, 12): 3, (12,): 8, (20, 21): 3, (21,): 13, (30, 31): 2}
+_CHAIN = [(f"{held}{n}", product) for held, count in _ORDERS.items() for n in range(count) for product in held]
+CHAIN_FEED = [(n, "a", "2025-01-01", row[0], "2025-01-01", 1, 1, row[1], 1, "1.00") for n, row in enumerate(_CHAIN)]
+EXPECTED_OF_CHAIN = {
+    "product_families": "2 2 5 | 9 2 5 | 10 2 5 | 11 2 5 | 12 2 5 | 20 20 1 | 21 21 1 | 30 30 1 | 31 31 1",
+    "frequent_bundles": "2,9 2 5 | 2,10 2 5 | 9,10 2 5 | 2,9,10 3 5",
+}
+ALL_EXPECTED = EXPECTED | EXPECTED_OF_BASKETS | EXPECTED_OF_CHAIN
+
 
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory):
@@ -105,9 +118,11 @@ def folder(tmp_path_factory):
 @pytest.fixture(scope="module")
 def results(request, spark, folder, tmp_path_factory):
     baskets = write_dataset(tmp_path_factory.mktemp("baskets"), {"order_feed": BASKET_FEED})
+    chain = write_dataset(tmp_path_factory.mktemp("chain"), {"order_feed": CHAIN_FEED})
+    folders = dict.fromkeys(EXPECTED_OF_BASKETS, baskets) | dict.fromkeys(EXPECTED_OF_CHAIN, chain)
 
     def run(name):
-        return tuples(named_queries()[name](spark, folder if name in EXPECTED else baskets))
+        return tuples(named_queries()[name](spark, folders.get(name, folder)))
 
     return run_all({name: partial(run, name) for name in selected(request, "name")})
 
@@ -117,9 +132,9 @@ def written(value) -> str:
     return "-" if value is None else str(value).removesuffix(" 00:00:00")
 
 
-@pytest.mark.parametrize("name", EXPECTED | EXPECTED_OF_BASKETS)
+@pytest.mark.parametrize("name", ALL_EXPECTED)
 def test_report(results, name):
-    expected = [row.strip() for row in (EXPECTED | EXPECTED_OF_BASKETS)[name].split("|")]
+    expected = [row.strip() for row in ALL_EXPECTED[name].split("|")]
     assert sorted(" ".join(map(written, row)) for row in results[name].result()) == sorted(expected)
 
 
