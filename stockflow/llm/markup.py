@@ -40,6 +40,9 @@ _FURNITURE_NAMES = frozenset(
 # Class names like these describe the page, not the element.
 _PAGE_TRAITS = ("has-", "with-", "no-", "tag-", "category-")
 
+# Furniture with a headline and less text than this is a masthead, not an article in disguise.
+_LEAST_ARTICLE_CHARS = 200
+
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z)) | <[!?][^>]*+>?
     | <(/?)([a-zA-Z][^\s/>]*+) ((?: [^>=]++ | =\s*+"[^"]*+" | =\s*+'[^']*+' | = )*+) >?""",
@@ -84,15 +87,28 @@ class Token:
 
 @dataclass(slots=True)
 class _Open:
+    """An open element. ``doubted`` is the nearest furniture around it, if that could be a mere wrapper."""
+
     tag: str
     element: Element
     furniture: bool
     linked: bool
+    doubted: Element | None = None
 
 
 def tokenize(html: str) -> list[Token]:
-    """A page's tokens in order, with every start tag closed. The first and last are those of a root."""
-    page, position = _Page(), 0
+    """A page's tokens in order, with every start tag closed. The first and last are those of a root.
+
+    Some sites put the whole page in a form, or in a container named like ``content-sidebar-wrap``.
+    Such a page is read again, without taking those wrappers for furniture.
+    """
+    page = _read(html, frozenset())
+    wrappers = page.wrappers()
+    return (_read(html, wrappers) if wrappers else page).tokens
+
+
+def _read(html: str, wrappers: frozenset[int]) -> "_Page":
+    page, position = _Page(wrappers), 0
     while match := _MARKUP.search(html, position):
         page.add_text(html[position : match.start()])
         position = match.end()
@@ -106,17 +122,22 @@ def tokenize(html: str) -> list[Token]:
         else:
             page.start(tag, match[3])
     page.add_text(html[position:])
-    return page.finish()
+    page.finish()
+    return page
 
 
 class _Page:
-    def __init__(self):
+    def __init__(self, wrappers: frozenset[int]):
         root = Element("html", 0, None, in_article=False)
-        self._tokens = [Token("start", root.role, root)]
+        self.tokens = [Token("start", root.role, root)]
         self._stack = [_Open("html", root, furniture=False, linked=False)]
         self._open = Counter()
         self._texts: list[str] = []
         self._link_chars = 0
+        self._wrappers = wrappers
+        # By doubted element; None stands for the text outside all furniture.
+        self._held_chars: Counter[Element | None] = Counter()
+        self._headed: list[Element | None] = []
 
     def add_text(self, text: str) -> None:
         inside = self._stack[-1]
@@ -132,16 +153,21 @@ class _Page:
         if tag in _VOID or (_closes_itself(attributes) and tag not in _BLOCKS):
             self.add_text(" " if tag == "br" else "")
             return
-        outer, (names, declared) = self._stack[-1], _read_attributes(attributes)
+        outer, (names, declared, hidden) = self._stack[-1], _read_attributes(attributes)
         element = outer.element
         in_article = element.in_article or element.tag == "article"
         declared |= tag in _FURNITURE_TAGS and not (tag == "header" and in_article)
         if tag in _BLOCKS:
             names, declared = ("", False) if tag in ("html", "body", "main") else (names, declared)
             element = Element(tag, _code(f"<{tag} {names}>", element.role), element, in_article)
-            self._tokens.append(Token("start", element.role, element))
+            self.tokens.append(Token("start", element.role, element))
+        may_wrap = declared and not hidden and (tag in _CONTAINERS or tag == "form")
+        declared &= not (may_wrap and element.role in self._wrappers)
         furniture = declared or (outer.furniture and tag != "main")
-        self._stack.append(_Open(tag, element, furniture, outer.linked or tag == "a"))
+        doubted = outer.doubted if furniture else None
+        if declared:
+            doubted = element if may_wrap and (outer.doubted or not outer.furniture) else None
+        self._stack.append(_Open(tag, element, furniture, outer.linked or tag == "a", doubted))
         self._open[self._scope(tag)] += 1
 
     def end(self, tag: str) -> None:
@@ -152,11 +178,21 @@ class _Page:
             while self._close() != tag:
                 pass
 
-    def finish(self) -> list[Token]:
+    def finish(self) -> None:
         self._end_block()
         while self._stack:
             self._close()
-        return self._tokens
+
+    def wrappers(self) -> frozenset[int]:
+        """If only furniture has a headline, the roles down to the piece that outweighs the plain text."""
+        if not self._headed or None in self._headed:
+            return frozenset()
+        holder, roles = max(self._headed, key=self._held_chars.get), set()
+        if self._held_chars[holder] >= max(self._held_chars[None], _LEAST_ARTICLE_CHARS):
+            while holder:
+                roles.add(holder.role)
+                holder = holder.parent
+        return frozenset(roles)
 
     def _scope(self, tag: str) -> tuple:
         """An inline element can be closed only within its block."""
@@ -167,7 +203,7 @@ class _Page:
         closed = self._stack.pop()
         if closed.tag in _BLOCKS:
             element = closed.element
-            self._tokens.append(Token("end", ~element.role, element))
+            self.tokens.append(Token("end", ~element.role, element))
             if element.parent:
                 element.parent.chars += element.chars
         return closed.tag
@@ -175,10 +211,15 @@ class _Page:
     def _end_block(self) -> None:
         if self._texts and (text := " ".join("".join(self._texts).split())):
             block = next(entry for entry in reversed(self._stack) if entry.tag in _BLOCKS or not entry.furniture)
-            chars = 0 if block.furniture else max(len(text) - self._link_chars, 0)
+            unlinked = max(len(text) - self._link_chars, 0)
+            if block.doubted or not block.furniture:
+                self._held_chars[block.doubted] += unlinked
+                if block.element.tag == "h1":
+                    self._headed.append(block.doubted)
+            chars = 0 if block.furniture else unlinked
             block.element.chars += chars
             code = _code(text, block.element.role)
-            self._tokens.append(Token("text", code, block.element, text, chars, block.furniture))
+            self.tokens.append(Token("text", code, block.element, text, chars, block.furniture))
         self._texts, self._link_chars = [], 0
 
 
@@ -191,12 +232,12 @@ def _closes_itself(attributes: str) -> bool:
     return attributes.endswith("/") and attributes[-2:-1] in " \t\r\n\"'"
 
 
-def _read_attributes(attributes: str) -> tuple[str, bool]:
-    """The words that name an element, and whether they declare it furniture or it is hidden."""
+def _read_attributes(attributes: str) -> tuple[str, bool, bool]:
+    """The words that name an element, whether it is furniture by them or as hidden, and whether it is hidden."""
     if not attributes:
-        return "", False
+        return "", False, False
     values = {name: "".join(forms) for name, *forms in _ATTRIBUTE.findall(attributes.lower())}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
     words = _LETTERS.findall(" ".join(name for name in names if not name.startswith(_PAGE_TRAITS)))
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    return " ".join(words), hidden or not _FURNITURE_NAMES.isdisjoint(words)
+    return " ".join(words), hidden or not _FURNITURE_NAMES.isdisjoint(words), hidden

@@ -66,6 +66,21 @@ def test_lone_and_malformed_pages(spark):
     assert [row[2] for row in tuples(extract_main_text(pages(spark, rows)))] == list(LONE_PAGES.values())
 
 
+def test_wrappers_that_look_like_furniture_do_not_hide_the_article(spark):
+    story, text = f"<h1>Head</h1><p>{prose(6)}</p>", f"Head\n\n{prose(6)}"
+    extras = f"<div class=sidebar>{prose(7, 90)}</div><div class=comments><p>{prose(8, 200)}</div>"
+    expected = {
+        f"<form id=page><nav>Home</nav><div>{story}</div>{extras}</form>": text,
+        f"<form><div class=content-sidebar-wrap><article class=comments-open>{story}</article>{extras}": text,
+        f"<article>{story}</article><section class=comments><h1>Replies</h1><p>{prose(8, 200)}</section>": text,
+        "<div class=masthead><h1>Site</h1><p>News since 1901</div><article></article>": "",
+        f"<div hidden>{story}</div>": "",
+        f"<aside><div class=widget>{story}</div></aside>": "",
+    }
+    rows = [(n, f"http://host{n}.example/", page) for n, page in enumerate(expected)]
+    assert [row[2] for row in tuples(extract_main_text(pages(spark, rows)))] == list(expected.values())
+
+
 def test_copies_of_one_page_are_not_taken_for_a_template(spark):
     rows = [(None, None, "<article><h2>Head</h2><p>Body</p></article>")] * 6
     assert tuples(extract_main_text(pages(spark, rows)).drop("by_template")) == [(None, None, "Head\n\nBody")] * 6
