@@ -48,7 +48,8 @@ def find_near_duplicates(
     """
     sketches = stored(_sketch(docs, likeness), "sketches")
     marked = _mark_copies(sketches.where("n_shingles > 0 AND doc_id IS NOT NULL"))
-    members = _shared_buckets(marked.where("doc_id = original").withColumn("bucket", F.explode("buckets")))
+    distinct = marked.where("original IS NULL").union(marked.where("doc_id = original").distinct())
+    members = _shared_buckets(distinct.withColumn("bucket", F.explode("buckets")))
     near_links = _Candidates(docs, members, likeness, block_shingles).links()
     links = marked.where("doc_id != original").select("doc_id", "original").union(near_links)
     labelled = label_components(sketches.select("doc_id", "text_hash", "n_shingles"), links, "component_id")
@@ -84,10 +85,9 @@ def _sketch(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _mark_copies(sketches: DataFrame) -> DataFrame:
-    """Add ``original``, the lowest id that has the same set of shingles."""
+    """Add ``original``, the lowest id that has the same set of shingles; null if no other row has it."""
     groups = sketches.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("members"))
-    marked = join_groups(sketches, stored(groups.where("members > 1"), "copies"), ["digest"], "doc_id")
-    return marked.withColumn("original", F.coalesce("original", "doc_id"))
+    return join_groups(sketches, stored(groups.where("members > 1"), "copies"), ["digest"], "doc_id")
 
 
 def _shared_buckets(entries: DataFrame, required: str = "true") -> DataFrame:
@@ -141,6 +141,9 @@ class _Candidates:
         wanted = broadcast_if_few(self._nodes.select("doc_id"))
         texts = docs.selectExpr("bigint(doc_id)", "binary(text)").join(wanted, "doc_id", "left_semi")
         self._texts = stored(texts, "candidate-texts")
+        # The repeats of a row would all follow its id into one tile.
+        if self._texts.count() > self._nodes.count():
+            self._texts = stored(self._texts.distinct(), "candidate-texts")
 
     def links(self) -> DataFrame:
         nodes = self._count_blocks(self._nodes, "home").withColumn("core", F.lit(None).cast("long"))

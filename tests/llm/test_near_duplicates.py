@@ -11,6 +11,7 @@ import pytest
 from stockflow.llm import jobs, near_duplicates
 from stockflow.llm.minmax import Likeness
 from stockflow.llm.near_duplicates import drop_near_duplicates, find_near_duplicates, rare_shingle_buckets
+from stockflow.llm.tables import stored
 from tests.llm.support import ODD_DOCUMENTS, assert_job_matches_its_sql, documents, prose
 from tests.support import column, data_dir, tuples
 
@@ -89,6 +90,20 @@ def test_linked_texts_share_a_rare_shingle_and_texts_with_only_a_notice_in_commo
     assert max(buckets) < 400
 
 
+def test_a_much_repeated_row_is_a_candidate_only_once(spark, monkeypatch):
+    sizes = {}
+
+    def counted(rows, purpose):
+        table = stored(rows, purpose)
+        sizes[purpose] = table.count()
+        return table
+
+    monkeypatch.setattr(near_duplicates, "stored", counted)
+    docs = documents(spark, [(2, prose(1))] * 500 + [(1, prose(1, 59)), (3, prose(3))])
+    assert column(find_near_duplicates(docs), "component_id") == [1] * 501 + [3]
+    assert sizes["candidate-texts"] == 2 and sizes["members"] <= 2 * Likeness().band_count
+
+
 def test_the_job_equals_its_sql(spark, tmp_path):
     given = jobs.read_table(spark, data_dir("sf0.01"), "documents")
     assert_job_matches_its_sql(jobs.near_duplicate_groups, "documents", given, str(tmp_path))
