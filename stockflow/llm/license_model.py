@@ -7,7 +7,7 @@ own paragraphs as examples of ordinary text.
 import random
 import re
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -22,16 +22,15 @@ Example = tuple[frozenset[Gram], str]
 FAMILIES = tuple(sorted({*notices.NAMES, *notices.PASSAGES}))
 CLASSES = (*FAMILIES, UNKNOWN, NO_LICENSE)
 
+# A template confirms a paragraph that has this share of its word pairs.
+MIN_OVERLAP = 0.7
+
 _VARIANTS = 8
 _DROPOUT = 0.15
 _STEPS = 300
 _RIDGE = 1e-5
 _TEMPERATURES = np.geomspace(0.25, 4, 41)
 
-# An n-gram is ignored, like a stop word, if it is in this share of the ordinary paragraphs.
-_COMMON_SHARE = 0.01
-_COMMON_COUNT = 10
-
 
 def _terms(text: str) -> list[str]:
     return re.findall("[a-z0-9]+", text.lower().replace("licence", "license"))
@@ -95,23 +94,35 @@ def vocabulary() -> list[Gram]:
 def fit_model(ordinary: Mapping[frozenset[Gram], int], false_family_rate: float = 0.05) -> LicenseModel:
     """Fit, given how many sampled paragraphs hold each set of the vocabulary's n-grams.
 
+    The sample has no labels, so a paragraph is an example of ordinary text only if it names no
+    licence, no template confirms it, and a model of the built-in wordings alone sees no notice in
+    it. Every n-gram gets a weight, however common: the commonest may be those of a notice.
+
     The temperature is fitted on held-out copies. A third of the other licences is held out too, and
     the threshold lets at most ``false_family_rate`` of their notices pass as a known family.
     """
+    columns = {gram: n for n, gram in enumerate(vocabulary())}
     wordings = [template.pairs for template in TEMPLATES]
-    ordinary = {grams: n for grams, n in ordinary.items() if not any(pairs <= grams for pairs in wordings)}
-    seen = Counter()
-    for grams, count in ordinary.items():
-        seen.update(dict.fromkeys(grams, 0 if ("license",) in grams else count))
-    common = max(_COMMON_SHARE * sum(ordinary.values()), _COMMON_COUNT)
-    columns = {gram: n for n, gram in enumerate(gram for gram in vocabulary() if seen[gram] < common)}
+    unmatched = [
+        grams
+        for grams in sorted(ordinary, key=sorted)
+        if ("license",) not in grams and all(len(pairs & grams) / len(pairs) < MIN_OVERLAP for pairs in wordings)
+    ]
+    built_in = _fit(columns, [], false_family_rate)
+    return _fit(columns, [grams for grams in unmatched if not _reads_like_notice(grams, built_in)], false_family_rate)
+
+
+def _reads_like_notice(grams: frozenset[Gram], model: LicenseModel) -> bool:
+    odds = np.sum([model.intercepts, *(model.weights[gram] for gram in sorted(grams))], axis=0, keepdims=True)
+    return _softmax(odds)[0, CLASSES.index(NO_LICENSE)] < 0.5
 
+
+def _fit(columns: Mapping[Gram, int], ordinary: Sequence[frozenset[Gram]], false_family_rate: float) -> LicenseModel:
     unseen_names = notices.OTHER_NAMES[::3]
     taught_names = [name for name in notices.OTHER_NAMES if name not in unseen_names]
     # No single word makes a notice.
     background = [frozenset([gram]) for gram in columns if len(gram) == 1] + [frozenset()] * _VARIANTS**2
-    background += sorted({grams & frozenset(columns) for grams in ordinary if ("license",) not in grams}, key=sorted)
-    plain = [(grams, NO_LICENSE) for grams in background]
+    plain = [(grams, NO_LICENSE) for grams in [*background, *ordinary]]
     weights = _softmax_regression(*_matrix([*_examples(taught_names, seed=0), *plain], columns))
 
     features, labels = _matrix([*_examples(unseen_names, seed=1), *plain], columns)
@@ -136,12 +147,26 @@ def _softmax(odds: np.ndarray) -> np.ndarray:
     return raised / raised.sum(axis=1, keepdims=True)
 
 
+def _multiplier(matrix: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """``matrix @ values`` for a matrix of zeros and a few ones, at the cost of the ones alone."""
+    rows, columns = (np.ascontiguousarray(indices) for indices in np.nonzero(matrix))
+    filled, starts = np.unique(rows, return_index=True)
+
+    def multiply(values: np.ndarray) -> np.ndarray:
+        product = np.zeros((values.shape[1], len(matrix)), values.dtype)
+        product[:, filled] = [np.add.reduceat(own.take(columns), starts) for own in values.T]
+        return product.T
+
+    return multiply
+
+
 def _softmax_regression(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Gradient descent with momentum on the mean log loss, with a ridge penalty."""
     weights = np.zeros((features.shape[1], labels.shape[1]), np.float32)
     velocity = np.zeros_like(weights)
+    by_example, by_feature = _multiplier(features), _multiplier(features.T)
     for _ in range(_STEPS):
-        gradient = features.T @ (_softmax(features @ weights) - labels) / len(labels) + _RIDGE * weights
+        gradient = by_feature(_softmax(by_example(weights)) - labels) / len(labels) + _RIDGE * weights
         velocity = 0.95 * velocity - gradient
         weights += velocity
     return weights

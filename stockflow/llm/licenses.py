@@ -14,7 +14,7 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.llm.license_model import CLASSES, FAMILIES, TEMPLATES, LicenseModel, fit_model, vocabulary
+from stockflow.llm.license_model import CLASSES, FAMILIES, MIN_OVERLAP, TEMPLATES, LicenseModel, fit_model, vocabulary
 from stockflow.llm.license_notices import NO_LICENSE, UNKNOWN
 from stockflow.llm.tables import drawn, stored
 from stockflow.llm.words import hashes, once, terms
@@ -42,7 +42,7 @@ def fit_license_model(docs: DataFrame, max_paragraphs: int = 20_000) -> LicenseM
     return fit_model(Counter(frozenset(grams[number] for number in row.numbers) for row in rows))
 
 
-def find_notices(docs: DataFrame, model: LicenseModel, min_overlap: float = 0.7) -> DataFrame:
+def find_notices(docs: DataFrame, model: LicenseModel, min_overlap: float = MIN_OVERLAP) -> DataFrame:
     """One row per paragraph that reads like a notice.
 
     Columns: ``doc_id``, ``paragraph`` (from 0), ``family``, and the evidence for it: the
@@ -50,7 +50,7 @@ def find_notices(docs: DataFrame, model: LicenseModel, min_overlap: float = 0.7)
     the share of that template's word pairs in the paragraph. Null and empty texts have no notices.
     Null ids are handed on, and rows with equal id and text count once.
     """
-    pairs = [template.pairs & model.weights.keys() for template in TEMPLATES]
+    pairs = [template.pairs for template in TEMPLATES]
     weighted = _gram_table(
         docs.sparkSession,
         "weights array<double>, templates array<int>",

@@ -47,6 +47,19 @@ def test_each_notice_of_a_long_text_is_placed_and_needs_its_template(spark, mode
     assert column(find_notices(docs, model, min_overlap=1.1), "family") == ["unknown"] * 2
 
 
+@pytest.mark.parametrize(
+    "notice, family, overlap",
+    [
+        ("No part of this book may be reproduced without prior written permission.", "proprietary", 9 / 11),
+        ("No part of this book may be copied without prior written permission.", "unknown", 7 / 11),
+    ],
+)
+def test_a_reworded_notice_on_a_third_of_the_documents_is_found(spark, notice, family, overlap):
+    docs = documents(spark, [(n, prose(n) if n % 3 else f"{prose(n)}\n\n{notice}") for n in range(150)])
+    found = find_notices(docs, fit_license_model(docs)).select("doc_id", "family", "overlap")
+    assert sorted(map(tuple, found.collect())) == [(n, family, overlap) for n in range(0, 150, 3)]
+
+
 def test_the_job_finds_every_notice_and_nothing_else(spark):
     cues = {"MIT": "mit", "Apache": "apache", "GNU": "gpl", "BY-NC": "cc-by-nc", "All rights": "proprietary"}
     found = by_id(jobs.document_licenses(spark, data_dir("sf0.01")))
