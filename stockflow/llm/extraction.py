@@ -8,20 +8,20 @@
 4. The article is the innermost slot that holds most of the host's varying text. The template's own
    text is left out of it, and so is what the markup declares as menu, advert, comment and so on.
 
-Occurrence vectors are compared by an additive hash, so a host's pages are never gathered. Only its
-frequent tokens are, and those are bounded by the size of a page.
+Occurrence vectors are compared by an additive hash, so a host's pages are never gathered, and neither
+are its tokens: they stay rows, and no array outgrows one page however many layouts the host has.
 """
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.llm.markup import Element, Token, tokenize
-from stockflow.llm.tables import join_groups, map_rows, stored
-from stockflow.operators.joins import join_null_safe
+from stockflow.llm.tables import broadcast_if_few, join_groups, map_rows, stored
 
 _TOKEN_FACTS = "code: long, kind: string, owner: long, times: long, chars: long"
 
@@ -30,12 +30,11 @@ _TOKEN_FACTS = "code: long, kind: string, owner: long, times: long, chars: long"
 class Evidence:
     """What it takes to believe in a part of a template.
 
-    A class must be on two pages and on ``host_share`` of its host's. Text is the template's only if
+    A class must be on two pages, whatever the size of its host. Text is the template's only if
     it is on ``text_pages`` pages. The article's slot has ``article_share`` of the varying text,
     or ``declared_share`` if its tag says that it is the main content.
     """
 
-    host_share: float = 0.1
     text_pages: int = 4
     article_share: float = 0.7
     declared_share: float = 0.2
@@ -55,39 +54,51 @@ def extract_main_text(pages: DataFrame, evidence: Evidence = Evidence()) -> Data
     """
 
     def extract(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for page_id, url, html, slots, fixed in rows:
-            tokens, slots = tokenize(html or ""), set(slots or ())
+        for page_id, url, html, slots, frames, fixed in rows:
+            tokens, slots = tokenize(html or ""), set(slots)
             elements = [token.element for token in tokens if token.kind == "start"]
-            placed = [element for element in elements if element.role in slots]
-            slot = max(placed or _own_slots(elements, evidence), key=lambda element: element.chars)
-            yield page_id, url, _article(tokens, slot, set(fixed or ())), bool(placed)
-
-    hosted = pages.select("page_id", "url", "html", _host())
-    templates = deduce_templates(pages, evidence)
-    matched = join_groups(hosted, templates, ["host"], "page_id", cells=F.size("slots") + F.size("fixed"))
-    return map_rows(matched.drop("host"), extract, "page_id long, url string, text string, by_template boolean")
+            placed = _innermost([element for element in elements if element.role in slots])
+            slot = max(placed or elements[:1], key=lambda element: element.chars)
+            # Other pages have their article deeper in this slot, so this one may have a layout of its own.
+            if not placed or slot.role in frames:
+                slot = max(_own_slots(tokens, slot, evidence), key=lambda element: element.chars)
+            yield page_id, url, _article(tokens, slot, set(fixed)), slot in placed
+
+    parts = ["slots", "frames", "fixed"]
+    by_page = deduce_templates(pages, evidence).withColumn("template", F.xxhash64(F.to_json(F.struct(*parts))))
+    templates = stored(by_page.groupBy("template", *parts).agg(F.count("*").alias("members")), "templates")
+    keyed = pages.select("page_id", "url", "html", _page())
+    keyed = keyed.join(broadcast_if_few(by_page.select("page", "template")), "page", "left")
+    matched = join_groups(keyed, templates, ["template"], "page", cells=F.size(F.concat(*parts)))
+    schema = "page_id long, url string, text string, by_template boolean"
+    return map_rows(matched.select("page_id", "url", "html", *parts), extract, schema)
 
 
 def deduce_templates(pages: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
-    """For each host with a template: the ``slots`` that hold the article, and its ``fixed`` texts.
+    """For each ``page``, a hash of its row, the part of its host's template that it shows.
 
-    Both are arrays of token codes. ``members`` is the number of the host's pages.
+    These are arrays of token codes: the ``slots`` that hold the article, the ``frames`` among them
+    that enclose another slot on some page, and the ``fixed`` texts.
     """
-
-    def nest(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for host, members, tokens, invalid in rows:
-            valid = [token for token in tokens if token["vector"] not in (invalid or ())]
-            yield host, members, *_nest(valid, evidence)
-
     outlines = stored(_outlines(pages), "outlines")
-    classes = stored(_frequent_tokens(outlines, evidence), "token-classes")
-    checked = join_null_safe(classes, _invalid_classes(outlines, classes), ["host"], "left")
-    schema = "host string, members long, slots array<long>, fixed array<long>"
-    return stored(map_rows(checked, nest, schema), "templates")
+    classes = stored(_shared_tokens(outlines), "token-classes")
+    invalid = stored(_invalid_classes(outlines, classes), "invalid-classes")
+    valid = classes.join(broadcast_if_few(invalid), ["host", "vector"], "left_anti")
+    parts = stored(_template_parts(valid, evidence), "template-parts")
+    weighed = stored(_weigh_places(_with_known(outlines, parts)), "places")
+    slots = _by_page(weighed, "places.code", _article_slots(weighed, evidence))
+    templates = weighed.select("page", "fixed").distinct().join(slots, "page")
+    frames = F.filter("known", lambda slot: slot["frame"])["code"].alias("frames")
+    return stored(templates.select("page", F.col("known.code").alias("slots"), frames, "fixed"), "page-templates")
 
 
 def _host() -> Column:
-    return F.lower(F.regexp_extract("url", r"^[^/?#]*//(?:[^/?#]*@)?([^/?#:]{1,255})", 1)).alias("host")
+    name = F.regexp_extract("url", r"^[^/?#]*//(?:[^/?#]*@)?([^/?#:]{1,255})", 1)
+    return F.xxhash64(F.lower(name)).alias("host")
+
+
+def _page() -> Column:
+    return F.xxhash64("page_id", _host(), "url", F.isnull("html"), "html").alias("page")
 
 
 def _outlines(pages: DataFrame) -> DataFrame:
@@ -112,45 +123,52 @@ def _outlines(pages: DataFrame) -> DataFrame:
             yield host, page, content, tokens[0].element.chars, listed, order
 
     return map_rows(
-        pages.select(_host(), F.xxhash64("page_id", "url", "html"), "html"),
+        pages.select(_host(), _page(), "html"),
         outline,
-        "host string, page long, content long, page_chars long,"
+        "host long, page long, content long, page_chars long,"
         f" tokens array<struct<{_TOKEN_FACTS}>>, order array<long>",
     )
 
 
-def _frequent_tokens(outlines: DataFrame, evidence: Evidence) -> DataFrame:
-    """Each host's frequent tokens. Those with equal ``vector`` are an equivalence class."""
+def _shared_tokens(outlines: DataFrame) -> DataFrame:
+    """The tokens that are on several pages, their ``members``. Equal ``vector`` means one equivalence class."""
     occurrence = F.xxhash64("page", "times").cast("decimal(28,0)")
-    tokens = (
-        outlines.select("host", "page", "content", "page_chars", F.inline("tokens"))
+    return (
+        outlines.select("host", "page", "content", F.inline("tokens"))
         .groupBy("host", "code", "kind", "owner")
         .agg(
             F.xxhash64(F.sum(occurrence)).alias("vector"),
-            F.count("*").alias("pages"),
+            F.count("*").alias("members"),
             (F.min("content") != F.max("content")).alias("pages_differ"),
-            *(F.sum(name).alias(name) for name in ("times", "chars", "page_chars")),
+            F.sum("times").alias("times"),
         )
-        .where("pages > 1")
-    )
-    hosts = stored(outlines.groupBy("host").agg(F.count("*").alias("members")), "hosts")
-    counted = join_groups(tokens, hosts.withColumn("host_pages", F.col("members")), ["host"], "code")
-    return (
-        counted.where(F.col("pages") >= evidence.host_share * F.col("host_pages"))
-        .groupBy("host", F.col("host_pages").alias("members"))
-        .agg(F.collect_list(F.struct(*tokens.columns[1:])).alias("tokens"))
+        .where("members > 1")
     )
 
 
+def _by_page(pages: DataFrame, codes: str, facts: DataFrame) -> DataFrame:
+    """Each ``page`` once, with what the stored ``facts`` about a host's codes make ``known`` of its own."""
+    found = pages.select("host", "page", F.explode_outer(codes).alias("code"))
+    # A page without codes gets a key of its own, so that such pages do not crowd one task.
+    found = found.withColumn("code", F.coalesce("code", "page"))
+    found = join_groups(found, facts.withColumn("listed", F.lit(True)), ["host", "code"], "page")
+    fact = F.when(F.col("listed"), F.struct(*facts.drop("host", "members").columns))
+    return found.groupBy("page").agg(F.sort_array(F.collect_set(fact)).alias("known"))
+
+
+def _with_known(outlines: DataFrame, facts: DataFrame) -> DataFrame:
+    # Outlines repeat so much that their size on disk would invite a broadcast far too large.
+    return outlines.hint("merge").join(_by_page(outlines, "tokens.code", facts), "page")
+
+
 def _invalid_classes(outlines: DataFrame, classes: DataFrame) -> DataFrame:
     def check(rows: Iterator[tuple]) -> Iterator[tuple]:
         for host, order, codes, vectors in rows:
             yield from ((host, vector) for vector in disordered_classes(order, dict(zip(codes, vectors))))
 
-    known = classes.select("host", "members", "tokens.code", "tokens.vector")
-    paired = join_groups(outlines.select("host", "page", "order"), known, ["host"], "page", 2 * F.size("code"))
-    broken = map_rows(paired.where("code IS NOT NULL").drop("page"), check, "host string, vector long")
-    return broken.groupBy("host").agg(F.collect_set("vector").alias("invalid"))
+    paired = _with_known(outlines, classes.select("host", "code", "vector", "members"))
+    paired = paired.select("host", "order", "known.code", "known.vector")
+    return map_rows(paired, check, "host long, vector long").distinct()
 
 
 def disordered_classes(order: Iterable[int], class_of: Mapping[int, int]) -> set[int]:
@@ -175,50 +193,81 @@ def disordered_classes(order: Iterable[int], class_of: Mapping[int, int]) -> set
     return broken
 
 
-def _nest(tokens: Sequence[dict], evidence: Evidence) -> tuple[list[int], list[int]]:
-    """Hang the valid classes' tokens under their owners, and weigh each slot by its varying text."""
-    by_code = {token["code"]: token for token in tokens}
-    fixed = [
-        token
-        for token in tokens
-        if token["kind"] == "text"
-        and token["vector"] == by_code.get(token["owner"], {}).get("vector")
-        and token["pages"] >= evidence.text_pages
-        and token["pages_differ"]
-    ]
-    fixed_within = Counter()
-    for text in fixed:
-        holder = text
-        while holder := by_code.get(holder["owner"]):
-            fixed_within[holder["code"]] += text["chars"]
-
-    def holds_article(slot: dict) -> bool:
-        fixed_nearby = sum(text["chars"] * min(slot["pages"] / text["pages"], 1) for text in fixed)
-        varying = slot["chars"] - fixed_within[slot["code"]]
-        return evidence.is_article(slot["kind"], varying, slot["page_chars"] - fixed_nearby)
-
-    slots = [token for token in tokens if token["times"] == token["pages"] and holds_article(token)]
-    innermost = {slot["code"] for slot in slots}
-    for holder in slots:
-        while holder := by_code.get(holder["owner"]):
-            innermost.discard(holder["code"])
-    return sorted(innermost), [text["code"] for text in fixed]
+def _template_parts(valid: DataFrame, evidence: Evidence) -> DataFrame:
+    """Of the valid tokens, the elements that could hold the article and the texts that always fill theirs."""
+    places = valid.where("kind IN ('container', 'declared') AND times = members")
+    texts = valid.where("kind = 'text' AND pages_differ").where(F.col("members") >= evidence.text_pages)
+    fixed = texts.join(valid.selectExpr("host", "code AS owner", "vector"), ["host", "owner", "vector"], "left_semi")
+    return places.unionByName(fixed).select("host", "code", "members")
+
 
+def _weigh_places(outlines: DataFrame) -> DataFrame:
+    """Each page's ``fixed`` texts, and its ``places`` for an article with their extent and varying text."""
 
-def _own_slots(elements: Sequence[Element], evidence: Evidence) -> list[Element]:
-    """The slots that a template would have if this page were its host's only one."""
-    root, times = elements[0], Counter(element.role for element in elements)
+    def weigh(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for host, page, page_chars, order, known, *facts in rows:
+            known = set(known)
+            parts = [token for token in zip(*facts) if token[0] in known]
+            fixed = {code: chars / times for code, kind, times, chars in parts if kind == "text"}
+            fixed_so_far = list(accumulate(fixed.get(code, 0.0) for code in order))
+            position, places = {code: n for n, code in enumerate(order)}, []
+            for code, kind, _, chars in parts:
+                if kind != "text":
+                    start, end = position[code], position[~code]
+                    places.append((code, kind, start, end, chars - round(fixed_so_far[end] - fixed_so_far[start])))
+            yield host, page, page_chars - round(fixed_so_far[-1]), sorted(fixed), places
+
+    facts = (f"tokens.{name}" for name in ("code", "kind", "times", "chars"))
+    return map_rows(
+        outlines.select("host", "page", "page_chars", "order", F.col("known.code").alias("known"), *facts),
+        weigh,
+        "host long, page long, page_chars long, fixed array<long>,"
+        " places array<struct<code: long, kind: string, start: long, end: long, chars: long>>",
+    )
+
+
+def _article_slots(weighed: DataFrame, evidence: Evidence) -> DataFrame:
+    """The places that hold the article, judged over all pages that have them, and whether each is a ``frame``."""
+
+    def judge(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for host, code, kind, members, chars, page_chars in rows:
+            if evidence.is_article(kind, chars, page_chars):
+                yield host, code, members, True
+
+    places, members = weighed.select("host", "page", "page_chars", F.inline("places")), F.count("*").alias("members")
+    totals = places.groupBy("host", "code", "kind").agg(members, F.sum("chars"), F.sum("page_chars"))
+    slots = stored(map_rows(totals, judge, "host long, code long, members long, is_slot boolean"), "slots")
+    placed = join_groups(places, slots, ["host", "code"], "page").where("is_slot")
+    following = F.lead("start").over(Window.partitionBy("page").orderBy("start"))
+    nested = placed.withColumn("encloses", (following > F.col("start")) & (following < F.col("end")))
+    return stored(nested.groupBy("host", "code").agg(members, (F.count_if("encloses") > 0).alias("frame")), "frames")
+
+
+def _own_slots(tokens: Sequence[Token], within: Element, evidence: Evidence) -> list[Element]:
+    """The slots that a template would have within an element if this page were its host's only one."""
+    start, end = _span(tokens, within)
+    elements = [token.element for token in tokens[start:end] if token.kind == "start"]
+    root, times = tokens[0].element, Counter(element.role for element in elements)
     slots = [e for e in elements if times[e.role] == 1 and evidence.is_article(e.kind, e.chars, root.chars)]
+    return _innermost(slots) or [within]
+
+
+def _innermost(slots: Sequence[Element]) -> list[Element]:
     outer = set()
     for holder in slots:
         while (holder := holder.parent) and holder not in outer:
             outer.add(holder)
-    return [slot for slot in slots if slot not in outer] or [root]
+    return [slot for slot in slots if slot not in outer]
+
+
+def _span(tokens: Sequence[Token], element: Element) -> list[int]:
+    """The positions of an element's start and end tags."""
+    return [n for n, token in enumerate(tokens) if token.element is element and token.kind != "text"]
 
 
 def _article(tokens: Sequence[Token], slot: Element, fixed: set[int]) -> str:
     """The blocks of a slot, led by the nearest headline before it if it has none of its own."""
-    start, end = (n for n, token in enumerate(tokens) if token.element is slot and token.kind != "text")
+    start, end = _span(tokens, slot)
 
     def content(part: Sequence[Token]) -> list[Token]:
         return [token for token in part if token.text and not _is_furniture(token) and token.code not in fixed]

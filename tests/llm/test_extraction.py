@@ -34,6 +34,17 @@ def test_the_template_finds_the_article_and_drops_its_own_text(spark, monkeypatc
     assert by_id(extract_main_text(pages(spark, rows))) == found
 
 
+def test_a_rare_layout_of_a_large_host_has_its_own_template(spark):
+    def usual(n):
+        return f"<html><body><div class=menu>Welcome</div><div class=story><p>{prose(n)}</div></body></html>", prose(n)
+
+    lone = f"<html><body><div class=a>{prose(500, 5)}</div><div class=b>{prose(501)}</div></body></html>", prose(501)
+    site = [*map(unmarked_site, range(12)), *map(usual, range(12, 132)), lone]
+    rows = [(n, f"https://daily.example/{n}", page) for n, (page, _) in enumerate(site)]
+    found = by_id(extract_main_text(pages(spark, rows)))
+    assert [found[n][2:] for n in range(len(site))] == [(text, page != lone[0]) for page, text in site]
+
+
 def test_classes_must_be_ordered_and_nested():
     classes = {1: 10, 2: 10, 3: 20, 4: 20}
     assert disordered_classes([1, 3, 4, 9, 3, 4, 2], classes) == set()
