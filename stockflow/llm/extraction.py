@@ -5,8 +5,9 @@
    frequent classes hardly arise by chance; they were written by the template.
 3. A class is *valid* if on every page its tokens come in one order and nest with the other classes.
    The valid classes, nested, are the template, and what lies between their tokens are its slots.
-4. The article is the innermost slot that holds most of the host's varying text. The template's own
-   text is left out of it, and so is what the markup declares as menu, advert, comment and so on.
+4. The article is the innermost slot that holds most of its pages' varying text, with the headline
+   and the lead before it. The template's own text is left out of it, and so is what the markup
+   declares as menu, advert, comment and so on.
 
 Occurrence vectors are compared by an additive hash, so a host's pages are never gathered, and neither
 are its tokens: they stay rows, and no array outgrows one page however many layouts the host has.
@@ -266,16 +267,41 @@ def _span(tokens: Sequence[Token], element: Element) -> list[int]:
 
 
 def _article(tokens: Sequence[Token], slot: Element, fixed: set[int]) -> str:
-    """The blocks of a slot, led by the nearest headline before it if it has none of its own."""
+    """The blocks of a slot. If it has no headline, the nearest one before it and its lead come first."""
     start, end = _span(tokens, slot)
 
-    def content(part: Sequence[Token]) -> list[Token]:
-        return [token for token in part if token.text and not _is_furniture(token) and token.code not in fixed]
+    def content(positions: Iterable[int]) -> list[int]:
+        return [n for n in positions if tokens[n].text and not _is_furniture(tokens[n]) and tokens[n].code not in fixed]
 
-    blocks = content(tokens[start:end])
-    if blocks and all(block.element.tag != "h1" for block in blocks):
-        blocks[:0] = [block for block in content(tokens[:start]) if block.element.tag == "h1" and block.chars][-1:]
-    return "\n\n".join(block.text for block in blocks)
+    blocks = content(range(start, end))
+    if blocks and all(tokens[n].element.tag != "h1" for n in blocks):
+        if headlines := [n for n in content(range(start)) if tokens[n].element.tag == "h1" and tokens[n].chars]:
+            blocks[:0] = content(_lead(tokens, headlines[-1], start))
+    return "\n\n".join(tokens[n].text for n in blocks)
+
+
+def _lead(tokens: Sequence[Token], headline: int, start: int) -> Iterator[int]:
+    """The positions from a headline to the start of its slot, without the side columns on the way.
+
+    A side column is a container outside both the headline's own and the declared main content.
+    """
+    around, holder = set(), tokens[start].element
+    while holder := holder.parent:
+        around.add(holder)
+    heading = tokens[headline].element
+    while heading.kind == "tag":
+        heading = heading.parent
+    heading_end = _span(tokens, heading)[1]
+    declared = (n for n in range(start) if tokens[n].element in around and tokens[n].element.kind == "declared")
+    main_start, column = next(declared, start), None
+    for n in range(headline, start):
+        kind, element = tokens[n].kind, tokens[n].element
+        if column:
+            column = None if kind == "end" and element is column else column
+        elif heading_end < n < main_start and kind == "start" and element.kind != "tag" and element not in around:
+            column = element
+        else:
+            yield n
 
 
 def _is_furniture(block: Token) -> bool:

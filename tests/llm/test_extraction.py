@@ -45,6 +45,19 @@ def test_a_rare_layout_of_a_large_host_has_its_own_template(spark):
     assert [found[n][2:] for n in range(len(site))] == [(text, page != lone[0]) for page, text in site]
 
 
+def test_the_lead_between_headline_and_body_is_kept(spark):
+    def story(n):
+        blocks = [f"Title {n}", prose(n, 8), prose(50 + n, 6), prose(100 + n, 150)]
+        page = """<main><h1>{}</h1><p class=lead>{}</p><div class=ad>Buy</div><p class=hint>Read on.</p>
+            <div class=intro>{}</div><div class=body><p>{}</div></main>"""
+        return page.format(*blocks), "\n\n".join(blocks)
+
+    columns = f"<div class=top><h1>Head</h1><p>Lead</div><div class=left>Aside</div><div class=right>{prose(9)}</div>"
+    rows = [*((n, "https://daily.example/", story(n)[0]) for n in range(6)), (6, "https://lone.example/", columns)]
+    expected = [*(story(n)[1] for n in range(6)), f"Head\n\nLead\n\n{prose(9)}"]
+    assert [row[2] for row in tuples(extract_main_text(pages(spark, rows)))] == expected
+
+
 def test_classes_must_be_ordered_and_nested():
     classes = {1: 10, 2: 10, 3: 20, 4: 20}
     assert disordered_classes([1, 3, 4, 9, 3, 4, 2], classes) == set()
