@@ -20,11 +20,12 @@ from itertools import chain, islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.llm.near_duplicates import find_near_duplicates
 from stockflow.llm.tables import broadcast_if_few, drawn, map_rows, stored
-from stockflow.llm.words import once, or_empty, words
+from stockflow.llm.words import or_empty
 
 _SENTENCE = re.compile(r"(?=\S)(?:[^.!?\n]++|[.!?](?=\S))*+[.!?]?")
 _WORD = re.compile(r"\w+")
@@ -95,25 +96,23 @@ def fit_toxicity(
     usable = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
     sample = stored(usable.where(drawn(F.col("doc_id"), max_rows, usable.count())), "sampled-labels")
     sample = sample.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_rows)
-    labelled = docs.select("doc_id", "text").join(broadcast_if_few(sample), "doc_id")
-    examples = stored(_without_copies(labelled), "examples")
+    examples = _without_copies(docs.select("doc_id", "text").join(broadcast_if_few(sample), "doc_id"))
     features = _screen(examples, max_features)
     weights, bias, dilution = _fit_noisy_or(_bags(examples, features), len(features), penalty)
     return ToxicityModel({name: value for name, value in zip(features, weights.tolist()) if value}, bias, dilution)
 
 
 def _without_copies(labelled: DataFrame) -> DataFrame:
-    """One text of those that agree in their two lowest word pairs, as most near copies do.
+    """One text for each label of a group of confirmed copies or near copies, and all other texts.
 
     Otherwise every word of a much-copied toxic text would look more telling than the real insults.
     """
-
-    def lowest_pairs(own: Column) -> Column:
-        pairs = F.zip_with(own, F.slice(own, 2, F.size(own)), lambda first, second: F.xxhash64(first, second))
-        return F.slice(F.sort_array(F.array_distinct(pairs)), 1, 2)
-
-    groups = labelled.groupBy(F.xxhash64(once(words("text"), lowest_pairs)), "toxic")
-    return groups.agg(F.min(or_empty("text")).alias("text")).select("text", "toxic")
+    # Numbered by content, since different texts under one id would count as versions of one document.
+    texts = labelled.select(or_empty("text").alias("text"), "toxic").distinct()
+    texts = stored(texts.withColumn("doc_id", F.xxhash64("text", "toxic")), "examples")
+    groups = find_near_duplicates(texts).join(texts.select("doc_id", "toxic"), "doc_id")
+    kept = stored(groups.groupBy("component_id", "toxic").agg(F.min("doc_id").alias("doc_id")), "kept-examples")
+    return texts.join(broadcast_if_few(kept.select("doc_id")), "doc_id", "left_semi").select("text", "toxic")
 
 
 def _screen(examples: DataFrame, max_features: int) -> list[str]:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockflow.llm import jobs
-from stockflow.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from stockflow.llm.toxicity import ToxicityModel, _without_copies, fit_toxicity, score_toxicity
 from tests.llm.support import ODD_DOCUMENTS, by_id, documents, prose
 from tests.support import data_dir, tuples
 
@@ -33,6 +33,15 @@ def test_a_documents_score_is_the_noisy_or_of_its_sentences(spark):
     assert [sentence[:2] for sentence in row.sentences] == [(0, 5), (12, 19)]
 
 
+def test_only_confirmed_copies_count_once(spark):
+    sharing = [f"{prose(1, 100)} {prose(10 + n, 30)}" for n in range(20)]
+    copies = [f"{prose(2, 200)} Copy {n % 5}." for n in range(10)]
+    rows = [(n, text, True) for n, text in enumerate(sharing + copies)] + [(99, copies[0], False)]
+    kept = _without_copies(spark.createDataFrame(rows, "doc_id long, text string, toxic boolean")).collect()
+    assert sorted(row.text for row in kept if row.text not in copies) == sorted(sharing)
+    assert sorted(row.toxic for row in kept if row.text in copies) == [False, True]
+
+
 def test_held_out_documents_are_told_apart_and_their_labels_are_never_read(spark, tmp_path):
     folder = data_dir("sf0.01")
     labels, scores = jobs.read_table(spark, folder, "labels"), jobs.toxicity_scores(spark, folder)
