@@ -13,12 +13,13 @@ from functools import cached_property
 import numpy as np
 import xxhash
 
+from stockflow.llm.shingles import combine, shingle_codes
+
 # A band is made as long as possible while a pair at the threshold still shares it this often.
 _BAND_CHANCE = 0.25
 _MAX_BAND_ROWS = 16
 
 _CHUNK_SHINGLES = 1024
-_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -55,18 +56,7 @@ class Likeness:
         return draws.astype(np.uint32) | np.uint32(1), (draws >> np.uint64(32)).astype(np.uint32)
 
     def shingles(self, text: bytes | None) -> np.ndarray:
-        """The sorted, distinct 64-bit codes of a UTF-8 text's shingles, with A to Z lower-cased.
-
-        A text with fewer words than a shingle is one shingle, and one without words has none.
-        """
-        words = (text or b"").lower().split()
-        codes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-        if not words:
-            return codes
-        width = min(self.shingle_words, len(words))
-        count = len(words) - width + 1
-        found = np.sort(_combine([codes[start : start + count] for start in range(width)]))
-        return found[np.append(True, found[1:] != found[:-1])]
+        return shingle_codes(text, self.shingle_words)
 
     def signature(self, shingles: np.ndarray) -> np.ndarray:
         """The minimum of a non-empty set under each permutation, followed by each maximum."""
@@ -85,7 +75,7 @@ class Likeness:
         if not len(shingles):
             return np.empty(0, np.int64)
         bands = self.signature(shingles).astype(np.uint64).reshape(self.band_count, self.band_rows)
-        return _combine([np.arange(1, self.band_count + 1, dtype=np.uint64), *bands.T]).view(np.int64)
+        return combine([np.arange(1, self.band_count + 1, dtype=np.uint64), *bands.T]).view(np.int64)
 
     def components(self, sets: Sequence[np.ndarray]) -> np.ndarray:
         """For each set, the lowest position among the sets that exact links connect it with.
@@ -114,16 +104,6 @@ class Likeness:
         return labels
 
 
-def _combine(columns: Sequence[np.ndarray]) -> np.ndarray:
-    """Hash equally long columns of 64-bit numbers row by row. Their order matters."""
-    combined = np.zeros(len(columns[0]), np.uint64)
-    for column in columns:
-        combined += column
-        combined *= _ODD_MULTIPLIER
-        combined ^= combined >> np.uint64(29)
-    return combined
-
-
 def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """All the numbers of several half-open ranges, one range after the other."""
     lengths = ends - starts

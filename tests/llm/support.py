@@ -17,7 +17,8 @@ _PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string
 
 # Names that the operators use for their own columns.
 _CLASHING_NAMES = """_salt _slices bucket codes component_id content copies document draw fingerprint host kept
-    length members new paragraph payload score size spans start target text_hash toxic votes weight words""".split()
+    label length members new paragraph payload row_no runs score size spans start target text_hash toxic votes weight
+    words""".split()
 
 
 def prose(seed: int, length: int = 60) -> str:
