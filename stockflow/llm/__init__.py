@@ -1,9 +1,9 @@
 """Preparing text for language-model training: extract, filter, deduplicate, redact, mix and pack.
 
-The operators take *documents* (``doc_id`` bigint, ``text`` string and, for mixing, ``source``) or
-*pages* (``page_id`` bigint, ``url``, ``html``). Any other column is ignored, whatever its name.
-Operators that return documents hand such columns on unchanged. An empty table gives an empty
-result with the usual columns.
+The operators take *documents* (``doc_id`` bigint, ``text`` string and, for mixing, ``source``),
+*pages* (``page_id`` bigint, ``url``, ``html``) or *embeddings* (``vec_id``, ``embedding``). Any other
+column is ignored, whatever its name. Operators that return documents hand such columns on
+unchanged. An empty table gives an empty result with the usual columns.
 """
 
 import sys

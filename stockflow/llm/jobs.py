@@ -1,7 +1,7 @@
 """The corpus operators with their production settings, applied to the tables of a dataset folder.
 
-Each job takes a session and a folder with ``documents.parquet``, ``pages.parquet`` and
-``labels.parquet``, and reports on every row.
+Each job takes a session and a folder with ``documents.parquet``, ``pages.parquet``,
+``labels.parquet`` and ``embeddings.parquet``, and reports on every row.
 """
 
 import os
@@ -11,16 +11,19 @@ from pyspark.sql import functions as F
 
 from stockflow.llm.extraction import extract_main_text
 from stockflow.llm.fingerprints import fingerprint_texts
+from stockflow.llm.jaccard import Threshold, join_similar
 from stockflow.llm.licenses import fit_license_model, scan_licenses
 from stockflow.llm.minmax import Likeness
 from stockflow.llm.mixing import Recipe, allot_repeats, cyclic_weights
 from stockflow.llm.near_duplicates import find_near_duplicates
 from stockflow.llm.packing import pack_pieces
+from stockflow.llm.periodic_runs import find_runs
 from stockflow.llm.quality import judge_quality
 from stockflow.llm.secret_scan import PLAIN_KINDS, scan_secrets
 from stockflow.llm.tokens import Vocabulary, cut_pieces
 from stockflow.llm.toxicity import fit_toxicity, score_toxicity
 from stockflow.llm.warc import read_archives, write_archives
+from stockflow.llm.whitening import quantised, whiten_embeddings
 from stockflow.storage import scratch_folder
 
 WINDOW = 2048
@@ -28,7 +31,11 @@ END_ID = 1
 TOKENIZER_FILE = "byte_bpe_50k.json"
 RECIPE = Recipe(cyclic_weights((1, 2, 3)), share=1.0, max_epochs=3.0)
 CLOSE_COPIES = Likeness(shingle_words=3, percent=85)
+SIMILAR_TEXTS = Threshold(shingle_words=4, percent=85)
 TOXIC_SCORE = 0.7
+GRID_STEPS = 64
+GRID_OFFSET = 1_000_000
+COMPONENTS = 32
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,6 +60,42 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select("doc_id", "n_shingles", "component_id", "kept")
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group under the exact Jaccard join."""
+    return join_similar(read_table(spark, folder, "documents"), SIMILAR_TEXTS).groups
+
+
+def collapsed_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """The periodic runs of each document, and its text without their repeats."""
+    return find_runs(read_table(spark, folder, "documents"))
+
+
+def whitened_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The leading whitened components of each quantised embedding, one per row, with checks of the fit.
+
+    ``deviation`` is the squared distance from the mean times the squared number of rows: a whole
+    number, and null if it exceeds 64 bits.
+    """
+    on_grid = quantised("embedding", GRID_STEPS, GRID_OFFSET).alias("embedding")
+    rows, fit, error = whiten_embeddings(read_table(spark, folder, "embeddings").select("vec_id", on_grid), COMPONENTS)
+    n, sums = F.lit(fit.weight).cast("long"), F.lit(fit.sums.tolist()).try_cast("array<long>")
+    gaps = F.zip_with("embedding", sums, lambda entry, total: F.try_subtract(F.try_multiply(n, entry), total))
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    return (
+        rows.withColumn("deviation", deviation)
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id",
+            F.expr("place + 1 AS component"),
+            n.alias("n"),
+            "deviation",
+            "whitened",
+            F.get(F.lit(fit.explained.tolist()).cast("array<double>"), "place").alias("explained"),
+            F.lit(error).alias("identity_error"),
+        )
+    )
+
+
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document has secrets, with counts and a digest of the plain patterns' matches."""
 
@@ -130,6 +173,9 @@ JOBS = (
     secret_findings,
     document_fingerprints,
     near_duplicate_groups,
+    similar_documents,
+    collapsed_repeats,
+    whitened_components,
     source_mix,
     packed_pieces,
 )
