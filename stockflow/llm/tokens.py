@@ -29,13 +29,14 @@ _LONG_RUN = 2048
 
 
 class Vocabulary:
-    """A ``tokenizers`` file. No special token is added, and the spelling of one is ordinary text."""
+    """A ``tokenizers`` file. No special token is added, but one that a text spells out gets its own id."""
 
     def __init__(self, path: str):
         self._definition = Path(path).read_text(encoding="utf-8")
         settings = json.loads(self._definition)
         self._ranks = _byte_ranks(settings)
-        id_count = len(settings["model"]["vocab"]) + len(settings["added_tokens"])
+        self._special = [token["content"] for token in settings["added_tokens"]]
+        id_count = len(settings["model"]["vocab"]) + len(self._special)
         self.id_type = np.dtype("<u2" if id_count <= 2**16 else "<u4")
 
     def encoder(self) -> Callable[[str], np.ndarray]:
@@ -49,7 +50,6 @@ class Vocabulary:
             loaded = Tokenizer.from_str(self._definition)
             loaded.no_truncation()
             loaded.no_padding()
-            loaded.encode_special_tokens = True
             return loaded
 
         by_rank = self._ranks and tiktoken.Encoding(
@@ -57,7 +57,7 @@ class Vocabulary:
         )
 
         def encode(text: str) -> np.ndarray:
-            if not by_rank or _has_long_run(text):
+            if not by_rank or _has_long_run(text) or any(token in text for token in self._special):
                 return np.array(tokenizer().encode(text, add_special_tokens=False).ids, np.uint32)
             cuts = [gap.end() - 1 for gap in _GAP.finditer(text) if gap.end() < len(text)]
             parts = (text[start:end] for start, end in pairwise([0, *cuts, len(text)]))
@@ -97,8 +97,8 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, window: int, end_id: int
 
     A piece has ``doc_id``, ``start`` (the document's ids before it), ``length``, ``ids_crc32`` (of
     its ids as little-endian 32-bit numbers), ``doc_tokens`` and ``ids``, as bytes of the
-    vocabulary's ``id_type``. A null or empty text gives the end id alone. Each row is cut on its
-    own, so null and repeated ids are handed on.
+    vocabulary's ``id_type``. A null or empty text gives the end id alone, and a very long one as many
+    pieces as it needs. Each row is cut on its own, so null and repeated ids are handed on.
     """
     id_type = vocabulary.id_type
 

@@ -23,7 +23,6 @@ def tokenizer_path(name=jobs.TOKENIZER_FILE):
 
 def library_encoder(path):
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -31,7 +30,7 @@ def library_encoder(path):
 def test_ids_equal_those_of_the_tokenizers_library(name):
     dice = random.Random(0)
     pieces = [*" \n\t\r\x0b\x1c\x85  ᠎\0é中😀٣²́.!", "  ", "the", "'s", "'LL", "42", "<|endoftext|>"]
-    texts = ["".join(dice.choices(pieces, k=30)) for _ in range(2000)] + ["x" * 50_000, " " * 50_000 + "a"]
+    texts = ["".join(dice.choices(pieces, k=30)) for _ in range(8000)] + ["x" * 50_000, " " * 50_000 + "a"]
     encode, expected = Vocabulary(tokenizer_path(name)).encoder(), library_encoder(tokenizer_path(name))
     assert [encode(text).tolist() for text in texts] == list(map(expected, texts))
 
