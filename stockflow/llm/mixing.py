@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from stockflow.llm.tables import join_groups, stored
 from stockflow.llm.words import words
 from stockflow.operators.joins import join_null_safe
-from stockflow.operators.ordering import number_rows, running_sum, running_totals
+from stockflow.operators.ordering import number_rows, running_count, running_sum, running_totals
 
 # Adds a column `weight` to a table that has one row per `source`.
 Weights = Callable[[DataFrame], DataFrame]
@@ -66,29 +66,39 @@ class Recipe:
 def allot_repeats(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """Each row's ``size`` in words, its source's ``source_size`` and ``target``, and its ``copies``.
 
-    A null text has size 0, and a source without words gets no copies. The null source is a source
-    like any other. Rows with equal id and text all count, and within a source share one fate. The
-    result depends on the seed, not on the partitioning.
+    A null text has size 0, and a source without words gets no copies. A very long text is taken
+    whole or not at all. The null source is a source like any other. Rows with equal id and text all
+    count, and only as many of them are taken as fit. The result depends on the seed, not on the
+    partitioning.
     """
     sizes = _sizes(docs, recipe)
-    planned = join_groups(sizes, _plan(sizes, recipe), ["source"], "draw")
-    return planned.select("doc_id", "source", "size", "source_size", "target", _copies().alias("copies"))
+    allotted = _with_copies(sizes, _plan(sizes, recipe))
+    return allotted.select("doc_id", "source", "size", "source_size", "target", "copies")
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The mix itself: each row, unchanged, as many times as :func:`allot_repeats` says."""
     keyed = docs.select("source", _draw(recipe), F.struct("*").alias("document"))
-    planned = join_groups(keyed, _plan(_sizes(docs, recipe), recipe), ["source"], "draw")
-    repeats = F.explode(F.array_repeat(F.lit(0), _copies().cast("int")))
-    return planned.select("document", repeats).select("document.*")
+    allotted = _with_copies(keyed, _plan(_sizes(docs, recipe), recipe))
+    return allotted.selectExpr("document", "explode(array_repeat(0, int(copies)))").select("document.*")
 
 
 def _draw(recipe: Recipe) -> Column:
     return F.xxhash64(F.lit(recipe.seed), "doc_id", "text").alias("draw")
 
 
-def _copies() -> Column:
-    return F.expr("whole_epochs + if(draw <= last_draw OR draw = closing_draw, 1, 0)")
+def _with_copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """Add the plan and each row's ``copies``. Repeats of which only some are taken are counted off first."""
+    planned, partly_taken = join_groups(rows, plan, ["source"], "draw"), "closing.taken < closing.repeats"
+    counted = planned.withColumn("repeat", F.lit(1))
+    if not plan.where(partly_taken).isEmpty():
+        divided = F.expr(f"(draw = closing.draw AND {partly_taken}) IS TRUE")
+        order = {"content": F.xxhash64(F.to_json(F.struct(*rows.columns))), "row_no": F.monotonically_increasing_id()}
+        repeats = stored(planned.where(divided).withColumns(order), "repeats")
+        repeats = running_totals(repeats, ["source"], list(order), repeat=running_count())
+        counted = counted.where(~divided).unionByName(repeats.drop(*order))
+    in_last_epoch = "draw <= last_draw OR (draw = closing.draw AND repeat <= closing.taken)"
+    return counted.withColumn("copies", F.expr(f"whole_epochs + if({in_last_epoch}, 1, 0)"))
 
 
 def _sizes(docs: DataFrame, recipe: Recipe) -> DataFrame:
@@ -107,7 +117,8 @@ def _plan(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     ).withColumn("whole_epochs", F.expr("nvl(floor(try_divide(target, source_size)), 0)"))
     targets = targets.withColumn("wanted", F.expr("target - whole_epochs * source_size"))
 
-    queued = running_totals(sizes.drop("doc_id"), ["source"], ["draw"], so_far=running_sum("size"))
+    draws = stored(sizes.groupBy("source", "draw", "size").agg(F.count("*").alias("repeats")), "draws")
+    queued = running_totals(draws, ["source"], ["draw"], so_far=running_sum(F.expr("size * repeats")))
     fitting = (
         join_groups(queued, targets, ["source"], "draw")
         .where("so_far <= wanted AND wanted > 0")
@@ -116,11 +127,12 @@ def _plan(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     )
     plan = stored(join_null_safe(targets, fitting, ["source"], "left"), "mix-plan")
     closing = (
-        join_groups(sizes, plan, ["source"], "draw")
+        join_groups(draws, plan, ["source"], "draw")
         .withColumn("gap", F.expr("wanted - nvl(fitted, 0)"))
         .where("(draw <= last_draw) IS NOT TRUE AND size < 2 * gap")
+        .withColumn("taken", F.expr("least(bigint(round(try_divide(gap, size))), repeats)"))
         .groupBy("source")
-        .agg(F.expr("min_by(draw, (abs(size - gap), draw)) AS closing_draw"))
+        .agg(F.expr("min_by((draw, taken, repeats), (abs(taken * size - gap), draw)) AS closing"))
     )
     return stored(join_null_safe(plan, closing, ["source"], "left"), "mix-plan")
 

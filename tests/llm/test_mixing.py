@@ -1,5 +1,6 @@
 """Targets worked out by hand, and samples that meet them."""
 
+import random
 from collections import Counter
 
 import pytest
@@ -40,6 +41,48 @@ def test_the_sample_follows_the_seed_and_not_the_partitioning(spark):
     assert column(mix_sources(docs, Recipe(half.weights, share=0.5, seed=1)), "doc_id") != taken
 
 
+def test_only_as_many_repeats_of_a_row_are_taken_as_fit(spark):
+    docs = documents(spark, [(1, prose(1, 10), "a")] * 200 + [(2, prose(2, 10), None)] * 100)
+    recipe = Recipe(named_weights({"a": 1, None: 2}), share=0.77)
+    assert Counter(column(mix_sources(docs, recipe), "doc_id")) == {1: 77, 2: 154}
+    copies = Counter(tuples(allot_repeats(docs, recipe).select("doc_id", "copies")))
+    assert copies == {(1, 0): 123, (1, 1): 77, (2, 1): 46, (2, 2): 54}
+
+
+def brute_force(rows, weights, max_epochs):
+    """Pour and clamp until nothing overflows, then walk through each source's rows by their draws."""
+    sizes = {source: sum(size for own, _, size, _ in rows if own == source) for source in weights}
+    targets, free, copies = {}, dict(weights), {}
+    while True:
+        level = (sum(sizes.values()) - sum(targets.values())) / sum(free.values())
+        if not (full := [source for source in free if level * free[source] > max_epochs * sizes[source]]):
+            break
+        targets |= {source: max_epochs * sizes[source] for source in full}
+        free = {source: weight for source, weight in free.items() if source not in full}
+    targets |= {source: level * weight for source, weight in free.items()}
+    for source, target in targets.items():
+        epochs, gap = divmod(target, sizes[source])
+        queue = [(size, doc_id) for own, _, size, doc_id in rows if own == source]
+        copies |= {doc_id: epochs for _, doc_id in queue}
+        while queue[0][0] <= gap:
+            size, doc_id = queue.pop(0)
+            gap, copies[doc_id] = gap - size, epochs + 1
+        size, doc_id = min(queue, key=lambda entry: abs(entry[0] - gap))
+        copies[doc_id] += size < 2 * gap
+    return targets, copies
+
+
+def test_targets_and_copies_equal_brute_force(spark):
+    dice, weights = random.Random(0), {"a": 1, "b": 2, "c": 3, "d": 1, "e": 2}
+    sources = dice.choices(list(weights), [50, 20, 10, 9, 1], k=400)
+    docs = documents(spark, [(n, prose(n, dice.randint(1, 90)), source) for n, source in enumerate(sources)])
+    drawn = docs.selectExpr("source", "xxhash64(0, doc_id, text)", "size(split(text, ' '))", "doc_id")
+    targets, copies = brute_force(tuples(drawn), weights, max_epochs=3)
+    rows = allot_repeats(docs, jobs.RECIPE).collect()
+    assert {row.source: row.target for row in rows} == pytest.approx(targets)
+    assert {row.doc_id: row.copies for row in rows} == copies
+
+
 def test_the_job_shares_out_all_words(spark):
     rows = jobs.source_mix(spark, data_dir("sf0.001")).collect()
     sources = {(row.source_size, row.target) for row in rows}
