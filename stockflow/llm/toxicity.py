@@ -84,12 +84,10 @@ def _features(word: str) -> list[str]:
     return [word, *(f"{word[:length]}-" for length in _STEM_LENGTHS if length < len(word))]
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 30_000, max_features: int = 20_000, penalty: float = 0.15
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 30_000, penalty: float = 0.15) -> ToxicityModel:
     """Fit on a repeatable sample of at most ``max_rows`` of the ``labels`` (doc_id, toxic as 0 or 1).
 
-    Only the text is an input. The ``max_features`` words and stems that lean most towards toxic
+    Only the text is an input. Every word and stem of the sample that leans towards toxic
     documents may get a weight, each unit of which costs ``penalty``. Labels with a null id or value,
     or without a document, are ignored, and copies count once. Without labels, nothing is toxic.
     """
@@ -97,7 +95,7 @@ def fit_toxicity(
     sample = stored(usable.where(drawn(F.col("doc_id"), max_rows, usable.count())), "sampled-labels")
     sample = sample.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_rows)
     examples = _without_copies(docs.select("doc_id", "text").join(broadcast_if_few(sample), "doc_id"))
-    features = _screen(examples, max_features)
+    features = _screen(examples)
     weights, bias, dilution = _fit_noisy_or(_bags(examples, features), len(features), penalty)
     return ToxicityModel({name: value for name, value in zip(features, weights.tolist()) if value}, bias, dilution)
 
@@ -115,8 +113,8 @@ def _without_copies(labelled: DataFrame) -> DataFrame:
     return texts.join(broadcast_if_few(kept.select("doc_id")), "doc_id", "left_semi").select("text", "toxic")
 
 
-def _screen(examples: DataFrame, max_features: int) -> list[str]:
-    """The features that are far more common in toxic documents than in others, most telling first."""
+def _screen(examples: DataFrame) -> list[str]:
+    """The features that are far more common in toxic documents than in others, in alphabetical order."""
 
     def count(rows: Iterator[tuple]) -> Iterator[tuple]:
         features = lru_cache(_REMEMBERED_WORDS // 4)(_features)
@@ -134,8 +132,7 @@ def _screen(examples: DataFrame, max_features: int) -> list[str]:
     )
     lift = (F.col("in_toxic") / (toxic_docs + 1)) / ((F.col("in_clean") + 0.5) / (clean_docs + 1))
     telling = totals.where((F.col("in_toxic") > 1) & (lift > 2))
-    best = telling.orderBy(F.desc(F.col("in_toxic") * F.log(lift)), "feature").limit(max_features)
-    return [row.feature for row in best.collect()]
+    return sorted(telling.select("feature").toArrow()["feature"].to_pylist())
 
 
 def _bags(examples: DataFrame, features: list[str]) -> pa.Table:
@@ -202,7 +199,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, sentence_threshold: fl
 
     These are (start, end, score), in code points with the end exclusive: all that reach
     ``sentence_threshold``, or the worst if only their noisy-or does. A null or empty text gets the
-    prior's low score. Rows are independent, so null and repeated ids are handed on.
+    prior's low score, and a very long one is scored to its end. Rows are independent, so null and
+    repeated ids are handed on.
     """
 
     def score(rows: Iterator[tuple]) -> Iterator[tuple]:

@@ -1,15 +1,18 @@
 """Fingerprints collide as often as their texts are similar."""
 
+import math
 import random
+import struct
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from stockflow.llm import fingerprints
 from stockflow.llm.fingerprints import fingerprint_texts, likeness
 from tests.llm.support import ODD_DOCUMENTS, documents, prose, runs_python
-from tests.support import tuples
+from tests.support import column, tuples
 
 # Word counts of two texts. The first pair has the same words, so only the weights tell it apart.
 BAGS = [([9, 1], [1, 9]), ([1], [3]), ([5, 2, 0, 1], [4, 2, 3, 1]), ([1] * 300 + [50], [2] * 150 + [0] * 150 + [90])]
@@ -33,6 +36,33 @@ def test_the_collision_rate_is_the_generalised_jaccard_similarity(spark):
     assert not runs_python(paired)
 
 
+def spark_hash(content: bytes, seed: int = 42) -> int:
+    return xxhash.xxh64_intdigest(content, seed)
+
+
+def brute_force(text, sample):
+    """The sampled word and its level, by the textbook formulas over every word."""
+    costs = {}
+    for word, weight in Counter(text.split()).items():
+        bits = spark_hash(struct.pack("<Q", sample), spark_hash(struct.pack("<Q", spark_hash(word.encode()))))
+        draws = [((bits >> offset) % 2**width + 0.5) / 2**width for offset, width in fingerprints._DRAWS]
+        step, price = -math.log(draws[0] * draws[1]), -math.log(draws[2] * draws[3])
+        phase = -math.log(draws[1]) / step
+        level = math.floor(math.log(weight) / step + phase)
+        costs[word, level] = price / math.exp(step * (level - phase + 1))
+    return min(costs, key=costs.get)
+
+
+def test_samples_agree_exactly_where_those_of_a_plain_sampler_do(spark):
+    dice = random.Random(1)
+    texts = [" ".join(dice.choices(prose(0, 12).split(), range(1, 13), k=dice.randint(1, 200))) for _ in range(60)]
+    prints = column(fingerprint_texts(documents(spark, enumerate(texts)), samples=16), "fingerprint")
+    for sample in range(16):
+        found = [own[6 * sample : 6 * sample + 6] for own in prints]
+        expected = [brute_force(text, sample) for text in texts]
+        assert len(set(found)) == len(set(expected)) == len(set(zip(found, expected))) > 1
+
+
 def test_skipping_costly_words_changes_no_sample(spark, monkeypatch):
     dice = random.Random(0)
     docs = documents(spark, [(n, " ".join(dice.choices(prose(n, 300).split(), k=20 * n))) for n in range(60)])

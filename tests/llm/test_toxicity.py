@@ -1,6 +1,8 @@
 """Document labels alone teach which sentences offend. The insults are made up for the tests."""
 
 import math
+import random
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,6 +35,19 @@ def test_a_documents_score_is_the_noisy_or_of_its_sentences(spark):
     assert [sentence[:2] for sentence in row.sentences] == [(0, 5), (12, 19)]
 
 
+def test_scores_equal_summing_over_every_way_in_which_sentences_could_offend(spark):
+    dice, fitted = random.Random(0), ToxicityModel({"zorg": 3.0, "zor-": 0.5, "blargle-": 4.0}, -2.0, -0.5)
+    evidence = {"Zorg": 3.5, "zorn": 0.5, "blarglers": 4.0, "blargle": 0.0, "fine": 0.0}
+    bags = [[dice.choices(list(evidence), k=dice.randint(1, 3)) for _ in range(dice.randint(1, 8))] for _ in range(50)]
+    texts = ["".join(" ".join(words) + dice.choice([". ", "!\n", "\n\n"]) for words in bag) for bag in bags]
+    scored = by_id(score_toxicity(documents(spark, enumerate(texts)), fitted))
+    for doc_id, bag in enumerate(bags):
+        chances = [1 / (1 + math.sqrt(len(bag)) * math.exp(2 - sum(map(evidence.get, words)))) for words in bag]
+        toxic_ways = filter(any, product([False, True], repeat=len(bag)))
+        total = sum(math.prod(p if offends else 1 - p for p, offends in zip(chances, way)) for way in toxic_ways)
+        assert scored[doc_id].score == pytest.approx(total)
+
+
 def test_only_confirmed_copies_count_once(spark):
     sharing = [f"{prose(1, 100)} {prose(10 + n, 30)}" for n in range(20)]
     copies = [f"{prose(2, 200)} Copy {n % 5}." for n in range(10)]
