@@ -2,38 +2,26 @@
 
 1. Every text is sketched once. Texts with equal shingle sets are linked at once, and one of them
    stands for all.
-2. Documents that share a band of their signatures are candidates. They are dealt into *blocks* of
-   bounded size, neighbours together.
-3. Two blocks that share a bucket form a *tile*. One task compares the full sets of a tile's
-   candidates and returns a spanning forest, so pairs are never listed.
-4. A crowd of near copies would need a tile for every two of its blocks. So crowds are first linked
-   within two independent dealings, which is linear work. Blocks of one large component, a *core*,
-   need not meet again. All other candidates still do, so no link is lost.
-5. A crowd that does not merge, such as pages around one long notice, shares its buckets through
-   common shingles alone. Those buckets are divided by their members' rarest shingles, of which
-   linked texts provably share one (prefix filtering; Xiao et al., 2008).
+2. Documents that share a band of their signatures are candidates, and candidates that chains of
+   such bands connect form a *neighbourhood*. Links are looked for within neighbourhoods only.
+3. One task compares the full sets of a neighbourhood and returns a spanning forest, so pairs are
+   never listed and each candidate's text travels once.
+4. A neighbourhood too large for a task, such as a crowd of near copies, is confirmed by the exact
+   join of :mod:`stockflow.llm.jaccard`, which spreads it over tiles.
 """
 
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
 
-import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.llm.components import lowest_relatives
+from stockflow.llm.jaccard import Threshold, link_texts
 from stockflow.llm.minmax import Likeness
-from stockflow.llm.tables import broadcast_if_few, join_groups, join_salted, map_rows, stored
-from stockflow.operators.graph import label_components
-from stockflow.operators.joins import join_summary
-
-BLOCK_SHINGLES = 1_000_000
-
-# A document weighs at least this many shingles, which also bounds the documents in a block.
-_LEAST_WEIGHT = 4_000
-
-# Up to this many blocks outside a crowd's largest component, tiles cost less than counting shingles.
-_TILED_BLOCKS = 8
+from stockflow.llm.shingles import BLOCK_SHINGLES, LEAST_WEIGHT, fetch_texts, sketch_sets
+from stockflow.llm.tables import join_groups, map_rows, stored
 
 
 def find_near_duplicates(
@@ -42,18 +30,22 @@ def find_near_duplicates(
     """Each row's ``doc_id``, ``text_hash``, ``n_shingles``, ``component_id`` and ``kept``.
 
     The component is the lowest id that links reach, and the document with that id is kept. A null
-    or wordless text is linked with nothing. Rows that share an id are versions of one document and
-    share a component. A row without an id cannot be linked: it is kept, with a null component.
-    ``block_shingles`` bounds the memory of a task, which holds two blocks or two longer texts.
+    or wordless text is linked with nothing, and a text of any length is compared whole. Rows that
+    share an id are versions of one document and share a component. A row without an id cannot be
+    linked: it is kept, with a null component. ``block_shingles`` bounds the memory of a task, which
+    holds two blocks or two longer texts.
     """
-    sketches = stored(_sketch(docs, likeness), "sketches")
-    marked = _mark_copies(sketches.where("n_shingles > 0 AND doc_id IS NOT NULL"))
-    distinct = marked.where("original IS NULL").union(marked.where("doc_id = original").distinct())
-    members = _shared_buckets(distinct.withColumn("bucket", F.explode("buckets")))
-    near_links = _Candidates(docs, members, likeness, block_shingles).links()
-    links = marked.where("doc_id != original").select("doc_id", "original").union(near_links)
-    labelled = label_components(sketches.select("doc_id", "text_hash", "n_shingles"), links, "component_id")
-    return labelled.withColumn("kept", F.expr("doc_id <=> component_id"))
+    sketches = sketch_sets(docs, likeness.shingle_words, likeness.buckets)
+    candidates = stored(_neighbourhoods(sketches.distinct), "neighbourhoods")
+    weight = F.sum(F.greatest("n_shingles", F.lit(LEAST_WEIGHT)))
+    sizes = candidates.groupBy("home").agg((weight > block_shingles).alias("crowded"), F.count("*").alias("members"))
+    crowds = stored(sizes.where("crowded"), "crowded-neighbourhoods")
+    texts = fetch_texts(docs, join_groups(candidates, crowds, ["home"], "row_no"))
+    links = _confirm(texts.where("crowded IS NULL"), likeness)
+    if not crowds.isEmpty():
+        threshold = Threshold(likeness.shingle_words, likeness.percent)
+        links = links.union(link_texts(texts.where("crowded"), threshold, block_shingles).select("doc_id", "other_id"))
+    return sketches.grouped_by(links).withColumn("kept", F.expr("doc_id <=> component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -70,163 +62,23 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     return kept.select("document.*")
 
 
-def _sketch(docs: DataFrame, likeness: Likeness) -> DataFrame:
-    def sketch(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, text_hash, text in rows:
-            shingles = likeness.shingles(text)
-            digest = xxhash.xxh3_128_digest(shingles.tobytes())
-            yield doc_id, text_hash, len(shingles), digest, likeness.buckets(shingles)
-
-    return map_rows(
-        docs.selectExpr("bigint(doc_id)", "xxhash64(text)", "binary(text)"),
-        sketch,
-        "doc_id long, text_hash long, n_shingles long, digest binary, buckets array<long>",
-    )
-
-
-def _mark_copies(sketches: DataFrame) -> DataFrame:
-    """Add ``original``, the lowest id that has the same set of shingles; null if no other row has it."""
-    groups = sketches.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("members"))
-    return join_groups(sketches, stored(groups.where("members > 1"), "copies"), ["digest"], "doc_id")
-
-
-def _shared_buckets(entries: DataFrame, required: str = "true") -> DataFrame:
-    """The members of every bucket that has several, each with the bucket's lowest id as ``anchor``.
-
-    ``required`` is a condition that at least one of a bucket's entries must meet.
-    """
-    buckets = entries.groupBy("bucket").agg(
-        F.min("doc_id").alias("anchor"), F.count("*").alias("members"), F.bool_or(F.expr(required)).alias("met")
-    )
-    shared = stored(buckets.where("members > 1 AND met").drop("met"), "buckets")
-    weighed = entries.select("bucket", "doc_id", F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight"))
-    return stored(join_groups(weighed, shared, ["bucket"], "doc_id").where("anchor IS NOT NULL"), "members")
-
-
-def rare_shingle_buckets(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Buckets of ``texts`` (doc_id, text as bytes) such that any two linked texts share one.
-
-    If a shingle is the rarest that two texts share, they share at most its ``reach``: the number of
-    either text's shingles from the commonest down to that one. So only a shingle with a long reach
-    is a bucket, and in the smaller text it must suffice for a link between two texts of that size.
-    """
-
-    def shingle(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, text_hash, text in rows:
-            yield doc_id, text_hash, likeness.shingles(text).view("int64")
-
-    versions = texts.distinct().selectExpr("doc_id", "xxhash64(text)", "text")
-    sets = stored(map_rows(versions, shingle, "doc_id long, text_hash long, shingles array<long>"), "shingles")
-    entries = sets.selectExpr("doc_id", "text_hash", "bigint(size(shingles)) AS n_shingles", "shingles")
-    entries = entries.withColumn("bucket", F.explode("shingles")).drop("shingles")
-    counts = entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    counts = stored(counts.withColumn("holders", F.col("members")), "shingle-counts")
-    commonest_first = Window.partitionBy("doc_id", "text_hash").orderBy(F.desc("holders"), "bucket")
-    rare = (
-        join_groups(entries, counts, ["bucket"], "doc_id")
-        .where("holders IS NOT NULL")
-        .withColumn("reach", F.row_number().over(commonest_first).cast("long"))
-        .where(f"100 * reach >= {likeness.percent} * n_shingles")
-    )
-    suits_smaller = f"100 * reach >= {likeness.percent} * (2 * n_shingles - reach)"
-    return _shared_buckets(stored(rare, "rare-shingles"), suits_smaller)
-
-
-class _Candidates:
-    """The documents that share a bucket with another, and the confirmed links among them."""
-
-    def __init__(self, docs: DataFrame, members: DataFrame, likeness: Likeness, block_shingles: int):
-        self._members, self._likeness, self._block_shingles = members, likeness, block_shingles
-        self._nodes = self._homes(members)
-        wanted = broadcast_if_few(self._nodes.select("doc_id"))
-        texts = docs.selectExpr("bigint(doc_id)", "binary(text)").join(wanted, "doc_id", "left_semi")
-        self._texts = stored(texts, "candidate-texts")
-        # The repeats of a row would all follow its id into one tile.
-        if self._texts.count() > self._nodes.count():
-            self._texts = stored(self._texts.distinct(), "candidate-texts")
-
-    def links(self) -> DataFrame:
-        nodes = self._count_blocks(self._nodes, "home").withColumn("core", F.lit(None).cast("long"))
-        crowds = nodes.where("blocks > 1")
-        if crowds.isEmpty():
-            return self._confirm(self._seats(nodes))
-        dealings = F.explode(F.array(_block(dealing=1), _block(dealing=2)))
-        early = self._confirm(crowds.select("doc_id", dealings.alias("tile")))
-        labelled = stored(label_components(self._nodes, early, "core"), "cores")
-        unmerged = self._unmerged_crowds(labelled)
-        if not unmerged.isEmpty():
-            self._members = self._divide_buckets(join_groups(labelled, unmerged, ["home"], "doc_id"))
-            labelled = stored(self._homes(self._members).join(labelled.select("doc_id", "core"), "doc_id"), "cores")
-        return early.union(self._confirm(self._seats(self._set_cores_apart(labelled))))
-
-    @staticmethod
-    def _homes(members: DataFrame) -> DataFrame:
-        """Each candidate's ``home``, the lowest neighbour of its lowest neighbour.
-
-        Homes only decide who shares a block. The better they gather neighbours, the fewer tiles.
-        """
-        lowest = members.groupBy("doc_id").agg(F.min("anchor").alias("anchor"), F.max("weight").alias("weight"))
-        nodes = stored(lowest, "candidates")
-        followers = nodes.groupBy("anchor").agg(F.count("*").alias("members"))
-        anchors = followers.join(nodes.selectExpr("doc_id AS anchor", "anchor AS home"), "anchor")
-        return stored(join_salted(nodes, stored(anchors, "anchors"), ["anchor"], "doc_id").drop("anchor"), "homes")
-
-    def _count_blocks(self, nodes: DataFrame, group: str) -> DataFrame:
-        """Add the number of ``blocks`` that each node's group fills."""
-        blocks = F.ceil(F.sum("weight") / self._block_shingles)
-        sizes = nodes.groupBy(group).agg(blocks.alias("blocks"), F.count("*").alias("members"))
-        large = stored(sizes.where("blocks > 1"), "crowds")
-        return join_groups(nodes, large, [group], "doc_id").fillna({"blocks": 1})
-
-    def _unmerged_crowds(self, labelled: DataFrame) -> DataFrame:
-        """The homes that have many blocks outside their largest component, marked as ``unmerged``."""
-        parts = labelled.groupBy("home", "core").agg(F.sum("weight").alias("weight"), F.count("*").alias("members"))
-        unmerged = F.sum("weight") - F.max("weight") > _TILED_BLOCKS * self._block_shingles
-        homes = parts.groupBy("home").agg(unmerged.alias("unmerged"), F.sum("members").alias("members"))
-        return stored(homes.where("unmerged"), "unmerged-crowds")
-
-    def _divide_buckets(self, nodes: DataFrame) -> DataFrame:
-        """The members, after replacing each bucket that has an ``unmerged`` node by finer ones."""
-        flagged = self._members.join(nodes.select("doc_id", "unmerged"), "doc_id")
-        buckets = flagged.groupBy("bucket").agg(F.bool_or("unmerged").alias("divided"), F.count("*").alias("members"))
-        members = join_groups(self._members, stored(buckets.where("divided"), "buckets"), ["bucket"], "doc_id")
-        texts = self._texts.join(members.where("divided").select("doc_id").distinct(), "doc_id", "left_semi")
-        finer = rare_shingle_buckets(texts, self._likeness)
-        return stored(members.where("divided IS NULL").drop("divided").unionByName(finer), "members")
-
-    def _set_cores_apart(self, labelled: DataFrame) -> DataFrame:
-        """Give each component that outgrows a block its own blocks, and deal the other nodes anew."""
-        sized = self._count_blocks(labelled, "core")
-        cores = sized.where("blocks > 1").withColumn("home", F.col("core"))
-        others = self._count_blocks(sized.where("blocks = 1").drop("blocks", "core"), "home")
-        return cores.unionByName(others, allowMissingColumns=True)
-
-    def _seats(self, nodes: DataFrame) -> DataFrame:
-        """The tiles of each document: one for each block in which it has a candidate outside its core."""
-        blocks = nodes.select("doc_id", "core", _block(dealing=0).alias("block"))
-        placed = stored(self._members.select("doc_id", "bucket").join(blocks, "doc_id"), "blocks")
-        present = placed.selectExpr("bucket", "core AS other_core", "block AS other_block").distinct()
-        parties = placed.groupBy("bucket", "core").agg(F.count("*").alias("members"))
-        meetings = join_summary(present, parties, ["bucket"]).where("(core = other_core) IS NOT TRUE")
-        seats = join_salted(placed, stored(meetings, "meetings"), ["bucket", "core"], "doc_id", "inner")
-        tile = F.xxhash64(F.least("block", "other_block"), F.greatest("block", "other_block"))
-        return seats.select("doc_id", tile.alias("tile")).distinct()
-
-    def _confirm(self, seats: DataFrame) -> DataFrame:
-        """Compare the full shingle sets within each tile, and link each document to its lowest relative."""
-        likeness = self._likeness
+def _neighbourhoods(distinct: DataFrame) -> DataFrame:
+    """The sets that share a band with another, each with the first set of its neighbourhood as ``home``."""
+    entries = distinct.select("row_no", F.explode("sketch").alias("bucket"))
+    buckets = entries.groupBy("bucket").agg(F.min("row_no").alias("anchor"), F.count("*").alias("members"))
+    anchored = join_groups(entries, stored(buckets.where("members > 1"), "buckets"), ["bucket"], "row_no")
+    homes = lowest_relatives(anchored.where("row_no != anchor").select("row_no", "anchor").distinct())
+    return distinct.select("row_no", "doc_id", "text_hash", "n_shingles").join(homes.toDF("row_no", "home"), "row_no")
 
-        def link(rows: Iterator[tuple]) -> Iterator[tuple]:
-            for _, tile in groupby(rows, itemgetter(0)):
-                _, ids, texts = zip(*dict.fromkeys(tile))
-                labels = likeness.components([likeness.shingles(text) for text in texts])
-                yield from ((own, ids[label]) for own, label in zip(ids, labels) if own != ids[label])
 
-        tiles = seats.join(self._texts, "doc_id").select("tile", "doc_id", "text")
-        ordered = tiles.repartition("tile").sortWithinPartitions("tile", "doc_id")
-        return stored(map_rows(ordered, link, "doc_id long, relative long"), "links")
+def _confirm(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Compare the full shingle sets within each neighbourhood, and link each document to its lowest relative."""
 
+    def link(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for _, neighbours in groupby(rows, itemgetter(0)):
+            _, ids, own_texts = zip(*neighbours)
+            labels = likeness.components([likeness.shingles(text) for text in own_texts])
+            yield from ((own, ids[label]) for own, label in zip(ids, labels) if own != ids[label])
 
-def _block(dealing: int) -> Column:
-    share = F.pmod(F.xxhash64("doc_id", F.lit(dealing)), F.col("blocks"))
-    return F.xxhash64("home", F.isnull("core"), share, F.lit(dealing))
+    ordered = texts.select("home", "doc_id", "text").repartition("home").sortWithinPartitions("home", "doc_id")
+    return map_rows(ordered, link, "doc_id long, other_id long")

@@ -1,60 +1,21 @@
 """Near-duplicate groups equal those that comparing every pair gives."""
 
-import random
-from collections import defaultdict
-from itertools import combinations
+from collections import Counter
+from functools import partial
 from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
-from stockflow.llm import jobs, near_duplicates
+from stockflow.llm import jaccard, jobs, near_duplicates
 from stockflow.llm.minmax import Likeness
-from stockflow.llm.near_duplicates import drop_near_duplicates, find_near_duplicates, rare_shingle_buckets
-from stockflow.llm.tables import stored
+from stockflow.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from stockflow.session import together
+from tests.llm.similarity import brute_force, crowd_with_stragglers, notice_corpus, tangled_corpus
 from tests.llm.support import ODD_DOCUMENTS, assert_job_matches_its_sql, documents, prose
 from tests.support import column, data_dir, tuples
 
 
-def shingles(text, likeness):
-    words, width = (text or "").encode().lower().split(), likeness.shingle_words
-    return {tuple(words[n : n + width]) for n in range(max(len(words) - width + 1, 1)) if words}
-
-
-def linked(own, other, likeness):
-    return 100 * len(own & other) >= likeness.percent * len(own | other) > 0
-
-
-def brute_force(rows, likeness):
-    sets = {doc_id: shingles(text, likeness) for doc_id, text in rows}
-    lowest = {doc_id: doc_id for doc_id in sets}
-    for a, b in combinations(sets, 2):
-        if lowest[a] != lowest[b] and linked(sets[a], sets[b], likeness):
-            low, high = sorted((lowest[a], lowest[b]))
-            lowest = {doc_id: low if label == high else label for doc_id, label in lowest.items()}
-    return [(doc_id, len(sets[doc_id]), lowest[doc_id], lowest[doc_id] == doc_id) for doc_id in sorted(sets)]
-
-
-def edited(text, edits, dice):
-    words = text.split()
-    for place in dice.sample(range(len(words)), edits):
-        words[place] = f"edit{dice.randrange(3)}"
-    return " ".join(words)
-
-
-def tangled_corpus():
-    """A crowd with stragglers on both sides of the threshold, a long chain, copies and strangers."""
-    dice = random.Random(1)
-    texts = [edited(prose(0, 90), dice.choice([1, 1, 1, 2, 3, 4]), dice) for _ in range(150)]
-    chain = [prose(1, 90)]
-    while len(chain) < 40:
-        chain.append(edited(chain[-1], 2, dice))
-    texts += [*chain, *[prose(2)] * 20, prose(2).upper(), *(f"{prose(3)} {prose(n, 20)}" for n in range(10, 40))]
-    texts += ["one two", "ONE\ttwo", "two one", "É", "é", "", " ", None]
-    dice.shuffle(texts)
-    return list(enumerate(texts, start=-50))
-
-
 @pytest.mark.parametrize("block_shingles", [near_duplicates.BLOCK_SHINGLES, 60_000])
 def test_groups_equal_brute_force_however_small_the_blocks(spark, block_shingles):
     rows = tangled_corpus()
@@ -63,45 +24,35 @@ def test_groups_equal_brute_force_however_small_the_blocks(spark, block_shingles
 
 
 def test_a_crowd_around_one_notice_is_divided_and_loses_no_link(spark, monkeypatch):
-    dice, notice = random.Random(2), prose(4, 120)
-    texts = [f"{notice} {prose(n, 25)}" for n in range(100, 300)]
-    texts += [edited(text, dice.randint(2, 6), dice) for text in texts[:60]]
-    texts += [edited(texts[0], 1, dice) for _ in range(40)]
-    texts += [notice, f"{notice} {prose(5, 20)}", prose(6), prose(6, 59)]
-    dice.shuffle(texts)
-    rows, divide = list(enumerate(texts)), Mock(wraps=rare_shingle_buckets)
-    monkeypatch.setattr(near_duplicates, "rare_shingle_buckets", divide)
+    rows, divide = notice_corpus(), Mock(wraps=jaccard.link_texts)
+    monkeypatch.setattr(near_duplicates, "link_texts", divide)
     found = find_near_duplicates(documents(spark, rows), jobs.CLOSE_COPIES, block_shingles=60_000)
     assert tuples(found.drop("text_hash")) == brute_force(rows, jobs.CLOSE_COPIES)
     assert divide.called
 
 
-def test_linked_texts_share_a_rare_shingle_and_texts_with_only_a_notice_in_common_do_not(spark):
-    dice, likeness = random.Random(3), Likeness(shingle_words=1, percent=75)
-    rows = [(n, " ".join(dice.sample("abcdefghijklmn", dice.randint(1, 12)))) for n in range(300)]
-    rows += [rows[0], rows[0], (1, "p q r"), (300, "p q r s"), (301, "t u v w x y 1"), (302, "t u v w x y 2")]
-    rows += [(n, f"{prose(7, 14)} a{n} b{n} c{n}") for n in range(400, 420)]
-    buckets = defaultdict(set)
-    for row in rare_shingle_buckets(documents(spark, rows).selectExpr("doc_id", "binary(text)"), likeness).collect():
-        buckets[row.doc_id].add(row.bucket)
-    sets = [(doc_id, shingles(text, likeness)) for doc_id, text in rows]
-    links = {(a, b) for (a, own), (b, other) in combinations(sets, 2) if a != b and linked(own, other, likeness)}
-    assert {(1, 300), (301, 302)} < links and all(buckets[a] & buckets[b] for a, b in links)
-    assert max(buckets) < 400
+@pytest.mark.parametrize("likeness", [Likeness(), jobs.CLOSE_COPIES])
+def test_the_seats_of_a_crowd_with_stragglers_grow_in_proportion_to_it(spark, monkeypatch, likeness):
+    seats, compare = Counter(), jaccard._compare
 
+    def counted(own_seats, sets, percent):
+        seats[sets.count()] += own_seats.count()
+        return compare(own_seats, sets, percent)
 
-def test_a_much_repeated_row_is_a_candidate_only_once(spark, monkeypatch):
-    sizes = {}
+    monkeypatch.setattr(jaccard, "_compare", counted)
+    crowds = [documents(spark, crowd_with_stragglers(count)) for count in (2000, 16_000)]
+    together(spark, *(partial(find_near_duplicates, docs, likeness) for docs in crowds))
+    # A crowd forms up to three large parties, in each of which most members host once and visit once.
+    assert len(seats) == 2 and max(seats) > 15_000
+    assert all(count < 7 * members for members, count in seats.items())
 
-    def counted(rows, purpose):
-        table = stored(rows, purpose)
-        sizes[purpose] = table.count()
-        return table
 
-    monkeypatch.setattr(near_duplicates, "stored", counted)
+def test_a_much_repeated_row_is_a_candidate_only_once(spark, monkeypatch):
+    confirm = Mock(wraps=near_duplicates._confirm)
+    monkeypatch.setattr(near_duplicates, "_confirm", confirm)
     docs = documents(spark, [(2, prose(1))] * 500 + [(1, prose(1, 59)), (3, prose(3))])
     assert column(find_near_duplicates(docs), "component_id") == [1] * 501 + [3]
-    assert sizes["candidate-texts"] == 2 and sizes["members"] <= 2 * Likeness().band_count
+    assert column(confirm.call_args.args[0], "doc_id") == [1, 2]
 
 
 def test_the_job_equals_its_sql(spark, tmp_path):
