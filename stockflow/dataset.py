@@ -9,6 +9,7 @@ from stockflow.session import adopt
 from stockflow.sinks.csv_export import CsvExporter
 from stockflow.storage import require, scratch_folder
 from stockflow.transforms.master_data import SOURCE_OF, to_warehouse
+from stockflow.warehouse.catalog import Catalog
 from stockflow.warehouse.store import StoredTable, Tables, Warehouse
 
 SOURCE_TABLES = {f"src_{name}": columns for name, columns in schema.SOURCE_TABLES.items()}
@@ -63,10 +64,9 @@ class Dataset:
     def stored(self, tables: Mapping[str, schema.TableSpec] = STORED_TABLES) -> Tables:
         """The warehouse extract under the warehouse's own table names."""
         extract = {
-            spec.name: StoredTable(dict(spec.columns), (f"{name}.parquet",))
-            for name, spec in tables.items()
+            spec.name: StoredTable(dict(spec.columns), attached=self.path(name)) for name, spec in tables.items()
         }
-        return Tables(self.spark, self.folder, extract)
+        return Tables(Catalog(self.spark, self.folder), extract)
 
     def exporter(self, stamp: str = "second") -> CsvExporter:
         return CsvExporter(scratch_folder(self.spark, "exports"), stamp)
@@ -74,10 +74,10 @@ class Dataset:
     def empty_warehouse(self) -> Warehouse:
         return Warehouse(self.spark, scratch_folder(self.spark, "warehouse"))
 
-    def warehouse_copy(self) -> Warehouse:
+    def warehouse_copy(self, extract: Mapping[str, schema.TableSpec] = STORED_TABLES) -> Warehouse:
         """A new warehouse in scratch storage that starts as the extract. No rows are copied."""
         warehouse = self.empty_warehouse()
         with warehouse.transaction() as tables:
-            for name, spec in STORED_TABLES.items():
+            for name, spec in extract.items():
                 tables.attach(spec.name, spec.columns, self.path(name))
         return warehouse

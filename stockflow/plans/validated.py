@@ -35,7 +35,7 @@ from stockflow.storage import checkpoint
 from stockflow.transforms import ledger
 from stockflow.transforms.master_data import conform_master_data
 from stockflow.transforms.orders import BY_DAY, BY_TIME, feed_lines
-from stockflow.warehouse.loads import LoadCounts, report_load
+from stockflow.warehouse.loads import LoadCounts, report_load, unstored
 from stockflow.warehouse.store import Transaction, Warehouse
 from stockflow.warehouse.upkeep import next_movement_id
 
@@ -68,7 +68,7 @@ def _check(spec: TableSpec, batch: DataFrame) -> Validated:
 
 def _check_and_load(tables: Transaction, spec: TableSpec, batch: DataFrame) -> LoadCounts:
     checked = _check(spec, batch)
-    new = spec.conform(checked.rows).join(tables.keys(spec), spec.key, "left_anti")
+    new = unstored(tables, spec, spec.conform(checked.rows))
     return report_load(spec.name, tables.append(spec.name, new), checked.row_count + checked.surplus_rows)
 
 
@@ -78,8 +78,7 @@ def _load_productions(tables: Transaction, batch: DataFrame) -> tuple[DataFrame,
     catalogue = tables.read(PRODUCTS).select(PRODUCTS.key)
     screened = screen(checked.rows, list(PRODUCTIONS.columns), {"product_id": catalogue})
     quarantine(tables, REJECTED_PRODUCTIONS, rejected(screened))
-    unstored = accepted(screened).join(tables.keys(PRODUCTIONS), PRODUCTIONS.key, "left_anti")
-    lots = number_rows(unstored, [PRODUCTIONS.key], "lot", start=0)
+    lots = number_rows(unstored(tables, PRODUCTIONS, accepted(screened)), [PRODUCTIONS.key], "lot", start=0)
     inserted = tables.append(PRODUCTIONS.name, PRODUCTIONS.conform(lots))
     return lots, report_load(PRODUCTIONS.name, inserted, checked.row_count + checked.surplus_rows)
 

@@ -72,7 +72,8 @@ def decimal_range(column: str, kind: str = MONEY) -> Rule:
 class TableSpec:
     """A warehouse table. Its first column is the primary key.
 
-    It is stored in one folder per month of its ``by_month`` column, if it has one.
+    It is partitioned by the month of its ``by_month`` column, if it has one. A growing table that
+    is loaded by its key is ``bucketed`` on it.
     """
 
     name: str
@@ -80,6 +81,7 @@ class TableSpec:
     references: Mapping[str, "TableSpec"] = field(default_factory=dict)
     rules: tuple[Rule, ...] = ()
     by_month: str | None = None
+    bucketed: bool = False
 
     @property
     def key(self) -> str:
@@ -123,6 +125,7 @@ PRODUCTS = TableSpec(
     "Produits",
     {"produit_id": "bigint", "nom_produit": "string", "prix_unitaire": MONEY},
     rules=(*not_null("nom_produit"), max_length("nom_produit"), decimal_range("prix_unitaire")),
+    bucketed=True,
 )
 PRODUCTIONS = TableSpec(
     "Productions",
@@ -137,6 +140,7 @@ PRODUCTIONS = TableSpec(
         *not_null("product_id", "quantite_produite", "date_production"),
         int_range("quantite_produite"),
     ),
+    bucketed=True,
 )
 ORDERS = TableSpec(
     "Commandes",

@@ -4,6 +4,7 @@ import json
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
 from pathlib import Path
 from typing import Any, NamedTuple
 from urllib.parse import quote
@@ -45,6 +46,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(located).isDirectory()
 
 
+def status(spark: SparkSession, path: str) -> tuple[int, int]:
+    """When a file was last changed, in milliseconds since 1970, and its size."""
+    file_system, located = _locate(spark, path)
+    found = file_system.getFileStatus(located)
+    return found.getModificationTime(), found.getLen()
+
+
 def require(spark: SparkSession, path: str) -> None:
     if not exists(spark, path):
         raise MissingInputError(f"{path} does not exist")
@@ -94,14 +102,22 @@ class Written(NamedTuple):
     highest_id: int | None
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> Written:
-    """Write a new Parquet folder, measuring it on the way. An integer first column counts as the id."""
+def measured(rows: DataFrame) -> tuple[DataFrame, Callable[[], Written]]:
+    """Rows that are measured while they are written, and how to ask for the result afterwards.
+
+    An integer first column counts as the id.
+    """
     first, kind = rows.dtypes[0]
     highest_id = f"max({quoted(first) if kind == 'bigint' else 'bigint(NULL)'}) AS highest_id"
     measures = Observation()
-    observed = rows.observe(measures, F.expr("count(*) AS row_count"), F.expr(highest_id))
-    observed.write.parquet(path, partitionBy=partition_by)
-    return Written(**measures.get)
+    return rows.observe(measures, F.expr("count(*) AS row_count"), F.expr(highest_id)), lambda: Written(**measures.get)
+
+
+def write_parquet(rows: DataFrame, path: str) -> Written:
+    """Write a new Parquet folder, measuring it on the way."""
+    rows, written = measured(rows)
+    rows.write.parquet(path)
+    return written()
 
 
 def unique_name() -> str:
@@ -133,6 +149,14 @@ def mounted_folder(spark: SparkSession, purpose: str) -> Path:
     return Path(path)
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute rows once, into a Parquet table on shared storage. Unlike a checkpoint, it can be read in part."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, purpose)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them on shared storage, where they outlive any executor."""
     _shared_folder(rows.sparkSession)

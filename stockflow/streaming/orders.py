@@ -13,12 +13,11 @@ from stockflow.sales.revenue import with_home_region
 from stockflow.schema import ORDER_COLUMNS
 from stockflow.streaming.runner import declare, keep_current, run_stream
 from stockflow.warehouse.demand import add_to_days
+from stockflow.warehouse.live import ORDER_TOTALS, SLIDING_DEMAND
 from stockflow.warehouse.store import Transaction, Warehouse
 
 DISTINCT_LINES = "DistinctLines"
 DAILY_REVENUE = "DailyRevenue"
-SLIDING_DEMAND = "SlidingDemand"
-ORDER_TOTALS = "OrderTotals"
 
 
 def dedupe_lines(feed: DataFrame, warehouse: Warehouse, watch: str | None = None) -> DataFrame:
@@ -81,7 +80,7 @@ def sliding_demand(
         .groupBy("product_id", F.to_date("window.start").alias("window_start"))
         .agg(F.count("*").alias("line_count"), F.sum("quantity").alias("units"))
     )
-    return keep_current(demand, warehouse, SLIDING_DEMAND, ["product_id", "window_start"], watch)
+    return keep_current(demand, warehouse, SLIDING_DEMAND, watch)
 
 
 def order_totals(keyed_feed: DataFrame, warehouse: Warehouse, watch: str | None = None) -> DataFrame:
@@ -96,4 +95,4 @@ def order_totals(keyed_feed: DataFrame, warehouse: Warehouse, watch: str | None
             complete_sum(line_amount("quantite", "prix_unitaire")).alias("montant_total"),
         )
     )
-    return keep_current(orders, warehouse, ORDER_TOTALS, ["commande_id"], watch)
+    return keep_current(orders, warehouse, ORDER_TOTALS, watch)

@@ -1,17 +1,16 @@
 """Reading arriving files, and applying each micro-batch to the warehouse exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow import storage
 from stockflow.schema import Columns, ddl
+from stockflow.warehouse.catalog import Layout
+from stockflow.warehouse.live import LiveTable
 from stockflow.warehouse.store import Transaction, Warehouse
 
-# A table of upserts is compacted once its readers have this many batches to look through.
-_MAX_UPSERT_BATCHES = 100
-
 
 def read_stream(
     spark: SparkSession, location: str, columns: Columns, files_per_batch: int | None = None
@@ -48,7 +47,8 @@ def run_stream(
             else:
                 with _adaptive(batch.sparkSession):
                     apply(tables, batch)
-                tables.last_batches[name] = batch_id
+                if tables.has_changes():
+                    tables.last_batches[name] = batch_id
 
     trigger = {"processingTime": watch} if watch else {"availableNow": True}
     query = (
@@ -79,23 +79,14 @@ def _adaptive(stream_session: SparkSession) -> Iterator[None]:
         stream_session.conf.set(setting, before)
 
 
-def keep_current(
-    changes: DataFrame, warehouse: Warehouse, table: str, key: Sequence[str], watch: str | None = None
-) -> DataFrame:
-    """Upsert the changed rows of a streaming aggregation into a table, and return that table."""
-    declare(warehouse, table, dict(changes.dtypes))
-    run_stream(changes, warehouse, table, lambda tables, batch: upsert(tables, table, batch, key), watch)
-    return warehouse.read(table)
-
-
-def upsert(tables: Transaction, table: str, changed: DataFrame, key: Sequence[str]) -> None:
-    """Write a batch's changed rows, and now and then compact the table."""
-    tables.upsert(table, changed, key)
-    if len(tables.paths(table)) > _MAX_UPSERT_BATCHES:
-        tables.replace(table, tables.read(table))
+def keep_current(changes: DataFrame, warehouse: Warehouse, table: LiveTable, watch: str | None = None) -> DataFrame:
+    """Upsert the changed rows of a streaming aggregation into a live table, and return its current rows."""
+    table.declare(warehouse, dict(changes.dtypes))
+    run_stream(changes, warehouse, table.name, table.upsert, watch)
+    return table.current(warehouse.tables())
 
 
 def declare(warehouse: Warehouse, table: str, columns: Columns, by_month: str | None = None) -> None:
     """Create a stream's table, so that it can be read even before anything has arrived."""
     with warehouse.transaction() as tables:
-        tables.declare(table, columns, by_month)
+        tables.declare(table, columns, Layout(by_month))

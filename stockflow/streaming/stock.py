@@ -12,10 +12,10 @@ from stockflow.operators.ordering import running_sum, running_totals
 from stockflow.schema import TIME, TableSpec
 from stockflow.session import together
 from stockflow.storage import checkpoint
-from stockflow.streaming.runner import declare, run_stream, upsert
+from stockflow.streaming.runner import declare, run_stream
+from stockflow.warehouse.live import ALERT_BALANCES, RESTOCK_DEMAND, STOCK_LEVELS
 from stockflow.warehouse.store import Transaction, Warehouse, months_of
 
-STOCK_LEVELS = "StockLevels"
 STOCK_ALERTS = TableSpec(
     "StockAlerts",
     {
@@ -27,18 +27,15 @@ STOCK_ALERTS = TableSpec(
         "stock_after": "bigint",
     },
 )
-RESTOCK_DEMAND = TableSpec(
-    "RestockDemand",
-    {
-        "production_id": "bigint",
-        "product_id": "bigint",
-        "date_production": "date",
-        "line_count": "bigint",
-        "units_ordered": "bigint",
-    },
-)
 
-_BALANCES = TableSpec("AlertBalances", {"produit_id": "bigint", "balance": "bigint", "last_id": "bigint"})
+_RESTOCK_COLUMNS = {
+    "production_id": "bigint",
+    "product_id": "bigint",
+    "date_production": "date",
+    "line_count": "bigint",
+    "units_ordered": "bigint",
+}
+_BALANCE_COLUMNS = {"produit_id": "bigint", "balance": "bigint", "last_id": "bigint"}
 _DAILY_ORDERS = "RestockDemandDays"
 
 
@@ -69,11 +66,11 @@ def stock_levels(
 
     # The catalogue is joined after aggregating, when a best seller is a single row.
     def store(tables: Transaction, batch: DataFrame) -> None:
-        upsert(tables, STOCK_LEVELS, checkpoint(batch).join(catalogue, "produit_id", "left_semi"), ["produit_id"])
+        STOCK_LEVELS.upsert(tables, checkpoint(batch).join(catalogue, "produit_id", "left_semi"))
 
-    declare(warehouse, STOCK_LEVELS, dict(levels.dtypes))
-    run_stream(levels, warehouse, STOCK_LEVELS, store, watch)
-    return warehouse.read(STOCK_LEVELS)
+    STOCK_LEVELS.declare(warehouse, dict(levels.dtypes))
+    run_stream(levels, warehouse, STOCK_LEVELS.name, store, watch)
+    return STOCK_LEVELS.current(warehouse.tables())
 
 
 def stock_alerts(
@@ -88,13 +85,13 @@ def stock_alerts(
     a table: updating per-key state would put a best seller's whole batch into one task.
     """
     declare(warehouse, STOCK_ALERTS.name, STOCK_ALERTS.columns)
+    ALERT_BALANCES.declare(warehouse, _BALANCE_COLUMNS)
     run_stream(movements, warehouse, STOCK_ALERTS.name, partial(_raise_alerts, thresholds), watch)
     return warehouse.read(STOCK_ALERTS)
 
 
 def _raise_alerts(thresholds: Thresholds, tables: Transaction, batch: DataFrame) -> None:
-    tables.ensure(_BALANCES)
-    balances = tables.read(_BALANCES)
+    balances = ALERT_BALANCES.current(tables)
     movements = batch.select("mouvement_id", "produit_id", "date_mouvement", "quantite")
     after = F.expr("nvl(balance, 0) + moved")
 
@@ -121,7 +118,7 @@ def _raise_alerts(thresholds: Thresholds, tables: Transaction, batch: DataFrame)
             .join(balances, "produit_id", "left")
             .select("produit_id", after.alias("balance"), F.expr(last_id))
         )
-        upsert(tables, _BALANCES.name, closed, ["produit_id"])
+        ALERT_BALANCES.upsert(tables, closed)
 
     together(tables.spark, append_alerts, carry_balances)
 
@@ -143,9 +140,9 @@ def demand_after_restock(
             .selectExpr("product_id", "to_date(commande_date) AS day", "quantity"),
         ]
     )
-    declare(warehouse, RESTOCK_DEMAND.name, RESTOCK_DEMAND.columns, by_month="date_production")
+    RESTOCK_DEMAND.declare(warehouse, _RESTOCK_COLUMNS)
     run_stream(arrivals, warehouse, RESTOCK_DEMAND.name, partial(_match_demand, days), watch)
-    return warehouse.read(RESTOCK_DEMAND)
+    return RESTOCK_DEMAND.current(warehouse.tables())
 
 
 def _match_demand(days: int, tables: Transaction, batch: DataFrame) -> None:
@@ -157,7 +154,7 @@ def _match_demand(days: int, tables: Transaction, batch: DataFrame) -> None:
         )
     )
     new_demand = filled(arrived, "day").select("product_id", "day", "line_count", "units_ordered")
-    tables.declare(_DAILY_ORDERS, dict(new_demand.dtypes), by_month="day")
+    tables.ensure(TableSpec(_DAILY_ORDERS, dict(new_demand.dtypes), by_month="day"))
     tables.append(_DAILY_ORDERS, new_demand)
 
     def by_day(lots: DataFrame) -> DataFrame:
@@ -165,9 +162,9 @@ def _match_demand(days: int, tables: Transaction, batch: DataFrame) -> None:
         return lots.selectExpr(*lot, f"explode_outer(sequence(date_production, {last_day})) AS day")
 
     reach = new_demand.select("day").distinct().selectExpr(f"explode(sequence(day - {days - 1}, day)) AS day")
-    nearby = tables.read(RESTOCK_DEMAND, months_of(reach, "day"))
+    nearby = RESTOCK_DEMAND.current(tables, months_of(reach, "day"))
     reopened = join_summary(by_day(nearby), new_demand, ["product_id", "day"], "left_semi")
     changed = by_day(checkpoint(filled(arrived, "production_id").select(*lot).union(reopened.select(*lot)).distinct()))
     demand = tables.read(_DAILY_ORDERS, months_of(changed, "day")).groupBy("product_id", "day").agg(*sums)
     matched = join_summary(changed, demand, ["product_id", "day"], "left").groupBy(*lot).agg(*sums)
-    upsert(tables, RESTOCK_DEMAND.name, matched, [RESTOCK_DEMAND.key])
+    RESTOCK_DEMAND.upsert(tables, matched)

@@ -7,19 +7,21 @@ from pyspark.sql import DataFrame
 
 from stockflow.errors import MissingInputError
 from stockflow.schema import quoted
+from stockflow.warehouse.live import live_tables
 from stockflow.warehouse.store import Tables
 
 
 def run_sql(tables: Tables, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
-    """Run a Spark SQL query in which the warehouse's tables go by their names.
+    """Run a Spark SQL query in which the warehouse's tables, the live ones too, go by their names.
 
     ``parameters`` fill ``:name`` markers. The tables are bound for this statement only, so the
     session's views are left alone, and anything but a query is a syntax error.
     """
-    names = tables.names()
-    if not names:
+    named = {name: tables.read(name) for name in tables.names()}
+    named |= {table.name: table.current(tables) for table in live_tables(tables)}
+    if not named:
         raise MissingInputError("the warehouse has no tables")
-    frames = {f"t{number}": tables.read(name) for number, name in enumerate(names)}
-    bindings = ", ".join(f"{quoted(name)} AS (TABLE {{{key}}})" for name, key in zip(names, frames))
+    frames = {f"t{number}": rows for number, rows in enumerate(named.values())}
+    bindings = ", ".join(f"{quoted(name)} AS (TABLE {{{key}}})" for name, key in zip(named, frames))
     query = statement.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
     return tables.spark.sql(f"WITH {bindings} (\n{query}\n)", dict(parameters or {}), **frames)

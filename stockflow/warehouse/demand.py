@@ -11,6 +11,7 @@ from stockflow.operators.joins import join_summary
 from stockflow.schema import LINES, ORDERS
 from stockflow.storage import checkpoint
 from stockflow.transforms.orders import BY_TIME, feed_lines
+from stockflow.warehouse.catalog import Layout
 from stockflow.warehouse.store import Transaction, Warehouse, months_of
 
 log = logging.getLogger(__name__)
@@ -28,10 +29,10 @@ def _per_day(lines: DataFrame) -> DataFrame:
 
 
 def build_daily_demand(warehouse: Warehouse) -> None:
-    """Start the table afresh from the stored order lines, with one folder per month."""
+    """Start the table afresh from the stored order lines, with one partition per month."""
     with warehouse.transaction() as tables:
         lines = tables.read(LINES).join(tables.read(ORDERS), "commande_id")
-        tables.replace(DAILY_DEMAND, _per_day(lines), by_month="order_day")
+        tables.replace(DAILY_DEMAND, _per_day(lines), Layout(by_month="order_day"))
         tables.replace(MERGED_BATCHES, empty_table(tables.spark, {"batch_name": "string"}))
 
 

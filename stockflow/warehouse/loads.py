@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from stockflow.errors import ValidationError
 from stockflow.operators.columns import filled
 from stockflow.operators.dedupe import keep_first
-from stockflow.operators.joins import flag_known
 from stockflow.quality.constraints import drop_orphans, key_counts, require_unique_key
 from stockflow.schema import TableSpec
 from stockflow.storage import checkpoint
-from stockflow.warehouse.store import Transaction
+from stockflow.warehouse.catalog import Layout
+from stockflow.warehouse.store import Tables, Transaction
 
 log = logging.getLogger(__name__)
 
@@ -33,29 +33,34 @@ def report_load(table: str, inserted: int, offered: int) -> LoadCounts:
     return counts
 
 
+def unstored(tables: Tables, spec: TableSpec, batch: DataFrame) -> DataFrame:
+    """The rows of a batch whose key is not stored. No key may fill much of the batch.
+
+    The batch is dealt into the table's buckets, if it has any, so that the stored keys are read where
+    they lie and a load shuffles only what it brings.
+    """
+    if buckets := tables.layout(spec.name).buckets:
+        batch = batch.repartition(buckets, spec.key)
+    for part in tables.parts(spec):
+        batch = batch.join(part.select(spec.key).distinct(), spec.key, "left_anti")
+    return batch
+
+
 def append_new_keys(tables: Transaction, spec: TableSpec, batch: DataFrame) -> LoadCounts:
     """Append the rows whose key is not stored. Stored rows are never updated.
 
     Fails before writing if a new key is null or repeats, as a primary key would.
     """
     tables.ensure(spec)
-    batch = spec.conform(batch)
-    stored_keys = tables.keys(spec)
-    per_key = batch.groupBy(spec.key).agg(F.expr("count(*) AS copies"))
-    offered, new, unfit = (
-        flag_known(per_key, spec.key, stored_keys, "stored")
-        .selectExpr(
-            "nvl(sum(copies), 0)",
-            "count_if(NOT stored)",
-            f"count_if(NOT stored AND (copies > 1 OR {spec.key} IS NULL))",
-        )
-        .first()
-    )
-    if unfit:
-        raise ValidationError(f"{spec.name}: {unfit} new values of {spec.key} are null or repeat")
-    if new:
-        tables.append(spec.name, batch.join(stored_keys, spec.key, "left_anti"))
-    return report_load(spec.name, new, offered)
+    rows = spec.conform(batch)
+    offered, nulls, surplus = key_counts(rows, spec.key).first()
+    if nulls or surplus:
+        new = checkpoint(unstored(tables, spec, keep_first(rows, [spec.key], _copies=F.count("*"))))
+        if unfit := new.where(f"_copies > 1 OR {spec.key} IS NULL").count():
+            raise ValidationError(f"{spec.name}: {unfit} new values of {spec.key} are null or repeat")
+    else:
+        new = unstored(tables, spec, rows)
+    return report_load(spec.name, tables.append(spec.name, spec.conform(new)), offered)
 
 
 def insert_ignore(
@@ -80,7 +85,7 @@ def insert_ignore(
             rows = drop_orphans(rows, column, tables.read(parent).select(parent.key))
     if surplus:
         rows = keep_first(rows, [spec.key], position)
-    new = spec.conform(rows).join(tables.keys(spec), spec.key, "left_anti")
+    new = unstored(tables, spec, spec.conform(rows))
     return report_load(spec.name, tables.append(spec.name, new), offered)
 
 
@@ -95,7 +100,7 @@ def recreate(
     rows = spec.conform(batch) if declared else batch
     row_count = require_unique_key(rows, spec.name, spec.key)
     if row_count or spec.name not in tables:
-        tables.replace(spec.name, rows, spec.by_month)
+        tables.replace(spec.name, rows, Layout.of(spec))
     return report_load(spec.name, row_count, row_count)
 
 

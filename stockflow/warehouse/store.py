@@ -1,11 +1,12 @@
 """A warehouse of Parquet folders that a job changes completely or not at all.
 
 Plain Parquet has no transactions: a job that stops between two appends leaves orders without
-lines, and a failed overwrite loses the table. So every write goes to a new folder, and a job ends
-by publishing one small JSON file that lists the current folders of each table::
+lines, and a failed overwrite loses the table. So every write goes to new partitions, and a job ends
+by publishing one small JSON file that lists the current partitions of each table. A reader filters
+the catalogue's table (see :mod:`stockflow.warehouse.catalog`) by that list::
 
-    warehouse/Produits/<write>/part-*.parquet
-    warehouse/Commandes/<write>/by_month=2025-07-01/part-*.parquet
+    warehouse/Produits/stockflow_write=<id>/part-*.parquet
+    warehouse/Commandes/stockflow_write=<id>/by_month=2025-07-01/part-*.parquet
     warehouse/_versions/00000042.json
 
 Published files are never changed or removed, so a reader is not disturbed by a running load. One
@@ -16,6 +17,7 @@ import re
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,13 +27,12 @@ from stockflow import storage
 from stockflow.errors import ConcurrentWriteError, MissingInputError, ValidationError
 from stockflow.functions.measures import month_start
 from stockflow.operators.columns import empty_table
-from stockflow.operators.dedupe import keep_first
-from stockflow.operators.joins import join_null_safe
-from stockflow.schema import Columns, TableSpec, ddl
+from stockflow.schema import Columns, TableSpec, ddl, quoted
 from stockflow.session import adopt
+from stockflow.warehouse.catalog import MONTH, UNDATED, Catalog, Layout, is_among
 
-_MONTH = "by_month"
-_AGE = "_age"
+# The first days of some months. None stands for the rows without a date.
+Months = Iterable[date | None]
 
 
 def folder_name(table: str) -> str:
@@ -40,26 +41,24 @@ def folder_name(table: str) -> str:
 
 
 class StoredTable(NamedTuple):
-    """A table's column types, and its Parquet paths: relative to the warehouse, or URIs.
+    """A table's column types, its published partitions, and the path of any data ``attached`` to it.
 
     ``highest_id``, the maximum of the first column if known, spares each load a scan of the table.
-    Writes are divided by the month of the column ``by_month``. If there is an ``upsert_key``, the
-    paths after the first hold changed rows, and the latest row of each key counts.
     """
 
     columns: dict[str, str]
-    paths: Sequence[str] = ()
+    layout: Layout = Layout()
+    partitions: Sequence[str] = ()
+    attached: str | None = None
     highest_id: int | None = None
-    by_month: str | None = None
-    upsert_key: Sequence[str] = ()
 
 
 class Tables:
     """The tables of a warehouse at one moment."""
 
-    def __init__(self, spark: SparkSession, root: str, stored: dict[str, StoredTable]):
-        self.spark = spark
-        self._root = root
+    def __init__(self, catalog: Catalog, stored: dict[str, StoredTable]):
+        self.spark = catalog.spark
+        self._catalog = catalog
         self._stored = stored
 
     def names(self) -> list[str]:
@@ -70,50 +69,63 @@ class Tables:
 
     def paths(self, name: str) -> list[str]:
         """The Parquet folders that make up a table; none if nothing is stored in it."""
-        return self._locate(self._stored[name].paths) if name in self._stored else []
+        table = self._stored.get(name, StoredTable({}))
+        own = [f"{self._catalog.root}/{folder_name(name)}/{partition}" for partition in table.partitions]
+        return [table.attached, *own] if table.attached else own
+
+    def write_count(self, name: str) -> int:
+        """The number of writes over which a table is scattered."""
+        return len({partition.partition("/")[0] for partition in self._table(name).partitions})
+
+    def layout(self, name: str) -> Layout:
+        return self._table(name).layout
+
+    def read(self, table: TableSpec | str, months: Months | None = None) -> DataFrame:
+        """A table's rows. With ``months``, Spark prunes the partitions of all other months."""
+        return reduce(lambda upper, lower: upper.union(lower), self.parts(table, months))
 
-    def read(self, table: TableSpec | str, months: Iterable[date | None] | None = None) -> DataFrame:
-        """A table's rows. With ``months``, folders that are known to hold none of them stay unread."""
+    def parts(self, table: TableSpec | str, months: Months | None = None) -> list[DataFrame]:
+        """A table's own rows and its attached ones apart, since a union would hide the buckets from a join."""
         name = table if isinstance(table, str) else table.name
-        if name not in self._stored:
-            raise MissingInputError(f"the warehouse at {self._root} has no table {name}")
-        columns, paths, _, _, key = self._stored[name]
-        settled, changes = (paths[:1], paths[1:]) if key else (paths, ())
-        if months is not None:
-            wanted = {None, *map(str, months)}
-            settled, changes = ([p for p, month in self._divide(own) if month in wanted] for own in (settled, changes))
-        if not changes:
-            return self._scan(columns, settled)
-        latest = keep_first(self._scan({**columns, _AGE: "int"}, changes), key, _AGE).drop(_AGE)
-        return join_null_safe(self._scan(columns, settled), latest.select(*key), key, "left_anti").union(latest)
-
-    def keys(self, spec: TableSpec) -> DataFrame:
-        """The stored primary keys, each once, even if past loads have repeated some."""
-        return self.read(spec).select(spec.key).distinct()
+        columns, layout, partitions, attached, _ = self._table(name)
+        parts = []
+        if partitions:
+            rows = self.spark.table(self._declared(name)).where(layout.holding(partitions))
+            if layout.by_month and months is not None:
+                rows = rows.where(is_among(MONTH, _month_names(months)))
+            parts.append(rows.select(*map(quoted, columns)))
+        if attached:
+            parts.append(self.spark.read.schema(ddl(columns)).parquet(attached))
+        return parts or [empty_table(self.spark, columns)]
+
+    def register(self, database: str) -> None:
+        """Show this state of every table as a view, to all SQL clients that share the session's catalogue."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
+        for name, (columns, layout, partitions, attached, _) in self._stored.items():
+            sources = [f"{self._declared(name)} WHERE {layout.holding(partitions)}"]
+            if attached:
+                sources.append(self._catalog.plain_table(attached, columns))
+            selects = (f"SELECT {', '.join(map(quoted, columns))} FROM {source}" for source in sources)
+            view = f"{quoted(database)}.{quoted(folder_name(name).replace('-', '_'))}"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {' UNION ALL '.join(selects)}")
 
     def next_id(self, spec: TableSpec) -> int:
         """The id that follows the highest stored one."""
         if not self.paths(spec.name):
             return 1
-        columns, _, highest, *_ = self._stored[spec.name]
+        columns, *_, highest = self._stored[spec.name]
         if highest is None or next(iter(columns)) != spec.key:
             highest = self.read(spec).agg(F.max(spec.key)).first()[0] or 0
         return highest + 1
 
-    def _locate(self, paths: Iterable[str]) -> list[str]:
-        return [path if ":/" in path else f"{self._root}/{path}" for path in paths]
-
-    def _divide(self, paths: Sequence[str]) -> Iterator[tuple[str, str | None]]:
-        """The paths' folders with the month that each holds, which is None for an undivided one."""
-        for path, located in zip(paths, self._locate(paths)):
-            inside = [name for name in storage.list_names(self.spark, located) if name.startswith(f"{_MONTH}=")]
-            for folder in [f"{path}/{name}" for name in inside] or [path]:
-                yield folder, folder.partition(f"/{_MONTH}=")[2] or None
+    def _table(self, name: str) -> StoredTable:
+        if name not in self._stored:
+            raise MissingInputError(f"the warehouse at {self._catalog.root} has no table {name}")
+        return self._stored[name]
 
-    def _scan(self, columns: Columns, paths: Sequence[str]) -> DataFrame:
-        if not paths:
-            return empty_table(self.spark, columns)
-        return self.spark.read.schema(ddl(columns)).parquet(*self._locate(paths), recursiveFileLookup=True)
+    def _declared(self, name: str) -> str:
+        columns, layout, partitions, *_ = self._stored[name]
+        return self._catalog.table(folder_name(name), columns, layout, partitions)
 
 
 class Transaction(Tables):
@@ -123,76 +135,68 @@ class Transaction(Tables):
     tables; each stream notes there how far it has come.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, stored: dict[str, StoredTable], last_batches: dict[str, int]
-    ):
-        super().__init__(spark, root, stored)
+    def __init__(self, catalog: Catalog, stored: dict[str, StoredTable], last_batches: dict[str, int]):
+        super().__init__(catalog, stored)
         self.last_batches = last_batches
+        self._unchanged = self.manifest()
 
-    def declare(self, name: str, columns: Columns, by_month: str | None = None) -> None:
-        """Create a table if it is absent, or add the columns that it lacks. Its rows stay."""
+    def declare(self, name: str, columns: Columns, layout: Layout | None = None) -> None:
+        """Create a table if it is absent, or add the columns that it lacks. Its rows stay as they are laid out."""
         table = self._stored.get(name, StoredTable({}))
         for column, kind in columns.items():
             if table.columns.get(column, kind) != kind:
                 raise ValidationError(f"{name}.{column} is {table.columns[column]}, not {kind}")
-        self._stored[name] = table._replace(columns={**table.columns, **columns}, by_month=by_month or table.by_month)
+        table = table._replace(columns={**table.columns, **columns})
+        if layout and not table.partitions:
+            table = table._replace(layout=layout.fitted(self.spark, table.columns))
+        self._stored[name] = table
 
     def ensure(self, *specs: TableSpec) -> None:
         for spec in specs:
-            self.declare(spec.name, spec.columns, spec.by_month)
+            self.declare(spec.name, spec.columns, Layout.of(spec))
 
     def attach(self, name: str, columns: Columns, path: str) -> None:
         """Make existing Parquet data the content of a table, without copying or changing it."""
         storage.require(self.spark, path)
-        self._stored[name] = StoredTable(dict(columns), [storage.qualified(self.spark, path)])
+        self._stored[name] = StoredTable(dict(columns), attached=storage.qualified(self.spark, path))
 
     def append(self, name: str, rows: DataFrame) -> int:
         """Add rows, creating the table if needed. Returns their number."""
         self.declare(name, dict(rows.dtypes))
         old = self._stored[name]
         rows = TableSpec(name, old.columns).conform(rows)
-        if old.upsert_key:
-            rows = rows.withColumn(_AGE, F.lit(-len(old.paths)))
-        row_count, new = self._write(name, rows, old.by_month)
-        if row_count:
-            highest = [part.highest_id for part in (old, new) if part.paths]
+        written, partitions = self._catalog.write(rows, folder_name(name), old.layout)
+        if partitions:
+            highest = [old.highest_id, written.highest_id] if self.paths(name) else [written.highest_id]
             known = None if None in highest else max(highest)
-            self._stored[name] = old._replace(paths=[*old.paths, *new.paths], highest_id=known)
-        return row_count
+            self._stored[name] = old._replace(partitions=[*old.partitions, *partitions], highest_id=known)
+        return written.row_count
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> int:
-        """Append changed rows, one per key, that take the place of earlier ones; null equals null.
-
-        Nothing stored is read or rewritten. Compacting the table drops the rows that were replaced.
-        """
-        self.declare(name, dict(rows.dtypes))
-        self._stored[name] = self._stored[name]._replace(upsert_key=list(key))
-        return self.append(name, rows)
-
-    def replace(self, name: str, rows: DataFrame, by_month: str | None = None) -> int:
+    def replace(self, name: str, rows: DataFrame, layout: Layout | None = None) -> int:
         """Replace a table's rows and schema. ``rows`` may be computed from the table itself."""
-        by_month = by_month or self._stored.get(name, StoredTable({})).by_month
-        row_count, self._stored[name] = self._write(name, rows, by_month if by_month in rows.columns else None)
-        return row_count
+        columns = dict(rows.dtypes)
+        layout = (layout or self._stored.get(name, StoredTable({})).layout).fitted(self.spark, columns)
+        written, partitions = self._catalog.write(rows, folder_name(name), layout)
+        self._stored[name] = StoredTable(columns, layout, partitions, highest_id=written.highest_id)
+        return written.row_count
 
-    def replace_months(self, name: str, rows: DataFrame, months: Iterable[date | None]) -> int:
+    def replace_months(self, name: str, rows: DataFrame, months: Months) -> int:
         """Put ``rows`` in place of all that ``read(name, months)`` gives. Other months stay as they are."""
-        table, replaced = self._stored[name], {None, *map(str, months)}
-        kept = [path for path, month in self._divide(table.paths) if month not in replaced]
-        self._stored[name] = table._replace(paths=kept, highest_id=None)
+        table, replaced = self._table(name), tuple(f"={month}" for month in _month_names(months))
+        kept = [folder for folder in table.partitions if table.layout.by_month and not folder.endswith(replaced)]
+        self._stored[name] = StoredTable(table.columns, table.layout, kept)
         return self.append(name, rows)
 
+    def has_changes(self) -> bool:
+        return self.manifest() != self._unchanged
+
     def manifest(self) -> dict:
-        tables = {name: table._asdict() for name, table in self._stored.items()}
+        tables = {name: table._asdict() | {"layout": table.layout._asdict()} for name, table in self._stored.items()}
         return {"tables": tables, "last_batches": dict(self.last_batches)}
 
-    def _write(self, name: str, rows: DataFrame, by_month: str | None) -> tuple[int, StoredTable]:
-        columns, folder = dict(rows.dtypes), f"{folder_name(name)}/{storage.unique_name()}"
-        if by_month:
-            month = F.coalesce(month_start(by_month).cast("string"), F.lit(str(None)))
-            rows = rows.withColumn(_MONTH, month).hint("rebalance", _MONTH)
-        row_count, highest_id = storage.write_parquet(rows, f"{self._root}/{folder}", by_month and _MONTH)
-        return row_count, StoredTable(columns, [folder] if row_count else [], highest_id, by_month)
+
+def _month_names(months: Months) -> list[str]:
+    return [str(month or UNDATED) for month in months]
 
 
 def months_of(rows: DataFrame, column: str) -> list[date | None]:
@@ -206,6 +210,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = adopt(spark)
         self.root = storage.qualified(spark, str(root))
+        self._catalog = Catalog(spark, self.root)
         published = storage.list_names(spark, f"{self.root}/_versions")
         numbers = [int(name.removesuffix(".json")) for name in published if name.endswith(".json")]
         self._last_seen = max(numbers, default=0)
@@ -218,7 +223,7 @@ class Warehouse:
 
     def tables(self) -> Tables:
         stored, _ = self._load(self.version())
-        return Tables(self.spark, self.root, stored)
+        return Tables(self._catalog, stored)
 
     def read(self, table: TableSpec | str) -> DataFrame:
         return self.tables().read(table)
@@ -227,10 +232,9 @@ class Warehouse:
     def transaction(self) -> Iterator[Transaction]:
         """Publish all changes made inside the block, or none of them if it raises."""
         version = self.version()
-        changes = Transaction(self.spark, self.root, *self._load(version))
-        before = changes.manifest()
+        changes = Transaction(self._catalog, *self._load(version))
         yield changes
-        if changes.manifest() != before:
+        if changes.has_changes():
             try:
                 storage.publish_json(self.spark, self._manifest_path(version + 1), changes.manifest())
             except FileExistsError as error:
@@ -243,5 +247,8 @@ class Warehouse:
         if version == 0:
             return {}, {}
         manifest = storage.read_json(self.spark, self._manifest_path(version))
-        stored = {name: StoredTable(**table) for name, table in manifest["tables"].items()}
+        stored = {
+            name: StoredTable(**table | {"layout": Layout(**table["layout"])})
+            for name, table in manifest["tables"].items()
+        }
         return stored, manifest["last_batches"]

@@ -17,6 +17,7 @@ from stockflow.schema import INFLOW, LINES, MOVEMENTS, ORDERS, OUTFLOW, PRODUCTI
 from stockflow.session import in_parallel, together
 from stockflow.storage import checkpoint
 from stockflow.transforms import ledger
+from stockflow.warehouse.live import live_tables
 from stockflow.warehouse.store import Tables, Warehouse
 
 log = logging.getLogger(__name__)
@@ -161,11 +162,13 @@ def correct_ledger(warehouse: Warehouse) -> DataFrame:
     return corrections
 
 
-def compact(warehouse: Warehouse, max_paths: int = 64) -> list[str]:
+def compact(warehouse: Warehouse, max_writes: int = 64) -> list[str]:
     """Rewrite the tables that many small loads have scattered, and return their names."""
     with warehouse.transaction() as tables:
-        scattered = [name for name in tables.names() if len(tables.paths(name)) > max_paths]
+        scattered = [name for name in tables.names() if tables.write_count(name) > max_writes]
         rewrites = {name: partial(tables.replace, name, tables.read(name)) for name in scattered}
+        live = [table for table in live_tables(tables) if table.changes.name in scattered]
+        rewrites |= {table.changes.name: partial(table.compact, tables) for table in live}
         log.info("compacted %s", in_parallel(tables.spark, rewrites))
     return scattered
 

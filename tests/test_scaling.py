@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a job survives large, skewed data."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,12 +12,15 @@ from stockflow.operators.joins import join_summary, within_range
 from stockflow.plans.steps import new_orders
 from stockflow.reports import stock
 from stockflow.sales.queries import top_products_by_region
-from stockflow.schema import LINES, MOVEMENTS, ORDER_FEED, ORDERS
+from stockflow.schema import LINES, MOVEMENTS, ORDER_FEED, ORDERS, PRODUCTS
 from stockflow.session import adopt
 from stockflow.storage import checkpoint, scratch_folder
 from stockflow.streaming.runner import read_stream, run_stream
 from stockflow.transforms.orders import BY_TIME, feed_lines
+from stockflow.warehouse.catalog import KEY_BUCKETS_SETTING
+from stockflow.warehouse.loads import append_new_keys, unstored
 from stockflow.warehouse.queries import load_new_keys
+from stockflow.warehouse.store import Warehouse
 from tests.support import column, frame, settings, write_dataset
 
 SMALL_SKEW_LIMITS = {
@@ -94,6 +98,33 @@ def test_a_batch_reads_only_its_own_months_of_stored_orders_despite_a_mistyped_y
         warehouse.read(ORDERS).collect()
 
 
+def test_spark_prunes_the_months_of_a_catalogue_table(spark, warehouse, final_plan):
+    stored = [(1, "A", "2024-01-05", 1), (2, "B", "2024-02-05", 1), (3, "C", None, 1)]
+    with warehouse.transaction() as tables:
+        tables.ensure(ORDERS)
+        tables.append(ORDERS.name, frame(spark, ORDERS.columns, stored))
+    chosen = Warehouse(spark, warehouse.root).tables().read(ORDERS, [date(2024, 2, 1), None])
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
+        plan = final_plan(chosen)
+    assert re.search(r"spark_catalog\S+commandes.*PartitionFilters: .*by_month#\d+ IN \(2024-02-01,undated\)", plan)
+    assert "(2 paths)" in plan and column(chosen, "commande_id") == [2, 3]
+
+
+def test_new_keys_are_told_apart_without_shuffling_the_stored_ones(spark, warehouse, final_plan):
+    def products(start, end):
+        return PRODUCTS.conform(spark.range(start, end).toDF(PRODUCTS.key))
+
+    with settings(spark, {KEY_BUCKETS_SETTING: 3, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        with warehouse.transaction() as tables:
+            counts = [append_new_keys(tables, PRODUCTS, products(start, start + 500)) for start in (0, 400)]
+        new = unstored(warehouse.tables(), PRODUCTS, products(890, 905).distinct())
+        plan = final_plan(new)
+    assert counts == [(500, 0), (400, 100)] and column(new, PRODUCTS.key) == list(range(900, 905))
+    batch_side, stored_side = re.split(r"Range \(890", plan)
+    assert "Exchange" in batch_side and "Exchange" not in stored_side and "Bucketed: true" in stored_side
+    assert len(warehouse.read(PRODUCTS).inputFiles()) == 6
+
+
 def test_a_batchs_key_range_reaches_the_scan_of_the_stored_table(spark, awkward_dir, final_plan):
     stored = Dataset(spark, awkward_dir)["wh_lignes"]
     plan = final_plan(within_range(stored, spark.range(5, 8).toDF("ligne_id")))

@@ -7,13 +7,14 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from stockflow.dataset import ALL_STORED_TABLES, Dataset
-from stockflow.errors import ConcurrentWriteError, SnapshotError, ValidationError
+from stockflow.errors import ConcurrentWriteError, MissingInputError, SnapshotError, ValidationError
 from stockflow.quality.reconcile import reconcile_ledger
 from stockflow.reports.exports import REPORTS
 from stockflow.schema import LINES, MOVEMENTS, ORDER_FEED, ORDERS, PRODUCTIONS, PRODUCTS, REGIONS
 from stockflow.sinks import snapshot
 from stockflow.warehouse import demand, duplicates, loads, strict, upkeep
 from stockflow.warehouse.adhoc import run_sql
+from stockflow.warehouse.live import ORDER_TOTALS
 from stockflow.warehouse.store import Warehouse
 from tests.support import column, frame, tuples
 
@@ -64,11 +65,40 @@ def test_an_append_may_add_columns_but_not_change_types(spark, warehouse):
             tables.append("a", spark.sql("SELECT 'one' AS id"))
 
 
+def test_registered_views_show_the_published_rows_only(spark, data):
+    warehouse, stored = data.warehouse_copy(), tuples(data["wh_commandes"])
+    added = frame(spark, ORDERS.columns, [(10**15, "N", "2025-01-01", 1)])
+    with warehouse.transaction() as tables:
+        tables.ensure(ORDERS, REGIONS)
+        tables.append(ORDERS.name, added)
+    warehouse.tables().register("shop")
+    with pytest.raises(ZeroDivisionError), warehouse.transaction() as tables:
+        tables.append(ORDERS.name, added)
+        tables.read(ORDERS).count() / 0
+    elsewhere = spark.newSession()
+    assert tuples(elsewhere.table("shop.Commandes")) == stored + tuples(added)
+    assert elsewhere.table("shop.Regions").isEmpty()
+
+
+def test_a_restored_table_keeps_its_months_and_buckets(spark, data, warehouse, tmp_path):
+    with warehouse.transaction() as tables:
+        loads.recreate(tables, ORDERS, data["wh_commandes"])
+        loads.recreate(tables, PRODUCTS, data["wh_produits"])
+    copy = Warehouse(spark, str(tmp_path / "l'autre"))
+    snapshot.restore_snapshot(snapshot.write_snapshot(warehouse.tables(), str(tmp_path)).path, copy)
+    assert copy.tables().layout(ORDERS.name).by_month and copy.tables().layout(PRODUCTS.name).buckets
+    assert tuples(copy.read(PRODUCTS)) == tuples(data["wh_produits"])
+
+
 def test_a_null_key_is_replaced_like_any_other(spark, warehouse):
     with warehouse.transaction() as tables:
         for rows in ([(None, "old"), (1, "old")], [(None, "new")]):
-            tables.upsert(REGIONS.name, frame(spark, REGIONS.columns, rows), [REGIONS.key])
-    assert tuples(warehouse.read(REGIONS)) == [(None, "new"), (1, "old")]
+            ORDER_TOTALS.upsert(tables, frame(spark, {"commande_id": "bigint", "note": "string"}, rows))
+    current = [(None, "new"), (1, "old")]
+    assert tuples(ORDER_TOTALS.current(warehouse.tables())) == current
+    assert tuples(run_sql(warehouse.tables(), "FROM OrderTotals")) == current
+    assert upkeep.compact(warehouse, max_writes=1) == [ORDER_TOTALS.changes.name]
+    assert tuples(warehouse.read(ORDER_TOTALS.changes).drop("change_no")) == current
 
 
 def test_new_keys_are_appended_and_repeats_fail_before_writing(load, warehouse):
@@ -86,7 +116,7 @@ def test_unreadable_stored_keys_fail_the_load(load, tmp_path):
     load(loads.append_new_keys, [(1, "a")])
     (folder,) = tmp_path.glob("*/Regions")
     folder.rename(folder.with_name("Misplaced"))
-    with pytest.raises(AnalysisException):
+    with pytest.raises(MissingInputError):
         load(loads.append_new_keys, [(1, "b")])
 
 
@@ -217,9 +247,9 @@ def test_merged_orders_keep_the_fullest_set_of_each_item_and_their_movements(spa
 def test_the_next_id_follows_appends_replacements_and_compaction(load, warehouse):
     for key in (2, 9, 4):
         load(loads.append_new_keys, [(key, "a")])
-    assert upkeep.compact(warehouse, max_paths=3) == []
+    assert upkeep.compact(warehouse, max_writes=3) == []
     assert warehouse.tables().next_id(REGIONS) == 10
-    assert upkeep.compact(warehouse, max_paths=2) == [REGIONS.name]
+    assert upkeep.compact(warehouse, max_writes=2) == [REGIONS.name]
     assert len(warehouse.tables().paths(REGIONS.name)) == 1
     assert tuples(warehouse.read(REGIONS)) == [(2, "a"), (4, "a"), (9, "a")]
     load(loads.refresh_above, [], limit=5)
