@@ -80,5 +80,5 @@ class CsvExporter:
 
 def exported_records(spark: SparkSession, path: str) -> DataFrame:
     """The data records of an export as they stand in its files, numbered across the files."""
-    records = read_folder(spark, path).records.selectExpr("file_path", "record_no AS place", "record_text")
+    records = read_folder(spark, path, swept=False).records.selectExpr("file_path", "record_no AS place", "record_text")
     return number_rows(records, ["file_path", "place"], "record_no").select("record_no", "record_text")

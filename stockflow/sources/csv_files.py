@@ -8,21 +8,23 @@ breaks inside cells. Here every record is read together with its file's header a
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow import storage
 from stockflow.errors import ValidationError
-from stockflow.functions.csv_text import ends_inside_quotes, first_record, split_cells, split_records
+from stockflow.functions.csv_text import first_record, split_cells, split_records
 from stockflow.operators.columns import empty_table
+from stockflow.operators.joins import broadcast_if_small
 from stockflow.operators.ordering import number_rows
 from stockflow.schema import UPLOADS, ddl
 from stockflow.session import spread
-from stockflow.sources.folders import CHUNK_BYTES, list_files, read_chunks
+from stockflow.sources.folders import LISTING, describe_file, scan_folder, scan_listed, sweep
+from stockflow.sources.records import Records, assemble_records
 
 OnMissing = Literal["error", "empty"]
 
-_CHUNK = ["file_id", "chunk_no"]
+_FILE = ["file_id", "file_path", "received_at", "header"]
 
 
 @dataclass(frozen=True)
@@ -66,100 +68,66 @@ def open_csv_files(spark: SparkSession, location: str, on_missing: OnMissing = "
 
 def parse_uploads(uploads: DataFrame) -> CsvFiles:
     """The order files among uploads that are stored as rows, with their text in ``file_text``."""
-    texts = _with_header(uploads.where(is_order_file()).select(*UPLOADS).withColumnRenamed("file_text", "text"))
+    texts = uploads.where(is_order_file()).select(*UPLOADS, first_record("file_text").alias("header"))
+    texts = texts.withColumn("header", split_cells(F.col("header")))
     facts = {
-        "record_count": F.greatest(F.size(split_records("text")) - 1, F.lit(0)).cast("long"),
-        "digest": F.sha2("text", 256),
+        "record_count": F.greatest(F.size(split_records("file_text")) - 1, F.lit(0)).cast("long"),
+        "digest": F.sha2("file_text", 256),
         "unclosed": F.lit(False),
     }
-    records = spread(_explode_records(texts.withColumn("records_before", F.lit(0))))
-    return CsvFiles(texts.withColumns(facts).drop("text"), _with_cells(records))
+    records = (
+        texts.select(*_FILE, F.posexplode(split_records("file_text")).alias("record_no", "record_text"))
+        .withColumn("record_no", F.col("record_no").cast("long"))
+        .where("record_no > 0")
+    )
+    return CsvFiles(texts.withColumns(facts).drop("file_text"), _with_cells(spread(records)))
 
 
-def read_folder(spark: SparkSession, location: str, chunk_bytes: int = CHUNK_BYTES) -> CsvFiles:
+def read_folder(spark: SparkSession, location: str, swept: bool = True) -> CsvFiles:
     """One file, or all the ``*.csv`` files directly in a folder, numbered by age and then by name.
 
-    A file that ends inside a quoted cell is an error.
+    Spark lists and splits the files. Unless ``swept`` is off, the empty and hidden ones that it
+    passes over are read as well. A file that ends inside a quoted cell is an error.
     """
-    listing = list_files(spark, location)
     if storage.is_folder(spark, location):
-        listing = listing.where(is_order_file())
-    csv = read_listed(number_rows(listing, ["received_at", "file_path"], "file_id"), location, chunk_bytes)
-    if broken := csv.files.where("unclosed").first():
+        lines, others = scan_folder(spark, location, "*.csv"), empty_table(spark, LISTING)
+        if swept:
+            others = sweep(spark, location).where(is_order_file())
+            lines = lines.unionByName(scan_listed(others, location))
+    else:
+        others, folder = describe_file(spark, location)
+        lines = scan_listed(others, folder)
+    found = assemble_records(lines)
+    listing = found.files.select(*LISTING).union(others.join(found.files, "file_path", "left_anti"))
+    csv = _under_headers(number_rows(listing, ["received_at", "file_path"], "file_id"), found)
+    if broken := csv.files.where("unclosed").select("file_path").first():
         raise ValidationError(f"unclosed quote in {broken.file_path}")
     return csv
 
 
-def read_listed(listing: DataFrame, location: str, chunk_bytes: int = CHUNK_BYTES) -> CsvFiles:
-    """The listed and numbered files of a location.
-
-    Files of every size are read in chunks, by many tasks. Chunks are joined wherever the cut fell
-    inside a quoted cell, and then split by the one grammar, so the cuts never change a record.
-    """
-    passages = storage.checkpoint(_rejoin_cells(storage.checkpoint(read_chunks(listing, location, chunk_bytes))))
-    summaries = _with_header(passages).groupBy("file_id").agg(
-        F.expr("nvl(min_by(header, chunk_no) FILTER (WHERE records > 0), array()) AS header"),
-        F.expr("greatest(sum(records) - 1, 0) AS record_count"),
-        F.min("digest").alias("digest"),
-        F.bool_or("unclosed").alias("unclosed"),
-    )
-    files = storage.checkpoint(listing.drop("file_bytes").join(summaries, "file_id"))
-    before = F.sum("records").over(Window.partitionBy("file_id").orderBy("chunk_no")) - F.col("records")
-    places = passages.select(*_CHUNK, before.alias("records_before")).join(
-        files.select("file_id", "file_path", "received_at", "header"), "file_id"
-    )
-    return CsvFiles(files, _with_cells(_explode_records(passages.select(*_CHUNK, "text").join(places, _CHUNK))))
-
+def read_listed(listing: DataFrame, folder: str) -> CsvFiles:
+    """The listed and numbered files of a folder."""
+    return _under_headers(listing, assemble_records(scan_listed(listing, folder)))
 
-def _rejoin_cells(chunks: DataFrame) -> DataFrame:
-    """Glue each chunk that starts inside a quoted cell to the one before it.
 
-    Whether it does follows from a window over a few flags per chunk: a chunk either ends in one
-    state however it began, or keeps the state, or flips it.
-    """
-    # The leading line break keeps a later chunk's first character from passing for a byte order mark.
-    as_start = F.concat(F.expr("if(chunk_no = 0, '', '\\n')"), "text")
-    so_far = "OVER (PARTITION BY file_id ORDER BY chunk_no)"
-    whole_file = f"{so_far[:-1]} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    settled = f"nvl(last(if(opens = stays_open, int(opens) + flips, NULL), true) {so_far}, 0)"
-    states = (
-        chunks.select(
-            *_CHUNK,
-            F.sha2("text", 256).alias("digest"),
-            ends_inside_quotes(as_start).alias("opens"),
-            ends_inside_quotes(F.concat(F.lit('"'), "text")).alias("stays_open"),
+def _under_headers(listing: DataFrame, found: Records) -> CsvFiles:
+    headers = _with_cells(found.records.where("record_no = 0")).select("file_path", "cells")
+    files = storage.checkpoint(
+        listing.join(found.files.select("file_path", "records", "unclosed"), "file_path", "left")
+        .join(headers, "file_path", "left")
+        .selectExpr(
+            *listing.columns,
+            "nvl(cells, array()) AS header",
+            "greatest(records - 1, 0) AS record_count",
+            "unclosed IS TRUE AS unclosed",
         )
-        .withColumn("flips", F.expr(f"count_if(opens AND NOT stays_open) {so_far}"))
-        .withColumn("ends_open", F.expr(f"({settled} + flips) % 2 = 1"))
-        .withColumn("start", F.expr(f"if(lag(ends_open, 1, false) {so_far}, NULL, chunk_no)"))
-        .withColumn("start", F.expr(f"max(start) {so_far}"))
-        .withColumn("unclosed", F.expr(f"last(ends_open) {whole_file}"))
-    )
-    ordered_digests = F.sort_array(F.collect_list(F.struct("chunk_no", "digest")))["digest"]
-    digests = states.groupBy("file_id").agg(F.sha2(F.array_join(ordered_digests, ""), 256).alias("digest"))
-    parts = F.sort_array(F.collect_list(F.struct("chunk_no", "text")))["text"]
-    return (
-        chunks.join(states.drop("digest").join(digests, "file_id"), _CHUNK)
-        .withColumn("text", F.expr("if(unclosed, '', text)"))
-        .groupBy("file_id", "start", "digest", "unclosed")
-        .agg(F.array_join(parts, "").alias("text"))
-        .withColumnRenamed("start", "chunk_no")
-        .withColumn("text", as_start)
-        .withColumn("records", F.size(split_records("text")))
     )
-
-
-def _with_header(texts: DataFrame) -> DataFrame:
-    first = texts.withColumn("header", first_record("text"))
-    return first.withColumn("header", split_cells(F.col("header")))
-
-
-def _explode_records(texts: DataFrame) -> DataFrame:
-    return (
-        texts.select("*", F.posexplode(split_records("text")).alias("record_no", "record_text"))
-        .withColumn("record_no", F.expr("bigint(records_before) + record_no"))
-        .where("record_no > 0")
-        .drop("text", "records_before", "chunk_no")
+    named = broadcast_if_small(files.select(*_FILE), files.count())
+    # Lines do not show a byte order mark or a last line break, but the size does.
+    digest = F.concat_ws("-", "file_bytes", "digest")
+    return CsvFiles(
+        files.join(found.digests, "file_path", "left").withColumn("digest", digest).drop("file_bytes"),
+        _with_cells(found.records.where("record_no > 0").join(named, "file_path")),
     )
 
 

@@ -1,63 +1,143 @@
-"""Listing a folder of text files, and reading them in chunks.
+"""Real files as lines of text, read by Spark's splittable scan or announced by its file stream.
 
-Spark's file sources silently skip empty files and names that start with ``_`` or ``.``. An upload
-may be called anything and must be accounted for, so files are reached through Arrow's file systems.
+Spark passes over empty files and names that start with ``_`` or ``.``, and Hadoop cannot open a name
+with a colon. An upload may be called anything and must be accounted for, so a *sweep* looks for
+those few. They are copied under plain names and then scanned like the rest.
 """
 
+import logging
+import re
 from collections.abc import Iterator
+from datetime import datetime, timedelta
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSelector, FileSystem, copy_files
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow import storage
-from stockflow.session import shuffle_partitions
+from stockflow.operators.columns import empty_table, stack
+from stockflow.schema import TIME, ddl
 
-CHUNK_BYTES = 2**20
+log = logging.getLogger(__name__)
 
-_LISTING = pa.schema({"file_path": pa.string(), "received_at": pa.timestamp("us"), "file_bytes": pa.int64()})
-_LOOKAHEAD_BYTES = 4096
+# A file by its path within the folder, the time of its last change in UTC, and its size.
+LISTING = {"file_path": "string", "received_at": TIME, "file_bytes": "bigint"}
 
+# A line with its line ending. Within a split, the ids of consecutive lines are consecutive.
+LINES = {**LISTING, "split_start": "bigint", "line_id": "bigint", "line": "string"}
 
-def list_files(spark: SparkSession, location: str, recursive: bool = False) -> DataFrame:
-    """The ``file_path``, ``received_at`` (in UTC) and ``file_bytes`` of one file or a folder's files."""
-    file_system, folder, name = _locate(spark, location)
-    found = file_system.get_file_info([f"{folder}/{name}"] if name else FileSelector(folder, recursive=recursive))
-    rows = [(file.path[len(folder) + 1 :], file.mtime_ns // 1000, file.size) for file in found if file.is_file]
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(_LISTING.names, row)) for row in rows], _LISTING))
+_UNREACHABLE = r"(^|/)[_.]|:|\._COPYING_$"
+_EPOCH = datetime(1970, 1, 1)
 
+# By default a stream ignores files that are a week older than the newest, but late files count.
+_MAX_FILE_AGE = "365000d"
 
-def read_chunks(files: DataFrame, location: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """The ``text`` of listed files by ``file_id`` and ``chunk_no``, cut after line breaks and nowhere else."""
-    spark = files.sparkSession
-    file_system, folder, _ = _locate(spark, location)
 
-    def next_line(file: pa.NativeFile, position: int, size: int) -> int:
-        while 0 < position < size and (ahead := file.read_at(_LOOKAHEAD_BYTES, position)):
-            if (found := ahead.replace(b"\r", b"\n").find(b"\n")) >= 0:
-                return min(position + found + 1, size)
-            position += len(ahead)
-        return min(position, size)
+def scan_folder(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The lines of the files directly in a folder that Spark reaches and whose names match a glob."""
+    # Without a recursive lookup, Spark would take a subfolder such as year=2024 for a partition.
+    text = spark.read.text(_unglobbed(folder), lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True)
+    path = _relative_path(spark, folder)
+    return _lines(text.where(~path.rlike(f"/|{_UNREACHABLE}")), path)
+
+
+def scan_listed(files: DataFrame, folder: str) -> DataFrame:
+    """The lines of some listed files of a folder, whatever their names."""
+    spark, files = files.sparkSession, files.where("file_bytes > 0")
+    unreachable, parts = F.col("file_path").rlike(_UNREACHABLE), [empty_table(spark, LINES)]
+    if paths := [_unglobbed(f"{folder}/{path}") for (path,) in files.where(~unreachable).select("file_path").collect()]:
+        parts.append(_lines(spark.read.text(paths, lineSep="\n"), _relative_path(spark, folder)))
+    if not files.where(unreachable).isEmpty():
+        parts.append(_scan_copies(files.where(unreachable), folder))
+    return stack(parts)
+
+
+def describe_file(spark: SparkSession, path: str) -> tuple[DataFrame, str]:
+    """A listing of one file, and its folder."""
+    folder, _, name = storage.qualified(spark, path).rpartition("/")
+    changed, size = storage.status(spark, path)
+    return spark.range(1, numPartitions=1).select(F.lit(name), _utc(F.lit(changed)), F.lit(size)).toDF(*LISTING), folder
+
+
+def stream_listing(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """The files that appear in a folder or below it, oldest first. Their content is not read."""
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch, "maxFileAge": _MAX_FILE_AGE}
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    files = spark.readStream.load(_unglobbed(folder), "binaryFile", schema, **options)
+    return files.select(*_listing(_relative_path(spark, folder)))
+
+
+def sweep(
+    spark: SparkSession, folder: str, recursive: bool = False, changed_since: datetime | None = None
+) -> DataFrame:
+    """The files that Spark passes over, and those changed since a time, which a stream does not announce again.
+
+    One task lists the folder, and only these files leave it.
+    """
+    try:
+        file_system, path = FileSystem.from_uri(storage.arrow_uri(spark, folder))
+    except (pa.ArrowException, OSError) as error:
+        log.warning("cannot look for empty, hidden or rewritten files in %s: %s", folder, error)
+        return empty_table(spark, LISTING)
+
+    def look(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = []
+        for file in file_system.get_file_info(FileSelector(path, recursive=recursive)):
+            if file.is_file:
+                name, changed = file.path[len(path) + 1 :], _EPOCH + timedelta(milliseconds=file.mtime_ns // 10**6)
+                if not file.size or re.search(_UNREACHABLE, name) or changed >= (changed_since or datetime.max):
+                    found.append(dict(zip(LISTING, (name, changed, file.size))))
+        if found:
+            yield pa.RecordBatch.from_pylist(found)
+
+    return storage.checkpoint(spark.range(1, numPartitions=1).mapInArrow(look, ddl(LISTING)))
+
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan_copies(files: DataFrame, folder: str) -> DataFrame:
+    spark = files.sparkSession
+    copies = storage.scratch_folder(spark, "copies")
+    (source, old), (target, new) = (FileSystem.from_uri(storage.arrow_uri(spark, path)) for path in (folder, copies))
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        target.create_dir(new)
         for batch in batches:
-            for file_id, path, size, number in zip(*batch.to_pydict().values()):
-                with file_system.open_input_file(f"{folder}/{path}") as file:
-                    start, end = (next_line(file, n * chunk_bytes, size) for n in (number, number + 1))
-                    content = file.read_at(end - start, start)
-                yield pa.record_batch({"file_id": [file_id], "chunk_no": [number], "text": [content]})
-
-    numbers = F.expr(f"explode(sequence(0L, greatest(file_bytes - 1, 0) DIV {chunk_bytes})) AS chunk_no")
-    return (
-        files.select("file_id", "file_path", "file_bytes", numbers)
-        .repartition(shuffle_partitions(spark), "file_id", "chunk_no")
-        .mapInArrow(read, "file_id bigint, chunk_no bigint, text binary")
-        .withColumn("text", F.col("text").cast("string"))
-    )
-
-
-def _locate(spark: SparkSession, location: str) -> tuple[FileSystem, str, str]:
-    """A location's file system and folder, and its name if it is a single file."""
-    file_system, path = FileSystem.from_uri(storage.arrow_uri(spark, location))
-    return (file_system, path, "") if storage.is_folder(spark, location) else (file_system, *path.rsplit("/", 1))
+            for path, name in zip(batch["file_path"].to_pylist(), batch["copy"].to_pylist()):
+                copy_files(f"{old}/{path}", f"{new}/{name}", source, target)
+            yield batch
+
+    named = files.select(*LISTING, F.sha2("file_path", 256).alias("copy"))
+    copied = storage.checkpoint(named.repartition(spark.sparkContext.defaultParallelism).mapInArrow(copy, named.schema))
+    lines = scan_folder(spark, copies, "*").withColumnRenamed("file_path", "copy").drop(*LISTING)
+    return lines.join(copied, "copy").select(*LINES)
+
+
+def _lines(text: DataFrame, path: Column) -> DataFrame:
+    """Spark cuts at line feeds only, so that every line ending is known. Lone carriage returns are cut here."""
+    ended = F.concat("value", F.lit("\n"))
+    pieces = F.regexp_extract_all(ended, F.lit(r"[^\r\n]*+(?:\r\n?|\n)"), 0)
+    has_lone_return = F.expr(r"contains(value, '\r') AND instr(value, '\r') < length(value)")
+    return text.select(
+        *_listing(path),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.explode(F.when(has_lone_return, pieces).otherwise(F.array(ended))).alias("line"),
+    ).withColumn("line_id", F.monotonically_increasing_id())
+
+
+def _listing(path: Column) -> list[Column]:
+    values = (path, _utc(F.unix_millis("_metadata.file_modification_time")), F.col("_metadata.file_size"))
+    return [value.alias(name) for value, name in zip(values, LISTING)]
+
+
+def _relative_path(spark: SparkSession, folder: str) -> Column:
+    """A scanned file's path within the folder, out of the URI that Spark gives."""
+    decoded = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return F.substr(decoded, F.lit(len(storage.qualified(spark, folder).rstrip("/")) + 2))
+
+
+def _utc(millis: Column) -> Column:
+    return F.timestamp_add("MILLISECOND", millis, F.lit(str(_EPOCH)).cast(TIME))
+
+
+def _unglobbed(path: str) -> str:
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)

@@ -9,11 +9,15 @@ from pathlib import Path
 import pytest
 
 from stockflow.errors import MissingInputError, ValidationError
+from stockflow.functions.csv_text import ends_inside_quotes
 from stockflow.quality.screening import REJECTED_RECORDS
+from stockflow.schema import UPLOADS
 from stockflow.sinks.csv_export import CsvExporter
 from stockflow.sources import order_files
-from stockflow.sources.csv_files import open_csv_files, read_folder
+from stockflow.sources.csv_files import open_csv_files, parse_uploads, read_folder
 from stockflow.sources.feeds import read_feed
+from stockflow.sources.folders import scan_folder
+from stockflow.sources.records import assemble_records
 from tests.awkward import HEADER
 from tests.support import column, csv_rows, frame, settings, tuples
 
@@ -49,11 +53,17 @@ def test_a_folder_is_read_by_header_name_without_its_subfolders(spark, tmp_path)
     assert open_csv_files(spark, str(tmp_path / "notes.txt")).records.count() == 1
 
 
-CHUNK_SIZES = [10**6, 100, 7]
+def splits_of(spark, size):
+    return settings(spark, {"spark.sql.files.maxPartitionBytes": size, "spark.sql.files.maxPartitionNum": 8})
 
 
-@pytest.mark.parametrize("chunk_bytes", CHUNK_SIZES)
-def test_files_give_the_same_records_wherever_they_are_cut(spark, tmp_path, chunk_bytes):
+@pytest.fixture(params=[10**6, 100, 7])
+def any_split_size(request, spark):
+    with splits_of(spark, request.param):
+        yield
+
+
+def test_files_give_the_same_records_wherever_they_are_cut(spark, tmp_path, any_split_size):
     records = random_records(400)
     content = io.StringIO()
     csv.writer(content).writerows([[], ["n", "a", "b"], *records[:200], [], *records[200:]])
@@ -66,7 +76,7 @@ def test_files_give_the_same_records_wherever_they_are_cut(spark, tmp_path, chun
     }
     for name, text in files.items():
         (tmp_path / name).write_text(text, newline="")
-    found = read_folder(spark, str(tmp_path), chunk_bytes)
+    found = read_folder(spark, str(tmp_path))
     expected = {"inches.csv": loose, "quoted.csv": records, "returns.csv": [*loose, ["1", "x\ry"]]}
     assert tuples(found.records.select("file_path", "record_no", "cells")) == [
         (name, number, cells) for name, own in expected.items() for number, cells in enumerate(own, start=1)
@@ -75,11 +85,58 @@ def test_files_give_the_same_records_wherever_they_are_cut(spark, tmp_path, chun
     assert tuples(found.files.select("header", "record_count")) == sizes
 
 
-@pytest.mark.parametrize("chunk_bytes", CHUNK_SIZES)
-def test_an_unclosed_quote_is_an_error_at_any_size(spark, tmp_path, chunk_bytes):
+def test_an_unclosed_quote_is_an_error_at_any_size(spark, tmp_path, any_split_size):
     (tmp_path / "broken.csv").write_text('a\n"open\n' + 'line ""\n' * 50)
     with pytest.raises(ValidationError, match="unclosed quote in broken.csv"):
-        read_folder(spark, str(tmp_path), chunk_bytes)
+        read_folder(spark, str(tmp_path))
+
+
+def test_real_files_give_the_records_that_their_texts_do_however_odd_the_quotes(spark, tmp_path):
+    draw = random.Random(1)
+    texts = ["".join(draw.choices(['"', '"', ",", "\n", "\n", "\r", "a", "\ufeff"], k=60)) for _ in range(120)]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_text(text, newline="")
+    uploads = frame(spark, UPLOADS, [(n, f"{n}.csv", None, text) for n, text in enumerate(texts)])
+    with splits_of(spark, 9):
+        found = assemble_records(scan_folder(spark, str(tmp_path), "*.csv"))
+    closed = uploads.where(~ends_inside_quotes(uploads.file_text))
+    assert tuples(found.files.where("NOT unclosed").select("file_path")) == tuples(closed.select("file_path"))
+    expected = parse_uploads(closed).records.select(*found.records.columns)
+    assert tuples(found.records.where("record_no > 0")) == tuples(expected) and 20 < closed.count() < 110
+
+
+def test_digests_tell_texts_apart_and_ignore_where_they_were_split(spark, tmp_path):
+    texts = ["a\nb\nc\n", "a\nb\nc\n", "a\nc\nb\n", "a\nb\nc", "\ufeffa\nb\nc\n", "a\rb\nc\n", ""]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_text(text, newline="")
+
+    def digests():
+        return column(read_folder(spark, str(tmp_path)).files, "digest")
+
+    whole = digests()
+    with splits_of(spark, 4):
+        assert digests() == whole and whole[0] == whole[1] and len(set(whole)) == len(texts) - 1
+
+
+def test_ordinary_files_need_only_sparks_own_readers_and_no_shuffle(spark, tmp_path, capsys):
+    (tmp_path / "a.csv").write_text("n,note\n" + "".join(f'{n},"a, b"\r\n' for n in range(1, 5001)))
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.remote.link./orders", tmp_path.as_uri())
+    with splits_of(spark, 4096):
+        records = read_folder(spark, "viewfs://remote/orders").records.select("record_no", "cells")
+    assert sorted(records.collect()) == [(n, [str(n), "a, b"]) for n in range(1, 5001)]
+    for rows in (records, scan_folder(spark, str(tmp_path), "*.csv")):
+        rows.explain()
+    assert not re.search("Python|Arrow|Exchange (hash|range)", capsys.readouterr().out)
+
+
+def test_any_name_can_be_read_alone_or_in_its_folder(spark, tmp_path):
+    folder, names = tmp_path / "_in [1] é+%41", ["[a]{b}*.csv", "at 10:30.csv", "_x=1.csv", ".hidden.csv"]
+    folder.mkdir()
+    for name in names:
+        (folder / name).write_text(f"n\n{name}\n")
+    for location, expected in [(folder, names), (folder / names[0], names[:1]), (folder / names[3], names[3:])]:
+        found = read_folder(spark, str(location)).records.select("file_path", "record_text")
+        assert tuples(found) == sorted(zip(expected, expected))
 
 
 def test_hidden_and_empty_files_are_accounted_for(spark, tmp_path):
@@ -101,7 +158,8 @@ def test_a_file_is_read_under_its_own_columns_and_inferred_types(spark, tmp_path
 
 def test_a_very_long_cell_is_read_whole(spark, tmp_path):
     (tmp_path / "long.csv").write_text('a,b\n"' + 'x"",\n' * 100_000 + '",end\n')
-    assert read_folder(spark, str(tmp_path), 4096).records.first().cells == ['x",\n' * 100_000, "end"]
+    with splits_of(spark, 4096):
+        assert read_folder(spark, str(tmp_path)).records.first().cells == ['x",\n' * 100_000, "end"]
 
 
 def test_a_missing_location_is_an_error_or_empty(spark, tmp_path):
