@@ -1,29 +1,42 @@
-"""Handing each raw upload to a job exactly once, from a table of uploads or a real landing folder."""
+"""Handing each raw upload to a job exactly once, from a table of uploads or a real landing folder.
+
+Spark's file stream announces a folder's new files, and its trigger sets the pace. It announces a
+path only once and passes over some, so every batch also takes what a sweep of the folder finds: the
+empty and hidden files, and those that were written again.
+"""
 
-import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockflow import storage
+from stockflow.operators.columns import empty_table
+from stockflow.operators.joins import broadcast_if_small
 from stockflow.operators.ordering import number_rows
-from stockflow.schema import TIME, UPLOADS, TableSpec
+from stockflow.schema import UPLOADS, TableSpec
 from stockflow.sources.csv_files import CsvFiles, is_order_file, is_table, parse_uploads, read_listed
-from stockflow.sources.folders import list_files
+from stockflow.sources.folders import LISTING, stream_listing, sweep
 from stockflow.streaming.runner import read_stream, run_stream
 from stockflow.warehouse.store import Transaction, Warehouse
 
+FILES_PER_BATCH = 10_000
+
 # Takes the `file_id` and `file_path` of all the uploads of a batch, and the order files among them.
 UploadJob = Callable[[Transaction, DataFrame, CsvFiles], object]
 
+# What is remembered of an upload, to tell a file that has grown from one that was replaced.
+_TAKEN = {"file_id": "bigint", **LISTING, "records": "bigint", "all_hash": "bigint", "all_but_last_hash": "bigint"}
+
 
 @dataclass(frozen=True)
 class LandingFolder:
-    """A real folder. It is compared with a table of the files seen, as a file stream would miss some."""
+    """A real folder into which senders upload files."""
 
     location: str
-    files_per_batch: int | None = None
+    files_per_batch: int = FILES_PER_BATCH
 
 
 Uploads = DataFrame | LandingFolder
@@ -34,11 +47,16 @@ def read_uploads(spark: SparkSession, location: str, files_per_batch: int | None
     if is_table(location):
         return read_stream(spark, location, UPLOADS, files_per_batch)
     storage.require(spark, location)
-    return LandingFolder(location, files_per_batch)
+    return LandingFolder(location, files_per_batch or FILES_PER_BATCH)
 
 
 def run_on_uploads(uploads: Uploads, warehouse: Warehouse, name: str, job: UploadJob, watch: str | None) -> None:
-    """Run the job on each batch of new uploads, oldest first, in a transaction of its own."""
+    """Run the job on each batch of new uploads, oldest first, in a transaction of its own.
+
+    An order file that is written again is a new upload. If it has merely grown, the job gets only
+    its new records. A last record that was caught half written comes again when it is whole, so
+    senders should still upload under another name and then rename.
+    """
     if not isinstance(uploads, LandingFolder):
 
         def apply(tables: Transaction, batch: DataFrame) -> None:
@@ -46,23 +64,66 @@ def run_on_uploads(uploads: Uploads, warehouse: Warehouse, name: str, job: Uploa
 
         return run_stream(uploads, warehouse, name, apply, watch)
 
-    seen = TableSpec(f"{name}Seen", {"file_id": "bigint", "file_path": "string", "received_at": TIME})
-    pause = watch and warehouse.spark.sql(f"SELECT INTERVAL '{watch}'").first()[0].total_seconds()
-    while (busy := _take_batch(uploads, warehouse, seen, job)) or watch:
-        time.sleep(0 if busy else pause)
-
-
-def _take_batch(folder: LandingFolder, warehouse: Warehouse, seen: TableSpec, job: UploadJob) -> bool:
-    """Work off the next new files, if there are any. A file that was written again is a new upload."""
-    arrival = ["received_at", "file_path"]
+    spark = warehouse.spark
+    take = partial(_take_batch, uploads.location, TableSpec(f"{name}Uploads", _TAKEN), job)
+    # These give no rows, but make every trigger start a batch, and with it a sweep.
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1).where("value < 0")
+    announced = stream_listing(spark, uploads.location, uploads.files_per_batch)
+    run_stream(announced.union(TableSpec("ticks", LISTING).conform(ticks)), warehouse, name, take, watch)
     with warehouse.transaction() as tables:
-        tables.ensure(seen)
-        new = list_files(tables.spark, folder.location, recursive=True).join(tables.read(seen), arrival, "left_anti")
-        if new.isEmpty():
-            return False
-        if folder.files_per_batch:
-            new = new.orderBy(*arrival).limit(folder.files_per_batch)
-        new = number_rows(new, arrival, seen.key, tables.next_id(seen))
-        job(tables, new.select("file_id", "file_path"), read_listed(new.where(is_order_file()), folder.location))
-        tables.append(seen.name, seen.conform(new))
-    return True
+        take(tables, empty_table(spark, LISTING))
+
+
+def _take_batch(folder: str, taken: TableSpec, job: UploadJob, tables: Transaction, announced: DataFrame) -> None:
+    tables.ensure(taken)
+    found = storage.checkpoint(_with_swept(storage.checkpoint(announced), folder, tables.read(taken)))
+    if not (file_count := found.count()):
+        return
+    # What was taken is not shuffled: it is scanned for the paths of the batch.
+    earlier = tables.read(taken).join(broadcast_if_small(found, file_count), "file_path", "left_semi")
+    earlier = storage.checkpoint(earlier)
+    changed = found.join(earlier, list(LISTING), "left_anti")
+    new = changed.join(earlier.where(~is_order_file()), "file_path", "left_anti")
+    if new.isEmpty():
+        return
+    new = number_rows(new, ["received_at", "file_path"], taken.key, tables.next_id(taken))
+    csv = read_listed(new.where(is_order_file()), folder)
+    compared = storage.checkpoint(_compare_records(csv, earlier, file_count))
+    job(tables, new.select("file_id", "file_path"), _without_known(csv, broadcast_if_small(compared, file_count)))
+    tables.append(taken.name, taken.conform(new.join(compared, "file_id", "left")))
+
+
+def _with_swept(announced: DataFrame, folder: str, taken: DataFrame) -> DataFrame:
+    """Add the swept files that are older than the batch's newest, so that all are taken in order of arrival."""
+    since, until = (files.agg(F.max("received_at")).first()[0] for files in (taken, announced))
+    swept = sweep(announced.sparkSession, folder, recursive=True, changed_since=since)
+    if until:
+        swept = swept.where(f"received_at < TIMESTAMP_NTZ '{until}'")
+    latest = F.max(F.struct("received_at", "file_bytes")).alias("latest")
+    return announced.union(swept).groupBy("file_path").agg(latest).select("file_path", "latest.*")
+
+
+def _compare_records(csv: CsvFiles, earlier: DataFrame, file_count: int) -> DataFrame:
+    """The hashes of each file's records, and how many of the first are ``known`` from its last version."""
+    last = F.max_by(F.struct("records", "all_hash", "all_but_last_hash"), "file_id").alias("last")
+    versions = broadcast_if_small(earlier.where("records > 0").groupBy("file_path").agg(last), file_count)
+    return (
+        csv.records.select("file_id", "file_path", "record_no", F.xxhash64("record_no", "record_text").alias("hash"))
+        .join(versions, "file_path", "left")
+        .groupBy("file_id", "last")
+        .agg(
+            F.expr("count(*) AS records"),
+            F.expr("bit_xor(hash) AS all_hash"),
+            F.expr("bit_xor(hash) ^ max_by(hash, record_no) AS all_but_last_hash"),
+            F.expr("""CASE WHEN bit_xor(if(record_no <= last.records, hash, 0)) = last.all_hash THEN last.records
+                           WHEN bit_xor(if(record_no < last.records, hash, 0)) = last.all_but_last_hash
+                           THEN last.records - 1 ELSE 0 END AS known"""),
+        )
+        .drop("last")
+    )
+
+
+def _without_known(csv: CsvFiles, compared: DataFrame) -> CsvFiles:
+    known = compared.select("file_id", "known")
+    files = csv.files.join(known, "file_id", "left").withColumn("record_count", F.expr("record_count - nvl(known, 0)"))
+    return CsvFiles(files.drop("known"), csv.records.join(known, "file_id").where("record_no > known").drop("known"))

@@ -1,6 +1,8 @@
 """Streams give the batch result, wherever batches end and however often a job is restarted."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
 from pathlib import Path
@@ -14,9 +16,10 @@ from stockflow.dataset import TABLE_COLUMNS, Dataset
 from stockflow.quality.screening import REJECTED_LINES, REJECTED_RECORDS
 from stockflow.schema import KEYED_FEED, LINES, MOVEMENTS
 from stockflow.statements import statement
-from stockflow.streaming import ingest, landing, orders, runner, stock
+from stockflow.streaming import ingest, landing, orders, stock
 from stockflow.streaming.runner import read_stream
 from stockflow.streaming.uploads import read_uploads
+from stockflow.warehouse import live
 from stockflow.warehouse.store import Warehouse
 from tests.awkward import HEADER
 from tests.support import arrow_table, assert_same, column, run_all, run_duckdb, selected, settings, tuples
@@ -130,6 +133,65 @@ def test_a_real_landing_folder_is_logged_and_staged(spark, tmp_path, warehouse):
     assert tuples(staged) == [(1, "5"), (6, None), (6, "5"), (7, None), (7, "5")]
 
 
+def test_a_file_that_grows_stages_each_record_once_and_a_replaced_one_all_of_its_own(spark, tmp_path, warehouse):
+    upload = tmp_path / "landing" / "a.csv"
+    upload.parent.mkdir()
+    versions = ["", "A\n", 'A\nB\n"C', 'A\nB\n"C"\nA\n', "D\nB\n"]
+    for records in versions:
+        upload.write_text(records and f"{HEADER}\n{records}")
+        file_log = landing.watch_landing_folder(read_uploads(spark, str(upload.parent)), warehouse)
+    outcomes = [("refused", 0), ("staged", 1), ("refused", 0), ("staged", 3), ("staged", 2)]
+    assert [row[2:] for row in tuples(file_log)] == outcomes
+    staged = warehouse.read(landing.STAGED_RECORDS).select("file_id", "record_no", "numero_commande")
+    assert "".join(row[2] for row in tuples(staged)) == "ABCADB"
+
+
+def test_a_real_folder_survives_a_stop_and_takes_files_that_are_years_late(spark, tmp_path, warehouse):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+
+    def arrive(name, moment):
+        (folder / name).write_text(f"{HEADER}\n{name}\n")
+        os.utime(folder / name, (moment, moment))
+        return read_uploads(spark, str(folder), files_per_batch=1)
+
+    arrive("a [1].csv", 1.5e9)
+    with pytest.raises(Exception, match="Stopped"):
+        landing.watch_landing_folder(arrive("b.csv", 1.6e9), StopsAfterPublishing(spark, warehouse.root))
+    landing.watch_landing_folder(arrive("late.csv", 1e9), warehouse)
+    assert column(warehouse.read(landing.STAGED_RECORDS), "numero_commande") == ["a [1].csv", "late.csv", "b.csv"]
+    assert "late.csv" in "".join(log.read_text() for log in tmp_path.glob("*/_streams/FileLog/sources/0/[0-9]*"))
+
+
+def test_a_watched_folder_notices_a_hidden_file_and_publishes_nothing_while_idle(spark, tmp_path, warehouse):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+
+    def wait_for(condition):
+        deadline = time.monotonic() + 90
+        while not condition():
+            assert time.monotonic() < deadline and not (watching.done() and watching.result())
+            time.sleep(0.1)
+
+    def batches():
+        return max((len(query.recentProgress) for query in spark.streams.active), default=0)
+
+    with ThreadPoolExecutor(1) as pool:
+        watching = pool.submit(landing.watch_landing_folder, read_uploads(spark, str(folder)), warehouse, "1 second")
+        try:
+            wait_for(batches)
+            version, done = warehouse.version(), batches()
+            wait_for(lambda: batches() > done)
+            assert warehouse.version() == version
+            (tmp_path / "upload").write_text(f"{HEADER}\nA\n")
+            (tmp_path / "upload").rename(folder / "_a.csv")
+            wait_for(lambda: warehouse.version() > version)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert tuples(warehouse.read(landing.FILE_LOG).drop("digest")) == [(1, "_a.csv", "staged", 1)]
+
+
 def test_the_rows_written_follow_the_batch_and_not_the_table(spark, tmp_path, warehouse, monkeypatch):
     folder = tmp_path / "feed"
     folder.mkdir()
@@ -138,16 +200,16 @@ def test_the_rows_written_follow_the_batch_and_not_the_table(spark, tmp_path, wa
         rows = [(10_000 * part + n, "f", n, 1, None, 1, 1, "1.00") for n in order_ids]
         pq.write_table(arrow_table(KEYED_FEED, rows), folder / f"{part}.parquet")
         totals = orders.order_totals(read_stream(spark, str(folder), KEYED_FEED), warehouse)
-        sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("*/OrderTotals/*/*.parquet")]
+        sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("*/OrderTotalsChanges/*/*.parquet")]
         return tuples(totals.groupBy("line_count").count()), sizes
 
     with settings(spark, {"spark.sql.shuffle.partitions": 4}):
         assert len(arrive(0, range(2000))[1]) == 4
         counts, sizes = arrive(1, range(0, 2000, 100))
         assert counts == [(1, 1980), (2, 20)] and sum(sizes) == 2020
-        monkeypatch.setattr(runner, "_MAX_UPSERT_BATCHES", 2)
+        monkeypatch.setattr(live, "MAX_CHANGES", 2)
         assert arrive(2, [0])[0] == [(1, 1980), (2, 19), (3, 1)]
-    assert len(warehouse.tables().paths(orders.ORDER_TOTALS)) == 1
+    assert len(warehouse.tables().paths(live.ORDER_TOTALS.changes.name)) == 1
 
 
 def test_csv_files_are_ingested_as_they_arrive(spark, awkward_dir, tmp_path, warehouse):
