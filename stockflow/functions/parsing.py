@@ -47,13 +47,6 @@ def strict_time(cell: Column) -> Column:
     return F.when(cell.rlike(_TIME), cell.try_cast(TIME))
 
 
-def strict(cell: Column, kind: str) -> Column:
-    """Read a cell as one of the types that order files hold."""
-    if kind == "string":
-        return cell
-    return {"bigint": strict_integer, MONEY: strict_money, TIME: strict_time}[kind](cell)
-
-
 def _truncated_decimal(cell: Column) -> Column:
     """Any decimal literal, cut off after the third decimal."""
     parts = F.split(F.regexp_replace(cell, _DECIMAL, "$1,$2,$3,$4"), ",")

@@ -13,7 +13,7 @@ from stockflow.reports.exports import PRODUCTION_TOTALS
 from stockflow.schema import LINES, MASTER_TABLES, ORDERS
 from stockflow.session import together
 from stockflow.sinks.csv_export import CsvExporter
-from stockflow.sources.csv_files import CsvFiles, open_csv_files
+from stockflow.sources.csv_files import open_csv_files
 from stockflow.sources.order_files import ORIGIN_COLUMNS, aligned_records, lenient_values
 from stockflow.storage import checkpoint
 from stockflow.transforms.master_data import conform_master_data
@@ -39,14 +39,14 @@ def run(
     stays as it is. With ``declared`` off, the tables take the source's own types.
     """
     master = conform_master_data(steps.read_source(spark, at.source, declared), email_compact)
-    order_files = open_csv_files(spark, at.feed)
+    values = lenient_values(aligned_records(open_csv_files(spark, at.feed)), strictness.dates)
     warehouse = Warehouse(spark, at.warehouse)
     load = partial(recreate, declared=declared)
     with strictness.transaction(warehouse) as tables:
         master_loads, order_loads = together(
             spark,
             lambda: steps.load_each(tables, load, MASTER_TABLES, master),
-            lambda: steps.load_each(tables, load, (ORDERS, LINES), _orders_and_lines(tables, order_files)),
+            lambda: steps.load_each(tables, load, (ORDERS, LINES), _orders_and_lines(tables, values)),
         )
     stored = warehouse.tables()
     totals = PRODUCTION_TOTALS.export(stored, CsvExporter(at.exports, stamp="none"))
@@ -58,8 +58,8 @@ def run(
     return steps.JobResult(report, master_loads | order_loads, outputs={PRODUCTION_TOTALS.name: totals.path})
 
 
-def _orders_and_lines(tables: Transaction, order_files: CsvFiles) -> dict[str, DataFrame]:
-    records = feed_lines(lenient_values(aligned_records(order_files))).withColumns(
+def _orders_and_lines(tables: Transaction, values: DataFrame) -> dict[str, DataFrame]:
+    records = feed_lines(values).withColumns(
         {
             "date_text": F.col("raw.commande_date"),
             "date_commande": F.expr("if(raw.commande_date = trim(raw.commande_date), date_commande, NULL)"),

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from stockflow.errors import ValidationError
 from stockflow.functions import parsing
+from stockflow.functions.dates import COMMON_FORMATS, DateFormats
 from stockflow.functions.measures import or_zero
 from stockflow.quality.screening import REASON, REJECTED_RECORDS, quarantine
-from stockflow.schema import AMOUNT, MONEY, ORDER_COLUMNS, Columns, quoted
+from stockflow.schema import AMOUNT, MONEY, ORDER_COLUMNS, TIME, Columns, quoted
 from stockflow.session import together
 from stockflow.sources.csv_files import CsvFiles, raw_cell
 from stockflow.storage import checkpoint
@@ -45,13 +46,16 @@ def text_table(csv: CsvFiles) -> DataFrame:
     return aligned_records(csv).selectExpr("file_path AS source_file", "record_no", *TEXT_COLUMNS)
 
 
-def typed_records(csv: CsvFiles, columns: Columns = ORDER_COLUMNS, strict: bool = False) -> DataFrame:
+def typed_records(
+    csv: CsvFiles, columns: Columns = ORDER_COLUMNS, strict: bool = False, dates: DateFormats = DateFormats()
+) -> DataFrame:
     """The records with declared types, and their ``raw`` cells.
 
     A cell that does not fit its type becomes null and is named in ``bad_columns``; with
-    ``strict``, it is an error.
+    ``strict``, it is an error. Times are read by the formats in ``dates``.
     """
-    values = {name: parsing.strict(F.col(quoted(name)), kind) for name, kind in columns.items()}
+    readers = {"bigint": parsing.strict_integer, MONEY: parsing.strict_money, TIME: dates.read}
+    values = {name: readers[kind](F.col(quoted(name))) for name, kind in columns.items() if kind != "string"}
     unfit = [
         F.when(F.expr(f"raw.{quoted(name)} IS NOT NULL AND {quoted(name)} IS NULL"), name) for name in columns
     ]
@@ -77,9 +81,11 @@ def unreadable_records(records: DataFrame) -> DataFrame:
     )
 
 
-def stage_records(csv: CsvFiles, warehouse: Warehouse, strict: bool = False) -> DataFrame:
+def stage_records(
+    csv: CsvFiles, warehouse: Warehouse, strict: bool = False, dates: DateFormats = DateFormats()
+) -> DataFrame:
     """Make the sound records the typed staging table, and quarantine the others with their cells."""
-    records = typed_records(csv, strict=strict)
+    records = typed_records(csv, strict=strict, dates=dates)
     with warehouse.transaction() as tables:
         together(
             tables.spark,
@@ -89,6 +95,26 @@ def stage_records(csv: CsvFiles, warehouse: Warehouse, strict: bool = False) ->
     return records.drop("raw")
 
 
+def check_dates(
+    csv: CsvFiles, warehouse: Warehouse, dates: DateFormats = COMMON_FORMATS, strict: bool = False
+) -> DataFrame:
+    """What a list of formats makes of each record's order date, to be looked at before a load relies on it.
+
+    Records with an ``impossible`` or ``unreadable`` date are quarantined with their cells; with
+    ``strict`` they are an error, and nothing is written.
+    """
+    records = checkpoint(aligned_records(csv).withColumn("reading", dates.explain(F.col("commande_date"))))
+    unfit = records.where("reading.outcome IN ('impossible', 'unreadable')").selectExpr(
+        *ORIGIN_COLUMNS, *TEXT_COLUMNS, f"reading.outcome || ' commande_date' AS {REASON}"
+    )
+    if strict and (bad := unfit.first()):
+        raise ValidationError(f"{bad.file_path}, record {bad.record_no}: {bad[REASON]} '{bad.commande_date}'")
+    with warehouse.transaction() as tables:
+        quarantine(tables, REJECTED_RECORDS, unfit)
+    readings = records.selectExpr("file_id", "record_no", "commande_date AS raw_text", "reading.*")
+    return readings.withColumnRenamed("time", "commande_date")
+
+
 def check_headers(csv: CsvFiles, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
     """For each file, the required columns that it lacks and how many unknown ones it has.
 
@@ -194,14 +220,14 @@ def inferred_table(csv: CsvFiles) -> DataFrame:
     return csv.records.select(*columns.values())
 
 
-def lenient_values(texts: DataFrame) -> DataFrame:
+def lenient_values(texts: DataFrame, dates: DateFormats = DateFormats()) -> DataFrame:
     """Read aligned records as generously as possible, keeping the ``raw`` cells.
 
     An unreadable reseller, quantity or price becomes 0; an unreadable product or date, null.
     """
     return texts.withColumn("raw", F.struct(*ORDER_COLUMNS)).withColumns(
         {
-            "commande_date": parsing.strict_time(F.col("commande_date")),
+            "commande_date": dates.read(F.col("commande_date")),
             "revendeur_id": or_zero(parsing.lenient_integer(F.col("revendeur_id"))),
             "product_id": parsing.lenient_integer(F.col("product_id")),
             "quantity": or_zero(parsing.lenient_integer(F.col("quantity"))),

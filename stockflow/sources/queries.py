@@ -40,3 +40,8 @@ def read_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """What lenient reading makes of each spelling in the numeric columns of the order files."""
     return order_files.number_spellings(_order_files(spark, data_dir))
+
+
+def parse_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's order date by the formats that senders use. Impossible and unreadable ones are quarantined."""
+    return order_files.check_dates(_order_files(spark, data_dir), Dataset(spark, data_dir).empty_warehouse())

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.functions.dates import DateFormats
 from stockflow.operators.columns import stack
 from stockflow.operators.dedupe import keep_first
 from stockflow.operators.joins import join_summary
@@ -32,17 +33,19 @@ def ingest_orders(
     products: DataFrame,
     warehouse: Warehouse,
     watch: str | None = None,
+    dates: DateFormats = DateFormats(),
 ) -> DataFrame:
     """Load each order once, from the first file that has sound lines for it; list the stored orders.
 
-    ``arrivals`` is a stream of feed rows in which files come whole, or the raw uploads. An
-    order is a number on a calendar day. Rejected and skipped rows are kept with their reasons.
+    ``arrivals`` is a stream of feed rows in which files come whole, or the raw uploads, whose
+    times are read by ``dates``. An order is a number on a calendar day. Rejected and skipped rows
+    are kept with their reasons.
     """
     parents = {"revendeur_id": resellers.select("revendeur_id"), "produit_id": products.select("product_id")}
     with warehouse.transaction() as tables:
         tables.ensure(_ORDERS, LINES, MOVEMENTS)
     if isinstance(arrivals, LandingFolder) or "file_text" in arrivals.columns:
-        run_on_uploads(arrivals, warehouse, "ingest", partial(_load_uploads, parents), watch)
+        run_on_uploads(arrivals, warehouse, "ingest", partial(_load_uploads, parents, dates), watch)
     else:
         run_stream(arrivals, warehouse, "ingest", partial(_load_batch, parents), watch)
     return _booked_orders(warehouse.tables())
@@ -65,8 +68,10 @@ def _load_batch(parents: dict[str, DataFrame], tables: Transaction, feed: DataFr
     in_parallel(tables.spark, {name: partial(tables.append, name, rows) for name, rows in batches.items()})
 
 
-def _load_uploads(parents: dict[str, DataFrame], tables: Transaction, _: DataFrame, csv: CsvFiles) -> None:
-    records = typed_records(csv)
+def _load_uploads(
+    parents: dict[str, DataFrame], dates: DateFormats, tables: Transaction, _: DataFrame, csv: CsvFiles
+) -> None:
+    records = typed_records(csv, dates=dates)
     unclosed = csv.files.where("unclosed").selectExpr("file_id", "file_path", f"'unclosed quote' AS {REASON}")
     tables.append(REJECTED_RECORDS, stack([unreadable_records(records), unclosed]))
     _load_batch(parents, tables, as_feed(sound_records(records)).select(*ORDER_FEED))
