@@ -17,5 +17,9 @@ class ConcurrentWriteError(StockflowError):
     """Another job changed the warehouse first; nothing of this one was published."""
 
 
+class DatabaseError(StockflowError):
+    """A relational database refused a statement; its transaction changed nothing."""
+
+
 class SnapshotError(StockflowError):
     """A snapshot is unfinished or differs from its manifest."""

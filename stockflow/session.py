@@ -2,10 +2,12 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
 from typing import Any, TypeVar
 
 from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource
 
 T = TypeVar("T")
 
@@ -36,6 +38,8 @@ SETTINGS = {
 
 MAX_PARALLEL_ACTIONS = 8
 
+_REGISTRATION = Lock()
+
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the settings that the jobs are tuned for."""
@@ -51,6 +55,19 @@ def adopt(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def use_source(spark: SparkSession, source: type[DataSource]) -> str:
+    """Make a Python data source usable from this thread, with filter pushdown. Returns its format name."""
+    registered = f"spark.stockflow.registered.{source.name()}"
+    with _REGISTRATION:
+        # Spark looks a source up in the thread's active session, which a new thread does not have.
+        spark._jsparkSession.setActiveSession(spark._jsparkSession)
+        if not spark.conf.get(registered, None):
+            spark.dataSource.register(source)
+            spark.conf.set("spark.sql.python.filterPushdown.enabled", True)
+            spark.conf.set(registered, True)
+    return source.name()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -1,340 +1,26 @@
-"""Where master data comes from: a folder of Parquet tables, a SQLite file or a JDBC database."""
+"""Opening a location: a JDBC database, a SQLite file or a folder of Parquet tables."""
 
-import logging
-import math
-import re
-import sqlite3
-from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import closing
-from functools import cached_property, partial
-from itertools import pairwise
-from pathlib import Path
+from pyspark.sql import SparkSession
 
-import pyarrow as pa
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from stockflow.databases.base import Database
+from stockflow.databases.jdbc import JdbcDatabase
+from stockflow.databases.sqlite import SqliteDatabase
+from stockflow.sources.tables import ParquetFolder, Source
 
-from stockflow import storage
-from stockflow.errors import MissingInputError
-from stockflow.operators.columns import columns_of_type
-from stockflow.schema import TIME, ddl, quoted
-from stockflow.session import in_parallel
 
-log = logging.getLogger(__name__)
-
-# Fewer rows are not worth a task and a connection of their own.
-ROWS_PER_TASK = 10_000
-
-# Where a database product needs other types than TEXT and TIMESTAMP to lose nothing.
-_PRODUCT_TYPES = {
-    "derby": {"string": "CLOB"},
-    **dict.fromkeys(("mysql", "mariadb"), {"string": "LONGTEXT", TIME: "DATETIME(6)"}),
-}
-
-
-class Source(ABC):
-    """A set of named tables."""
-
-    def __init__(self, spark: SparkSession):
-        self.spark = spark
-
-    @abstractmethod
-    def table_names(self) -> list[str]:
-        """The user tables, as the source spells them."""
-
-    @abstractmethod
-    def _extract(self, name: str) -> DataFrame:
-        """All rows of a table that exists."""
-
-    def read_tables(self, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
-        """The listed tables, or all of them, by lower-case name. Case does not matter."""
-        spelled = {name.lower(): name for name in self.table_names()}
-        wanted = list(spelled) if names is None else [name.lower() for name in names]
-        if missing := [name for name in wanted if name not in spelled]:
-            raise MissingInputError(f"the source has no table {', '.join(missing)}")
-        return in_parallel(self.spark, {name: partial(self._extract, spelled[name]) for name in wanted})
-
-    def read(self, name: str) -> DataFrame:
-        return self.read_tables([name])[name.lower()]
-
-
-class ParquetFolder(Source):
-    """The tables stored in a folder as ``<prefix><name>.parquet``."""
-
-    def __init__(self, spark: SparkSession, folder: str, prefix: str = "src_"):
-        super().__init__(spark)
-        storage.require(spark, folder)
-        self._paths = {
-            name.removeprefix(prefix).removesuffix(".parquet"): f"{folder}/{name}"
-            for name in storage.list_names(spark, folder)
-            if name.startswith(prefix) and name.endswith(".parquet")
-        }
-
-    def table_names(self) -> list[str]:
-        return list(self._paths)
-
-    def _extract(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self._paths[name])
-
-
-class Database(Source):
-    """A live database. Each table is copied out once, so that a job sees one state of it."""
-
-    @abstractmethod
-    def scan(self, name: str) -> DataFrame:
-        """A lazy read of the table by several tasks."""
-
-    @abstractmethod
-    def execute(self, statement: str) -> None:
-        """Run a statement that returns no rows."""
-
-    @abstractmethod
-    def insert(self, rows: DataFrame, name: str) -> None:
-        """Append rows to an existing table, from the tasks that hold them."""
-
-    def identifier(self, name: str) -> str:
-        return _identifier(name)
-
-    def column_type(self, kind: str) -> str:
-        """The SQL type that holds every value of a Spark type."""
-        return {"string": "TEXT", TIME: "TIMESTAMP"}.get(kind, kind.upper())
-
-    def spelled(self, name: str) -> str:
-        """A table's name in the database's own case."""
-        return next(found for found in self.table_names() if found.lower() == name.lower())
-
-    def _extract(self, name: str) -> DataFrame:
-        rows = storage.checkpoint(self.scan(name))
-        log.info("%s: %d rows read", name, rows.count())
-        return rows
-
-
-class SqliteDatabase(Database):
-    """A SQLite file on a path that every executor can open. Each task reads a range of rows."""
-
-    # Declared types by the first of these words found in them. Any other column is read as text.
-    _TYPES = {
-        "INT": "bigint",
-        "REAL": "double",
-        "FLOA": "double",
-        "DOUB": "double",
-        "NUMERIC": "double",
-        "DECIMAL": "double",
-        "DATETIME": "timestamp_ntz",
-        "TIMESTAMP": "timestamp_ntz",
-        "DATE": "date",
-        "BOOL": "boolean",
-        "BLOB": "binary",
-    }
-
-    def __init__(self, spark: SparkSession, path: str, rows_per_task: int = ROWS_PER_TASK, create: bool = False):
-        super().__init__(spark)
-        if create:
-            Path(path).touch()
-        if not Path(path).is_file():
-            raise MissingInputError(f"{path} does not exist")
-        self._path = Path(path).resolve()
-        self._uri = f"{self._path.as_uri()}?mode=ro"
-        self._rows_per_task = rows_per_task
-
-    def table_names(self) -> list[str]:
-        found = self._ask("SELECT name FROM sqlite_master WHERE type = 'table' ORDER BY name")
-        return [name for (name,) in found if not name.startswith("sqlite_")]
-
-    def scan(self, name: str) -> DataFrame:
-        declared = self._ask("SELECT name, type FROM pragma_table_info(?) ORDER BY cid", name)
-        types = {column: self._spark_type(kind) for column, kind in declared}
-        # SQLite lets any column hold any value. Values travel as text and are cast strictly.
-        carriers = [kind if kind in ("double", "binary") else "string" for kind in types.values()]
-        selected = ", ".join(
-            f"CAST({_identifier(column)} AS TEXT)" if carrier == "string" else _identifier(column)
-            for column, carrier in zip(types, carriers)
-        )
-        queries = [f"SELECT {selected} FROM {_identifier(name)} {part}" for part in self._parts(name)]
-        uri = self._uri
-
-        def fetch(tasks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            with closing(sqlite3.connect(uri, uri=True)) as connection:
-                for number in (n for task in tasks for n in task["id"].to_pylist()):
-                    cursor = connection.execute(queries[number])
-                    while rows := cursor.fetchmany(10_000):
-                        arrays = [pa.array(values, kind) for values, kind in zip(zip(*rows), carriers)]
-                        yield pa.record_batch(arrays, names=list(types))
-
-        return (
-            self.spark.range(len(queries), numPartitions=len(queries))
-            .mapInArrow(fetch, ddl(dict(zip(types, carriers))))
-            .selectExpr(*(f"CAST({quoted(c)} AS {kind}) AS {quoted(c)}" for c, kind in types.items()))
-        )
-
-    def execute(self, statement: str) -> None:
-        with closing(sqlite3.connect(self._path)) as connection, connection:
-            connection.execute(statement)
-
-    def insert(self, rows: DataFrame, name: str) -> None:
-        """SQLite takes one writer at a time. A task that is run again skips the keys that it wrote."""
-        path, columns, slots = self._path, ", ".join(map(_identifier, rows.columns)), ", ".join("?" * len(rows.columns))
-        statement = f"INSERT INTO {_identifier(name)} ({columns}) VALUES ({slots}) ON CONFLICT DO NOTHING"
-
-        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            with closing(sqlite3.connect(path, timeout=3600)) as connection:
-                connection.execute("PRAGMA foreign_keys = ON")
-                for batch in batches:
-                    with connection:
-                        connection.executemany(statement, zip(*batch.to_pydict().values()))
-            yield from ()
-
-        texts = rows.selectExpr(*(f"string({quoted(column)}) AS {quoted(column)}" for column in rows.columns))
-        texts.mapInArrow(write, texts.schema).write.format("noop").mode("append").save()
-
-    def _parts(self, name: str) -> list[str]:
-        """Clauses that cut a table into equal parts, however its ids are spread."""
-        table = _identifier(name)
-        ((row_count,),) = self._ask(f"SELECT count(*) FROM {table}")
-        step = max(self._rows_per_task, math.ceil(row_count / self.spark.sparkContext.defaultParallelism))
-        if self._ask("SELECT wr FROM pragma_table_list(?)", name) == [(1,)]:
-            # Without row ids, a table is stored in the order of its primary key.
-            key = self._ask("SELECT name FROM pragma_table_info(?) WHERE pk ORDER BY pk", name)
-            order = ", ".join(_identifier(column) for (column,) in key)
-            return [f"ORDER BY {order} LIMIT {step} OFFSET {n}" for n in range(0, row_count + 1, step)]
-        following = f"SELECT _rowid_ FROM {table} WHERE _rowid_ >= ? ORDER BY 1 LIMIT 1 OFFSET ?"
-        starts = [-(2**63)]
-        while found := self._ask(following, starts[-1], step):
-            starts.append(found[0][0])
-        ends = [*starts[1:], 2**63]
-        return [f"WHERE _rowid_ BETWEEN {start} AND {end - 1}" for start, end in zip(starts, ends)]
-
-    def _spark_type(self, declared: str) -> str:
-        declared = declared.upper().replace(" ", "")
-        if exact := re.fullmatch(r"(?:DECIMAL|NUMERIC)(\(\d+(?:,\d+)?\))", declared):
-            return f"decimal{exact[1]}"
-        return next((kind for word, kind in self._TYPES.items() if word in declared), "string")
-
-    def _ask(self, query: str, *parameters) -> list[tuple]:
-        with closing(sqlite3.connect(self._uri, uri=True)) as connection:
-            return connection.execute(query, parameters).fetchall()
-
-
-class JdbcDatabase(Database):
-    """Any database whose JDBC jar is on Spark's class path.
-
-    ``options`` are Spark's JDBC options, such as ``user`` and ``password``. A table is read in
-    ranges of its first integer column, over at most ``max_connections`` connections. A table
-    without one, like a statement, is streamed over a single connection.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        url: str,
-        options: Mapping[str, str] | None = None,
-        rows_per_task: int = ROWS_PER_TASK,
-        max_connections: int = 32,
-    ):
-        super().__init__(spark)
-        self.options = {"url": url, "fetchsize": "10000", "preferTimestampNTZ": "true", **(options or {})}
-        self.max_connections = max_connections
-        self._rows_per_task = rows_per_task
-
-    def table_names(self) -> list[str]:
-        with closing(self._connect()) as connection:
-            listed = connection.getMetaData().getTables(
-                connection.getCatalog(), connection.getSchema(), "%", None
-            )
-            names = []
-            while listed.next():
-                if listed.getString("TABLE_TYPE") in ("TABLE", "BASE TABLE"):
-                    names.append(listed.getString("TABLE_NAME"))
-        return names
-
-    def query(self, statement: str) -> DataFrame:
-        """The result of a statement that the database runs itself."""
-        return self.spark.read.format("jdbc").options(**self.options, query=statement).load()
-
-    def scan(self, name: str) -> DataFrame:
-        table = self.identifier(name)
-        whole = self.spark.read.format("jdbc").options(**self.options, dbtable=table).load()
-        integers = columns_of_type(whole, "smallint", "int", "bigint")
-        if not integers:
-            return whole
-        key = self.identifier(integers[0])
-        if not (cuts := self._cuts(table, key)):
-            return whole
-        between = (f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts))
-        ranges = [f"{key} < {cuts[0]} OR {key} IS NULL", *between, f"{key} >= {cuts[-1]}"]
-        return self.spark.read.jdbc(self.options["url"], table, predicates=ranges, properties=self.options)
-
-    def execute(self, statement: str) -> None:
-        with closing(self._connect()) as connection:
-            connection.createStatement().executeUpdate(statement)
-
-    def insert(self, rows: DataFrame, name: str) -> None:
-        options = {"dbtable": self.identifier(name), "numPartitions": self.max_connections, "batchsize": 10_000}
-        rows.write.format("jdbc").options(**{**options, **self.options}).save(mode="append")
-
-    def identifier(self, name: str) -> str:
-        return _identifier(name, self._quote)
-
-    def column_type(self, kind: str) -> str:
-        product = self.options["url"].split(":")[1]
-        return _PRODUCT_TYPES.get(product, {}).get(kind) or super().column_type(kind)
-
-    @cached_property
-    def _quote(self) -> str:
-        with closing(self._connect()) as connection:
-            return connection.getMetaData().getIdentifierQuoteString()
-
-    def _cuts(self, table: str, key: str) -> list[int]:
-        """Where ranges of similar size start. The fullest is halved in turn, so far-out ids do no harm."""
-        with closing(self._connect()) as connection:
-
-            def extent(condition: str) -> tuple[int, int, int]:
-                query = f"SELECT COUNT(*), MIN({key}), MAX({key}) FROM {table} WHERE {key} {condition}"
-                found = connection.createStatement().executeQuery(query)
-                found.next()
-                return found.getLong(1), found.getLong(2), found.getLong(3)
-
-            ranges = [extent("IS NOT NULL")]
-            share = max(self._rows_per_task, math.ceil(2 * ranges[0][0] / self.max_connections))
-            while full := [(rows, low, high) for rows, low, high in ranges if rows > share and low < high]:
-                _, low, high = fullest = max(full)
-                ranges.remove(fullest)
-                middle = (low + high) // 2
-                ranges += [extent(f"BETWEEN {low} AND {middle}"), extent(f"BETWEEN {middle + 1} AND {high}")]
-        cuts, filled = [], 0
-        for low, rows in sorted((low, rows) for rows, low, _ in ranges):
-            if filled and filled + rows > share:
-                cuts, filled = [*cuts, low], 0
-            filled += rows
-        return cuts
-
-    def _connect(self):
-        """A connection for catalogue lookups, opened as Spark's JDBC source would open it."""
-        sql = self.spark._jvm.org.apache.spark.sql
-        settings = self.spark._jvm.PythonUtils.toScalaMap({**self.options, "dbtable": "unused"})
-        options = sql.execution.datasources.jdbc.JDBCOptions(settings)
-        try:
-            return sql.jdbc.JdbcDialects.get(self.options["url"]).createConnectionFactory(options).apply(-1)
-        except Py4JJavaError as error:
-            raise MissingInputError(f"cannot open the database: {error.java_exception}") from error
-
-
-def _identifier(name: str, quote: str = '"') -> str:
-    return quote + name.replace(quote, quote * 2) + quote
+def open_database(spark: SparkSession, location: str, create: bool = False) -> Database:
+    """A ``jdbc:`` URL, or a SQLite file, which must exist unless it is to be created."""
+    if location.startswith("jdbc:"):
+        return JdbcDatabase(spark, location)
+    return SqliteDatabase(spark, location, create=create)
 
 
 def open_target(spark: SparkSession, location: str) -> Database:
-    """A ``jdbc:`` URL, or a SQLite file, which is created if it is absent."""
-    if location.startswith("jdbc:"):
-        return JdbcDatabase(spark, location)
-    return SqliteDatabase(spark, location, create=True)
+    return open_database(spark, location, create=True)
 
 
 def open_source(spark: SparkSession, location: str) -> Source:
     """A ``jdbc:`` URL, a SQLite file, or a folder of ``src_<table>.parquet`` tables."""
-    if location.startswith("jdbc:"):
-        return JdbcDatabase(spark, location)
-    if location.endswith((".sqlite", ".sqlite3", ".db")):
-        return SqliteDatabase(spark, location)
+    if location.startswith("jdbc:") or location.endswith((".sqlite", ".sqlite3", ".db")):
+        return open_database(spark, location)
     return ParquetFolder(spark, location)

@@ -1,5 +1,7 @@
 import pytest
 
+from stockflow.databases.jdbc import JdbcDatabase
+from stockflow.databases.sqlite import SqliteDatabase
 from stockflow.session import build_session
 from stockflow.warehouse.store import Warehouse
 from tests import awkward, shop
@@ -34,6 +36,20 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "ware house"))
 
 
+@pytest.fixture(params=["derby", "sqlite"])
+def database_location(request, tmp_path):
+    """Where a new embedded database can be opened, over JDBC or as a file."""
+    return f"jdbc:derby:{tmp_path}/target;create=true" if request.param == "derby" else f"{tmp_path}/target.sqlite"
+
+
+@pytest.fixture
+def database(spark, database_location):
+    """An empty database that is read in parts of ten rows."""
+    if database_location.startswith("jdbc:"):
+        return JdbcDatabase(spark, database_location, rows_per_task=10)
+    return SqliteDatabase(spark, database_location, rows_per_task=10, max_connections=32, create=True)
+
+
 @pytest.fixture
 def at(tmp_path):
     """The locations of a new small shop."""

@@ -4,16 +4,22 @@ import sqlite3
 from contextlib import closing
 from datetime import date
 from decimal import Decimal
+from functools import partial
+from pathlib import Path
 
 import pytest
-from pyspark.errors import NumberFormatException
-
-from stockflow.errors import MissingInputError, ValidationError
-from stockflow.schema import ORDER_COLUMNS, REGIONS, RESELLERS
+from pyspark.errors import PythonException
+from pyspark.sql import datasource
+
+from stockflow.databases.jdbc import JdbcDatabase
+from stockflow.databases.sqlite import SqliteDatabase
+from stockflow.databases.sqlite_source import SqliteReader
+from stockflow.errors import DatabaseError, MissingInputError, ValidationError
+from stockflow.schema import ORDER_COLUMNS, REGIONS, RESELLERS, TIME
 from stockflow.sinks import publish
 from stockflow.sinks.database import column_types, table_definitions, write_table
-from stockflow.sources.databases import JdbcDatabase, SqliteDatabase, open_source, open_target
-from tests.support import frame, tuples
+from stockflow.sources.databases import open_source, open_target
+from tests.support import frame, run_all, tuples
 
 
 def sqlite_file(tmp_path, script: str) -> str:
@@ -50,7 +56,7 @@ def test_sqlite_tables_are_found_and_read_in_equal_parts(spark, tmp_path):
 
 def test_a_value_of_the_wrong_type_in_sqlite_is_an_error(spark, tmp_path):
     path = sqlite_file(tmp_path, "CREATE TABLE t (n INT); INSERT INTO t VALUES (5.7)")
-    with pytest.raises(NumberFormatException):
+    with pytest.raises(PythonException, match="5.7"):
         open_source(spark, path).read("t")
 
 
@@ -71,7 +77,7 @@ def test_jdbc_round_trip_in_parts(spark, tmp_path):
     assert database.query("SELECT COUNT(*) AS n FROM feed").first()[0] == 18
     write_table(rows, database, "feed", mode="overwrite")
     (name, read_back), *others = database.read_tables().items()
-    assert (name, others, read_back.rdd.getNumPartitions()) == ("feed", [], 4)
+    assert (name, others, read_back.rdd.getNumPartitions()) == ("feed", [], 3)
     assert tuples(read_back) == tuples(rows)
 
 
@@ -93,7 +99,7 @@ def test_only_new_keys_with_parents_reach_a_database_that_enforces_both(spark, t
 def test_a_far_out_id_does_not_put_a_jdbc_table_into_one_task(spark, tmp_path):
     database = JdbcDatabase(spark, f"jdbc:derby:{tmp_path}/target;create=true", rows_per_task=30)
     write_table(frame(spark, {"id": "bigint"}, [(n,) for n in [*range(100), 2**60, None]]), database, "t")
-    tasks = database.scan("T").selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    tasks = database.fetch("t").selectExpr("spark_partition_id() AS task").groupBy("task").count()
     sizes = [size for _, size in tuples(tasks)]
     assert sum(sizes) == 102 and max(sizes) <= 31
 
@@ -104,4 +110,100 @@ def test_text_columns_are_sized_from_the_data(spark):
         "t": "CREATE TABLE IF NOT EXISTS `t` (`id` BIGINT, `short` VARCHAR(50), `long` VARCHAR(300))"
     }
     with pytest.raises(ValidationError, match="too long in long"):
-        write_table(rows, JdbcDatabase(spark, "jdbc:derby:memory:unused"), "t", fixed_width=True)
+        write_table(rows, JdbcDatabase(spark, "jdbc:derby:memory:unused;create=true"), "t", fixed_width=True)
+
+
+def task_sizes(rows):
+    return [size for _, size in tuples(rows.selectExpr("spark_partition_id() AS task").groupBy("task").count())]
+
+
+def test_tasks_that_run_again_after_their_commit_neither_double_rows_nor_fail(spark, database, monkeypatch):
+    write = database._write
+
+    def repeated(rows, table):
+        for attempt in (rows.limit(2), rows, rows):
+            write(attempt, table)
+
+    monkeypatch.setattr(database, "_write", repeated)
+    database.execute(publish.table_definition(REGIONS, database))
+    keyed = frame(spark, REGIONS.columns, [(1, "a"), (2, None), (3, "c")]).coalesce(2)
+    assert database.insert(keyed, REGIONS.name) == 3
+    assert write_table(keyed.union(keyed), database, "repeats") == 6
+    found = {name: tuples(rows) for name, rows in database.read_tables().items()}
+    assert found == {"regions": tuples(keyed), "repeats": tuples(keyed.union(keyed))}
+
+
+def test_an_append_is_whole_or_absent_and_a_named_one_happens_once(spark, database):
+    database.execute(publish.table_definition(REGIONS, database))
+    first = frame(spark, REGIONS.columns, [(5, "a")])
+    assert [database.insert(first, REGIONS.name, load_name="o'clock") for _ in range(2)] == [1, 0]
+    with pytest.raises(DatabaseError):
+        database.insert(frame(spark, REGIONS.columns, [(n, "b") for n in range(9)]), REGIONS.name, load_name="next")
+    assert database.row_count(REGIONS.name) == 1
+    assert database.insert(frame(spark, REGIONS.columns, [(6, "c")]), REGIONS.name, load_name="next") == 1
+    assert not [name for name in database._all_tables() if "staging" in name]
+
+
+# Nulls, repeats, and text that must be escaped or that differs only by case or padding.
+MIXED_COLUMNS = {"n": "bigint", "code": "string", "day": "date", "moment": TIME}
+MIXED_ROWS = [
+    (n // 2 - 9, ["l'a", "L'A", "é\\", "z ", "z", ""][n % 6] + str(n // 6), day, f"{day} 10:00:{n:02}.5")
+    for n in range(48)
+    for day in [f"2025-01-{n // 2 + 1:02}"]
+] + [(None,) * 4] * 2
+
+
+def test_a_statement_gives_the_same_rows_in_ranges_of_any_column(spark, database):
+    rows = frame(spark, MIXED_COLUMNS, MIXED_ROWS).coalesce(1)
+    write_table(rows, database, "mixed")
+    statement = "SELECT * FROM mixed UNION ALL SELECT * FROM mixed -- twice\n;"
+    fetched = run_all({column: partial(database.query, statement, column) for column in [None, *MIXED_COLUMNS]})
+    for column, result in fetched.items():
+        assert tuples(result.result()) == tuples(rows.union(rows))
+        assert max(task_sizes(result.result())) <= 20 or not column
+    with pytest.raises(MissingInputError):
+        database.query(statement, "absent")
+    with pytest.raises(DatabaseError):
+        database.query("DELETE FROM mixed")
+
+
+def test_computed_columns_get_the_types_of_their_values(spark, tmp_path):
+    database = open_source(spark, sqlite_file(tmp_path, "CREATE TABLE t (n INT); INSERT INTO t VALUES (1), (2)"))
+    found = database.query("SELECT n * 2 AS a, iif(n = 1, 1, 0.5) AS b, iif(n = 1, 1, 'x') AS c, NULL AS d FROM t")
+    assert tuples(found) == [(2, 1.0, "1", None), (4, 0.5, "x", None)]
+
+
+@pytest.mark.parametrize("column", ["code", "day", "moment"])
+def test_a_jdbc_table_without_an_integer_column_is_read_by_several_tasks(spark, tmp_path, column):
+    database = JdbcDatabase(spark, f"jdbc:derby:memory:{tmp_path.name};create=true", rows_per_task=10)
+    rows = frame(spark, MIXED_COLUMNS, MIXED_ROWS).selectExpr("'constant' AS kind", column).coalesce(1)
+    write_table(rows, database, "t")
+    assert tuples(found := database.read("t")) == tuples(rows) and max(task_sizes(found)) <= 12
+
+
+FILTERED_TABLE = """
+    CREATE TABLE t (id INTEGER PRIMARY KEY, name TEXT COLLATE NOCASE, day DATE, loose);
+    INSERT INTO t VALUES (1, 'a', '2025-01-02', 5), (2, 'A', '2025-1-3', '5'), (3, 'B%', '2025-01-02 10:00', 10),
+                         (4, NULL, NULL, NULL), (5, 'é', '2025-02-01', 'x')"""
+
+
+def test_filters_reach_sqlite_and_select_what_spark_would(spark, tmp_path, capsys):
+    database = open_source(spark, sqlite_file(tmp_path, FILTERED_TABLE))
+    database._scan("t", None).where("id >= 2 AND name = 'A'").explain("formatted")
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(id,2)" in plan and "EqualTo(name,A)" in plan and "Condition" not in plan
+
+    whole = database.read("t")
+    conditions = ["name = 'a'", "name < 'a'", "name IS NULL", "NOT name <=> 'a'", "id NOT IN (1, 3)", "loose < '6'"]
+    conditions += ["name LIKE 'a%'", "contains(name, '%')", "day = '2025-01-02'", "day < '2025-01-10'", "id % 2 = 0"]
+    fetched = run_all({condition: partial(database.fetch, "T", where=condition) for condition in conditions})
+    for condition, result in fetched.items():
+        assert tuples(result.result()) == tuples(whole.where(condition)) != [], condition
+
+
+def test_rows_that_a_pushed_filter_rejects_never_leave_sqlite(tmp_path):
+    uri = Path(sqlite_file(tmp_path, FILTERED_TABLE)).as_uri()
+    reader = SqliteReader({"uri": uri, "relation": "t", "native": '["id"]'}, {"id": "bigint", "day": "date"})
+    by_id, by_day = datasource.GreaterThan(("id",), 1), datasource.LessThan(("day",), date(2025, 1, 10))
+    assert list(reader.pushFilters([by_id, by_day])) == [by_day]
+    assert [batch["id"].to_pylist() for batch in reader.read(datasource.InputPartition("true"))] == [[2, 3]]
