@@ -9,8 +9,9 @@ from stockflow.operators.columns import stack, summarise
 from stockflow.plans import steps
 from stockflow.schema import ORDER_COLUMNS, quoted
 from stockflow.session import in_parallel
+from stockflow.sinks.database import write_table
 from stockflow.sources.csv_files import open_csv_files
-from stockflow.sources.databases import open_source
+from stockflow.sources.databases import open_source, open_target
 from stockflow.sources.order_files import inferred_table
 from stockflow.warehouse.loads import report_load
 from stockflow.warehouse.store import Warehouse
@@ -48,6 +49,19 @@ def run(
     )
 
 
+def to_database(
+    spark: SparkSession, source: str, feed: str, database: str, load_name: str | None = None, replace: bool = False
+) -> dict[str, int]:
+    """Copy the source's tables and a CSV feed, under its own columns, into a relational database.
+
+    Each table is appended to, or replaced, by one commit. Under the same ``load_name``, a run after a
+    stop appends only to the tables that it had not reached. Returns the rows written to each.
+    """
+    batches = open_source(spark, source).read_tables() | {FEED_TABLE: inferred_table(open_csv_files(spark, feed))}
+    target, mode = open_target(spark, database), "overwrite" if replace else "append"
+    return {name: write_table(rows, target, name, mode, load_name=load_name) for name, rows in batches.items()}
+
+
 def _measure(rows: DataFrame, table: str) -> DataFrame:
     columns = [quoted(name) for name in rows.columns]
     nulls = " + ".join(f"int({name} IS NULL)" for name in columns)
