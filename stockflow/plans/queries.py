@@ -5,7 +5,7 @@ The warehouse and the exports go to new folders in scratch storage.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockflow.dataset import Dataset
+from stockflow.dataset import ALL_STORED_TABLES, Dataset
 from stockflow.plans import (
     event_log,
     feed_split,
@@ -14,6 +14,7 @@ from stockflow.plans import (
     mapped,
     mirror,
     range_refresh,
+    replay,
     validated,
 )
 from stockflow.plans.steps import Locations
@@ -67,3 +68,12 @@ def run_feed_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the four tables that the feed splits into."""
     at = _locations(spark, data_dir, "order_feed")
     return feed_split.run(spark, at.feed, at.warehouse).report
+
+
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each feed row if it is loaded against the stored master data, and retried with the source's."""
+    data = Dataset(spark, data_dir)
+    warehouse = data.warehouse_copy({name: ALL_STORED_TABLES[name] for name in ("wh_revendeurs", "wh_produits")})
+    replay.load_or_hold(spark, data.path("order_feed"), warehouse.root)
+    replay.retry_held(spark, data.folder, warehouse.root)
+    return replay.feed_outcomes(warehouse.tables())
