@@ -5,44 +5,24 @@
    frequent classes hardly arise by chance; they were written by the template.
 3. A class is *valid* if on every page its tokens come in one order and nest with the other classes.
    The valid classes, nested, are the template, and what lies between their tokens are its slots.
-4. The article is the innermost slot that holds most of its pages' varying text, with the headline
-   and the lead before it. The template's own text is left out of it, and so is what the markup
-   declares as menu, advert, comment and so on.
+4. The slot that holds most of a host's varying text anchors the article on each of its pages. The
+   other slots are read off around it, without the template's text (see :mod:`stockflow.llm.articles`).
 
 Occurrence vectors are compared by an additive hash, so a host's pages are never gathered, and neither
 are its tokens: they stay rows, and no array outgrows one page however many layouts the host has.
 """
 
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from itertools import accumulate
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockflow.llm.markup import Element, Token, tokenize
+from stockflow.llm.articles import SLOT_KINDS, Evidence, Part, main_text, outline, weigh
+from stockflow.llm.markup import HEADINGS, Doubt, tokenize
 from stockflow.llm.tables import broadcast_if_few, join_groups, map_rows, stored
 
-_TOKEN_FACTS = "code: long, kind: string, owner: long, times: long, chars: long"
-
-
-@dataclass(frozen=True)
-class Evidence:
-    """What it takes to believe in a part of a template.
-
-    A class must be on two pages, whatever the size of its host. Text is the template's only if
-    it is on ``text_pages`` pages. The article's slot has ``article_share`` of the varying text,
-    or ``declared_share`` if its tag says that it is the main content.
-    """
-
-    text_pages: int = 4
-    article_share: float = 0.7
-    declared_share: float = 0.2
-
-    def is_article(self, kind: str, chars: float, page_chars: float) -> bool:
-        shares = {"container": self.article_share, "declared": self.declared_share}
-        return kind in shares and chars > 0 and chars >= shares[kind] * page_chars
+_PART = "struct<code: long, kind: string, owner: long, doubt: int, times: long, chars: long>"
 
 
 def extract_main_text(pages: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
@@ -50,20 +30,14 @@ def extract_main_text(pages: DataFrame, evidence: Evidence = Evidence()) -> Data
 
     Blocks are joined by a blank line, with references decoded and white space collapsed. A page that
     fits no template, such as its host's only one, is judged by the same rule on its own text. Null
-    and empty html give empty text. Pages without a readable URL count as one host. Null ids are
-    handed on, and repeated rows each give a row.
+    and empty html give empty text, and a very long or deep page is read whole. Of equally heavy slots
+    the first is the main one. Pages without a readable URL count as one host. Null ids are handed on,
+    and repeated rows each give a row.
     """
 
     def extract(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for page_id, url, html, slots, frames, fixed in rows:
-            tokens, slots = tokenize(html or ""), set(slots)
-            elements = [token.element for token in tokens if token.kind == "start"]
-            placed = _innermost([element for element in elements if element.role in slots])
-            slot = max(placed or elements[:1], key=lambda element: element.chars)
-            # Other pages have their article deeper in this slot, so this one may have a layout of its own.
-            if not placed or slot.role in frames:
-                slot = max(_own_slots(tokens, slot, evidence), key=lambda element: element.chars)
-            yield page_id, url, _article(tokens, slot, set(fixed)), slot in placed
+        for page_id, url, html, *template in rows:
+            yield page_id, url, *main_text(tokenize(html or ""), *map(set, template), evidence)
 
     parts = ["slots", "frames", "fixed"]
     by_page = deduce_templates(pages, evidence).withColumn("template", F.xxhash64(F.to_json(F.struct(*parts))))
@@ -85,7 +59,7 @@ def deduce_templates(pages: DataFrame, evidence: Evidence = Evidence()) -> DataF
     classes = stored(_shared_tokens(outlines), "token-classes")
     invalid = stored(_invalid_classes(outlines, classes), "invalid-classes")
     valid = classes.join(broadcast_if_few(invalid), ["host", "vector"], "left_anti")
-    parts = stored(_template_parts(valid, evidence), "template-parts")
+    parts = stored(_template_parts(valid), "template-parts")
     weighed = stored(_weigh_places(_with_known(outlines, parts)), "places")
     slots = _by_page(weighed, "places.code", _article_slots(weighed, evidence))
     templates = weighed.select("page", "fixed").distinct().join(slots, "page")
@@ -103,44 +77,38 @@ def _page() -> Column:
 
 
 def _outlines(pages: DataFrame) -> DataFrame:
-    """Each page's distinct tokens with their counts, and the order in which they come."""
+    """Each page's parts and the order in which they come, and two hashes that tell its article from others.
 
-    def outline(rows: Iterator[tuple]) -> Iterator[tuple]:
+    Two crawls of one article may differ in any line, but not in its headings and longest block, the
+    ``gist``. Two prints of it may differ in those, but not in the rest, the ``body``.
+    """
+
+    def describe(rows: Iterator[tuple]) -> Iterator[tuple]:
         for host, page, html in rows:
             tokens = tokenize(html or "")
-            times, chars, facts = Counter(token.code for token in tokens), Counter(), {}
-            for token in tokens:
-                element = token.element
-                if token.kind == "start":
-                    parent = element.parent and element.parent.role
-                    facts[token.code] = element.kind, parent
-                # Text that shares its role with other text, like a paragraph's, cannot be the template's.
-                elif times[token.code] == times[element.role] and (token.kind, element.tag) != ("text", "h1"):
-                    facts[token.code] = token.kind, element.role
-                chars[token.code] += element.chars if token.kind == "start" else token.chars
-            content = hash(tuple(token.code for token in tokens if token.chars))
-            listed = [(code, kind, owner, times[code], chars[code]) for code, (kind, owner) in facts.items()]
-            order = [token.code for token in tokens if token.code in facts]
-            yield host, page, content, tokens[0].element.chars, listed, order
+            parts = outline(tokens)
+            blocks = [token for token in tokens if token.chars]
+            headings = tuple(token.code for token in blocks if token.element.tag in HEADINGS)
+            longest = max(((token.element.doubt < Doubt.NAMED, token.chars, token.code) for token in blocks), default=0)
+            body = tuple(token.code for token in blocks if token.element.tag not in HEADINGS)
+            codes = {part.code for part in parts}
+            order = [token.code for token in tokens if token.code in codes]
+            yield host, page, hash((headings, longest)), hash(body), list(map(tuple, parts)), order
 
-    return map_rows(
-        pages.select(_host(), _page(), "html"),
-        outline,
-        "host long, page long, content long, page_chars long,"
-        f" tokens array<struct<{_TOKEN_FACTS}>>, order array<long>",
-    )
+    schema = f"host long, page long, gist long, body long, tokens array<{_PART}>, order array<long>"
+    return map_rows(pages.select(_host(), _page(), "html"), describe, schema)
 
 
 def _shared_tokens(outlines: DataFrame) -> DataFrame:
     """The tokens that are on several pages, their ``members``. Equal ``vector`` means one equivalence class."""
     occurrence = F.xxhash64("page", "times").cast("decimal(28,0)")
     return (
-        outlines.select("host", "page", "content", F.inline("tokens"))
+        outlines.select("host", "page", "gist", "body", F.inline("tokens"))
         .groupBy("host", "code", "kind", "owner")
         .agg(
             F.xxhash64(F.sum(occurrence)).alias("vector"),
             F.count("*").alias("members"),
-            (F.min("content") != F.max("content")).alias("pages_differ"),
+            F.expr("min(gist) != max(gist) AND min(body) != max(body) AS articles_differ"),
             F.sum("times").alias("times"),
         )
         .where("members > 1")
@@ -194,10 +162,10 @@ def disordered_classes(order: Iterable[int], class_of: Mapping[int, int]) -> set
     return broken
 
 
-def _template_parts(valid: DataFrame, evidence: Evidence) -> DataFrame:
+def _template_parts(valid: DataFrame) -> DataFrame:
     """Of the valid tokens, the elements that could hold the article and the texts that always fill theirs."""
-    places = valid.where("kind IN ('container', 'declared') AND times = members")
-    texts = valid.where("kind = 'text' AND pages_differ").where(F.col("members") >= evidence.text_pages)
+    places = valid.where(F.col("kind").isin(*SLOT_KINDS)).where("times = members")
+    texts = valid.where("kind = 'stamp' OR (kind = 'text' AND articles_differ)")
     fixed = texts.join(valid.selectExpr("host", "code AS owner", "vector"), ["host", "owner", "vector"], "left_semi")
     return places.unionByName(fixed).select("host", "code", "members")
 
@@ -205,23 +173,22 @@ def _template_parts(valid: DataFrame, evidence: Evidence) -> DataFrame:
 def _weigh_places(outlines: DataFrame) -> DataFrame:
     """Each page's ``fixed`` texts, and its ``places`` for an article with their extent and varying text."""
 
-    def weigh(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for host, page, page_chars, order, known, *facts in rows:
-            known = set(known)
-            parts = [token for token in zip(*facts) if token[0] in known]
-            fixed = {code: chars / times for code, kind, times, chars in parts if kind == "text"}
-            fixed_so_far = list(accumulate(fixed.get(code, 0.0) for code in order))
-            position, places = {code: n for n, code in enumerate(order)}, []
-            for code, kind, _, chars in parts:
-                if kind != "text":
-                    start, end = position[code], position[~code]
-                    places.append((code, kind, start, end, chars - round(fixed_so_far[end] - fixed_so_far[start])))
-            yield host, page, page_chars - round(fixed_so_far[-1]), sorted(fixed), places
-
-    facts = (f"tokens.{name}" for name in ("code", "kind", "times", "chars"))
+    def vote(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for host, page, order, known, *facts in rows:
+            parts, known = list(map(Part, *facts)), set(known)
+            fixed = {part.code for part in parts if part.code in known and part.kind not in SLOT_KINDS}
+            weights, position = weigh(parts, fixed, voting=True), {code: n for n, code in enumerate(order)}
+            places = [
+                (code, kind, position[code], position[~code], weights.get(code, 0))
+                for code, kind, *_ in parts
+                if code in known and kind in SLOT_KINDS
+            ]
+            yield host, page, weights[parts[0].code], sorted(fixed), places
+
+    facts = (f"tokens.{name}" for name in Part._fields)
     return map_rows(
-        outlines.select("host", "page", "page_chars", "order", F.col("known.code").alias("known"), *facts),
-        weigh,
+        outlines.select("host", "page", "order", F.col("known.code").alias("known"), *facts),
+        vote,
         "host long, page long, page_chars long, fixed array<long>,"
         " places array<struct<code: long, kind: string, start: long, end: long, chars: long>>",
     )
@@ -232,7 +199,7 @@ def _article_slots(weighed: DataFrame, evidence: Evidence) -> DataFrame:
 
     def judge(rows: Iterator[tuple]) -> Iterator[tuple]:
         for host, code, kind, members, chars, page_chars in rows:
-            if evidence.is_article(kind, chars, page_chars):
+            if evidence.is_main(kind, chars, page_chars):
                 yield host, code, members, True
 
     places, members = weighed.select("host", "page", "page_chars", F.inline("places")), F.count("*").alias("members")
@@ -242,69 +209,3 @@ def _article_slots(weighed: DataFrame, evidence: Evidence) -> DataFrame:
     following = F.lead("start").over(Window.partitionBy("page").orderBy("start"))
     nested = placed.withColumn("encloses", (following > F.col("start")) & (following < F.col("end")))
     return stored(nested.groupBy("host", "code").agg(members, (F.count_if("encloses") > 0).alias("frame")), "frames")
-
-
-def _own_slots(tokens: Sequence[Token], within: Element, evidence: Evidence) -> list[Element]:
-    """The slots that a template would have within an element if this page were its host's only one."""
-    start, end = _span(tokens, within)
-    elements = [token.element for token in tokens[start:end] if token.kind == "start"]
-    root, times = tokens[0].element, Counter(element.role for element in elements)
-    slots = [e for e in elements if times[e.role] == 1 and evidence.is_article(e.kind, e.chars, root.chars)]
-    return _innermost(slots) or [within]
-
-
-def _innermost(slots: Sequence[Element]) -> list[Element]:
-    outer = set()
-    for holder in slots:
-        while (holder := holder.parent) and holder not in outer:
-            outer.add(holder)
-    return [slot for slot in slots if slot not in outer]
-
-
-def _span(tokens: Sequence[Token], element: Element) -> list[int]:
-    """The positions of an element's start and end tags."""
-    return [n for n, token in enumerate(tokens) if token.element is element and token.kind != "text"]
-
-
-def _article(tokens: Sequence[Token], slot: Element, fixed: set[int]) -> str:
-    """The blocks of a slot. If it has no headline, the nearest one before it and its lead come first."""
-    start, end = _span(tokens, slot)
-
-    def content(positions: Iterable[int]) -> list[int]:
-        return [n for n in positions if tokens[n].text and not _is_furniture(tokens[n]) and tokens[n].code not in fixed]
-
-    blocks = content(range(start, end))
-    if blocks and all(tokens[n].element.tag != "h1" for n in blocks):
-        if headlines := [n for n in content(range(start)) if tokens[n].element.tag == "h1" and tokens[n].chars]:
-            blocks[:0] = content(_lead(tokens, headlines[-1], start))
-    return "\n\n".join(tokens[n].text for n in blocks)
-
-
-def _lead(tokens: Sequence[Token], headline: int, start: int) -> Iterator[int]:
-    """The positions from a headline to the start of its slot, without the side columns on the way.
-
-    A side column is a container outside both the headline's own and the declared main content.
-    """
-    around, holder = set(), tokens[start].element
-    while holder := holder.parent:
-        around.add(holder)
-    heading = tokens[headline].element
-    while heading.kind == "tag":
-        heading = heading.parent
-    heading_end = _span(tokens, heading)[1]
-    declared = (n for n in range(start) if tokens[n].element in around and tokens[n].element.kind == "declared")
-    main_start, column = next(declared, start), None
-    for n in range(headline, start):
-        kind, element = tokens[n].kind, tokens[n].element
-        if column:
-            column = None if kind == "end" and element is column else column
-        elif heading_end < n < main_start and kind == "start" and element.kind != "tag" and element not in around:
-            column = element
-        else:
-            yield n
-
-
-def _is_furniture(block: Token) -> bool:
-    """Declared as such, or a cell or list item of nothing but links outside an article: a menu."""
-    element = block.element
-    return block.furniture or (not block.chars and not element.in_article and element.tag in ("div", "li", "td"))

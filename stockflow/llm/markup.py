@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from enum import IntEnum
 from html import unescape
 
 import xxhash
@@ -10,9 +11,11 @@ import xxhash
 # HTML elements by how they behave: holding blocks, being a block of text, having no end tag,
 # holding no markup, and never being part of an article.
 _CONTAINERS = frozenset("article body center div html main section td".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = _CONTAINERS.union(
+    HEADINGS,
     "address aside blockquote caption dd details dialog dl dt fieldset figcaption figure footer form".split(),
-    "h1 h2 h3 h4 h5 h6 header hgroup hr li menu nav ol p pre summary table tbody tfoot th thead tr ul".split(),
+    "header hgroup hr li menu nav ol p pre summary table tbody tfoot th thead tr ul".split(),
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_ENDS = {
@@ -37,12 +40,14 @@ _FURNITURE_NAMES = frozenset(
     contentinfo cookie cookies footer masthead menu nav navbar navigation newsletter notice popup promo related
     replies share sidebar social sponsor sponsored subscribe widget""".split()
 )
+# Words that leave a name's meaning to the word before them, as in "comment-list".
+_GENERIC_NAMES = frozenset(
+    """area articles bar block body bottom box buttons container content form icons inner item items left link links
+    list panel posts right section slot text thread title top unit wrap wrapper x""".split()
+)
 # Class names like these describe the page, not the element.
 _PAGE_TRAITS = ("has-", "with-", "no-", "tag-", "category-")
 
-# Furniture with a headline and less text than this is a masthead, not an article in disguise.
-_LEAST_ARTICLE_CHARS = 200
-
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z)) | <[!?][^>]*+>?
     | <(/?)([a-zA-Z][^\s/>]*+) ((?: [^>=]++ | =\s*+"[^"]*+" | =\s*+'[^']*+' | = )*+) >?""",
@@ -50,65 +55,72 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _LETTERS = re.compile("[a-z]+")
+_NUMBER = re.compile(r"\b\d+")
 
 
-@dataclass(eq=False, slots=True)
-class Element:
-    """A block-level element. Its ``role`` stands for its path of tags and names from the root.
+class Doubt(IntEnum):
+    """How strongly an element's own markup says that it is no part of the article.
 
-    ``chars`` counts the text within it that is neither a link nor declared as furniture.
+    A word for furniture is ``MENTIONED`` in ``social-policy``, while ``social-links`` or a form is
+    ``NAMED`` so, and ``<nav>`` is ``TAGGED``. ``<main>`` is ``EXEMPT``, whatever was left open around it.
     """
 
+    EXEMPT = -1
+    NONE = 0
+    MENTIONED = 1
+    NAMED = 2
+    TAGGED = 3
+    HIDDEN = 4
+
+
+@dataclass(eq=False, slots=True)
+class Element:
+    """A block-level element. Its ``role`` stands for its path of tags and names from the root."""
+
     tag: str
     role: int
     parent: "Element | None" = field(repr=False)
     in_article: bool
-    chars: int = 0
+    doubt: Doubt
 
     @property
     def kind(self) -> str:
-        """``declared`` as the main content, a ``container`` that could hold it, or another ``tag``."""
+        """``declared`` as the main content, a ``container`` that could hold it, a heading's tag, or another ``tag``."""
+        if self.tag in HEADINGS:
+            return self.tag
         if self.in_article or self.tag not in _CONTAINERS:
-            return "tag"
+            return "container" if self.doubt else "tag"
         return "declared" if self.tag in ("article", "main") else "container"
 
 
 @dataclass(slots=True)
 class Token:
-    """A ``start`` or ``end`` tag, or a block of ``text``. Equal codes mean equal content in equal roles."""
+    """A ``start`` or ``end`` tag, or a block of ``text``, of which ``chars`` are no link.
+
+    Equal codes mean equal content in equal roles. A ``stamp`` is a block with numbers that is neither
+    heading nor sentence, such as ``Served in 12 ms``. Its code ignores the numbers.
+    """
 
     kind: str
     code: int
     element: Element
     text: str = ""
     chars: int = 0
-    furniture: bool = False
 
 
 @dataclass(slots=True)
 class _Open:
-    """An open element. ``doubted`` is the nearest furniture around it, if that could be a mere wrapper."""
+    """An open element. It is ``muted`` inside a button or other inline furniture."""
 
     tag: str
     element: Element
-    furniture: bool
+    muted: bool
     linked: bool
-    doubted: Element | None = None
 
 
 def tokenize(html: str) -> list[Token]:
-    """A page's tokens in order, with every start tag closed. The first and last are those of a root.
-
-    Some sites put the whole page in a form, or in a container named like ``content-sidebar-wrap``.
-    Such a page is read again, without taking those wrappers for furniture.
-    """
-    page = _read(html, frozenset())
-    wrappers = page.wrappers()
-    return (_read(html, wrappers) if wrappers else page).tokens
-
-
-def _read(html: str, wrappers: frozenset[int]) -> "_Page":
-    page, position = _Page(wrappers), 0
+    """A page's tokens in order, with every start tag closed. The first and last are those of a root."""
+    page, position = _Page(), 0
     while match := _MARKUP.search(html, position):
         page.add_text(html[position : match.start()])
         position = match.end()
@@ -123,25 +135,25 @@ def _read(html: str, wrappers: frozenset[int]) -> "_Page":
             page.start(tag, match[3])
     page.add_text(html[position:])
     page.finish()
-    return page
+    return page.tokens
+
+
+def ends_sentence(text: str) -> bool:
+    return text.rstrip("\"')]»”’ ").endswith((".", "!", "?", "…", "。"))
 
 
 class _Page:
-    def __init__(self, wrappers: frozenset[int]):
-        root = Element("html", 0, None, in_article=False)
+    def __init__(self):
+        root = Element("html", 0, None, in_article=False, doubt=Doubt.EXEMPT)
         self.tokens = [Token("start", root.role, root)]
-        self._stack = [_Open("html", root, furniture=False, linked=False)]
+        self._stack = [_Open("html", root, muted=False, linked=False)]
         self._open = Counter()
         self._texts: list[str] = []
         self._link_chars = 0
-        self._wrappers = wrappers
-        # By doubted element; None stands for the text outside all furniture.
-        self._held_chars: Counter[Element | None] = Counter()
-        self._headed: list[Element | None] = []
 
     def add_text(self, text: str) -> None:
         inside = self._stack[-1]
-        if text and (inside.tag in _BLOCKS or not inside.furniture):
+        if text and not inside.muted:
             self._texts.append(text := unescape(text))
             self._link_chars += len(text) if inside.linked else 0
 
@@ -153,21 +165,18 @@ class _Page:
         if tag in _VOID or (_closes_itself(attributes) and tag not in _BLOCKS):
             self.add_text(" " if tag == "br" else "")
             return
-        outer, (names, declared, hidden) = self._stack[-1], _read_attributes(attributes)
-        element = outer.element
+        outer, (names, doubt) = self._stack[-1], _read_attributes(tag, attributes)
+        element, muted = outer.element, outer.muted and tag != "main"
         in_article = element.in_article or element.tag == "article"
-        declared |= tag in _FURNITURE_TAGS and not (tag == "header" and in_article)
+        if tag in _FURNITURE_TAGS and not (tag == "header" and in_article):
+            doubt = max(doubt, Doubt.NAMED if tag == "form" else Doubt.TAGGED)
         if tag in _BLOCKS:
-            names, declared = ("", False) if tag in ("html", "body", "main") else (names, declared)
-            element = Element(tag, _code(f"<{tag} {names}>", element.role), element, in_article)
+            names, doubt = ("", Doubt.EXEMPT) if tag in ("html", "body", "main") else (names, doubt)
+            element = Element(tag, _code(f"<{tag} {names} {doubt:d}>", element.role), element, in_article, doubt)
             self.tokens.append(Token("start", element.role, element))
-        may_wrap = declared and not hidden and (tag in _CONTAINERS or tag == "form")
-        declared &= not (may_wrap and element.role in self._wrappers)
-        furniture = declared or (outer.furniture and tag != "main")
-        doubted = outer.doubted if furniture else None
-        if declared:
-            doubted = element if may_wrap and (outer.doubted or not outer.furniture) else None
-        self._stack.append(_Open(tag, element, furniture, outer.linked or tag == "a", doubted))
+        else:
+            muted |= doubt >= Doubt.NAMED
+        self._stack.append(_Open(tag, element, muted, outer.linked or tag == "a"))
         self._open[self._scope(tag)] += 1
 
     def end(self, tag: str) -> None:
@@ -183,17 +192,6 @@ class _Page:
         while self._stack:
             self._close()
 
-    def wrappers(self) -> frozenset[int]:
-        """If only furniture has a headline, the roles down to the piece that outweighs the plain text."""
-        if not self._headed or None in self._headed:
-            return frozenset()
-        holder, roles = max(self._headed, key=self._held_chars.get), set()
-        if self._held_chars[holder] >= max(self._held_chars[None], _LEAST_ARTICLE_CHARS):
-            while holder:
-                roles.add(holder.role)
-                holder = holder.parent
-        return frozenset(roles)
-
     def _scope(self, tag: str) -> tuple:
         """An inline element can be closed only within its block."""
         return tag, None if tag in _BLOCKS else self._stack[-1].element
@@ -202,24 +200,16 @@ class _Page:
         self._open[self._scope(self._stack[-1].tag)] -= 1
         closed = self._stack.pop()
         if closed.tag in _BLOCKS:
-            element = closed.element
-            self.tokens.append(Token("end", ~element.role, element))
-            if element.parent:
-                element.parent.chars += element.chars
+            self.tokens.append(Token("end", ~closed.element.role, closed.element))
         return closed.tag
 
     def _end_block(self) -> None:
         if self._texts and (text := " ".join("".join(self._texts).split())):
-            block = next(entry for entry in reversed(self._stack) if entry.tag in _BLOCKS or not entry.furniture)
-            unlinked = max(len(text) - self._link_chars, 0)
-            if block.doubted or not block.furniture:
-                self._held_chars[block.doubted] += unlinked
-                if block.element.tag == "h1":
-                    self._headed.append(block.doubted)
-            chars = 0 if block.furniture else unlinked
-            block.element.chars += chars
-            code = _code(text, block.element.role)
-            self.tokens.append(Token("text", code, block.element, text, chars, block.furniture))
+            element, content, numbers = self._stack[-1].element, text, 0
+            if element.tag not in HEADINGS and not ends_sentence(text):
+                content, numbers = _NUMBER.subn("0", text)
+            kind, unlinked = "stamp" if numbers else "text", max(len(text) - self._link_chars, 0)
+            self.tokens.append(Token(kind, _code(content, element.role), element, text, unlinked))
         self._texts, self._link_chars = [], 0
 
 
@@ -232,12 +222,21 @@ def _closes_itself(attributes: str) -> bool:
     return attributes.endswith("/") and attributes[-2:-1] in " \t\r\n\"'"
 
 
-def _read_attributes(attributes: str) -> tuple[str, bool, bool]:
-    """The words that name an element, whether it is furniture by them or as hidden, and whether it is hidden."""
+def _read_attributes(tag: str, attributes: str) -> tuple[str, Doubt]:
+    """The words that name an element, and the doubt that they cast on it, or its being hidden does."""
     if not attributes:
-        return "", False, False
+        return "", Doubt.NONE
     values = {name: "".join(forms) for name, *forms in _ATTRIBUTE.findall(attributes.lower())}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
-    words = _LETTERS.findall(" ".join(name for name in names if not name.startswith(_PAGE_TRAITS)))
+    words, doubt = [], Doubt.NONE
+    for attribute in ("class", "id", "role"):
+        for name in values.get(attribute, "").split():
+            # The id of a heading is made from its text.
+            if name.startswith(_PAGE_TRAITS) or (attribute == "id" and tag in HEADINGS):
+                continue
+            words += (own := _LETTERS.findall(name))
+            if next((word for word in reversed(own) if word not in _GENERIC_NAMES), None) in _FURNITURE_NAMES:
+                doubt = Doubt.NAMED
+            elif attribute == "class" and tag != "p" and tag not in HEADINGS and not _FURNITURE_NAMES.isdisjoint(own):
+                doubt = max(doubt, Doubt.MENTIONED)
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    return " ".join(words), hidden or not _FURNITURE_NAMES.isdisjoint(words), hidden
+    return " ".join(words), Doubt.HIDDEN if hidden else doubt

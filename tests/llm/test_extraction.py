@@ -2,9 +2,14 @@
 
 import html
 import re
+from collections import defaultdict
+
+import pytest
 
 from stockflow.llm import jobs, tables
-from stockflow.llm.extraction import disordered_classes, extract_main_text
+from stockflow.llm.articles import outline
+from stockflow.llm.extraction import _outlines, _shared_tokens, disordered_classes, extract_main_text
+from stockflow.llm.markup import tokenize
 from tests.llm.support import by_id, pages, prose
 from tests.support import data_dir, tuples
 
@@ -58,6 +63,72 @@ def test_the_lead_between_headline_and_body_is_kept(spark):
     assert [row[2] for row in tuples(extract_main_text(pages(spark, rows)))] == expected
 
 
+# Sites by the html of their pages and the blocks of their articles. Each field varies from page to page.
+SITES = {
+    "short article in a form": ("<form><div class=top>Site</div><div><h1>{h}</h1><p>{s}</div></form>", "{h}|{s}"),
+    "lesser headline in a form": ("<form><h1>Site</h1><h2>{h}</h2><p>{a}<div class=ad>{b}</div></form>", "{h}|{a}"),
+    "no headline in a form": ("<form><p>{s}</p></form><div>Served in {n} ms</div>", "{s}"),
+    "second part after an advert": (
+        "<div class=one><h1>{h}</h1><p>{a}</div><div class=ad>{b}</div><div class=two><h2>More</h2><p>{s}</div>"
+        "<div class=end><p>Thanks for reading.</div><div class=bottom><p>Served in {n} ms</div>",
+        "{h}|{a}|More|{s}",
+    ),
+    "first part before an advert": ("<div class=one><p>{s}</div><div class=ad>Buy</div><div><p>{a}</div>", "{s}|{a}"),
+    "named after its topic": (
+        "<h1>{h}</h1><p class=by>{s}</p><article class='post social-policy'><p>{a}<h2 id=related-work>Related work</h2>"
+        "<p>{s}</article><div class=comment-list><p>{b}</div>",
+        "{h}|{s}|{a}|Related work|{s}",
+    ),
+    "named as furniture": ("<p>Welcome.</p><h1>{h}</h1><div class=notice><p>{a}</div><footer>{b}</footer>", "{h}|{a}"),
+    "tagged as furniture": ("<div>Welcome to our site.</div><aside><p>{a}</aside>", "{a}"),
+    "shared subheading": (
+        "<article><h1>{h}</h1><h2>Ingredients</h2><div class=size>Serves {n}</div><p>{a}<h3>Share</h3></article>",
+        "{h}|Ingredients|Serves {n}|{a}",
+    ),
+    "long comments": ("<div><h1>{h}</h1><p>{s}</div><div class=reader-comments><h2>{s}</h2><p>{b}</div>", "{h}|{s}"),
+    "one article crawled often": (
+        f"<div class=story><h1>Head</h1><p>{prose(1)}</div><div class=a>Served in {{n}} ms</div><div class=b>{{h}}",
+        f"Head|{prose(1)}",
+    ),
+    "one article under many headlines": (f"<div class=story><h1>{{h}}</h1><p>{prose(2)}</div>", f"{{h}}|{prose(2)}"),
+}
+
+
+def filled_in(text, n):
+    return text.format(n=n, h=prose(n, 3).rstrip("."), s=prose(100 + n, 6), a=prose(200 + n, 90), b=prose(300 + n, 200))
+
+
+@pytest.fixture(scope="module")
+def site_texts(spark):
+    rows = [
+        (n, f"https://{size}.{number}.example/{name}", filled_in(page, n))
+        for number, (name, (page, _)) in enumerate(SITES.items())
+        for size in (2, 8)
+        for n in range(size)
+    ]
+    return tuples(extract_main_text(pages(spark, rows)))
+
+
+@pytest.mark.parametrize("name", SITES)
+def test_all_of_the_article_and_nothing_else_on_small_and_large_hosts(site_texts, name):
+    found = [(n, text) for n, url, text, _ in site_texts if url.endswith(f"/{name}")]
+    assert found == [(n, filled_in(SITES[name][1], n).replace("|", "\n\n")) for n in [0, 0, 1, *range(1, 8)]]
+
+
+def test_classes_are_the_tokens_with_equal_occurrence_vectors(spark):
+    hosts = {"a": [unmarked_site(n)[0] for n in range(7)], "b": [filled_in(page, 0) for page, _ in SITES.values()]}
+    expected = defaultdict(set)
+    for host, own in hosts.items():
+        counts = [{part.code: part.times for part in outline(tokenize(page))} for page in own]
+        for code in set().union(*counts):
+            vector = tuple(page.get(code, 0) for page in counts)
+            if sum(map(bool, vector)) > 1:
+                expected[host, vector].add(code)
+    rows = [(n, f"http://{host}/", page) for host, own in hosts.items() for n, page in enumerate(own)]
+    found = _shared_tokens(_outlines(pages(spark, rows))).groupBy("host", "vector").agg({"code": "collect_list"})
+    assert sorted(sorted(codes) for *_, codes in found.collect()) == sorted(map(sorted, expected.values()))
+
+
 def test_classes_must_be_ordered_and_nested():
     classes = {1: 10, 2: 10, 3: 20, 4: 20}
     assert disordered_classes([1, 3, 4, 9, 3, 4, 2], classes) == set()
