@@ -1,15 +1,16 @@
 """Fitting and calibrating the paragraph classifier that :mod:`stockflow.llm.licenses` applies.
 
 The training set is bounded: damaged copies of the built-in wordings, and a sample of the corpus's
-own paragraphs as examples of ordinary text.
+own paragraphs, both as examples of ordinary text and as the prose around those copies.
 """
 
 import random
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import cached_property
+from itertools import pairwise, product
 
 import numpy as np
 
@@ -27,7 +28,9 @@ MIN_OVERLAP = 0.7
 
 _VARIANTS = 8
 _DROPOUT = 0.15
-_STEPS = 300
+_PROSE_PARAGRAPHS = (0, 1, 4, 16)
+_STEPS = 2000
+_BATCH_EXAMPLES = 128
 _RIDGE = 1e-5
 _TEMPERATURES = np.geomspace(0.25, 4, 41)
 
@@ -45,16 +48,27 @@ class Template:
     family: str
     text: str
 
-    @property
+    @cached_property
     def pairs(self) -> frozenset[Gram]:
         return frozenset(pairwise(_terms(self.text)))
 
+    def confirms(self, grams: frozenset[Gram]) -> bool:
+        return len(self.pairs & grams) / len(self.pairs) >= MIN_OVERLAP
+
+
+def _in_context(wording: str) -> list[str]:
+    """A name of one word, which may be an ordinary word too, confirms only with the word that cites it."""
+    if len(_terms(wording)) > 1:
+        return [wording]
+    return [f"{_terms(phrasing.split('{}')[0])[-1]} {wording}" for phrasing in notices.SHORT_PHRASINGS]
+
 
 TEMPLATES = tuple(
     Template(family, text)
-    for wordings in (notices.NAMES, notices.PASSAGES)
+    for wordings in (notices.NAMES, notices.SHORT_NAMES, notices.PASSAGES)
     for family, texts in wordings.items()
-    for text in texts
+    for wording in texts
+    for text in _in_context(wording)
 )
 
 
@@ -77,13 +91,29 @@ def _examples(other_names: Sequence[str], seed: int) -> Iterator[Example]:
     def damaged(text: str, variant: int) -> list[str]:
         return [term for term in _terms(text) if not variant or dice.random() > _DROPOUT]
 
+    def cited(names: Mapping[str, Sequence[str]], phrasings: Sequence[str], variant: int) -> Iterator[Example]:
+        for (label, own), phrasing in product(names.items(), phrasings):
+            before, after = phrasing.split("{}")
+            yield from ((_grams(damaged(before, variant) + _terms(n) + damaged(after, variant)), label) for n in own)
+
+    names = {**notices.NAMES, UNKNOWN: other_names}
     for variant in range(_VARIANTS):
-        for label, names in {**notices.NAMES, UNKNOWN: other_names}.items():
-            for name in names:
-                for before, after in (phrasing.split("{}") for phrasing in notices.PHRASINGS):
-                    yield _grams(damaged(before, variant) + _terms(name) + damaged(after, variant)), label
+        yield from cited(names, notices.PHRASINGS, variant)
         for label, texts in {**notices.PASSAGES, NO_LICENSE: notices.LOOKALIKES}.items():
-            yield from ((_grams(damaged(text, variant)), label) for text in texts)
+            yield from ((_grams(damaged(text, variant * copy)), label) for text in texts for copy in range(2))
+        yield from cited(notices.SHORT_NAMES if variant else names, notices.SHORT_PHRASINGS, 0)
+    yield from ((grams, NO_LICENSE) for grams, _ in cited(names, notices.DENIALS * 2, 0))
+
+
+def _amid_prose(examples: Iterable[Example], ordinary: Sequence[frozenset[Gram]], seed: int) -> Iterator[Example]:
+    """Each example alone, and inside ordinary text of any length, whose words must not outvote it."""
+    dice = random.Random(seed)
+    for number, (grams, label) in enumerate(examples):
+        words = zip(dice.sample(notices.COMMON_WORDS, dice.randrange(len(notices.COMMON_WORDS))))
+        prose = frozenset(words).union(*dice.sample(ordinary, min(dice.choice(_PROSE_PARAGRAPHS), len(ordinary))))
+        yield from [(grams, label), (grams | prose, label)]
+        if number % _VARIANTS == 0:
+            yield prose, NO_LICENSE
 
 
 def vocabulary() -> list[Gram]:
@@ -99,14 +129,13 @@ def fit_model(ordinary: Mapping[frozenset[Gram], int], false_family_rate: float
     it. Every n-gram gets a weight, however common: the commonest may be those of a notice.
 
     The temperature is fitted on held-out copies. A third of the other licences is held out too, and
-    the threshold lets at most ``false_family_rate`` of their notices pass as a known family.
+    the threshold lets at most ``false_family_rate`` of their notices pass as a confirmed family.
     """
     columns = {gram: n for n, gram in enumerate(vocabulary())}
-    wordings = [template.pairs for template in TEMPLATES]
     unmatched = [
         grams
         for grams in sorted(ordinary, key=sorted)
-        if ("license",) not in grams and all(len(pairs & grams) / len(pairs) < MIN_OVERLAP for pairs in wordings)
+        if ("license",) not in grams and not any(template.confirms(grams) for template in TEMPLATES)
     ]
     built_in = _fit(columns, [], false_family_rate)
     return _fit(columns, [grams for grams in unmatched if not _reads_like_notice(grams, built_in)], false_family_rate)
@@ -123,13 +152,21 @@ def _fit(columns: Mapping[Gram, int], ordinary: Sequence[frozenset[Gram]], false
     # No single word makes a notice.
     background = [frozenset([gram]) for gram in columns if len(gram) == 1] + [frozenset()] * _VARIANTS**2
     plain = [(grams, NO_LICENSE) for grams in [*background, *ordinary]]
-    weights = _softmax_regression(*_matrix([*_examples(taught_names, seed=0), *plain], columns))
+    taught, held_out = (
+        [*_amid_prose(_examples(names, seed), ordinary, seed), *plain]
+        for seed, names in enumerate([taught_names, unseen_names])
+    )
+    weights = _softmax_regression(*_matrix(taught, columns))
 
-    features, labels = _matrix([*_examples(unseen_names, seed=1), *plain], columns)
+    features, labels = _matrix(held_out, columns)
     odds = features @ weights
     temperature = max(_TEMPERATURES, key=lambda t: np.log(_softmax(odds / t)[labels == 1] + 1e-12).sum())
-    strangers = _softmax(odds / temperature)[labels[:, CLASSES.index(UNKNOWN)] == 1, : len(FAMILIES)]
-    threshold = max(float(np.quantile(strangers.max(axis=1), 1 - false_family_rate)), 0.5)
+    mistakable = [
+        max((chances[CLASSES.index(own.family)] for own in TEMPLATES if own.confirms(grams)), default=0)
+        for (grams, label), chances in zip(held_out, _softmax(odds / temperature))
+        if label == UNKNOWN
+    ]
+    threshold = max(float(np.quantile(mistakable, 1 - false_family_rate)), 0.5)
     *by_gram, intercepts = (weights / temperature).astype(float).round(4).tolist()
     return LicenseModel(dict(zip(columns, by_gram)), intercepts, threshold)
 
@@ -147,26 +184,13 @@ def _softmax(odds: np.ndarray) -> np.ndarray:
     return raised / raised.sum(axis=1, keepdims=True)
 
 
-def _multiplier(matrix: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-    """``matrix @ values`` for a matrix of zeros and a few ones, at the cost of the ones alone."""
-    rows, columns = (np.ascontiguousarray(indices) for indices in np.nonzero(matrix))
-    filled, starts = np.unique(rows, return_index=True)
-
-    def multiply(values: np.ndarray) -> np.ndarray:
-        product = np.zeros((values.shape[1], len(matrix)), values.dtype)
-        product[:, filled] = [np.add.reduceat(own.take(columns), starts) for own in values.T]
-        return product.T
-
-    return multiply
-
-
 def _softmax_regression(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Gradient descent with momentum on the mean log loss, with a ridge penalty."""
+    """Gradient descent with momentum on the mean log loss of random batches, with a ridge penalty."""
     weights = np.zeros((features.shape[1], labels.shape[1]), np.float32)
     velocity = np.zeros_like(weights)
-    by_example, by_feature = _multiplier(features), _multiplier(features.T)
-    for _ in range(_STEPS):
-        gradient = by_feature(_softmax(by_example(weights)) - labels) / len(labels) + _RIDGE * weights
-        velocity = 0.95 * velocity - gradient
-        weights += velocity
+    for step, rows in enumerate(np.random.default_rng(0).integers(len(labels), size=(_STEPS, _BATCH_EXAMPLES))):
+        batch = features[rows]
+        gradient = batch.T @ (_softmax(batch @ weights) - labels[rows]) / len(rows) + _RIDGE * weights
+        velocity = 0.9 * velocity - gradient
+        weights += (1 - step / _STEPS) * velocity
     return weights

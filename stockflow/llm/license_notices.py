@@ -26,6 +26,23 @@ NAMES = {
     "public-domain": ("CC0 1.0", "Public Domain Dedication"),
 }
 
+# Their short forms and SPDX identifiers.
+SHORT_NAMES = {
+    "agpl": ("AGPL", "AGPLv3", "AGPL-3.0-only", "AGPL-3.0-or-later"),
+    "apache": ("Apache-2.0",),
+    "bsd": ("BSD", "BSD-2-Clause", "BSD-3-Clause"),
+    "cc-by": ("CC-BY-4.0",),
+    "cc-by-nc": ("CC-BY-NC-4.0", "CC-BY-NC-SA-4.0", "CC-BY-NC-ND-4.0"),
+    "cc-by-nd": ("CC-BY-ND-4.0",),
+    "cc-by-sa": ("CC-BY-SA-4.0",),
+    "gpl": ("GPL", "GPLv2", "GPLv3", "GPL-2.0-only", "GPL-3.0-or-later"),
+    "isc": ("ISC",),
+    "lgpl": ("LGPL", "LGPLv2", "LGPLv3", "LGPL-2.1-only", "LGPL-3.0-or-later"),
+    "mit": ("MIT",),
+    "mpl": ("MPL-2.0",),
+    "public-domain": ("CC0-1.0", "Unlicense"),
+}
+
 # Sentences of the licences themselves and of their standard notices.
 PASSAGES = {
     "apache": (
@@ -40,7 +57,6 @@ PASSAGES = {
     "mit": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
         "this permission notice shall be included in all copies or substantial portions of the Software.",
-        "SPDX-License-Identifier: MIT",
     ),
     "mpl": ("If a copy of the MPL was not distributed with this file, You can obtain one",),
     "proprietary": (
@@ -62,8 +78,25 @@ PHRASINGS = (
     "You can redistribute it and/or modify it under the terms of the {}.",
     "Copyright the authors. Distributed and made available under a {}.",
     "Content is shared under a {} 4.0 International License.",
+    "These files are covered by the {}.",
+    "The code is available under the {}.",
+)
+
+# Ways of citing it that also suit a short form.
+SHORT_PHRASINGS = ("License: {}", "SPDX-License-Identifier: {}", "Licensed under {}.", "Available under the {}.")
+
+# Ways of saying that a licence does not apply.
+DENIALS = (
+    "This work is not licensed under the {}.",
+    "It is not released under {}.",
+    "The code is no longer available under a {}.",
+    "These files are not covered by the {}.",
 )
 
+# Words that any English paragraph around a notice may hold.
+COMMON_WORDS = """a all and any are as at be by can for free from if in is it may no not of on one or part that the
+    this to under use was with without work you""".split()
+
 # Licences outside the families, which teach and calibrate the unknown class.
 OTHER_NAMES = (
     "Academic Free License 3.0",

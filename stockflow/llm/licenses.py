@@ -47,8 +47,10 @@ def find_notices(docs: DataFrame, model: LicenseModel, min_overlap: float = MIN_
 
     Columns: ``doc_id``, ``paragraph`` (from 0), ``family``, and the evidence for it: the
     ``predicted`` family, its ``probability``, its closest ``template`` and the ``overlap``, which is
-    the share of that template's word pairs in the paragraph. Null and empty texts have no notices.
-    Null ids are handed on, and rows with equal id and text count once.
+    the share of that template's word pairs in the paragraph. Null and empty texts have no notices,
+    and a very long one is scanned to its end. Of equally likely families the alphabetically last is
+    predicted, and of equally close templates the longest. Null ids are handed on, and rows with
+    equal id and text count once.
     """
     pairs = [template.pairs for template in TEMPLATES]
     weighted = _gram_table(
@@ -138,8 +140,8 @@ def _closest_template(sizes: list[int]) -> Column:
 
     def compare(family: Column, n: Column) -> Column:
         matched = F.size(F.filter("matched", lambda template: template == n))
-        overlap = (matched / F.lit([max(size, 1) for size in sizes])[n]).alias("overlap")
+        overlap = (matched / F.lit(sizes)[n]).alias("overlap")
         text = F.lit([template.text for template in TEMPLATES])[n].alias("template")
-        return F.when(family == F.col("predicted"), F.struct(overlap, text))
+        return F.when(family == F.col("predicted"), F.struct(overlap, F.length(text), text))
 
     return F.array_max(F.transform(F.lit([template.family for template in TEMPLATES]), compare))

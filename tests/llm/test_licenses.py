@@ -1,11 +1,18 @@
 """Notices in wordings that the classifier was not trained on. The texts are made up for the tests."""
 
+import random
+import re
+from collections import Counter
+from itertools import combinations
+
+import numpy as np
 import pytest
 
 from stockflow.llm import jobs
+from stockflow.llm.license_model import CLASSES, FAMILIES, TEMPLATES, LicenseModel
 from stockflow.llm.licenses import find_notices, fit_license_model, scan_licenses
 from tests.llm.support import ODD_DOCUMENTS, by_id, documents, prose, runs_python
-from tests.support import column, data_dir
+from tests.support import column, data_dir, tuples
 
 UNSEEN = {
     "Our code is offered under the MIT licence, see the repository.": "mit",
@@ -20,6 +27,12 @@ UNSEEN = {
     "(c) 2021 Example Ltd. ALL RIGHTS RESERVED.": "proprietary",
     "This work is licensed under the Frobnitz Community License.": "unknown",
     "Released under the Example Research License 1.1.": "unknown",
+    "License: MIT": "mit",
+    "Licensed under GPLv3.": "gpl",
+    "// SPDX-License-Identifier: LGPL-2.1-or-later": "lgpl",
+    "# SPDX-License-Identifier: AGPL-3.0": "agpl",
+    "This work is not licensed under the MIT License.": "none",
+    "The logo is not covered by the Apache License.": "none",
     "My neighbour lost a fishing license in the public park.": "none",
     "Wir fahren mit dem Zug, und er kommt mit.": "none",
     "The general released the prisoners under guard.": "none",
@@ -60,6 +73,43 @@ def test_a_reworded_notice_on_a_third_of_the_documents_is_found(spark, notice, f
     assert sorted(map(tuple, found.collect())) == [(n, family, overlap) for n in range(0, 150, 3)]
 
 
+def test_notices_are_found_inside_long_paragraphs_of_the_corpus(spark):
+    given = jobs.read_table(spark, data_dir("sf0.01"), "documents")
+    texts = (" ".join(text.split()) for text in column(given, "text") if not re.search("icense|rights", text))
+    corpus, dice = " ".join(texts), random.Random(0)
+    notices = {text: family for text, family in UNSEEN.items() if family not in ("none", "unknown")}
+    cases = [*notices.items(), ("Released under the MIT License.", "mit"), *[("", "none")] * 10] * 20
+    rows = []
+    for number, (notice, _) in enumerate(cases):
+        start, length = dice.randrange(len(corpus) - 5000), dice.randint(400, 5000)
+        place = start + dice.choice([0, length, dice.randrange(length)])
+        rows.append((number, f"{corpus[start:place]} {notice} {corpus[place : start + length]}"))
+    found = column(scan_licenses(documents(spark, rows), fit_license_model(given)), "license")
+    wrong = Counter(notice for (notice, family), own in zip(cases, found) if own != family)
+    assert wrong[""] == 0 and max(wrong.values(), default=0) <= 2, wrong
+
+
+def brute_force(paragraph, model):
+    terms = re.findall("[a-z0-9]+", paragraph.lower().replace("icence", "icense"))
+    grams = {*zip(terms), *zip(terms, terms[1:])}
+    raised = np.exp(np.sum([model.intercepts, *(model.weights[gram] for gram in grams & model.weights.keys())], axis=0))
+    chances = dict(zip(CLASSES, raised / raised.sum()))
+    probability, predicted = max((chances[family], family) for family in FAMILIES)
+    overlap = max(len(own.pairs & grams) / len(own.pairs) for own in TEMPLATES if own.family == predicted)
+    family = predicted if probability >= model.threshold and overlap >= 0.7 else "unknown"
+    return (family, predicted, pytest.approx(probability), overlap) if chances["none"] < 0.5 else None
+
+
+def test_the_scan_equals_scoring_each_paragraph_plainly_ties_included(spark, model):
+    paragraphs = [" ".join(parts).replace("\n", " ") for parts in combinations(["", *UNSEEN], 2)]
+    even = dict.fromkeys(model.weights, [0.0] * len(CLASSES)) | {("license",): [9.0] * len(FAMILIES) + [0.0, 0.0]}
+    undecided = LicenseModel(even, intercepts=[0.0] * (len(CLASSES) - 1) + [5.0], threshold=0)
+    for fitted in (model, undecided):
+        found = find_notices(documents(spark, [(1, "\n\n".join(paragraphs))]), fitted).drop("doc_id", "template")
+        expected = enumerate(brute_force(paragraph, fitted) for paragraph in paragraphs)
+        assert tuples(found) == [(number, *verdict) for number, verdict in expected if verdict]
+
+
 def test_the_job_finds_every_notice_and_nothing_else(spark):
     cues = {"MIT": "mit", "Apache": "apache", "GNU": "gpl", "BY-NC": "cc-by-nc", "All rights": "proprietary"}
     found = by_id(jobs.document_licenses(spark, data_dir("sf0.01")))
