@@ -4,6 +4,8 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ _TASTES = {"revendeur_id": "bigint", "taste": "array<float>"}
 _PROFILES = {"product_id": "bigint", "profile": "array<float>"}
 _PAIRS_PER_BLOCK = 50_000
 _STRETCH = 1024
+_BLOCK_SIZE = 2048
 
 # The lengths of profiles are compared in steps of this many per factor of e.
 _LENGTH_STEPS = 50
@@ -91,12 +94,12 @@ class Recommender:
 
         No product can score more than the length of its profile times that of the reseller's taste
         (Teflioudi et al., 2015). The leading products of a reseller's strongest theme show what score
-        it takes to get in. All products long enough to reach that are then scored, so the result is
-        exact without scoring the long tail.
+        it takes to get in. The blocks of products long enough to reach that are then multiplied out, so
+        the result is exact without scoring the long tail.
         """
         products = self.profiles.count()
         entry = self._entry_scores(history, count, products)
-        lengths = self.profiles.selectExpr("product_id", f"{_step(_length('profile'))} AS step")
+        lengths = self.profiles.selectExpr("product_id", "profile", f"{_step(_length('profile'))} AS step")
         ranking = number_rows(lengths, ["step", "product_id"], "place", start=0)
         # Single-precision factors span a few thousand steps at most.
         depths = ranking.groupBy("step").agg((F.max("place") + 1).alias("depth"))
@@ -104,8 +107,8 @@ class Recommender:
         needed = F.expr(_step(f"try_divide(entry_score, {_length('taste')})")) + 1
         depth = F.array_max(F.filter("known", lambda own: own.step <= F.col("needed"))["depth"])
         reach = self.tastes.join(entry, "revendeur_id", "left").withColumns({"needed": needed, "known": known})
-        stretches = reach.select("revendeur_id", F.lit(0).alias("first_place"), depth.alias("depth"))
-        return _best(self._scored(_new_products(history, ranking, stretches)), count)
+        reach = reach.select("revendeur_id", "taste", depth.alias("depth")).where("depth > 0")
+        return _best(_best_of_blocks(checkpoint(reach), ranking, history, count), count)
 
     def _entry_scores(self, history: DataFrame, count: int, products: int) -> DataFrame:
         """A score that at least ``count`` new products reach, for the resellers that have so many."""
@@ -130,6 +133,37 @@ class Recommender:
         return factors.withColumn("score", F.expr(_dot("taste", "profile")))
 
 
+def _best_of_blocks(reach: DataFrame, ranking: DataFrame, history: DataFrame, count: int) -> DataFrame:
+    """Each reseller's best new products in every block of the ranking, down to its ``depth``.
+
+    A task multiplies a block of products by a block of resellers and keeps only the leaders, so the
+    shuffled rows follow resellers times blocks, and pairs never become rows.
+    """
+    tile, groups = ["block", "group"], reach.count() // _BLOCK_SIZE + 1
+    products = ranking.selectExpr(f"place DIV {_BLOCK_SIZE} AS block", "product_id", "profile")
+    visits = reach.withColumn("block", F.expr(f"explode(sequence(0L, (depth - 1) DIV {_BLOCK_SIZE}))"))
+    visits = visits.withColumn("group", F.pmod(F.xxhash64("revendeur_id"), F.lit(groups)))
+    bought = history.join(products, "product_id").groupBy("revendeur_id", "block")
+    resellers = visits.join(bought.agg(F.collect_list("product_id").alias("bought")), ["revendeur_id", "block"], "left")
+
+    def leaders(buyers: pa.Table, offers: pa.Table) -> pa.Table:
+        offers = offers.sort_by("product_id")
+        ids, scores = offers["product_id"].to_numpy(), np.zeros((len(buyers), len(offers)))
+        # Added theme by theme, equal profiles score exactly alike wherever they lie.
+        for taste, profile in zip(np.array(buyers["taste"].to_pylist()).T, np.array(offers["profile"].to_pylist()).T):
+            scores += np.outer(taste, profile)
+        for row, own in zip(scores, buyers["bought"].to_pylist()):
+            row[ids.searchsorted(own or [])] = -np.inf
+        best = np.argsort(-scores, kind="stable")[:, :count]
+        rows, ranks = np.nonzero(np.take_along_axis(scores, best, 1) > -np.inf)
+        places = best[rows, ranks]
+        return pa.table([buyers["revendeur_id"].take(rows), ids[places], scores[rows, places]], [*PAIR, "score"])
+
+    visited = checkpoint(products.join(visits.select(*tile).distinct(), "block"))
+    tiles = checkpoint(resellers).groupBy(*tile).cogroup(visited.groupBy(*tile))
+    return tiles.applyInArrow(leaders, "revendeur_id bigint, product_id bigint, score double")
+
+
 def _dot(left: str, right: str) -> str:
     return f"aggregate(zip_with({left}, {right}, (a, b) -> double(a) * b), 0D, (so_far, term) -> so_far + term)"
 

@@ -93,7 +93,7 @@ def test_recommendations_beat_the_most_popular_products(spark):
     assert set(tuples(computed.select(recommendations.PAIR))) == baseline
 
 
-def test_offers_are_the_true_top_ten_of_the_saved_model(spark, tmp_path):
+def test_offers_are_the_true_top_ten_of_the_saved_model(spark, tmp_path, monkeypatch):
     data, (bought, _) = Dataset(spark, data_dir("sf0.01")), purchases(data_dir("sf0.01"))
     sources = (data[name] for name in ("order_feed", "src_revendeur", "src_produit"))
     history, _ = recommendations.split_purchases(*sources, date(2025, 11, 1))
@@ -106,6 +106,8 @@ def test_offers_are_the_true_top_ten_of_the_saved_model(spark, tmp_path):
         new = [product for _, product in ranked if product not in bought[reseller]]
         expected += [(reseller, rank, product) for rank, product in enumerate(new[:10], start=1)]
     assert tuples(model.recommend(history).drop("score")) == expected
+    monkeypatch.setattr(recommendations, "_BLOCK_SIZE", 50)
+    assert tuples(model.recommend(history).drop("score")) == expected
 
 
 def test_recommendations_are_new_ranked_and_blind_to_the_future(spark, awkward_dir, past_dir):
