@@ -138,7 +138,7 @@ class Transaction(Tables):
     def __init__(self, catalog: Catalog, stored: dict[str, StoredTable], last_batches: dict[str, int]):
         super().__init__(catalog, stored)
         self.last_batches = last_batches
-        self._unchanged = self.manifest()
+        self._before = dict(stored), dict(last_batches)
 
     def declare(self, name: str, columns: Columns, layout: Layout | None = None) -> None:
         """Create a table if it is absent, or add the columns that it lacks. Its rows stay as they are laid out."""
@@ -187,13 +187,35 @@ class Transaction(Tables):
         self._stored[name] = StoredTable(table.columns, table.layout, kept)
         return self.append(name, rows)
 
+    def added(self, name: str) -> DataFrame:
+        """The rows that this transaction has written to a table."""
+        table, earlier = self._table(name), set(self._earlier(name).partitions)
+        own = [partition for partition in table.partitions if partition not in earlier]
+        return Tables(self._catalog, {name: StoredTable(table.columns, table.layout, own)}).read(name)
+
+    def replace_added(self, name: str, rows: DataFrame) -> int:
+        """Put ``rows`` in place of those that this transaction has written to a table."""
+        table, earlier = self._table(name), set(self._earlier(name).partitions)
+        kept = [partition for partition in table.partitions if partition in earlier]
+        highest_id = None if self.has_replaced(name) else self._earlier(name).highest_id
+        self._stored[name] = table._replace(partitions=kept, highest_id=highest_id)
+        return self.append(name, rows)
+
+    def has_replaced(self, name: str) -> bool:
+        """Whether rows that were stored before this transaction may be gone."""
+        earlier, table = self._earlier(name), self._table(name)
+        return earlier.attached != table.attached or not set(earlier.partitions) <= set(table.partitions)
+
     def has_changes(self) -> bool:
-        return self.manifest() != self._unchanged
+        return (self._stored, self.last_batches) != self._before
 
     def manifest(self) -> dict:
         tables = {name: table._asdict() | {"layout": table.layout._asdict()} for name, table in self._stored.items()}
         return {"tables": tables, "last_batches": dict(self.last_batches)}
 
+    def _earlier(self, name: str) -> StoredTable:
+        return self._before[0].get(name, StoredTable({}))
+
 
 def _month_names(months: Months) -> list[str]:
     return [str(month or UNDATED) for month in months]

@@ -10,7 +10,7 @@ from stockflow.dataset import ALL_STORED_TABLES, Dataset
 from stockflow.errors import ConcurrentWriteError, MissingInputError, SnapshotError, ValidationError
 from stockflow.quality.reconcile import reconcile_ledger
 from stockflow.reports.exports import REPORTS
-from stockflow.schema import LINES, MOVEMENTS, ORDER_FEED, ORDERS, PRODUCTIONS, PRODUCTS, REGIONS
+from stockflow.schema import LINES, MOVEMENTS, ORDER_FEED, ORDERS, PRODUCTIONS, PRODUCTS, REGIONS, RESELLERS
 from stockflow.sinks import snapshot
 from stockflow.warehouse import demand, duplicates, loads, strict, upkeep
 from stockflow.warehouse.adhoc import run_sql
@@ -230,6 +230,24 @@ def test_a_strict_load_can_refuse_to_write_and_its_result_passes_whole(spark, da
     strict.load_strictly(warehouse.tables(), Warehouse(spark, str(tmp_path / "again")), fail_on_rejects=True)
 
 
+def test_enforcing_the_schema_checks_the_new_rows_and_the_children_of_replaced_tables(spark, warehouse):
+    def load(mode, spec, rows):
+        with warehouse.transaction() as tables:
+            getattr(tables, mode)(spec.name, frame(spark, spec.columns, rows))
+            strict.enforce_schema(tables)
+
+    with warehouse.transaction() as tables:
+        tables.append(REGIONS.name, frame(spark, REGIONS.columns, [(1, None), (2, "b")]))
+    load("append", RESELLERS, [(1, "a", 1, None), (2, "b", 2, None)])
+    first_files = set(warehouse.read(RESELLERS).inputFiles())
+    load("append", RESELLERS, [(3, "c", 1, None), (4, "d", 9, None), (5, None, 1, None)])
+    assert first_files < set(warehouse.read(RESELLERS).inputFiles()) and warehouse.read(REGIONS).count() == 2
+    assert warehouse.tables().next_id(RESELLERS) == 4
+    load("replace", REGIONS, [(1, "a")])
+    assert column(warehouse.read(RESELLERS), RESELLERS.key) == [1, 3]
+    assert column(warehouse.read(strict.rejects_of(RESELLERS)), "reason") == ["foreign_key", "foreign_key", "not_null"]
+
+
 def test_merged_orders_keep_the_fullest_set_of_each_item_and_their_movements(spark, booked_twice):
     with booked_twice.transaction() as tables:
         tables.append(ORDERS.name, frame(spark, ORDERS.columns, [(0, "A", "2024-03-01", 1)]))
