@@ -14,8 +14,8 @@ from stockflow.llm.near_duplicates import drop_near_duplicates
 from stockflow.llm.packing import pack_pieces
 from stockflow.llm.quality import keep_good_documents
 from stockflow.llm.secret_scan import redact_secrets
-from stockflow.llm.tables import stored
 from stockflow.llm.tokens import cut_pieces
+from stockflow.storage import stored
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.llm.tables import stored
 from stockflow.operators.graph import label_components
+from stockflow.storage import stored
 
 LINKS_PER_TASK = 1_000_000
 

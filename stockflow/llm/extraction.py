@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from stockflow.llm.articles import SLOT_KINDS, Evidence, Part, main_text, outline, weigh
 from stockflow.llm.markup import HEADINGS, Doubt, tokenize
-from stockflow.llm.tables import broadcast_if_few, join_groups, map_rows, stored
+from stockflow.llm.tables import broadcast_if_few, join_groups, map_rows
+from stockflow.storage import stored
 
 _PART = "struct<code: long, kind: string, owner: long, doubt: int, times: long, chars: long>"
 

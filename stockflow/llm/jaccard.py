@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from stockflow.llm.bitmaps import Tile, bitmap
 from stockflow.llm.components import with_components
 from stockflow.llm.shingles import BLOCK_SHINGLES, LEAST_WEIGHT, fetch_texts, shingle_codes, sketch_sets
-from stockflow.llm.tables import join_groups, join_salted, map_rows, stored
+from stockflow.llm.tables import join_groups, join_salted, map_rows
+from stockflow.storage import stored
 
 # The largest size of a band over its smallest.
 _BAND_RATIO = 1.2

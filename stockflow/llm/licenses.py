@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from stockflow.llm.license_model import CLASSES, FAMILIES, MIN_OVERLAP, TEMPLATES, LicenseModel, fit_model, vocabulary
 from stockflow.llm.license_notices import NO_LICENSE, UNKNOWN
-from stockflow.llm.tables import drawn, stored
+from stockflow.llm.tables import drawn
 from stockflow.llm.words import hashes, once, terms
 from stockflow.operators.joins import join_null_safe
+from stockflow.storage import stored
 
 # A paragraph ends at a blank line or with a line that ends a sentence, so wrapped notices stay whole.
 _PARAGRAPH_END = r"\n(?:(?<=[.!?]\n|[.!?]\r\n)\s*+|[ \t\r]*+\n\s*+)"

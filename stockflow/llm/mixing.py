@@ -15,10 +15,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.llm.tables import join_groups, stored
+from stockflow.llm.tables import join_groups
 from stockflow.llm.words import words
 from stockflow.operators.joins import join_null_safe
 from stockflow.operators.ordering import number_rows, running_count, running_sum, running_totals
+from stockflow.storage import stored
 
 # Adds a column `weight` to a table that has one row per `source`.
 Weights = Callable[[DataFrame], DataFrame]

@@ -21,7 +21,8 @@ from stockflow.llm.components import lowest_relatives
 from stockflow.llm.jaccard import Threshold, link_texts
 from stockflow.llm.minmax import Likeness
 from stockflow.llm.shingles import BLOCK_SHINGLES, LEAST_WEIGHT, fetch_texts, sketch_sets
-from stockflow.llm.tables import join_groups, map_rows, stored
+from stockflow.llm.tables import join_groups, map_rows
+from stockflow.storage import stored
 
 
 def find_near_duplicates(

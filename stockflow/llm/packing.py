@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.llm.layouts import best_fit, exact_fills
-from stockflow.llm.tables import stored
 from stockflow.llm.tokens import Vocabulary
 from stockflow.operators.ordering import number_rows
+from stockflow.storage import stored
 
 _RUN_COLUMNS = ("bin", "first_rank", "piece_count", "first_sequence", "per_sequence")
 

@@ -16,9 +16,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.llm.tables import broadcast_if_few, stored
+from stockflow.llm.tables import broadcast_if_few
 from stockflow.llm.words import hashes, once, or_empty, words
 from stockflow.operators.joins import join_null_safe
+from stockflow.storage import stored
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
 
@@ -178,8 +179,8 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: flo
     """Each row's measures, with ``votes``, the posterior ``quality``, ``base_failed`` and ``kept``.
 
     A document is kept if it passes :data:`BASE_FAILURE` and its quality is at least ``threshold``.
-    Null and empty texts fail for lack of words. Only the text decides: null ids are handed on, and
-    repeated rows are judged alike, each counting in the fit.
+    Null and empty texts fail for lack of words, and a very long one is measured whole. Only the text
+    decides: null ids are handed on, and repeated rows are judged alike, each counting in the fit.
     """
     voted = stored(measure_texts(docs), "text-measures").withColumn(
         "votes", F.array(*(rule.vote() for rule in rules))

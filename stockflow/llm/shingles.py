@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.llm.components import with_components
-from stockflow.llm.tables import broadcast_if_few, join_groups, map_rows, stored
+from stockflow.llm.tables import broadcast_if_few, join_groups, map_rows
+from stockflow.storage import stored
 
 # What one task compares at a time. A text weighs at least LEAST_WEIGHT, which bounds their number too.
 BLOCK_SHINGLES = 1_000_000

@@ -1,4 +1,4 @@
-"""Intermediate tables on shared storage, and joins that no large group can overload."""
+"""Joins that no large group can overload, and streaming rows through Python."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import islice
@@ -11,7 +11,6 @@ from pyspark.sql.types import StructType
 
 from stockflow.operators.joins import join_null_safe
 from stockflow.session import shuffle_partitions
-from stockflow.storage import scratch_folder
 
 # The most narrow rows, or array elements, that are ever broadcast.
 MAX_BROADCAST_CELLS = 500_000
@@ -20,14 +19,6 @@ _SLICES_PER_TASK = 4
 _BATCH_ROWS = 512
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows once, into a Parquet table under ``spark.checkpoint.dir`` that outlives any executor."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
     """Count stored, narrow rows, and ask for a broadcast only if they are few."""
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_CELLS else rows

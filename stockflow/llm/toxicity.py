@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.llm.near_duplicates import find_near_duplicates
-from stockflow.llm.tables import broadcast_if_few, drawn, map_rows, stored
+from stockflow.llm.tables import broadcast_if_few, drawn, map_rows
 from stockflow.llm.words import or_empty
+from stockflow.storage import stored
 
 _SENTENCE = re.compile(r"(?=\S)(?:[^.!?\n]++|[.!?](?=\S))*+[.!?]?")
 _WORD = re.compile(r"\w+")

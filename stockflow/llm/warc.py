@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow import storage
-from stockflow.llm.tables import drawn, join_groups, map_rows, stored
+from stockflow.llm.tables import drawn, join_groups, map_rows
 from stockflow.llm.warc_format import (
     DamagedArchiveError,
     Record,
@@ -82,7 +82,7 @@ def write_archives(
         file_system.move(draft, f"{directory}/{name}")
 
     records = _with_originals(_payloads(pages), min_revisit_bytes)
-    return stored(map_rows(records, write, "page_id long, path string, offset long, length long"), "warc-index")
+    return storage.stored(map_rows(records, write, "page_id long, path string, offset long, length long"), "warc-index")
 
 
 def train_dictionary(
@@ -152,7 +152,7 @@ def _with_originals(payloads: DataFrame, min_bytes: int) -> DataFrame:
         .groupBy("content")
         .agg(F.max("page_id").alias("original"), F.count("*").alias("members"))
     )
-    marked = join_groups(keyed, stored(groups.where("members > 1"), "payloads"), ["content"], "page_id")
+    marked = join_groups(keyed, storage.stored(groups.where("members > 1"), "payloads"), ["content"], "page_id")
     return marked.selectExpr("page_id", "url", "payload", "nvl(original, page_id) AS original")
 
 

@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.llm.tables import join_groups, stored
+from stockflow.llm.tables import join_groups
+from stockflow.storage import stored
 
 # A component with less than this share of the first one's variance is rounding noise.
 _LEAST_VARIANCE = 1e-11

@@ -3,7 +3,7 @@
 from collections import Counter
 
 import corpus_pipeline
-from stockflow.llm.tables import stored
+from stockflow.storage import stored
 from tests.llm.support import ODD_DOCUMENTS, documents, prose
 from tests.support import column
 
