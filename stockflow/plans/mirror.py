@@ -1,5 +1,6 @@
 """The mirror: a raw copy of all source tables and the feed, to look at before any rule applies."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,10 @@ from stockflow.operators.columns import stack, summarise
 from stockflow.plans import steps
 from stockflow.schema import ORDER_COLUMNS, quoted
 from stockflow.session import in_parallel
-from stockflow.sinks.database import write_table
-from stockflow.sources.csv_files import open_csv_files
+from stockflow.sinks.database import TextWidth, write_table
+from stockflow.sources.csv_files import is_table, open_csv_files
 from stockflow.sources.databases import open_source, open_target
+from stockflow.sources.feeds import read_feed
 from stockflow.sources.order_files import inferred_table
 from stockflow.warehouse.loads import report_load
 from stockflow.warehouse.store import Warehouse
@@ -32,34 +34,48 @@ def run(
     With ``declared`` off, a CSV feed is copied under its own columns, in their inferred types.
     The report measures the target's tables: their rows, distinct rows and null cells.
     """
-    batches = open_source(spark, source).read_tables()
     mirror = Warehouse(spark, target)
     with mirror.transaction() as tables:
-        if declared:
-            batches[FEED_TABLE] = strictness.feed(tables, feed).select(*ORDER_COLUMNS)
-        else:
-            batches[FEED_TABLE] = inferred_table(open_csv_files(spark, feed))
-        copied = in_parallel(
-            spark, {name: partial(tables.append, name, rows) for name, rows in batches.items()}
-        )
+        batches = _batches(spark, source, feed, partial(strictness.feed, tables) if declared else None)
+        copied = in_parallel(spark, {name: partial(tables.append, name, rows) for name, rows in batches.items()})
     stored = mirror.tables()
-    return steps.JobResult(
-        report=stack(_measure(stored.read(name), name) for name in batches),
-        loads={name: report_load(name, count, count) for name, count in copied.items()},
-    )
+    return _result({name: stored.read(name) for name in batches}, copied)
 
 
 def to_database(
-    spark: SparkSession, source: str, feed: str, database: str, load_name: str | None = None, replace: bool = False
-) -> dict[str, int]:
-    """Copy the source's tables and a CSV feed, under its own columns, into a relational database.
+    spark: SparkSession,
+    source: str,
+    feed: str,
+    database: str,
+    load_name: str | None = None,
+    replace: bool = False,
+    text: TextWidth = "unlimited",
+) -> steps.JobResult:
+    """Make the copy in a relational database. A CSV feed is copied under its own columns.
 
     Each table is appended to, or replaced, by one commit. Under the same ``load_name``, a run after a
-    stop appends only to the tables that it had not reached. Returns the rows written to each.
+    stop appends only to the tables that it had not reached.
     """
-    batches = open_source(spark, source).read_tables() | {FEED_TABLE: inferred_table(open_csv_files(spark, feed))}
+    batches = _batches(spark, source, feed, partial(read_feed, spark) if is_table(feed) else None)
     target, mode = open_target(spark, database), "overwrite" if replace else "append"
-    return {name: write_table(rows, target, name, mode, load_name=load_name) for name, rows in batches.items()}
+    copied = {name: write_table(rows, target, name, mode, text, load_name) for name, rows in batches.items()}
+    return _result(target.read_tables(batches), copied)
+
+
+def _batches(
+    spark: SparkSession, source: str, feed: str, read_declared: Callable[[str], DataFrame] | None
+) -> dict[str, DataFrame]:
+    tables = open_source(spark, source).read_tables()
+    if read_declared:
+        return tables | {FEED_TABLE: read_declared(feed).select(*ORDER_COLUMNS)}
+    return tables | {FEED_TABLE: inferred_table(open_csv_files(spark, feed))}
+
+
+def _result(copies: dict[str, DataFrame], copied: dict[str, int]) -> steps.JobResult:
+    return steps.JobResult(
+        report=stack(_measure(rows, name) for name, rows in copies.items()),
+        loads={name: report_load(name, count, count) for name, count in copied.items()},
+    )
 
 
 def _measure(rows: DataFrame, table: str) -> DataFrame:

@@ -18,7 +18,7 @@ from stockflow.plans import (
     validated,
 )
 from stockflow.plans.steps import Locations
-from stockflow.storage import scratch_folder
+from stockflow.storage import mounted_folder, scratch_folder
 
 
 def _locations(spark: SparkSession, data_dir: str, feed: str, first_load: bool = True) -> Locations:
@@ -64,6 +64,12 @@ def run_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     return mirror.run(spark, at.source, at.feed, at.warehouse).report
 
 
+def mirror_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of each table of a raw copy of the source and the feed in a new SQLite database."""
+    data, database = Dataset(spark, data_dir), f"{mounted_folder(spark, 'database')}/mirror.sqlite"
+    return mirror.to_database(spark, data.folder, data.path("order_feed"), database, load_name="first").report
+
+
 def run_feed_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the four tables that the feed splits into."""
     at = _locations(spark, data_dir, "order_feed")

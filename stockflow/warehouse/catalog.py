@@ -76,13 +76,15 @@ class Catalog:
         The name depends on the columns and layout, so a change of either disturbs no running reader.
         """
         name = self._name(folder, dict(columns), layout)
+        # Spark would take a lost folder for an empty one.
+        if partitions:
+            storage.require(self.spark, f"{self.root}/{folder}")
         with self._lock:
             if name not in self._partitions:
                 self._create(name, f"{self.root}/{folder}", columns, layout)
                 shown = self.spark.sql(f"SHOW PARTITIONS {name}").collect() if partitions else []
                 self._partitions[name] = {partition for (partition,) in shown}
             if unknown := [partition for partition in partitions if partition not in self._partitions[name]]:
-                # Spark would take a lost folder for an empty one.
                 for partition in unknown:
                     storage.require(self.spark, f"{self.root}/{folder}/{partition}")
                 self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(_partition_clause, unknown))}")
@@ -96,6 +98,10 @@ class Catalog:
             self._create(name, path, columns)
         return name
 
+    def create_database(self, name: str) -> None:
+        """It gets an empty folder as its location, so that dropping it can delete no table's files."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION {_literal(self.root + '/_catalog')}")
+
     def write(self, rows: DataFrame, folder: str, layout: Layout) -> tuple[storage.Written, list[str]]:
         """Write rows as new partitions of a table's folder, and return their names.
 
@@ -129,8 +135,7 @@ class Catalog:
         if layout and layout.buckets:
             key = quoted(layout.bucket_key)
             clauses.append(f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {layout.buckets} BUCKETS")
-        # The database has an empty folder of its own, so that dropping it can delete no table's files.
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION {_literal(self.root + '/_catalog')}")
+        self.create_database(self._database)
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl(columns)}) USING parquet {' '.join(clauses)}")
 
 

@@ -39,7 +39,7 @@ def unstored(tables: Tables, spec: TableSpec, batch: DataFrame) -> DataFrame:
     The batch is dealt into the table's buckets, if it has any, so that the stored keys are read where
     they lie and a load shuffles only what it brings.
     """
-    if buckets := tables.layout(spec.name).buckets:
+    if tables.write_count(spec.name) and (buckets := tables.layout(spec.name).buckets):
         batch = batch.repartition(buckets, spec.key)
     for part in tables.parts(spec):
         batch = batch.join(part.select(spec.key).distinct(), spec.key, "left_anti")

@@ -1,13 +1,17 @@
 """The load modes and upkeep jobs as named queries, each on its own copy of a dataset's warehouse."""
 
+import re
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.dataset import ALL_STORED_TABLES, RELOADED_TABLES, Dataset
 from stockflow.operators.joins import join_summary
 from stockflow.quality.constraints import drop_orphans
-from stockflow.schema import MOVEMENTS, ORDERS, PRODUCTIONS, PRODUCTS
+from stockflow.schema import LINES, MOVEMENTS, ORDERS, PRODUCTIONS, PRODUCTS
+from stockflow.session import together
+from stockflow.storage import unique_name
 from stockflow.warehouse import demand, duplicates, loads, strict, upkeep
 from stockflow.warehouse.adhoc import run_sql
 
@@ -31,6 +35,17 @@ def read_query(spark: SparkSession, data_dir: str, statement: str = MONTHLY_SALE
     return run_sql(Dataset(spark, data_dir).stored(), statement)
 
 
+def query_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales per product and month, by plain Spark SQL over a warehouse that is registered in the catalogue."""
+    data, database = Dataset(spark, data_dir), f"warehouse_{unique_name()}"
+    stored, warehouse, specs = data.stored(), data.empty_warehouse(), (PRODUCTS, ORDERS, LINES)
+    with warehouse.transaction() as tables:
+        tables.ensure(*specs)
+        together(spark, *(partial(tables.append, spec.name, stored.read(spec)) for spec in specs))
+    warehouse.tables().register(database)
+    return spark.sql(re.sub("(FROM|JOIN) ", rf"\1 {database}.", MONTHLY_SALES))
+
+
 def load_new_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored restockings after appending those of the source whose id is new."""
     data = Dataset(spark, data_dir)

@@ -100,7 +100,7 @@ class Tables:
 
     def register(self, database: str) -> None:
         """Show this state of every table as a view, to all SQL clients that share the session's catalogue."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
+        self._catalog.create_database(database)
         for name, (columns, layout, partitions, attached, _) in self._stored.items():
             sources = [f"{self._declared(name)} WHERE {layout.holding(partitions)}"]
             if attached:

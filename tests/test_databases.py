@@ -110,7 +110,7 @@ def test_text_columns_are_sized_from_the_data(spark):
         "t": "CREATE TABLE IF NOT EXISTS `t` (`id` BIGINT, `short` VARCHAR(50), `long` VARCHAR(300))"
     }
     with pytest.raises(ValidationError, match="too long in long"):
-        write_table(rows, JdbcDatabase(spark, "jdbc:derby:memory:unused;create=true"), "t", fixed_width=True)
+        write_table(rows, JdbcDatabase(spark, "jdbc:derby:memory:unused;create=true"), "t", text="fixed")
 
 
 def task_sizes(rows):
