@@ -48,8 +48,10 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def adopt(spark: SparkSession) -> SparkSession:
-    """Give a session made elsewhere the settings for hot keys and large state, unless it has its own."""
-    for name, value in _SCALE_SETTINGS.items():
+    """Give a session the settings for hot keys, large state and many files, unless it has its own."""
+    # By default, Spark starts a task for each of a batch's files just to look it up.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
+    for name, value in (_SCALE_SETTINGS | listing).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

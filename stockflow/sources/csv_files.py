@@ -20,7 +20,7 @@ from stockflow.operators.ordering import number_rows
 from stockflow.schema import UPLOADS, ddl
 from stockflow.session import spread
 from stockflow.sources.folders import LISTING, describe_file, scan_folder, scan_listed, sweep
-from stockflow.sources.records import Records, assemble_records
+from stockflow.sources.records import Records, assemble_records, keep_lines
 
 OnMissing = Literal["error", "empty"]
 
@@ -86,17 +86,17 @@ def parse_uploads(uploads: DataFrame) -> CsvFiles:
 def read_folder(spark: SparkSession, location: str, swept: bool = True) -> CsvFiles:
     """One file, or all the ``*.csv`` files directly in a folder, numbered by age and then by name.
 
-    Spark lists and splits the files. Unless ``swept`` is off, the empty and hidden ones that it
-    passes over are read as well. A file that ends inside a quoted cell is an error.
+    Spark lists, splits and reads the files. Unless ``swept`` is off, the empty and hidden ones that
+    it passes over are added afterwards. A file that ends inside a quoted cell is an error.
     """
     if storage.is_folder(spark, location):
-        lines, others = scan_folder(spark, location, "*.csv"), empty_table(spark, LISTING)
-        if swept:
-            others = sweep(spark, location).where(is_order_file())
-            lines = lines.unionByName(scan_listed(others, location))
+        lines = keep_lines(scan_folder(spark, location, "*.csv"))
+        others = sweep(spark, location).where(is_order_file()) if swept else empty_table(spark, LISTING)
+        if not others.where("file_bytes > 0").isEmpty():
+            lines = lines.unionByName(keep_lines(scan_listed(others, location)))
     else:
         others, folder = describe_file(spark, location)
-        lines = scan_listed(others, folder)
+        lines = keep_lines(scan_listed(others, folder))
     found = assemble_records(lines)
     listing = found.files.select(*LISTING).union(others.join(found.files, "file_path", "left_anti"))
     csv = _under_headers(number_rows(listing, ["received_at", "file_path"], "file_id"), found)
@@ -107,7 +107,7 @@ def read_folder(spark: SparkSession, location: str, swept: bool = True) -> CsvFi
 
 def read_listed(listing: DataFrame, folder: str) -> CsvFiles:
     """The listed and numbered files of a folder."""
-    return _under_headers(listing, assemble_records(scan_listed(listing, folder)))
+    return _under_headers(listing, assemble_records(keep_lines(scan_listed(listing, folder))))
 
 
 def _under_headers(listing: DataFrame, found: Records) -> CsvFiles:

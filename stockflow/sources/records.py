@@ -38,8 +38,8 @@ class Records(NamedTuple):
     digests: DataFrame
 
 
-def assemble_records(lines: DataFrame) -> Records:
-    """The lines are read once and kept, since a second scan could be split differently or find a file grown."""
+def keep_lines(lines: DataFrame) -> DataFrame:
+    """Read lines once and note their quotes. A second scan could be split differently, or find a file grown."""
     line = F.col("line")
     traits = {
         "section": F.shiftright("line_id", _SECTION_BITS),
@@ -48,7 +48,11 @@ def assemble_records(lines: DataFrame) -> Records:
         "opens": line.contains('"') & ends_inside_quotes(F.concat(F.lit("\n"), line)),
         "closes": line.contains('"') & ~ends_inside_quotes(F.concat(F.lit('"'), line)),
     }
-    lines = stored(lines.withColumns(traits), "lines")
+    return stored(lines.withColumns(traits), "lines")
+
+
+def assemble_records(lines: DataFrame) -> Records:
+    """The records in the result of :func:`keep_lines`."""
     sections = checkpoint(_sections(lines))
     section_count, any_tangled = sections.selectExpr("count(*)", "bool_or(tangled)").first()
     few = partial(broadcast_if_small, row_count=section_count)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from stockflow.errors import ValidationError
 from stockflow.operators.columns import filled
 from stockflow.operators.dedupe import keep_first
+from stockflow.operators.joins import within_range
 from stockflow.quality.constraints import drop_orphans, key_counts, require_unique_key
 from stockflow.schema import TableSpec
 from stockflow.storage import checkpoint
@@ -36,13 +37,18 @@ def report_load(table: str, inserted: int, offered: int) -> LoadCounts:
 def unstored(tables: Tables, spec: TableSpec, batch: DataFrame) -> DataFrame:
     """The rows of a batch whose key is not stored. No key may fill much of the batch.
 
-    The batch is dealt into the table's buckets, if it has any, so that the stored keys are read where
-    they lie and a load shuffles only what it brings.
+    The batch is dealt into the table's buckets, so that the stored keys are read where they lie and
+    a load shuffles only what it brings. Tables without buckets are numbered as they grow, and of
+    those only the batch's range of keys is read.
     """
-    if tables.write_count(spec.name) and (buckets := tables.layout(spec.name).buckets):
-        batch = batch.repartition(buckets, spec.key)
-    for part in tables.parts(spec):
-        batch = batch.join(part.select(spec.key).distinct(), spec.key, "left_anti")
+    parts = [part.select(spec.key) for part in tables.parts(spec)]
+    if tables.write_count(spec.name):
+        if buckets := tables.layout(spec.name).buckets:
+            batch = batch.repartition(buckets, spec.key)
+        else:
+            parts[0] = within_range(parts[0], batch.select(spec.key))
+    for keys in parts:
+        batch = batch.join(keys.distinct(), spec.key, "left_anti")
     return batch
 
 

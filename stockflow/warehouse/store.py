@@ -85,7 +85,7 @@ class Tables:
         return reduce(lambda upper, lower: upper.union(lower), self.parts(table, months))
 
     def parts(self, table: TableSpec | str, months: Months | None = None) -> list[DataFrame]:
-        """A table's own rows and its attached ones apart, since a union would hide the buckets from a join."""
+        """A table's own rows and then its attached ones, apart, since a union would hide the buckets."""
         name = table if isinstance(table, str) else table.name
         columns, layout, partitions, attached, _ = self._table(name)
         parts = []

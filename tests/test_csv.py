@@ -17,7 +17,7 @@ from stockflow.sources import order_files
 from stockflow.sources.csv_files import open_csv_files, parse_uploads, read_folder
 from stockflow.sources.feeds import read_feed
 from stockflow.sources.folders import scan_folder
-from stockflow.sources.records import assemble_records
+from stockflow.sources.records import assemble_records, keep_lines
 from tests.awkward import HEADER
 from tests.support import column, csv_rows, frame, settings, tuples
 
@@ -98,7 +98,7 @@ def test_real_files_give_the_records_that_their_texts_do_however_odd_the_quotes(
         (tmp_path / f"{number}.csv").write_text(text, newline="")
     uploads = frame(spark, UPLOADS, [(n, f"{n}.csv", None, text) for n, text in enumerate(texts)])
     with splits_of(spark, 9):
-        found = assemble_records(scan_folder(spark, str(tmp_path), "*.csv"))
+        found = assemble_records(keep_lines(scan_folder(spark, str(tmp_path), "*.csv")))
     closed = uploads.where(~ends_inside_quotes(uploads.file_text))
     assert tuples(found.files.where("NOT unclosed").select("file_path")) == tuples(closed.select("file_path"))
     expected = parse_uploads(closed).records.select(*found.records.columns)

@@ -125,6 +125,14 @@ def test_new_keys_are_told_apart_without_shuffling_the_stored_ones(spark, wareho
     assert len(warehouse.read(PRODUCTS).inputFiles()) == 6
 
 
+def test_lines_numbered_after_the_stored_ones_are_not_compared_with_them(spark, warehouse, final_plan):
+    stored, batch = (LINES.conform(spark.range(*ids).toDF(LINES.key)) for ids in ((0, 100), (99, 102)))
+    with warehouse.transaction() as tables:
+        append_new_keys(tables, LINES, stored)
+    new = unstored(warehouse.tables(), LINES, batch)
+    assert column(new, LINES.key) == [100, 101] and "GreaterThanOrEqual(ligne_id,99)" in final_plan(new)
+
+
 def test_a_batchs_key_range_reaches_the_scan_of_the_stored_table(spark, awkward_dir, final_plan):
     stored = Dataset(spark, awkward_dir)["wh_lignes"]
     plan = final_plan(within_range(stored, spark.range(5, 8).toDF("ligne_id")))
