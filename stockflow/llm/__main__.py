@@ -12,7 +12,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for job in JOBS:
         command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
-        command.add_argument("--data", required=True, help="folder with documents, pages and labels as Parquet")
+        command.add_argument("--data", required=True, help="folder with the job's tables as Parquet")
         command.add_argument("--out", required=True, help="new folder for the result, as Parquet")
         command.set_defaults(job=job)
     args = parser.parse_args(argv)

@@ -6,7 +6,6 @@ own paragraphs, both as examples of ordinary text and as the prose around those
 
 import random
 import re
-from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
