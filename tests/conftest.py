@@ -17,13 +17,21 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             # Many short jobs: compiling quickly matters more than compiling well.
             "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
                 f"-Dderby.stream.error.file={scratch}/derby.log"
             ),
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             "spark.ui.showConsoleProgress": "false",
+            # Bookkeeping that outweighs the work of a small job, and that no test reads.
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "10",
+            "spark.ui.retainedJobs": "10",
+            "spark.ui.retainedStages": "10",
+            "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+            "spark.buffer.pageSize": "1m",
         }
     )
     session.sparkContext.setLogLevel("ERROR")
