@@ -91,7 +91,8 @@ def read_folder(spark: SparkSession, location: str, swept: bool = True) -> CsvFi
     """
     if storage.is_folder(spark, location):
         lines = keep_lines(scan_folder(spark, location, "*.csv"))
-        others = sweep(spark, location).where(is_order_file()) if swept else empty_table(spark, LISTING)
+        others = sweep(spark, location).select(*LISTING) if swept else empty_table(spark, LISTING)
+        others = others.where(is_order_file())
         if not others.where("file_bytes > 0").isEmpty():
             lines = lines.unionByName(keep_lines(scan_listed(others, location)))
     else:

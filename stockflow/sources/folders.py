@@ -8,15 +8,16 @@ those few. They are copied under plain names and then scanned like the rest.
 import logging
 import re
 from collections.abc import Iterator
-from datetime import datetime, timedelta
+from datetime import datetime
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, copy_files
+from pyarrow.fs import FileSelector, FileSystem, FileType, copy_files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow import storage
 from stockflow.operators.columns import empty_table, stack
+from stockflow.operators.joins import broadcast_if_small
 from stockflow.schema import TIME, ddl
 
 log = logging.getLogger(__name__)
@@ -29,6 +30,7 @@ LINES = {**LISTING, "split_start": "bigint", "line_id": "bigint", "line": "strin
 
 _UNREACHABLE = r"(^|/)[_.]|:|\._COPYING_$"
 _EPOCH = datetime(1970, 1, 1)
+_BATCH_ENTRIES = 10_000
 
 # By default a stream ignores files that are a week older than the newest, but late files count.
 _MAX_FILE_AGE = "365000d"
@@ -61,37 +63,77 @@ def describe_file(spark: SparkSession, path: str) -> tuple[DataFrame, str]:
 
 
 def stream_listing(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The files that appear in a folder or below it, oldest first. Their content is not read."""
+    """The files that appear in a folder or below it, oldest first. Their content is not read.
+
+    A file that is gone before its batch runs, as a finished upload's temporary name is, is left out.
+    """
     options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch, "maxFileAge": _MAX_FILE_AGE}
     schema = "path string, modificationTime timestamp, length long, content binary"
-    files = spark.readStream.load(_unglobbed(folder), "binaryFile", schema, **options)
+    files = spark.readStream.load(_unglobbed(folder), "binaryFile", schema, ignoreMissingFiles=True, **options)
     return files.select(*_listing(_relative_path(spark, folder)))
 
 
 def sweep(
-    spark: SparkSession, folder: str, recursive: bool = False, changed_since: datetime | None = None
+    spark: SparkSession,
+    folder: str,
+    recursive: bool = False,
+    changed_since: datetime | None = None,
+    expected: DataFrame | None = None,
 ) -> DataFrame:
     """The files that Spark passes over, and those changed since a time, which a stream does not announce again.
 
-    One task lists the folder, and only these files leave it.
+    The files of an earlier listing are included as they are now, and marked ``expected``, unless they
+    are gone. Each folder is listed by one task, the subfolders of a level side by side, and only the
+    wanted files leave the tasks. Where Arrow cannot list, the expected files come back as they were.
     """
+    expected = empty_table(spark, LISTING) if expected is None else expected.dropDuplicates(["file_path"])
+    expected = expected.select(*LISTING, F.lit(True).alias("expected"))
     try:
-        file_system, path = FileSystem.from_uri(storage.arrow_uri(spark, folder))
+        file_system, root = FileSystem.from_uri(storage.arrow_uri(spark, folder))
     except (pa.ArrowException, OSError) as error:
         log.warning("cannot look for empty, hidden or rewritten files in %s: %s", folder, error)
-        return empty_table(spark, LISTING)
-
-    def look(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = []
-        for file in file_system.get_file_info(FileSelector(path, recursive=recursive)):
-            if file.is_file:
-                name, changed = file.path[len(path) + 1 :], _EPOCH + timedelta(milliseconds=file.mtime_ns // 10**6)
-                if not file.size or re.search(_UNREACHABLE, name) or changed >= (changed_since or datetime.max):
-                    found.append(dict(zip(LISTING, (name, changed, file.size))))
-        if found:
-            yield pa.RecordBatch.from_pylist(found)
-
-    return storage.checkpoint(spark.range(1, numPartitions=1).mapInArrow(look, ddl(LISTING)))
+        return expected
+
+    marks = broadcast_if_small(expected.select("file_path", "expected"), expected.count())
+    wanted = F.expr("is_folder OR expected OR file_bytes = 0") | F.col("file_path").rlike(_UNREACHABLE)
+    if changed_since:
+        wanted |= F.col("received_at") >= time_literal(changed_since)
+    folders, files = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path")), []
+    while True:
+        entries = _entries(folders, file_system, root).join(marks, "file_path", "left").where(wanted)
+        entries = storage.checkpoint(entries.fillna({"expected": False}))
+        files.append(entries.where("NOT is_folder").drop("is_folder"))
+        if not (folder_count := recursive and entries.where("is_folder").count()):
+            return stack(files)
+        folders = entries.where("is_folder").repartition(min(folder_count, spark.sparkContext.defaultParallelism))
+
+
+def time_literal(moment: datetime) -> Column:
+    """A time without a zone, as listings have it, whatever zones the session and the machine are in."""
+    return F.lit(moment.isoformat(" ")).cast(TIME)
+
+
+def _entries(folders: DataFrame, file_system: FileSystem, root: str) -> DataFrame:
+    """The files and folders directly inside some folders, all by their ``file_path`` under the root."""
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name in (name for batch in batches for name in batch["file_path"].to_pylist()):
+            # A subfolder may have been moved away since its parent was listed.
+            selector = FileSelector(f"{root}/{name}", allow_not_found=True) if name else FileSelector(root)
+            found = [e for e in file_system.get_file_info(selector) if e.type in (FileType.File, FileType.Directory)]
+            for start in range(0, len(found), _BATCH_ENTRIES):
+                part = found[start : start + _BATCH_ENTRIES]
+                millis = pa.array([(entry.mtime_ns or 0) // 10**6 for entry in part], pa.timestamp("ms"))
+                yield pa.record_batch(
+                    {
+                        "file_path": [entry.path[len(root) + 1 :] for entry in part],
+                        "received_at": millis.cast(pa.timestamp("us")),
+                        "file_bytes": [entry.size or 0 for entry in part],
+                        "is_folder": [not entry.is_file for entry in part],
+                    }
+                )
+
+    return folders.select("file_path").mapInArrow(look, ddl({**LISTING, "is_folder": "boolean"}))
 
 
 def _scan_copies(files: DataFrame, folder: str) -> DataFrame:
@@ -136,7 +178,7 @@ def _relative_path(spark: SparkSession, folder: str) -> Column:
 
 
 def _utc(millis: Column) -> Column:
-    return F.timestamp_add("MILLISECOND", millis, F.lit(str(_EPOCH)).cast(TIME))
+    return F.timestamp_add("MILLISECOND", millis, time_literal(_EPOCH))
 
 
 def _unglobbed(path: str) -> str:

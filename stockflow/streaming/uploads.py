@@ -2,11 +2,13 @@
 
 Spark's file stream announces a folder's new files, and its trigger sets the pace. It announces a
 path only once and passes over some, so every batch also takes what a sweep of the folder finds: the
-empty and hidden files, and those that were written again.
+empty and hidden files, and those that were written again. A file that is still being written can be
+held back. It is then noted in a table, since the stream will not mention it again.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime, timedelta, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +20,7 @@ from stockflow.operators.joins import broadcast_if_small
 from stockflow.operators.ordering import number_rows
 from stockflow.schema import UPLOADS, TableSpec
 from stockflow.sources.csv_files import CsvFiles, is_order_file, is_table, parse_uploads, read_listed
-from stockflow.sources.folders import LISTING, stream_listing, sweep
+from stockflow.sources.folders import LISTING, stream_listing, sweep, time_literal
 from stockflow.streaming.runner import read_stream, run_stream
 from stockflow.warehouse.store import Transaction, Warehouse
 
@@ -33,21 +35,33 @@ _TAKEN = {"file_id": "bigint", **LISTING, "records": "bigint", "all_hash": "bigi
 
 @dataclass(frozen=True)
 class LandingFolder:
-    """A real folder into which senders upload files."""
+    """A real folder into which senders upload files.
+
+    A file is taken only once it has not changed for the ``quiet`` period. That keeps a slow upload
+    from being loaded with half a price in its last record, or with only some lines of its last order.
+    """
 
     location: str
     files_per_batch: int = FILES_PER_BATCH
+    quiet: timedelta = timedelta(0)
 
 
 Uploads = DataFrame | LandingFolder
 
 
-def read_uploads(spark: SparkSession, location: str, files_per_batch: int | None = None) -> Uploads:
-    """The uploads that arrive in a ``.parquet`` table, or as the files of a folder."""
+def read_uploads(
+    spark: SparkSession, location: str, files_per_batch: int | None = None, quiet: timedelta = timedelta(0)
+) -> Uploads:
+    """The uploads that arrive in a ``.parquet`` table, where each is whole, or as the files of a folder."""
     if is_table(location):
         return read_stream(spark, location, UPLOADS, files_per_batch)
     storage.require(spark, location)
-    return LandingFolder(location, files_per_batch or FILES_PER_BATCH)
+    return LandingFolder(location, files_per_batch or FILES_PER_BATCH, quiet)
+
+
+def waiting_table(name: str) -> TableSpec:
+    """The files that the job of this name has seen, and holds back until they are quiet."""
+    return TableSpec(f"{name}Waiting", LISTING)
 
 
 def run_on_uploads(uploads: Uploads, warehouse: Warehouse, name: str, job: UploadJob, watch: str | None) -> None:
@@ -55,7 +69,7 @@ def run_on_uploads(uploads: Uploads, warehouse: Warehouse, name: str, job: Uploa
 
     An order file that is written again is a new upload. If it has merely grown, the job gets only
     its new records. A last record that was caught half written comes again when it is whole, so
-    senders should still upload under another name and then rename.
+    give the folder a quiet period unless senders upload under another name and then rename.
     """
     if not isinstance(uploads, LandingFolder):
 
@@ -65,7 +79,7 @@ def run_on_uploads(uploads: Uploads, warehouse: Warehouse, name: str, job: Uploa
         return run_stream(uploads, warehouse, name, apply, watch)
 
     spark = warehouse.spark
-    take = partial(_take_batch, uploads.location, TableSpec(f"{name}Uploads", _TAKEN), job)
+    take = partial(_take_batch, uploads, name, job)
     # These give no rows, but make every trigger start a batch, and with it a sweep.
     ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1).where("value < 0")
     announced = stream_listing(spark, uploads.location, uploads.files_per_batch)
@@ -74,9 +88,10 @@ def run_on_uploads(uploads: Uploads, warehouse: Warehouse, name: str, job: Uploa
         take(tables, empty_table(spark, LISTING))
 
 
-def _take_batch(folder: str, taken: TableSpec, job: UploadJob, tables: Transaction, announced: DataFrame) -> None:
+def _take_batch(folder: LandingFolder, name: str, job: UploadJob, tables: Transaction, announced: DataFrame) -> None:
+    taken = TableSpec(f"{name}Uploads", _TAKEN)
     tables.ensure(taken)
-    found = storage.checkpoint(_with_swept(storage.checkpoint(announced), folder, tables.read(taken)))
+    found = storage.checkpoint(_ready_files(folder, tables, announced, taken, waiting_table(name)))
     if not (file_count := found.count()):
         return
     # What was taken is not shuffled: it is scanned for the paths of the batch.
@@ -87,20 +102,47 @@ def _take_batch(folder: str, taken: TableSpec, job: UploadJob, tables: Transacti
     if new.isEmpty():
         return
     new = number_rows(new, ["received_at", "file_path"], taken.key, tables.next_id(taken))
-    csv = read_listed(new.where(is_order_file()), folder)
+    csv = read_listed(new.where(is_order_file()), folder.location)
     compared = storage.checkpoint(_compare_records(csv, earlier, file_count))
     job(tables, new.select("file_id", "file_path"), _without_known(csv, broadcast_if_small(compared, file_count)))
     tables.append(taken.name, taken.conform(new.join(compared, "file_id", "left")))
 
 
-def _with_swept(announced: DataFrame, folder: str, taken: DataFrame) -> DataFrame:
-    """Add the swept files that are older than the batch's newest, so that all are taken in order of arrival."""
-    since, until = (files.agg(F.max("received_at")).first()[0] for files in (taken, announced))
-    swept = sweep(announced.sparkSession, folder, recursive=True, changed_since=since)
-    if until:
-        swept = swept.where(f"received_at < TIMESTAMP_NTZ '{until}'")
-    latest = F.max(F.struct("received_at", "file_bytes")).alias("latest")
-    return announced.union(swept).groupBy("file_path").agg(latest).select("file_path", "latest.*")
+def _ready_files(
+    folder: LandingFolder, tables: Transaction, announced: DataFrame, taken: TableSpec, waiting: TableSpec
+) -> DataFrame:
+    """The announced, waiting and swept files that are quiet. The others become the ``waiting`` table.
+
+    A swept file that is newer than all the expected ones is left to a later sweep, so that files
+    are taken in order of arrival.
+    """
+    now, changed = _now(), F.col("received_at")
+    held = tables.read(waiting) if waiting.name in tables else empty_table(tables.spark, LISTING)
+    # A sender may date a file far ahead. That must neither hold it back nor hide the changes of others.
+    since = _newest(tables.read(taken).where(changed <= time_literal(now)))
+    busy = (changed > time_literal(now - folder.quiet)) & (changed < time_literal(now + folder.quiet))
+
+    expected = storage.checkpoint(announced.union(held))
+    swept = sweep(announced.sparkSession, folder.location, recursive=True, changed_since=since, expected=expected)
+    if (folder.quiet or tables.paths(waiting.name)) and _paths_differ(swept.where(busy), held):
+        tables.replace(waiting.name, waiting.conform(swept.where(busy)))
+    ready = swept.where(~busy)
+    if until := _newest(ready.where("expected")):
+        ready = ready.where(F.col("expected") | (changed < time_literal(until)))
+    return ready.select(*LISTING)
+
+
+def _now() -> datetime:
+    return datetime.now(timezone.utc).replace(tzinfo=None)
+
+
+def _newest(files: DataFrame) -> datetime | None:
+    return files.agg(F.max("received_at")).first()[0]
+
+
+def _paths_differ(some: DataFrame, others: DataFrame) -> bool:
+    paths = some.select("file_path").union(others.select("file_path"))
+    return not paths.groupBy("file_path").count().where("count = 1").isEmpty()
 
 
 def _compare_records(csv: CsvFiles, earlier: DataFrame, file_count: int) -> DataFrame:
