@@ -11,6 +11,19 @@ _CELL = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
 _RECORD = rf"(?:\A\x{{FEFF}})?+((?=[^\r\n]){_CELL}(?:,{_CELL})*+)"
 _CLOSED_CELL = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,\r\n]*+'
 
+# Windows-1252 is Latin-1 with printable characters, such as the euro sign, in most of these places.
+_WINDOWS_CHARACTERS = {chr(code): bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(0x80, 0xA0)}
+
+
+def decoded_line(line: Column) -> Column:
+    """A scanned line as it is, or read as Windows-1252 if it is no UTF-8, which is how spreadsheets save it.
+
+    Spark would put one and the same replacement for every accent, so that different values became equal.
+    """
+    latin = F.decode(line.cast("binary"), "ISO-8859-1")
+    windows = F.translate(latin, "".join(_WINDOWS_CHARACTERS), "".join(_WINDOWS_CHARACTERS.values()))
+    return F.when(F.is_valid_utf8(line), line).otherwise(windows)
+
 
 def ends_inside_quotes(text: Column) -> Column:
     """Whether text that starts a record ends in a quoted part that is still open."""

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow import storage
+from stockflow.functions.csv_text import decoded_line
 from stockflow.operators.columns import empty_table, stack
 from stockflow.operators.joins import broadcast_if_small
 from stockflow.schema import TIME, ddl
@@ -159,11 +160,13 @@ def _lines(text: DataFrame, path: Column) -> DataFrame:
     ended = F.concat("value", F.lit("\n"))
     pieces = F.regexp_extract_all(ended, F.lit(r"[^\r\n]*+(?:\r\n?|\n)"), 0)
     has_lone_return = F.expr(r"contains(value, '\r') AND instr(value, '\r') < length(value)")
-    return text.select(
-        *_listing(path),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.explode(F.when(has_lone_return, pieces).otherwise(F.array(ended))).alias("line"),
-    ).withColumn("line_id", F.monotonically_increasing_id())
+    split_start = F.col("_metadata.file_block_start").alias("split_start")
+    return (
+        text.select(*_listing(path), split_start, decoded_line(F.col("value")).alias("value"))
+        .withColumn("line", F.explode(F.when(has_lone_return, pieces).otherwise(F.array(ended))))
+        .drop("value")
+        .withColumn("line_id", F.monotonically_increasing_id())
+    )
 
 
 def _listing(path: Column) -> list[Column]:

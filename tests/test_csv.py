@@ -1,6 +1,7 @@
 """Reading and writing real CSV files. The damaged files are made up for the tests."""
 
 import csv
+import gzip
 import io
 import random
 import re
@@ -85,6 +86,19 @@ def test_files_give_the_same_records_wherever_they_are_cut(spark, tmp_path, any_
     assert tuples(found.files.select("header", "record_count")) == sizes
 
 
+def test_accents_survive_in_utf8_and_windows_files_and_in_a_compressed_one(spark, tmp_path):
+    text = 'numéro,note\r\nCMD-é,"cœur\r\n5 €"\r\nCMD-è,l’été\rCMD-e,\r\n'
+    records = list(csv.reader(io.StringIO(text, newline="")))
+    for encoding in ("utf-8", "cp1252"):
+        (tmp_path / f"{encoding}.csv").write_bytes(text.encode(encoding))
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(text.encode("cp1252")))
+    expected = [(number, records[0], cells) for number, cells in enumerate(records[1:], start=1)]
+    for location, copies in [(tmp_path, 2), (tmp_path / "packed.csv.gz", 1)]:
+        with splits_of(spark, 7):
+            found = read_folder(spark, str(location)).records
+        assert tuples(found.select("record_no", "header", "cells")) == sorted(expected * copies)
+
+
 def test_an_unclosed_quote_is_an_error_at_any_size(spark, tmp_path, any_split_size):
     (tmp_path / "broken.csv").write_text('a\n"open\n' + 'line ""\n' * 50)
     with pytest.raises(ValidationError, match="unclosed quote in broken.csv"):
