@@ -9,7 +9,7 @@ import logging
 import math
 from abc import abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -124,17 +124,26 @@ class Database(Source):
         rows = self._scan(self.spelled(name), columns and self.spelled_columns(name, columns))
         return storage.checkpoint(rows if where is None else rows.where(where))
 
-    def query(self, statement: str, split_by: str | None = None, columns: Columns | None = None) -> DataFrame:
+    def query(
+        self, statement: str, split_by: str | None = None, columns: Columns | None = None, once: bool = False
+    ) -> DataFrame:
         """A copy of the result of a ``SELECT`` that the database evaluates itself.
 
         With ``split_by``, a result column of integers, dates or text, several tasks each fetch a range
         of it; nulls and repeats are kept. Each of them runs the statement, so it must be repeatable.
+        With ``once``, the database instead evaluates it a single time into a table, from which they
+        fetch: for a costly statement, or for tables that change meanwhile.
         ``columns`` declares the types of the result, which otherwise come from the database.
         """
-        rows = self._query(f"(\n{statement.strip().removesuffix(';')}\n) fetched", split_by, columns)
-        if columns:
-            rows = rows.selectExpr(*(f"CAST({quoted(c)} AS {kind}) AS {quoted(c)}" for c, kind in columns.items()))
-        return storage.checkpoint(rows)
+        relation = f"(\n{statement.strip().removesuffix(';')}\n) fetched"
+        if split_by:
+            split_by = own_spelling(split_by, self._column_names(relation), "the result has no column")
+        with self._evaluated(relation, split_by) if once else nullcontext((self, relation)) as (holder, result):
+            rows = holder._query(result, split_by, columns)
+            if columns:
+                casts = (f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in columns.items())
+                rows = rows.selectExpr(*casts)
+            return storage.checkpoint(rows)
 
     @abstractmethod
     def ask(self, statement: str) -> list[tuple]:
@@ -151,7 +160,7 @@ class Database(Source):
     @contextmanager
     def staged(self, rows: DataFrame) -> Iterator[Staged]:
         """Have the tasks write rows to a staging table, which is dropped after the block."""
-        table = f"{_OWN_PREFIX}staging_{storage.unique_name()}"
+        table = self._own_name("staging")
         # A row's number survives a repeat of its task, and its attempt does not. Spark's own uuid() would.
         numbered = storage.checkpoint(nan_to_null(rows).withColumn(_ROW_NO, F.monotonically_increasing_id()))
         marked = numbered.withColumn(_ATTEMPT, F.expr("xxhash64(reflect('java.util.UUID', 'randomUUID'))"))
@@ -196,6 +205,10 @@ class Database(Source):
     def _query(self, relation: str, split_by: str | None, columns: Columns | None) -> DataFrame:
         """A lazy read of a subquery."""
 
+    @abstractmethod
+    def _evaluated(self, relation: str, indexed: str | None) -> AbstractContextManager[tuple["Database", str]]:
+        """A database and a table in it that hold the rows of a subquery for the length of a block."""
+
     @abstractmethod
     def _write(self, rows: DataFrame, table: str) -> None:
         """Append rows from the tasks that hold them."""
@@ -215,6 +228,9 @@ class Database(Source):
         between = (f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts))
         return [f"({column} < {cuts[0]} OR {column} IS NULL)", *between, f"{column} >= {cuts[-1]}"]
 
+    def _own_name(self, purpose: str) -> str:
+        return f"{_OWN_PREFIX}{purpose}_{storage.unique_name()}"
+
     def _part_size(self, row_count: int) -> int:
         return max(self._rows_per_task, math.ceil(row_count / self.max_connections))
 

@@ -1,5 +1,6 @@
 """Any database whose JDBC jar is on Spark's class path."""
 
+import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
@@ -8,10 +9,12 @@ from functools import cached_property
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from stockflow.databases.base import ROWS_PER_TASK, Database, Run, own_spelling
+from stockflow.databases.base import ROWS_PER_TASK, Database, Run
 from stockflow.errors import DatabaseError, MissingInputError, ValidationError
 from stockflow.schema import TIME, Columns, quoted
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class _Product:
@@ -21,6 +24,7 @@ class _Product:
     skip_parent_checks: str | None = None
     backslash_escapes: bool = False
     orders_in_windows: bool = True
+    fills_new_tables: bool = True
 
 
 _MYSQL = _Product(
@@ -29,7 +33,7 @@ _MYSQL = _Product(
     backslash_escapes=True,
 )
 _PRODUCTS = {
-    "derby": _Product({"string": "CLOB"}, orders_in_windows=False),
+    "derby": _Product({"string": "CLOB"}, orders_in_windows=False, fills_new_tables=False),
     "postgresql": _Product({"binary": "BYTEA"}, skip_parent_checks="SET LOCAL session_replication_role = replica"),
     "mysql": _MYSQL,
     "mariadb": _MYSQL,
@@ -109,11 +113,27 @@ class JdbcDatabase(Database):
         return rows.select(*map(quoted, columns or rows.columns))
 
     def _query(self, relation: str, split_by: str | None, columns: Columns | None) -> DataFrame:
-        types = self._jdbc_types(relation)
-        if split_by and types[split_by := own_spelling(split_by, types, "the result has no column")] not in _LITERALS:
-            raise ValidationError(f"{split_by} is a {types[split_by]}, which cannot be cut into ranges")
+        if split_by and (kind := self._jdbc_types(relation)[split_by]) not in _LITERALS:
+            raise ValidationError(f"{split_by} is a {kind}, which cannot be cut into ranges")
         return self._load(relation, split_by)
 
+    @contextmanager
+    def _evaluated(self, relation: str, indexed: str | None) -> Iterator[tuple[Database, str]]:
+        table, index = (self.identifier(self._own_name(purpose)) for purpose in ("result", "index"))
+        creation = f"CREATE TABLE {table} AS SELECT * FROM {relation}"
+        self.execute(creation if self._product.fills_new_tables else f"{creation} WITH NO DATA")
+        try:
+            if not self._product.fills_new_tables:
+                self.execute(f"INSERT INTO {table} SELECT * FROM {relation}")
+            if indexed:
+                try:
+                    self.execute(f"CREATE INDEX {index} ON {table} ({self.identifier(indexed)})")
+                except DatabaseError as error:
+                    log.warning("%s cannot be indexed, so each task scans the whole result: %s", indexed, error)
+            yield self, table
+        finally:
+            self.execute(f"DROP TABLE {table}")
+
     def _write(self, rows: DataFrame, table: str) -> None:
         options = {"dbtable": self.identifier(table), "numPartitions": self.max_connections, "batchsize": 10_000}
         rows.write.format("jdbc").options(**options | self._options).save(mode="append")

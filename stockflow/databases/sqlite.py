@@ -10,6 +10,7 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from stockflow import storage
 from stockflow.databases.base import ROWS_PER_TASK, Database, Run, own_spelling
 from stockflow.databases.sqlite_source import ARROW_TYPES, WAIT_SECONDS, SqliteSource
 from stockflow.errors import DatabaseError, MissingInputError
@@ -82,16 +83,30 @@ class SqliteDatabase(Database):
         return self._load(self.identifier(table), types, self._parts(table), [c for c in types if declared[c]])
 
     def _query(self, relation: str, split_by: str | None, columns: Columns | None) -> DataFrame:
-        types, complaint = self._declared_types(relation), "the result has no column"
-        parts = self._ranges(relation, own_spelling(split_by, types, complaint)) if split_by else ["true"]
+        types = self._declared_types(relation)
+        parts = self._ranges(relation, split_by) if split_by else ["true"]
         if columns:
-            types = {own_spelling(name, types, complaint): kind for name, kind in columns.items()}
+            types = {own_spelling(name, types, "the result has no column"): kind for name, kind in columns.items()}
         elif computed := [name for name, kind in types.items() if not kind]:
             held = ", ".join(f"ifnull(group_concat(DISTINCT typeof({self.identifier(name)})), '')" for name in computed)
             for name, kinds in zip(computed, self.ask(f"SELECT {held} FROM {relation}")[0]):
                 types[name] = next((kind for word, kind in _VALUE_TYPES.items() if word in kinds), "string")
         return self._load(relation, types, parts)
 
+    @contextmanager
+    def _evaluated(self, relation: str, indexed: str | None) -> Iterator[tuple[Database, str]]:
+        """The result gets a file of its own on shared storage, so this one may be read-only."""
+        path = storage.mounted_folder(self.spark, "result") / "result.sqlite"
+        holder = SqliteDatabase(self.spark, str(path), self._rows_per_task, self.max_connections, create=True)
+        table = self._own_name("result")
+        holder.execute(holder.definition(table, self._declarations(relation)))
+        with self._connect(self._read_only) as connection:
+            connection.execute("ATTACH ? AS holder", [path.as_uri()])
+            connection.execute(f"INSERT INTO holder.{table} SELECT * FROM {relation}")
+        if indexed:
+            holder.execute(f"CREATE INDEX ranges ON {table} ({self.identifier(indexed)})")
+        yield holder, table
+
     def _write(self, rows: DataFrame, table: str) -> None:
         path, slots = self._path, ", ".join("?" * len(rows.columns))
         statement = f"INSERT INTO {self.identifier(table)} VALUES ({slots})"
@@ -133,11 +148,14 @@ class SqliteDatabase(Database):
         return self._ranges(table, "_rowid_")
 
     def _declared_types(self, relation: str) -> dict[str, str | None]:
-        """The Spark type of each column, where one is declared. A view knows those of a statement too."""
+        """The Spark type of each column, where one is declared."""
+        return {name: _spark_type(kind) for name, kind in self._declarations(relation).items()}
+
+    def _declarations(self, relation: str) -> dict[str, str]:
+        """Each column's type as it was declared, or empty text. A view knows those of a statement too."""
         with self._connect(self._read_only) as connection:
             connection.execute(f"CREATE TEMP VIEW described AS SELECT * FROM {relation}")
-            declared = connection.execute("SELECT name, type FROM pragma_table_info('described') ORDER BY cid")
-            return {name: _spark_type(kind) for name, kind in declared}
+            return dict(connection.execute("SELECT name, type FROM pragma_table_info('described') ORDER BY cid"))
 
     @contextmanager
     def _connect(self, uri: str) -> Iterator[sqlite3.Connection]:

@@ -56,14 +56,15 @@ def export_statements(
     exports: str,
     split_by: str | None = None,
     order_by: str = "produit_id",
+    once: bool = False,
 ) -> dict[str, Export]:
     """Run named statements in the database, and export each result under its name in place of the last.
 
-    With ``split_by``, results are fetched in ranges of that column. A result is sorted by ``order_by``
-    if it has that column, and otherwise by its first. All are fetched before any is written, so a
-    failing statement leaves every earlier export as it is.
+    With ``split_by``, results are fetched in ranges of that column; with ``once``, from a single
+    evaluation. A result is sorted by ``order_by`` if it has that column, and otherwise by its first.
+    All are fetched before any is written, so a failing statement leaves every earlier export as it is.
     """
-    fetches = {name: partial(database.query, own.sql, split_by, own.columns) for name, own in statements.items()}
+    fetches = {name: partial(database.query, own.sql, split_by, own.columns, once) for name, own in statements.items()}
     results, exporter = in_parallel(database.spark, fetches), CsvExporter(exports, stamp="none")
 
     def export(name: str) -> Export:

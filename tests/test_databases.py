@@ -167,6 +167,23 @@ def test_a_statement_gives_the_same_rows_in_ranges_of_any_column(spark, database
         database.query("DELETE FROM mixed")
 
 
+def test_a_statement_evaluated_once_keeps_its_types_and_ignores_what_changes_meanwhile(spark, database, monkeypatch):
+    rows = frame(spark, MIXED_COLUMNS, MIXED_ROWS).selectExpr("*", "CAST(n / 4 AS decimal(10,2)) AS price").coalesce(1)
+    write_table(rows, database, "mixed")
+    n = database.identifier(database.spelled_columns("mixed", ["n"])[0])
+    statement = f"SELECT mixed.*, {n} * 2 AS twice FROM mixed"
+    before, ranges = database.query(statement), type(database)._ranges
+
+    def disturbed(self, *arguments):
+        database.execute(f"DELETE FROM mixed WHERE {n} > 0")
+        return ranges(self, *arguments)
+
+    monkeypatch.setattr(type(database), "_ranges", disturbed)
+    found = database.query(statement, "CODE", once=True)
+    assert found.dtypes == before.dtypes and tuples(found) == tuples(before) and max(task_sizes(found)) <= 12
+    assert database.row_count("mixed") < found.count() and len(database._all_tables()) == 1
+
+
 def test_computed_columns_get_the_types_of_their_values(spark, tmp_path):
     database = open_source(spark, sqlite_file(tmp_path, "CREATE TABLE t (n INT); INSERT INTO t VALUES (1), (2)"))
     found = database.query("SELECT n * 2 AS a, iif(n = 1, 1, 0.5) AS b, iif(n = 1, 1, 'x') AS c, NULL AS d FROM t")
