@@ -27,10 +27,8 @@ def export_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back up the stored tables, restore them elsewhere, and return the copy's control totals."""
     data = Dataset(spark, data_dir)
     saved = snapshot.write_snapshot(data.stored(), scratch_folder(spark, "snapshots"))
-    warehouse = data.empty_warehouse()
-    snapshot.restore_snapshot(saved.path, warehouse)
-    restored = warehouse.tables()
-    return stack(snapshot.control_totals(restored.read(spec), name) for name, spec in STORED_TABLES.items())
+    totals = snapshot.restore_snapshot(saved.path, data.empty_warehouse())
+    return totals.replace({spec.name: name for name, spec in STORED_TABLES.items()}, subset="table_name")
 
 
 def sql_column_types(spark: SparkSession, data_dir: str, fixed_width: bool = False) -> DataFrame:

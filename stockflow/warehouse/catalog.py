@@ -10,7 +10,7 @@ it may be a shared metastore or the one that ends with the session.
 
 import hashlib
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from threading import Lock
 from typing import NamedTuple
 
@@ -28,6 +28,9 @@ UNDATED = "undated"
 # The number of buckets of a new or replaced table. By default there is one for each core of the cluster.
 KEY_BUCKETS_SETTING = "spark.stockflow.keyBuckets"
 
+# Adds an observation to rows after their last shuffle, where a repeated task cannot count them twice.
+Observer = Callable[[DataFrame], DataFrame]
+
 
 class Layout(NamedTuple):
     """The column whose month partitions a table, and the key that deals its rows into ``buckets``."""
@@ -102,7 +105,9 @@ class Catalog:
         """It gets an empty folder as its location, so that dropping it can delete no table's files."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION {_literal(self.root + '/_catalog')}")
 
-    def write(self, rows: DataFrame, folder: str, layout: Layout) -> tuple[storage.Written, list[str]]:
+    def write(
+        self, rows: DataFrame, folder: str, layout: Layout, observer: Observer | None = None
+    ) -> tuple[storage.Written, list[str]]:
         """Write rows as new partitions of a table's folder, and return their names.
 
         Each write has an output folder to itself. Inserts into the table would share one for their
@@ -111,7 +116,7 @@ class Catalog:
         write = f"{WRITE}={storage.unique_name()}"
         path, months = f"{self.root}/{folder}/{write}", layout.partition_columns[1:]
         rows, written = storage.measured(_gathered(rows, layout))
-        writer = rows.write.format("parquet").partitionBy(months)
+        writer = (observer(rows) if observer else rows).write.format("parquet").partitionBy(months)
         if layout.buckets:
             # Only a named table can be written in buckets. Being external, it leaves its files when dropped.
             self.table(folder, dict(rows.drop(*months).dtypes), layout)

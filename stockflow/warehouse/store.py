@@ -29,7 +29,7 @@ from stockflow.functions.measures import month_start
 from stockflow.operators.columns import empty_table
 from stockflow.schema import Columns, TableSpec, ddl, quoted
 from stockflow.session import adopt
-from stockflow.warehouse.catalog import MONTH, UNDATED, Catalog, Layout, is_among
+from stockflow.warehouse.catalog import MONTH, UNDATED, Catalog, Layout, Observer, is_among
 
 # The first days of some months. None stands for the rows without a date.
 Months = Iterable[date | None]
@@ -172,11 +172,13 @@ class Transaction(Tables):
             self._stored[name] = old._replace(partitions=[*old.partitions, *partitions], highest_id=known)
         return written.row_count
 
-    def replace(self, name: str, rows: DataFrame, layout: Layout | None = None) -> int:
+    def replace(
+        self, name: str, rows: DataFrame, layout: Layout | None = None, observer: Observer | None = None
+    ) -> int:
         """Replace a table's rows and schema. ``rows`` may be computed from the table itself."""
         columns = dict(rows.dtypes)
         layout = (layout or self._stored.get(name, StoredTable({})).layout).fitted(self.spark, columns)
-        written, partitions = self._catalog.write(rows, folder_name(name), layout)
+        written, partitions = self._catalog.write(rows, folder_name(name), layout, observer)
         self._stored[name] = StoredTable(columns, layout, partitions, highest_id=written.highest_id)
         return written.row_count
 
