@@ -9,11 +9,13 @@ that of its reversal. That finds all runs, whatever their period, without trying
 Every text is read once and whole, in memory that grows with that text alone. Nothing is shuffled.
 """
 
+import re
 from collections.abc import Hashable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import compress, count
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ from stockflow.llm.tables import map_rows
 
 Run = tuple[int, int, int]
 
+_SPACED_WORD = re.compile(rb"\s*\S+")
+
 
 @dataclass(frozen=True)
 class Repetition:
@@ -56,6 +60,33 @@ def find_runs(docs: DataFrame, repetition: Repetition = Repetition()) -> DataFra
     return found.withColumn("collapsed", F.col("collapsed").cast("string"))
 
 
+def collapse_runs(docs: DataFrame, repetition: Repetition = Repetition()) -> DataFrame:
+    """All rows and columns, with every run in ``text`` cut down to its first period and the layout kept.
+
+    The same words go as in :func:`find_runs`, each with the white space before it. A text without
+    runs, null and blank ones included, stays exactly as it is. If there is a column ``n_chars``, it
+    is brought up to date where the text changed.
+    """
+
+    def shorten(text: bytes) -> bytes | None:
+        if not (runs := runs_of(text.split(), repetition)):
+            return None
+        body = text.rstrip()
+        return b"".join(_collapse(_SPACED_WORD.findall(body), runs)) + text[len(body) :]
+
+    @F.arrow_udf("binary")
+    def shortened(texts: pa.Array) -> pa.Array:
+        return pa.array((shorten(text.as_py() or b"") for text in texts), pa.binary())
+
+    document, new = F.col("document"), F.col("new").cast("string")
+    edited = document.withField("text", F.coalesce(new, document["text"]))
+    if "n_chars" in docs.columns:
+        length = F.length(new).cast(docs.schema["n_chars"].dataType)
+        edited = edited.withField("n_chars", F.coalesce(length, document["n_chars"]))
+    scanned = docs.select(F.struct("*").alias("document"), shortened(F.col("text").cast("binary")).alias("new"))
+    return scanned.select(edited.alias("document")).select("document.*")
+
+
 def strongest_run(runs: Column | str) -> Column:
     """The run that holds its period most often, the first of them if several do; null without runs."""
 

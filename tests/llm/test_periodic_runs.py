@@ -7,7 +7,7 @@ from os.path import commonprefix
 import numpy as np
 import pytest
 
-from stockflow.llm.periodic_runs import Repetition, find_runs, runs_of, strongest_run
+from stockflow.llm.periodic_runs import Repetition, collapse_runs, find_runs, runs_of, strongest_run
 from stockflow.llm.suffix_tree import SuffixTree
 from tests.llm.support import ODD_DOCUMENTS, by_id, documents, prose, split_words
 from tests.support import tuples
@@ -63,6 +63,24 @@ def test_nested_and_overlapping_runs_are_found_and_collapsed(spark, repetition):
         assert (list(map(tuple, found[doc_id].runs)), found[doc_id].collapsed) == (runs, collapsed(words, runs))
 
 
+def test_collapsing_in_place_drops_the_same_words_and_keeps_the_layout(spark):
+    laid_out = "  Titre é\n\n" + "- buy now\n" * 5 + "\nso" + " so" * 6 + "\tends\x1cit \n"
+    texts = {seed: repetitive(seed) for seed in range(50)}
+    docs = documents(spark, [(-1, laid_out), *((n, "\n".join(words)) for n, words in texts.items())])
+    found = by_id(collapse_runs(docs.selectExpr("*", "bigint(length(text)) AS n_chars")))
+    assert found[-1].text == "  Titre é\n\n- buy now\n\nso\tends\x1cit \n"
+    for doc_id, words in texts.items():
+        assert found[doc_id].text == collapsed(words, brute_force(words)).replace(" ", "\n")
+    assert all(row.n_chars == len(row.text) for row in found.values())
+
+
+@pytest.mark.parametrize("rows", [ODD_DOCUMENTS, []])
+def test_collapsing_in_place_leaves_rows_without_runs_alone(spark, rows):
+    docs = documents(spark, rows)
+    found = collapse_runs(docs)
+    assert found.dtypes == docs.dtypes and tuples(found) == tuples(docs)
+
+
 def test_deep_trees_and_long_periods():
     assert runs_of(["a"] * 100_000) == [(0, 100_000, 1)]
     passage = prose(1, 20_000).split()
