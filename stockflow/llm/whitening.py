@@ -8,20 +8,21 @@ driver. The whitened vectors are joined back to the rows, a much-copied one by s
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.llm.tables import join_groups
-from stockflow.storage import stored
+from stockflow.storage import publish_json, read_json, stored
 
 # A component with less than this share of the first one's variance is rounding noise.
 _LEAST_VARIANCE = 1e-11
 
 _DIGEST = ["digest_high", "digest_low"]
+_SAVED_FIT = "whitening.json"
 
 
 @dataclass(frozen=True)
@@ -47,6 +48,34 @@ class Whitening:
         """Whiten vectors, which need not be among the fitted ones."""
         return (vectors - self.sums / self.weight) @ (self.axes / np.sqrt(self.variances))
 
+    def column(self, embedding: Column | str) -> Column:
+        """A column of vectors whitened by this fit: search queries, say, or a stream. Nothing is shuffled.
+
+        A vector gives null if it is null, has another length, or holds a null or non-finite entry.
+        """
+        vector = (F.col(embedding) if isinstance(embedding, str) else embedding).cast("array<double>")
+
+        @F.arrow_udf("array<double>")
+        def whiten(vectors: pa.Array) -> pa.Array:
+            filled = vectors.is_valid().to_numpy(zero_copy_only=False)
+            values = self.apply(_matrix(vectors.drop_null())).ravel() if filled.any() else np.empty(0)
+            offsets = np.append(0, filled.cumsum() * len(self.variances))
+            return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values, mask=vectors.is_null())
+
+        return whiten(F.when(_is_usable(vector) & (F.size(vector) == len(self.sums)), vector))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Keep the fit, to the last bit, in a new folder."""
+        fields = {name: np.asarray(value).tolist() for name, value in vars(self).items()}
+        publish_json(spark, f"{path}/{_SAVED_FIT}", fields)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        saved = read_json(spark, f"{path}/{_SAVED_FIT}")
+        sums, variances = np.array(saved["sums"]), np.array(saved["variances"])
+        axes = np.reshape(saved["axes"], (len(sums), len(variances)))
+        return cls(saved["weight"], sums, axes, variances, saved["total_variance"])
+
 
 class Whitened(NamedTuple):
     """``rows`` has ``vec_id``, ``embedding`` and ``whitened``.

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockflow.llm import jobs, tables
-from stockflow.llm.whitening import whiten_embeddings
+from stockflow.llm.whitening import Whitening, whiten_embeddings
 from tests.support import column, data_dir, tuples
 
 
@@ -62,6 +62,23 @@ def test_odd_rows_are_left_out_and_flat_directions_give_no_component(spark):
     assert tuples(rows.drop("embedding")) == [(None, [-1.0]), (1, [-1.0]), (2, [1.0]), (2, [1.0])]
 
 
+def test_a_saved_fit_whitens_later_vectors_like_its_own(spark, tmp_path):
+    dice = np.random.default_rng(1)
+    fitted, later = np.split(dice.normal(size=(60, 3)) @ dice.normal(size=(3, 3)) + 50, [50])
+    fit = whiten_embeddings(embeddings(spark, enumerate(fitted.tolist())), 2).whitening
+    fit.save(spark, str(tmp_path))
+    loaded = Whitening.load(spark, str(tmp_path))
+    assert all(np.array_equal(value, vars(loaded)[name]) for name, value in vars(fit).items())
+
+    def whitened(vectors):
+        return column(embeddings(spark, enumerate(vectors)).withColumn("new", loaded.column("embedding")), "new")
+
+    odd = [None, [], [1.0], [1.0, None, 1.0], [float("nan")] * 3]
+    found = whitened([*later[:4].tolist(), *odd, *later[4:].tolist()])
+    assert np.allclose(found[:4] + found[9:], brute_force(fitted, later, 2)[0])
+    assert found[4:9] == whitened(odd) == [None] * 5 and whitened([]) == []
+
+
 def test_equal_variances_still_give_the_identity(spark):
     corners = [(n, [float(n % 2), float(n // 2)]) for n in range(4)]
     whitened = np.array(column(whiten_embeddings(embeddings(spark, corners)).rows, "whitened"))
