@@ -26,6 +26,8 @@ from stockflow.warehouse.store import Transaction, Warehouse
 
 FILES_PER_BATCH = 10_000
 
+_ARRIVAL = ["received_at", "file_path"]
+
 # Takes the `file_id` and `file_path` of all the uploads of a batch, and the order files among them.
 UploadJob = Callable[[Transaction, DataFrame, CsvFiles], object]
 
@@ -60,7 +62,7 @@ def read_uploads(
 
 
 def waiting_table(name: str) -> TableSpec:
-    """The files that the job of this name has seen, and holds back until they are quiet."""
+    """The files that the job of this name has seen, but that are not quiet or did not fit into a batch."""
     return TableSpec(f"{name}Waiting", LISTING)
 
 
@@ -84,52 +86,56 @@ def run_on_uploads(uploads: Uploads, warehouse: Warehouse, name: str, job: Uploa
     ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1).where("value < 0")
     announced = stream_listing(spark, uploads.location, uploads.files_per_batch)
     run_stream(announced.union(TableSpec("ticks", LISTING).conform(ticks)), warehouse, name, take, watch)
-    with warehouse.transaction() as tables:
-        take(tables, empty_table(spark, LISTING))
-
-
-def _take_batch(folder: LandingFolder, name: str, job: UploadJob, tables: Transaction, announced: DataFrame) -> None:
-    taken = TableSpec(f"{name}Uploads", _TAKEN)
-    tables.ensure(taken)
-    found = storage.checkpoint(_ready_files(folder, tables, announced, taken, waiting_table(name)))
-    if not (file_count := found.count()):
-        return
+    backlog = True
+    while backlog:
+        with warehouse.transaction() as tables:
+            backlog = take(tables, empty_table(spark, LISTING))
+
+
+def _take_batch(folder: LandingFolder, name: str, job: UploadJob, tables: Transaction, announced: DataFrame) -> bool:
+    """Hand the oldest quiet files to the job, and note the others as waiting. Tells whether quiet ones are left."""
+    taken, waiting = TableSpec(f"{name}Uploads", _TAKEN), waiting_table(name)
+    tables.ensure(taken, waiting)
+    held = tables.read(waiting)
+    found = storage.checkpoint(_with_swept(folder, announced.union(held), tables.read(taken)))
+    if not (file_count := found.count()) and not tables.paths(waiting.name):
+        return False
     # What was taken is not shuffled: it is scanned for the paths of the batch.
     earlier = tables.read(taken).join(broadcast_if_small(found, file_count), "file_path", "left_semi")
     earlier = storage.checkpoint(earlier)
     changed = found.join(earlier, list(LISTING), "left_anti")
-    new = changed.join(earlier.where(~is_order_file()), "file_path", "left_anti")
-    if new.isEmpty():
-        return
-    new = number_rows(new, ["received_at", "file_path"], taken.key, tables.next_id(taken))
-    csv = read_listed(new.where(is_order_file()), folder.location)
-    compared = storage.checkpoint(_compare_records(csv, earlier, file_count))
-    job(tables, new.select("file_id", "file_path"), _without_known(csv, broadcast_if_small(compared, file_count)))
-    tables.append(taken.name, taken.conform(new.join(compared, "file_id", "left")))
-
-
-def _ready_files(
-    folder: LandingFolder, tables: Transaction, announced: DataFrame, taken: TableSpec, waiting: TableSpec
-) -> DataFrame:
-    """The announced, waiting and swept files that are quiet. The others become the ``waiting`` table.
-
-    A swept file that is newer than all the expected ones is left to a later sweep, so that files
-    are taken in order of arrival.
+    new = storage.checkpoint(changed.join(earlier.where(~is_order_file()), "file_path", "left_anti"))
+    new_count, quiet_count = new.selectExpr("count(*)", "count_if(quiet)").first()
+
+    due_count = min(quiet_count, folder.files_per_batch)
+    due = new.where("quiet").select(*LISTING).orderBy(*_ARRIVAL).limit(due_count)
+    left = new.join(due, "file_path", "left_anti")
+    if (new_count > due_count or tables.paths(waiting.name)) and _paths_differ(left, held):
+        tables.replace(waiting.name, waiting.conform(left))
+    if due_count:
+        due = number_rows(due, _ARRIVAL, taken.key, tables.next_id(taken))
+        csv = read_listed(due.where(is_order_file()), folder.location)
+        compared = storage.checkpoint(_compare_records(csv, earlier, file_count))
+        job(tables, due.select("file_id", "file_path"), _without_known(csv, broadcast_if_small(compared, due_count)))
+        tables.append(taken.name, taken.conform(due.join(compared, "file_id", "left")))
+    return quiet_count > due_count
+
+
+def _with_swept(folder: LandingFolder, expected: DataFrame, taken: DataFrame) -> DataFrame:
+    """The expected and the swept files as they are now, and whether each is ``quiet``.
+
+    A swept file that is newer than the expected quiet ones is left to a later sweep, so that all are
+    taken in order of arrival.
     """
     now, changed = _now(), F.col("received_at")
-    held = tables.read(waiting) if waiting.name in tables else empty_table(tables.spark, LISTING)
     # A sender may date a file far ahead. That must neither hold it back nor hide the changes of others.
-    since = _newest(tables.read(taken).where(changed <= time_literal(now)))
-    busy = (changed > time_literal(now - folder.quiet)) & (changed < time_literal(now + folder.quiet))
-
-    expected = storage.checkpoint(announced.union(held))
-    swept = sweep(announced.sparkSession, folder.location, recursive=True, changed_since=since, expected=expected)
-    if (folder.quiet or tables.paths(waiting.name)) and _paths_differ(swept.where(busy), held):
-        tables.replace(waiting.name, waiting.conform(swept.where(busy)))
-    ready = swept.where(~busy)
-    if until := _newest(ready.where("expected")):
-        ready = ready.where(F.col("expected") | (changed < time_literal(until)))
-    return ready.select(*LISTING)
+    since = _newest(taken.where(changed <= time_literal(now)))
+    quiet = (changed <= time_literal(now - folder.quiet)) | (changed >= time_literal(now + folder.quiet))
+    expected = storage.checkpoint(expected)
+    swept = sweep(expected.sparkSession, folder.location, recursive=True, changed_since=since, expected=expected)
+    if until := _newest(swept.where(quiet & F.col("expected"))):
+        swept = swept.where(F.col("expected") | (changed < time_literal(until)))
+    return swept.select(*LISTING, quiet.alias("quiet"))
 
 
 def _now() -> datetime:

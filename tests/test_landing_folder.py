@@ -81,6 +81,19 @@ def test_a_waiting_file_may_be_backdated_or_renamed_and_the_quiet_period_given_u
     assert warehouse.read(waiting_table("test")).isEmpty()
 
 
+def test_many_files_that_no_stream_announces_come_in_bounded_batches_oldest_first(spark, folder, warehouse):
+    for minutes, name in enumerate(["_c", "_b", "_a"]):
+        upload(folder / name, "x", minutes)
+    batches = []
+
+    def job(tables, files, csv):
+        batches.append(tuples(files))
+
+    run_on_uploads(read_uploads(spark, str(folder), files_per_batch=2), warehouse, "test", job, watch=None)
+    assert batches == [[(1, "_c"), (2, "_b")], [(3, "_a")]]
+    assert warehouse.read(waiting_table("test")).isEmpty()
+
+
 def test_a_file_dated_far_ahead_neither_waits_nor_hides_the_growth_of_another(folder, poll):
     upload(folder / "ahead.csv", "n\nA\n", 10**6)
     upload(folder / "growing.csv", "n\nB\n", -10)
