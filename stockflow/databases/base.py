@@ -136,8 +136,9 @@ class Database(Source):
         ``columns`` declares the types of the result, which otherwise come from the database.
         """
         relation = f"(\n{statement.strip().removesuffix(';')}\n) fetched"
-        if split_by:
-            split_by = own_spelling(split_by, self._column_names(relation), "the result has no column")
+        # Asking for the columns also has the database refuse a faulty statement.
+        names = self._column_names(relation)
+        split_by = split_by and own_spelling(split_by, names, "the result has no column")
         with self._evaluated(relation, split_by) if once else nullcontext((self, relation)) as (holder, result):
             rows = holder._query(result, split_by, columns)
             if columns:
