@@ -39,7 +39,8 @@ def split_purchases(
         .groupBy(*PAIR)
         .agg(F.count_if(is_history).alias("lines"), F.bool_or(~is_history).alias("bought_since"))
         .join(resellers, "revendeur_id", "left_semi")
-        .join(products, "product_id", "left_semi")
+        # Spark would move a semi join ahead of the grouping, and shuffle every line of the feed for it.
+        .join(_shuffled(products.select("product_id").distinct()), "product_id")
     )
     return pairs.where("lines > 0").select(*PAIR, "lines"), pairs.where("bought_since").select(*PAIR)
 
@@ -63,7 +64,7 @@ class Recommender:
         # ALS adds up floats in input order, so a fixed order makes the model repeatable.
         ratings = (
             history.join(users.withColumnRenamed("id", "user"), "revendeur_id")
-            .join(items.withColumnRenamed("id", "item"), "product_id")
+            .join(_shuffled(items).withColumnRenamed("id", "item"), "product_id")
             .select("user", "item", F.log1p("lines").alias("rating"))
             .repartition(blocks, "user", "item")
             .sortWithinPartitions("user", "item")
@@ -72,7 +73,7 @@ class Recommender:
         fitted = als.setNumBlocks(blocks).fit(ratings)
         return cls(
             users.join(fitted.userFactors.toDF("id", "taste"), "id").drop("id"),
-            items.join(fitted.itemFactors.toDF("id", "profile"), "id").drop("id"),
+            _shuffled(items).join(fitted.itemFactors.toDF("id", "profile"), "id").drop("id"),
         )
 
     @classmethod
@@ -129,7 +130,7 @@ class Recommender:
         return leaders.where(F.col("rank_no") == count).selectExpr("revendeur_id", "score AS entry_score")
 
     def _scored(self, pairs: DataFrame) -> DataFrame:
-        factors = pairs.join(self.tastes, "revendeur_id").join(self.profiles, "product_id")
+        factors = pairs.join(self.tastes, "revendeur_id").join(_shuffled(self.profiles), "product_id")
         return factors.withColumn("score", F.expr(_dot("taste", "profile")))
 
 
@@ -140,7 +141,7 @@ def _best_of_blocks(reach: DataFrame, ranking: DataFrame, history: DataFrame, co
     shuffled rows follow resellers times blocks, and pairs never become rows.
     """
     tile, groups = ["block", "group"], reach.count() // _BLOCK_SIZE + 1
-    products = ranking.selectExpr(f"place DIV {_BLOCK_SIZE} AS block", "product_id", "profile")
+    products = _shuffled(ranking.selectExpr(f"place DIV {_BLOCK_SIZE} AS block", "product_id", "profile"))
     visits = reach.withColumn("block", F.expr(f"explode(sequence(0L, (depth - 1) DIV {_BLOCK_SIZE}))"))
     visits = visits.withColumn("group", F.pmod(F.xxhash64("revendeur_id"), F.lit(groups)))
     bought = history.join(products, "product_id").groupBy("revendeur_id", "block")
@@ -164,6 +165,15 @@ def _best_of_blocks(reach: DataFrame, ranking: DataFrame, history: DataFrame, co
     return tiles.applyInArrow(leaders, "revendeur_id bigint, product_id bigint, score double")
 
 
+def _shuffled(rows: DataFrame) -> DataFrame:
+    """Rows that grow with the catalogue, marked so that neither side of a join with them is broadcast.
+
+    Spark sizes factors by their compressed files, and an exploded list by the one row that it came
+    from. It would take millions of such rows for a small table and collect them on the driver.
+    """
+    return rows.hint("merge")
+
+
 def _dot(left: str, right: str) -> str:
     return f"aggregate(zip_with({left}, {right}, (a, b) -> double(a) * b), 0D, (so_far, term) -> so_far + term)"
 
@@ -187,7 +197,7 @@ def most_popular(history: DataFrame, count: int = 10) -> DataFrame:
 
 def hits(offers: DataFrame, bought_since: DataFrame) -> int:
     """How many of the offered products the resellers went on to buy."""
-    return offers.join(bought_since, PAIR, "left_semi").count()
+    return offers.join(_shuffled(bought_since), PAIR, "left_semi").count()
 
 
 def _past_purchases(history: DataFrame, count: int) -> DataFrame:
@@ -207,8 +217,8 @@ def _new_products(history: DataFrame, ranking: DataFrame, stretches: DataFrame)
         .repartition(shuffle_partitions(history.sparkSession), "revendeur_id", "stretch")
         .withColumn("stretch_end", F.expr(f"least(stretch + {_STRETCH - 1}, last_place)"))
         .selectExpr("revendeur_id", "explode(sequence(stretch, stretch_end)) AS place")
-        .join(ranking, "place")
-        .join(history, PAIR, "left_anti")
+        .join(_shuffled(ranking), "place")
+        .join(_shuffled(history), PAIR, "left_anti")
     )
 
 

@@ -1,6 +1,7 @@
 """The models beat simple rules on held-back data, and never learn from it."""
 
 import math
+import re
 from collections import Counter, defaultdict
 from datetime import date
 
@@ -11,6 +12,7 @@ from stockflow.dataset import Dataset
 from stockflow.models import demand, queries, recommendations, stockout
 from stockflow.models.segments import SegmentModel
 from stockflow.schema import ORDER_COLUMNS
+from stockflow.storage import checkpoint
 from tests import awkward
 from tests.support import column, data_dir, frame, run_duckdb, tuples, write_dataset
 
@@ -110,6 +112,21 @@ def test_offers_are_the_true_top_ten_of_the_saved_model(spark, tmp_path, monkeyp
     assert tuples(model.recommend(history).drop("score")) == expected
 
 
+def test_no_table_that_grows_with_the_catalogue_is_broadcast(spark, monkeypatch, capsys):
+    tastes = spark.range(4).selectExpr("id AS revendeur_id", "array(float(id), 1F) AS taste")
+    profiles = spark.range(60).selectExpr("id AS product_id", "array(float(id % 7), float(id % 5)) AS profile")
+    history = profiles.selectExpr("product_id % 4 AS revendeur_id", "product_id")
+
+    def explained(rows):
+        rows.explain()
+        return checkpoint(rows)
+
+    monkeypatch.setattr(recommendations, "checkpoint", explained)
+    for recommend in (recommendations.Recommender(tastes, profiles).recommend, recommendations.most_popular):
+        assert explained(recommend(history)).count() == 40
+    assert not re.findall(r"BroadcastHashJoin .*(?:product_id|place)#", capsys.readouterr().out)
+
+
 def test_recommendations_are_new_ranked_and_blind_to_the_future(spark, awkward_dir, past_dir):
     history, _ = purchases(awkward_dir)
     offers, past = (tuples(queries.product_recommendations(spark, d)) for d in (awkward_dir, past_dir))
