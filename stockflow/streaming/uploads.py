@@ -1,13 +1,16 @@
 """Handing each raw upload to a job exactly once, from a table of uploads or a real landing folder.
 
-Spark's file stream announces a folder's new files, and its trigger sets the pace. It announces a
-path only once and passes over some, so every batch also takes what a sweep of the folder finds: the
-empty and hidden files, and those that were written again. A file that is still being written can be
+At each trigger of a stream, tasks sweep the folder for the files that were not taken yet, and all that
+are due make one batch. So a backlog is listed a fixed number of times, and never on the driver.
+
+If batches are to have a size, or tasks cannot list the folder, Spark's file stream announces the new
+files. It announces a path only once and passes over some, so every batch also takes what a sweep finds:
+the empty and hidden files, and those that were written again. A file that is still being written can be
 held back. It is then noted in a table, since the stream will not mention it again.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta, timezone
 from functools import partial
 
@@ -20,10 +23,11 @@ from stockflow.operators.joins import broadcast_if_small
 from stockflow.operators.ordering import number_rows
 from stockflow.schema import UPLOADS, TableSpec
 from stockflow.sources.csv_files import CsvFiles, is_order_file, is_table, parse_uploads, read_listed
-from stockflow.sources.folders import LISTING, stream_listing, sweep, time_literal
+from stockflow.sources.folders import LISTING, stream_listing, sweep, tasks_can_open, time_literal
 from stockflow.streaming.runner import read_stream, run_stream
 from stockflow.warehouse.store import Transaction, Warehouse
 
+# The size of a batch where only Spark's scan can open the files, which takes their paths from the driver.
 FILES_PER_BATCH = 10_000
 
 _ARRIVAL = ["received_at", "file_path"]
@@ -41,10 +45,11 @@ class LandingFolder:
 
     A file is taken only once it has not changed for the ``quiet`` period. That keeps a slow upload
     from being loaded with half a price in its last record, or with only some lines of its last order.
+    Every batch lists the whole folder, so a small ``files_per_batch`` makes a large backlog slow.
     """
 
     location: str
-    files_per_batch: int = FILES_PER_BATCH
+    files_per_batch: int | None = None
     quiet: timedelta = timedelta(0)
 
 
@@ -58,7 +63,7 @@ def read_uploads(
     if is_table(location):
         return read_stream(spark, location, UPLOADS, files_per_batch)
     storage.require(spark, location)
-    return LandingFolder(location, files_per_batch or FILES_PER_BATCH, quiet)
+    return LandingFolder(location, files_per_batch, quiet)
 
 
 def waiting_table(name: str) -> TableSpec:
@@ -81,11 +86,18 @@ def run_on_uploads(uploads: Uploads, warehouse: Warehouse, name: str, job: Uploa
         return run_stream(uploads, warehouse, name, apply, watch)
 
     spark = warehouse.spark
+    if not uploads.files_per_batch and not tasks_can_open(spark, uploads.location):
+        uploads = replace(uploads, files_per_batch=FILES_PER_BATCH)
     take = partial(_take_batch, uploads, name, job)
     # These give no rows, but make every trigger start a batch, and with it a sweep.
     ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1).where("value < 0")
-    announced = stream_listing(spark, uploads.location, uploads.files_per_batch)
-    run_stream(announced.union(TableSpec("ticks", LISTING).conform(ticks)), warehouse, name, take, watch)
+    ticks = TableSpec("ticks", LISTING).conform(ticks)
+    if uploads.files_per_batch:
+        announced = stream_listing(spark, uploads.location, uploads.files_per_batch)
+        run_stream(announced.union(ticks), warehouse, name, take, watch)
+    else:
+        # Spark ties a stream's progress to its sources. What was taken is shared, so a job may change over.
+        run_stream(ticks, warehouse, f"{name}Sweeps", take, watch)
     backlog = True
     while backlog:
         with warehouse.transaction() as tables:
@@ -107,9 +119,11 @@ def _take_batch(folder: LandingFolder, name: str, job: UploadJob, tables: Transa
     new = storage.checkpoint(changed.join(earlier.where(~is_order_file()), "file_path", "left_anti"))
     new_count, quiet_count = new.selectExpr("count(*)", "count_if(quiet)").first()
 
-    due_count = min(quiet_count, folder.files_per_batch)
-    due = new.where("quiet").select(*LISTING).orderBy(*_ARRIVAL).limit(due_count)
-    left = new.join(due, "file_path", "left_anti")
+    due_count = min(quiet_count, folder.files_per_batch or quiet_count)
+    due, left = new.where("quiet").select(*LISTING), new.where("NOT quiet")
+    if due_count < quiet_count:
+        due = due.orderBy(*_ARRIVAL).limit(due_count)
+        left = new.join(due, "file_path", "left_anti")
     if (new_count > due_count or tables.paths(waiting.name)) and _paths_differ(left, held):
         tables.replace(waiting.name, waiting.conform(left))
     if due_count:
@@ -131,8 +145,9 @@ def _with_swept(folder: LandingFolder, expected: DataFrame, taken: DataFrame) ->
     # A sender may date a file far ahead. That must neither hold it back nor hide the changes of others.
     since = _newest(taken.where(changed <= time_literal(now)))
     quiet = (changed <= time_literal(now - folder.quiet)) | (changed >= time_literal(now + folder.quiet))
-    expected = storage.checkpoint(expected)
-    swept = sweep(expected.sparkSession, folder.location, recursive=True, changed_since=since, expected=expected)
+    spark, expected = expected.sparkSession, storage.checkpoint(expected)
+    known = None if folder.files_per_batch else taken
+    swept = sweep(spark, folder.location, recursive=True, changed_since=since, expected=expected, known=known)
     if until := _newest(swept.where(quiet & F.col("expected"))):
         swept = swept.where(F.col("expected") | (changed < time_literal(until)))
     return swept.select(*LISTING, quiet.alias("quiet"))

@@ -5,6 +5,8 @@ from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from stockflow.schema import LINES, MOVEMENTS
 from stockflow.sources import folders
@@ -134,3 +136,49 @@ def test_a_sweep_reaches_every_level_and_brings_expected_files_up_to_date(spark,
     others = [("1/changed", NOON + 7 * MINUTE, 3, False), ("empty", NOON, 0, False), ("2/3/plain", NOON, 1, True)]
     assert tuples(found) == sorted(hidden + others)
     assert tasks == [min(count, spark.sparkContext.defaultParallelism) for count in (1, 3, 12)]
+
+
+def test_a_backlog_of_slow_uploads_is_listed_twice_a_run_whatever_its_size(folder, poll, monkeypatch):
+    sweeps = []
+
+    def counted(*arguments, **options):
+        sweeps.append(options)
+        return sweep(*arguments, **options)
+
+    monkeypatch.setattr(uploads, "sweep", counted)
+    monkeypatch.setattr(uploads, "FILES_PER_BATCH", 1)
+    for name in "abc":
+        upload(folder / f"{name}.csv", f"n\n{name}\n", 0)
+    assert poll(1) == [] and len(sweeps) <= 2
+    assert poll(9) == ["a", "b", "c"] and len(sweeps) <= 4
+
+
+def test_tasks_read_the_same_lines_from_small_files_as_the_scan_does(spark, folder, monkeypatch):
+    # Odd encodings and line endings, made up for the test.
+    mark = b"\xef\xbb\xbf"
+    contents = [b"", b"\n", b"a", b"a\n\n", b"a\r\nb\rc\r", b"\xe9\x80\n\0"]
+    contents += [mark, mark + b"\n", mark * 2 + b"a\n" + mark]
+    for number, content in enumerate(contents):
+        (folder / f"{number} é+%41.csv").write_bytes(content)
+    for name, text in {"_small.csv": "a\n", "_large.csv": "a\n" * 20, "large.csv": "a\n" * 20}.items():
+        upload(folder / name, text, 0)
+    monkeypatch.setattr(folders, "_SMALL_FILE_BYTES", 20)
+    files = sweep(spark, str(folder), known=frame(spark, LISTING, [])).select(*LISTING)
+    place = F.row_number().over(Window.partitionBy("file_path").orderBy("line_id"))
+    scans = (folders.scan_many, folders.scan_listed)
+    read, scanned = (tuples(scan(files, str(folder)).withColumn("line_id", place)) for scan in scans)
+    assert read == scanned and len(read) == 53
+
+
+def test_a_folder_that_tasks_cannot_list_is_taken_in_bounded_batches(spark, folder, warehouse, monkeypatch):
+    monkeypatch.setattr(folders.storage, "arrow_uri", lambda spark, path: f"unknown://{path}")
+    monkeypatch.setattr(uploads, "FILES_PER_BATCH", 1)
+    for minutes, name in enumerate("ab"):
+        upload(folder / f"{name}.csv", f"n\n{name}\n", minutes)
+    batches = []
+
+    def job(tables, files, csv):
+        batches.append(tuples(csv.records.select("file_id", "record_text")))
+
+    run_on_uploads(read_uploads(spark, str(folder)), warehouse, "test", job, watch=None)
+    assert batches == [[(1, "a")], [(2, "b")]]
