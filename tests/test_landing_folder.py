@@ -182,3 +182,13 @@ def test_a_folder_that_tasks_cannot_list_is_taken_in_bounded_batches(spark, fold
 
     run_on_uploads(read_uploads(spark, str(folder)), warehouse, "test", job, watch=None)
     assert batches == [[(1, "a")], [(2, "b")]]
+
+
+def test_a_backlog_of_order_files_is_loaded_in_one_pass_over_the_stored_orders(spark, folder, warehouse, monkeypatch):
+    monkeypatch.setattr(uploads, "FILES_PER_BATCH", 1)
+    for minutes, (name, order) in enumerate({"c.csv": "A", "b.csv": "A", "a.csv": "B"}.items()):
+        upload(folder / name, f"{HEADER}\n{order},2025-07-01,1,1,7,5,12.50\n", minutes)
+    parents = spark.sql("SELECT 1L AS revendeur_id"), spark.sql("SELECT 7L AS product_id")
+    orders = ingest_orders(read_uploads(spark, str(folder)), *parents, warehouse)
+    assert tuples(orders.select("commande_id", "source_file")) == [(1, "c.csv"), (2, "a.csv")]
+    assert warehouse.tables().write_count(LINES.name) == 1
