@@ -19,7 +19,7 @@ from stockflow.schema import ORDER_COLUMNS, REGIONS, RESELLERS, TIME
 from stockflow.sinks import publish
 from stockflow.sinks.database import column_types, table_definitions, write_table
 from stockflow.sources.databases import open_source, open_target
-from tests.support import frame, run_all, tuples
+from tests.support import frame, run_all, settings, tuples
 
 
 def sqlite_file(tmp_path, script: str) -> str:
@@ -224,3 +224,29 @@ def test_rows_that_a_pushed_filter_rejects_never_leave_sqlite(tmp_path):
     by_id, by_day = datasource.GreaterThan(("id",), 1), datasource.LessThan(("day",), date(2025, 1, 10))
     assert list(reader.pushFilters([by_id, by_day])) == [by_day]
     assert [batch["id"].to_pylist() for batch in reader.read(datasource.InputPartition("true"))] == [[2, 3]]
+
+
+def test_a_task_commits_to_sqlite_far_less_often_than_once_a_batch(spark, tmp_path):
+    path = sqlite_file(tmp_path, "CREATE TABLE t (n BIGINT, code TEXT, share REAL, image BLOB)")
+    database = open_target(spark, path)
+    values = f"if(id % 3 = 0, NULL, {2**63 - 1} - id)", "nullif(repeat('é', id % 3), 'é')", "id / 4", "unhex(hex(id))"
+    rows = spark.range(2000, numPartitions=1).selectExpr(*values).toDF("n", "code", "share", "image")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 10}):
+        assert database.insert(rows, "t") == 2000
+    # The header of a SQLite file counts its commits.
+    assert int.from_bytes(Path(path).read_bytes()[24:28]) < 20
+    assert tuples(database.read("t")) == tuples(rows)
+
+
+def test_a_straggler_that_commits_after_the_staging_doubles_no_row(spark, database, monkeypatch):
+    write, attempts = database._write, []
+
+    def remembered(rows, table):
+        attempts.append(partial(write, rows, table))
+        write(rows, table)
+
+    monkeypatch.setattr(database, "_write", remembered)
+    database.execute(database.definition("t", {"id": "BIGINT"}))
+    with database.staged(spark.range(3, numPartitions=1)) as staged:
+        attempts[0]()
+        assert database.execute(staged.insert_into("t", ["id"])) == 3
