@@ -13,6 +13,7 @@ from stockflow.sources import folders
 from stockflow.sources.folders import LISTING, stream_listing, sweep
 from stockflow.streaming import uploads
 from stockflow.streaming.ingest import ingest_orders
+from stockflow.streaming.landing import watch_landing_folder
 from stockflow.streaming.runner import run_stream
 from stockflow.streaming.uploads import read_uploads, run_on_uploads, waiting_table
 from tests.awkward import HEADER
@@ -192,3 +193,14 @@ def test_a_backlog_of_order_files_is_loaded_in_one_pass_over_the_stored_orders(s
     orders = ingest_orders(read_uploads(spark, str(folder)), *parents, warehouse)
     assert tuples(orders.select("commande_id", "source_file")) == [(1, "c.csv"), (2, "a.csv")]
     assert warehouse.tables().write_count(LINES.name) == 1
+
+
+def test_small_uploads_are_logged_without_the_driver_holding_their_paths(spark, folder, warehouse, monkeypatch):
+    for minutes, name in enumerate(["a.csv", "_b.csv", "archive/c.csv"]):
+        upload(folder / name, f"{HEADER}\nA\n", minutes)
+    logged = [(1, "a.csv", "staged", 1), (2, "_b.csv", "duplicate", 0), (3, "archive/c.csv", "ignored", 0)]
+    with monkeypatch.context() as patch:
+        patch.delattr(uploads, "stream_listing")
+        patch.delattr(folders, "scan_listed")
+        assert tuples(watch_landing_folder(read_uploads(spark, str(folder)), warehouse)) == logged
+    assert tuples(watch_landing_folder(read_uploads(spark, str(folder), files_per_batch=5), warehouse)) == logged
