@@ -10,6 +10,7 @@ from stockflow.dataset import Dataset
 from stockflow.inventory.balances import running_balance
 from stockflow.operators.joins import join_summary, within_range
 from stockflow.plans.steps import new_orders
+from stockflow.quality.constraints import drop_orphans
 from stockflow.reports import stock
 from stockflow.sales.queries import top_products_by_region
 from stockflow.schema import LINES, MOVEMENTS, ORDER_FEED, ORDERS, PRODUCTS
@@ -161,3 +162,11 @@ def test_a_session_made_elsewhere_splits_hot_keys_unless_it_chose_not_to(spark):
 
 def test_scratch_data_goes_to_the_configured_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch_folder(spark, "anything")
+
+
+def test_rows_are_not_shuffled_to_drop_a_few_orphans(spark, final_plan):
+    rows = spark.range(100).selectExpr("id", "nullif(id % 10, 0) AS parent")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        sound = drop_orphans(rows, "parent", spark.range(9))
+        assert "Exchange hashpartitioning" not in final_plan(sound)
+    assert column(sound, "id") == [n for n in range(100) if n % 10 != 9]
