@@ -250,3 +250,12 @@ def test_a_straggler_that_commits_after_the_staging_doubles_no_row(spark, databa
     with database.staged(spark.range(3, numPartitions=1)) as staged:
         attempts[0]()
         assert database.execute(staged.insert_into("t", ["id"])) == 3
+
+
+def test_a_sqlite_table_is_cut_into_equal_parts_without_numbering_its_rows(spark, tmp_path, monkeypatch):
+    values = ", ".join(f"({n**3}, {n})" for n in range(-3, 8))
+    path = sqlite_file(tmp_path, f"CREATE TABLE t (n INT); INSERT INTO t (rowid, n) VALUES {values}")
+    database = SqliteDatabase(spark, path, rows_per_task=3, max_connections=8)
+    monkeypatch.setattr(database, "_values_at", None)
+    rows = database.read("t")
+    assert task_sizes(rows) == [3, 3, 3, 2] and tuples(rows) == [(n,) for n in range(-3, 8)]
