@@ -259,3 +259,10 @@ def test_a_sqlite_table_is_cut_into_equal_parts_without_numbering_its_rows(spark
     monkeypatch.setattr(database, "_values_at", None)
     rows = database.read("t")
     assert task_sizes(rows) == [3, 3, 3, 2] and tuples(rows) == [(n,) for n in range(-3, 8)]
+
+
+def test_scattered_keys_are_published_in_order(spark, tmp_path, warehouse):
+    database = open_target(spark, f"{tmp_path}/target.sqlite")
+    regions = frame(spark, REGIONS.columns, [(n * 7 % 20, "a") for n in range(20)])
+    publish.publish({REGIONS.name: regions}, database, warehouse)
+    assert database.ask("SELECT region_id FROM Regions ORDER BY rowid") == [(n,) for n in range(20)]
