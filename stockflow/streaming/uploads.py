@@ -129,8 +129,12 @@ def _take_batch(folder: LandingFolder, name: str, job: UploadJob, tables: Transa
     if due_count:
         due = number_rows(due, _ARRIVAL, taken.key, tables.next_id(taken))
         csv = read_listed(due.where(is_order_file()), folder.location)
-        compared = storage.checkpoint(_compare_records(csv, earlier, file_count))
-        job(tables, due.select("file_id", "file_path"), _without_known(csv, broadcast_if_small(compared, due_count)))
+        # Records are joined only to the files that were written again, which are few even in a large backlog.
+        rewritten = earlier.join(due, "file_path", "left_semi")
+        rewritten_count = rewritten.select("file_path").distinct().count()
+        compared = storage.checkpoint(_compare_records(csv, rewritten, rewritten_count))
+        grown = broadcast_if_small(compared.where("known > 0"), rewritten_count)
+        job(tables, due.select("file_id", "file_path"), _without_known(csv, grown))
         tables.append(taken.name, taken.conform(due.join(compared, "file_id", "left")))
     return quiet_count > due_count
 
@@ -186,7 +190,8 @@ def _compare_records(csv: CsvFiles, earlier: DataFrame, file_count: int) -> Data
     )
 
 
-def _without_known(csv: CsvFiles, compared: DataFrame) -> CsvFiles:
-    known = compared.select("file_id", "known")
+def _without_known(csv: CsvFiles, grown: DataFrame) -> CsvFiles:
+    known = grown.select("file_id", "known")
     files = csv.files.join(known, "file_id", "left").withColumn("record_count", F.expr("record_count - nvl(known, 0)"))
-    return CsvFiles(files.drop("known"), csv.records.join(known, "file_id").where("record_no > known").drop("known"))
+    records = csv.records.join(known, "file_id", "left").where("record_no > nvl(known, 0)")
+    return CsvFiles(files.drop("known"), records.drop("known"))

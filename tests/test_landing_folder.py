@@ -1,6 +1,8 @@
 """Uploads that are slow, renamed or oddly dated. The cut-off files are made up for the tests."""
 
 import os
+import random
+import re
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -8,8 +10,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from stockflow.functions.dates import COMMON_FORMATS
+from stockflow.operators import joins
+from stockflow.operators.ordering import number_rows
 from stockflow.schema import LINES, MOVEMENTS
-from stockflow.sources import folders
+from stockflow.sources import folders, order_files
+from stockflow.sources.csv_files import read_listed
 from stockflow.sources.folders import LISTING, stream_listing, sweep
 from stockflow.streaming import uploads
 from stockflow.streaming.ingest import ingest_orders
@@ -53,6 +59,11 @@ def upload(path: Path, text: str, minutes: float) -> None:
     os.utime(path, (moment, moment))
 
 
+def listed(spark, folder: Path):
+    files = sweep(spark, str(folder), known=frame(spark, LISTING, [])).select(*LISTING)
+    return number_rows(files, ["file_path"], "file_id")
+
+
 def test_a_slow_upload_is_booked_whole_and_at_its_true_price(spark, folder, warehouse, monkeypatch):
     whole = f"{HEADER}\nA,2025-07-01,1,1,7,5,12.50\nA,2025-07-01,1,1,7,3,11.00\n"
     parents = spark.sql("SELECT 1L AS revendeur_id"), spark.sql("SELECT 7L AS product_id")
@@ -204,3 +215,52 @@ def test_small_uploads_are_logged_without_the_driver_holding_their_paths(spark,
         patch.delattr(folders, "scan_listed")
         assert tuples(watch_landing_folder(read_uploads(spark, str(folder)), warehouse)) == logged
     assert tuples(watch_landing_folder(read_uploads(spark, str(folder), files_per_batch=5), warehouse)) == logged
+
+
+def test_the_records_of_more_files_than_a_broadcast_holds_reach_the_job_unshuffled(
+    spark, folder, warehouse, monkeypatch, capsys
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
+    batches = []
+
+    def job(tables, files, csv):
+        csv.records.explain()
+        batches.append(tuples(csv.records.select("file_id", "record_no", "record_text")))
+
+    arrivals = [{"a.csv": "n\nA\n"}, {"a.csv": "n\nA\nB\n", "b.csv": 'n\n\n"C\nD"\n', "c.csv": "n\nE"}]
+    for start, texts in enumerate(arrivals):
+        for minutes, (name, text) in enumerate(texts.items(), start):
+            upload(folder / name, text, minutes)
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+            run_on_uploads(read_uploads(spark, str(folder)), warehouse, "test", job, watch=None)
+    assert batches == [[(1, 1, "A")], [(2, 2, "B"), (3, 1, '"C\nD"'), (4, 1, "E")]]
+    plans = capsys.readouterr().out
+    assert plans.count("== Physical Plan ==") == 2 and "Exchange hashpartitioning" not in plans
+
+
+def test_files_cut_whole_have_the_records_and_digests_that_the_scan_finds(spark, folder, monkeypatch):
+    # Stray quotes, byte order marks and line endings, and one file in Windows-1252, all made up for the test.
+    pieces, chance = ["a", "é", ",", '"', '""', "\n", "\r", "\r\n", "\ufeff", " ", "\u2028"], random.Random(1)
+    contents = ["".join(chance.choices(pieces, k=number % 20)).encode() for number in range(200)]
+    contents += ["\ufeff".encode(), '\ufeff\ufeff"a\nb'.encode(), b"n\n\xe9\x80\n", b"large\n" * 20]
+    for number, content in enumerate(contents):
+        (folder / f"{number}.csv").write_bytes(content)
+    monkeypatch.setattr(folders, "_SMALL_FILE_BYTES", 100)
+    listing = listed(spark, folder)
+    cut = read_listed(listing, str(folder))
+    monkeypatch.setattr(folders, "tasks_can_open", lambda spark, folder: False)
+    scanned = read_listed(listing, str(folder))
+    assert tuples(cut.files) == tuples(scanned.files) and cut.files.count() == len(contents)
+    assert tuples(cut.records) == tuples(scanned.records)
+    assert {"é€", "large"} < set(column(cut.records, "record_text"))
+
+
+def test_records_with_many_date_formats_are_typed_by_code_that_the_jvm_compiles(spark, folder, monkeypatch, capsys):
+    upload(folder / "a.csv", f"{HEADER}\nA,13/07/2025,1,1,7,5,12.50\n", 0)
+    monkeypatch.setattr(order_files, "checkpoint", lambda rows: rows)
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        typed = order_files.typed_records(read_listed(listed(spark, folder), str(folder)), dates=COMMON_FORMATS)
+        typed.explain("codegen")
+    # HotSpot only ever interprets a method of more than 8,000 bytes.
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
+    assert column(typed, "commande_date") == [datetime(2025, 7, 13)]
