@@ -19,9 +19,10 @@ from stockflow.sources.csv_files import read_listed
 from stockflow.sources.folders import LISTING, stream_listing, sweep
 from stockflow.streaming import uploads
 from stockflow.streaming.ingest import ingest_orders
-from stockflow.streaming.landing import watch_landing_folder
+from stockflow.streaming.landing import STAGED_RECORDS, watch_landing_folder
 from stockflow.streaming.runner import run_stream
 from stockflow.streaming.uploads import read_uploads, run_on_uploads, waiting_table
+from stockflow.warehouse.store import Transaction
 from tests.awkward import HEADER
 from tests.support import column, frame, settings, tuples
 
@@ -264,3 +265,25 @@ def test_records_with_many_date_formats_are_typed_by_code_that_the_jvm_compiles(
     # HotSpot only ever interprets a method of more than 8,000 bytes.
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
     assert column(typed, "commande_date") == [datetime(2025, 7, 13)]
+
+
+def test_the_records_of_more_files_than_a_broadcast_holds_are_staged_unshuffled(
+    spark, folder, warehouse, monkeypatch, capsys
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 2)
+    append = Transaction.append
+
+    def explained(tables, name, rows):
+        if name == STAGED_RECORDS:
+            rows.explain()
+        return append(tables, name, rows)
+
+    monkeypatch.setattr(Transaction, "append", explained)
+    for minutes, text in enumerate(["n\nrefused\n", *(f"{HEADER}\n{order}\n" for order in "ABAC")]):
+        upload(folder / f"{minutes}.csv", text, minutes)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        logged = watch_landing_folder(read_uploads(spark, str(folder)), warehouse)
+    assert column(logged, "outcome") == ["refused", "staged", "staged", "duplicate", "staged"]
+    assert tuples(warehouse.read(STAGED_RECORDS).select("file_id", "numero_commande")) == [(2, "A"), (3, "B"), (5, "C")]
+    plan = capsys.readouterr().out
+    assert "== Physical Plan ==" in plan and "Exchange hashpartitioning" not in plan
