Judge foreign keys without shuffling the rows in publish_warehouse

Symptom: publish_warehouse shuffled more than four times the bytes that it read.
Evidence: Orders, lines and movements were shuffled whole just to look up their parents, 6.5 of 17.5 MB, and then again into key order.
Fix: judge_rows compares only the distinct values of a reference with its parent. The missing ids are counted and broadcast while they are few; otherwise the rows are shuffled as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1074 -> 1001 s, shuffle 1.89 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.54 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 337 -> 201 MB; at 6 GB of input CPU 6024 -> 4419 s, shuffle 17.79 -> 11.83 GB, spill 0.25 -> 0.24 GB, read 2.48 -> 3.23 GB, longest task 55 -> 38 s, peak JVM execution memory of a task 941 -> 940 MB; with hot keys, at 1 GB of input CPU 1636 -> 1003 s, shuffle 1.89 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.54 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 504 -> 201 MB.

@@ -114,6 +114,12 @@ def missing_parents(rows: DataFrame, column: str, parent_keys: DataFrame) -> Dat
     )
 
 
+def missing_ids(rows: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
+    """The ids of :func:`missing_parents`, computed once. Unless they are very many, a join broadcasts them."""
+    missing = checkpoint(missing_parents(rows, column, parent_keys).select("missing_id"))
+    return broadcast_if_small(missing, missing.count())
+
+
 def drop_orphans(rows: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
     """The rows whose ``column`` is null or among the ``parent_keys``.
 
